@@ -33,6 +33,12 @@ def street_names(address: Column) -> tuple[Column, Column]:
     return or_default(blank_to_null(first), UNKNOWN), blank_to_null(second)
 
 
+def streets_in_order(first: Column, second: Column) -> list[Column]:
+    """``street_a`` and ``street_b``: the same whichever way an intersection was written."""
+    later = F.when(second.isNotNull(), F.greatest(first, second))
+    return [F.least(first, second).alias("street_a"), later.alias("street_b")]
+
+
 def intersection_flag(second_street: Column) -> Column:
     """1 for a location that has a second street, else 0."""
     return second_street.isNotNull().cast("long")
