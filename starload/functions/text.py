@@ -46,3 +46,8 @@ def parse_integer(text: Column) -> Column:
 def parse_decimal(text: Column) -> Column:
     """A decimal number with an optional exponent, as a double; otherwise null."""
     return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+
+
+def words(text: Column) -> Column:
+    """The runs of two or more letters, in any script, in lower case. Null text has none."""
+    return F.regexp_extract_all(F.lower(or_default(text, "")), F.lit(r"\p{L}{2,}"), 0)

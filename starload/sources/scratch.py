@@ -41,11 +41,15 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return folder.path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and return them as a scan, which cuts their lineage."""
-    path = scratch_path(rows.sparkSession, "rows")
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute the rows once and return them as a scan, which cuts their lineage.
+
+    The scan belongs to the rows' own session, or to ``reader``.
+    """
+    spark = reader or rows.sparkSession
+    path = scratch_path(spark, "rows")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

@@ -85,10 +85,13 @@ class Table:
             raise MissingTableError(f"no table at {self.path}")
         return self._scan(folder)
 
+    def read_or_empty(self) -> DataFrame:
+        return self.read() if self.exists() else empty_rows(self.spark, self.schema)
+
     def read_for_update(self) -> DataFrame:
         """The rows as the table's writer must see them: recovered, and empty if it is missing."""
         self.recover()
-        return self.read() if self.exists() else empty_rows(self.spark, self.schema)
+        return self.read_or_empty()
 
     def stored_partition_column(self) -> str | None:
         """The column by which the stored files are partitioned, if they are."""
