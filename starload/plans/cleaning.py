@@ -19,7 +19,7 @@ from starload.functions.text import (
     standardized,
     truncated,
 )
-from starload.schemas import CASE_ID, CONTENT_COLUMNS, SILVER, SILVER_MOMENTS
+from starload.schemas import BRONZE, CASE_ID, CONTENT_COLUMNS, SILVER, SILVER_MOMENTS
 from starload.sources import extracts
 
 REJECT_REASON = "reject_reason"
@@ -40,6 +40,13 @@ PARSERS = {
     "longitude": parse_decimal,
 }
 
+# All other text is trimmed and upper-cased, except for the id and the closing note.
+STANDARDIZED_FIELDS = tuple(
+    name
+    for name in BRONZE.names
+    if name in CONTENT_COLUMNS and name not in (CASE_ID, "closure_reason", *PARSERS)
+)
+
 
 def check_lines(lines: DataFrame) -> DataFrame:
     """Data lines with their fields, and a ``reject_reason`` that is null for sound ones."""
@@ -71,18 +78,16 @@ def rejected_lines(checked: DataFrame) -> DataFrame:
 
 def cleaned_columns() -> dict[str, Column]:
     """Silver's 30 content columns, computed from a checked record."""
-    special = {
+    columns = {
         CASE_ID: or_default(F.col(CASE_ID), ""),
         "closure_reason": truncated(F.col("closure_reason"), NOTE_LENGTH),
+        **{name: standardized(F.col(name)) for name in STANDARDIZED_FIELDS},
         **{name: F.col(_parsed(name)) for name in PARSERS},
     }
     for name in SILVER_MOMENTS:
-        moment = special.pop(f"{name}_dt")
-        special |= {f"{name}_date": moment.cast("date"), f"{name}_time": millis_of_day(moment)}
-    return {
-        name: special[name] if name in special else standardized(F.col(name))
-        for name in CONTENT_COLUMNS
-    }
+        moment = columns.pop(f"{name}_dt")
+        columns |= {f"{name}_date": moment.cast("date"), f"{name}_time": millis_of_day(moment)}
+    return columns
 
 
 def audit_columns(load_time: datetime | None = None) -> dict[str, Column]:
