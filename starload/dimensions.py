@@ -56,10 +56,15 @@ class Dimension:
     def member_columns(self) -> list[str]:
         return list(self.unknown)
 
+    @property
+    def nullable_columns(self) -> list[str]:
+        """The member columns in which missing is null, so that null has to match null."""
+        return [name for name, missing in self.unknown.items() if missing is None]
+
     def members_of(self, silver: DataFrame) -> DataFrame:
         """The member of each silver row that forms one, repeats included."""
         members = silver.select(*(value.alias(name) for name, value in self.form_member().items()))
-        required = [name for name, missing in self.unknown.items() if missing is not None]
+        required = [name for name in self.unknown if name not in self.nullable_columns]
         return members.where(" AND ".join(f"{name} IS NOT NULL" for name in required))
 
     def unknown_member(self, spark: SparkSession) -> DataFrame:

@@ -40,7 +40,7 @@ def or_default(value: Column, default: str | int) -> Column:
 
 def parse_integer(text: Column) -> Column:
     """A 32-bit integer written in ASCII digits with an optional sign; otherwise null."""
-    return F.when(text.rlike(_INTEGER), text.try_cast("int"))
+    return F.regexp_substr(text, F.lit(_INTEGER)).try_cast("int")
 
 
 def parse_decimal(text: Column) -> Column:

@@ -108,7 +108,7 @@ def compact_locations(warehouse: Warehouse, target: Warehouse | None = None) ->
     members = kept.unionByName(keyless)
 
     survivors = kept.select(*LOCATION.member_columns, F.col("kept_key").alias("surviving_key"))
-    moves = lookup(owners, survivors, LOCATION.member_columns, null_safe=True)
+    moves = lookup(owners, survivors, LOCATION.member_columns, nullable=LOCATION.nullable_columns)
     key_map = _extend_key_map(target, moves.select(*KEY_MAP.names))
     moved = lookup(facts, key_map.where("location_key != surviving_key"), [LOCATION.key])
     target.facts(fact_table.partitioning).replace(

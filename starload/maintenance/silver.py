@@ -11,7 +11,7 @@ from starload.cases import STATE_COLUMNS, has_case_id, last_versions, state_chan
 from starload.functions.text import or_default
 from starload.operators.extremes import greatest_rows, least_rows
 from starload.plans import cleaning
-from starload.schemas import AUDIT_COLUMNS, BRONZE, CASE_ID, CONTENT_COLUMNS, STAGED_AT
+from starload.schemas import AUDIT_COLUMNS, CASE_ID, CONTENT_COLUMNS, STAGED_AT
 from starload.sources.scratch import materialize
 from starload.sources.silver import as_typed
 from starload.sources.tables import Table, publish
@@ -97,8 +97,7 @@ def upsert_extract(
     checked = cleaning.check_bronze(bronze)
     lacks_id = F.when(or_default(F.col(CASE_ID), "") == "", NO_CASE_ID)
     checked = checked.withColumn(cleaning.REJECT_REASON, F.coalesce(cleaning.REJECT_REASON, lacks_id))
-    rejects = checked.where(cleaning.is_rejected()).selectExpr(*BRONZE.names, cleaning.REJECT_REASON)
-    publish(rejects, quarantine_path)
+    publish(cleaning.rejected_records(checked), quarantine_path)
 
     stored = target.read_for_update() if stored is None else stored
     merged = materialize(merged_states(stored, cleaning.accepted_rows(checked, load_time)))

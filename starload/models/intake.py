@@ -17,6 +17,7 @@ from starload.functions.temporal import SECONDS_PER_HOUR, epoch_seconds
 from starload.functions.text import or_default
 from starload.operators.lookup import lookup
 from starload.schemas import NOT_AVAILABLE
+from starload.sources.scratch import materialize
 from starload.sources.silver import as_typed
 
 INTAKE_COLUMNS = (
@@ -29,9 +30,12 @@ INTAKE_COLUMNS = (
     "source",
 )
 
+# Without standardization the penalty is the same for every category, so rare ones shrink most.
+FIT_OPTIONS = {"weightCol": "cases", "standardization": False, "maxIter": 30, "tol": 1e-4}
+
 _CATEGORIES = ("type", "department", "neighborhood", "source")
 _FEATURES = [f"feature_{name}" for name in (*_CATEGORIES, "weekday", "target")]
-_HASHED_FEATURES = 2**14
+_HASHED_FEATURES = 2**13
 
 
 def cases_with_outcomes(silver: DataFrame) -> DataFrame:
@@ -60,6 +64,17 @@ def with_features(cases: DataFrame) -> DataFrame:
     )
 
 
+def weighted_examples(cases: DataFrame, label: Column, by_label: bool) -> DataFrame:
+    """One row per combination of features, with its mean ``label`` and number of ``cases``.
+
+    A linear model fits these exactly as it would the cases, so its iterations do not grow with the
+    data. A classifier needs its classes kept apart, ``by_label``.
+    """
+    groups = with_features(cases).groupBy(*_FEATURES, *([label] if by_label else []))
+    examples = groups.agg(F.avg(label).alias("label"), F.count("*").alias("cases"))
+    return materialize(examples.select(*_FEATURES, "label", "cases"))
+
+
 def feature_hasher() -> FeatureHasher:
     """Hashing needs no pass to list the categories, and takes unseen ones in its stride."""
     return FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=_HASHED_FEATURES)
@@ -83,5 +98,5 @@ def with_baseline(cases: DataFrame, baselines: DataFrame, untrained: float) -> D
     """Add the ``baseline`` of each case's type, else the overall one, else ``untrained``."""
     overall = baselines.where("is_overall").agg(F.max("baseline")).scalar()
     by_type = baselines.where("NOT is_overall").drop("is_overall")
-    found = lookup(cases, by_type, ["type"], null_safe=True)
+    found = lookup(cases, by_type, ["type"], nullable=["type"])
     return found.withColumn("baseline", F.coalesce("baseline", overall, F.lit(untrained)))

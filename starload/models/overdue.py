@@ -21,15 +21,13 @@ _RISK_DECIMALS = 5
 
 def train(cases: DataFrame, store: ModelStore) -> None:
     """Learn from the cases whose ``overdue`` is known."""
-    labelled = cases.where("overdue IS NOT NULL").withColumn("label", F.col("overdue").cast("double"))
+    labelled = cases.where("overdue IS NOT NULL")
     store.save_table("baselines", intake.baseline_table(labelled, _overdue_share))
-    count, overdue = labelled.agg(F.count("*"), F.count_if("overdue")).first()
-    if 0 < overdue < count:
-        regression = LogisticRegression(
-            regParam=_PRIOR_PRECISION / count, standardization=False, maxIter=30, tol=1e-4
-        )
-        pipeline = Pipeline(stages=[intake.feature_hasher(), regression])
-        store.save_pipeline(pipeline.fit(intake.with_features(labelled)))
+    examples = intake.weighted_examples(labelled, F.col("overdue").cast("int"), by_label=True)
+    count, has_both_labels = examples.agg(F.sum("cases"), F.min("label") < F.max("label")).first()
+    if has_both_labels:
+        regression = LogisticRegression(regParam=_PRIOR_PRECISION / count, **intake.FIT_OPTIONS)
+        store.save_pipeline(Pipeline(stages=[intake.feature_hasher(), regression]).fit(examples))
 
 
 def score(cases: DataFrame, store: ModelStore) -> DataFrame:
@@ -61,4 +59,4 @@ def quality(scored: DataFrame) -> DataFrame:
 
 
 def _overdue_share(rows: DataFrame, keys: list[str]) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.avg("label").alias("baseline"))
+    return rows.groupBy(*keys).agg(F.avg(F.col("overdue").cast("int")).alias("baseline"))

@@ -49,7 +49,7 @@ def score(cases: DataFrame, store: ModelStore) -> DataFrame:
     """Add the stored model's ``predicted_type``, and the ``baseline``."""
     types = store.load_table("types")
     commonest = types.where("label = 0").agg(F.max("type")).scalar()
-    rows = lookup(cases, store.load_table("titles"), ["case_title"], null_safe=True)
+    rows = lookup(cases, store.load_table("titles"), ["case_title"], nullable=["case_title"])
     rows = rows.withColumn("baseline", F.coalesce("usual_type", commonest))
 
     suggestion = F.col("baseline")

@@ -27,13 +27,11 @@ def train(cases: DataFrame, store: ModelStore) -> None:
     baselines = store.save_table("baselines", intake.baseline_table(closed, _median_hours))
     residual = F.log1p("actual_hours") - F.log1p("baseline")
     clipped = F.least(F.greatest(residual, F.lit(-_LARGEST_RESIDUAL)), F.lit(_LARGEST_RESIDUAL))
-    labelled = intake.with_baseline(closed, baselines, untrained=0.0).withColumn("label", clipped)
-    if count := closed.count():
-        regression = LinearRegression(
-            regParam=_PRIOR_CASES / count, standardization=False, maxIter=30, tol=1e-4
-        )
-        pipeline = Pipeline(stages=[intake.feature_hasher(), regression])
-        store.save_pipeline(pipeline.fit(intake.with_features(labelled)))
+    rows = intake.with_baseline(closed, baselines, untrained=0.0)
+    examples = intake.weighted_examples(rows, clipped, by_label=False)
+    if count := examples.agg(F.sum("cases")).first()[0]:
+        regression = LinearRegression(regParam=_PRIOR_CASES / count, **intake.FIT_OPTIONS)
+        store.save_pipeline(Pipeline(stages=[intake.feature_hasher(), regression]).fit(examples))
 
 
 def score(cases: DataFrame, store: ModelStore) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ def lookup(
     on: Sequence[str],
     how: str = "left",
     *,
-    null_safe: bool = False,
+    nullable: Collection[str] = (),
     skew_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has at most one row for each value of ``on``.
@@ -27,16 +27,16 @@ def lookup(
     in which the rows of hot keys are spread over all tasks, each of which gets a copy of their few
     table rows.
 
-    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. With ``null_safe``, nulls match
-    nulls. ``skew_like`` is searched for hot keys in place of ``rows``, if those are costly to
-    compute.
+    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. In the ``nullable`` columns,
+    nulls match nulls. ``skew_like`` is searched for hot keys in place of ``rows``, if those are
+    costly to compute.
     """
     if fits_broadcast(table):
-        return _join(rows, F.broadcast(table), on, how, null_safe)
+        return _join(rows, F.broadcast(table), on, how, nullable)
     is_hot = find_hot_keys(rows if skew_like is None else skew_like, on)
     if is_hot is None:
-        return _join(rows, table, on, how, null_safe)
-    return _join(*_salted(rows, table, on, is_hot), [*on, _SALT], how, null_safe).drop(_SALT)
+        return _join(rows, table, on, how, nullable)
+    return _join(*_salted(rows, table, on, is_hot), [*on, _SALT], how, nullable).drop(_SALT)
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -63,9 +63,9 @@ def _salted(
 
 
 def _join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, null_safe: bool
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, nullable: Collection[str]
 ) -> DataFrame:
     theirs = {name: f"_their_{name}" for name in on}
-    equals = "<=>" if null_safe else "="
-    matches = " AND ".join(f"`{name}` {equals} `{theirs[name]}`" for name in on)
+    equals = {name: "<=>" if name in nullable else "=" for name in on}
+    matches = " AND ".join(f"`{name}` {equals[name]} `{theirs[name]}`" for name in on)
     return rows.join(table.withColumnsRenamed(theirs), F.expr(matches), how).drop(*theirs.values())

@@ -18,8 +18,7 @@ from starload.sources.scratch import materialize
 
 _CELL = ("_x", "_y", "_z")
 
-# Wider cells mean fewer copies of each probe, but more candidates to measure.
-_CELL_WIDTH_IN_RADII = 3
+_DENSE_CELL_RADII = 3
 # Keeps a pair at the very limit from being lost to floating-point error at a cell's border.
 _SLACK_METRES = 1e-3
 
@@ -29,18 +28,24 @@ _SMALLEST_RADIUS_METRES = 0.01
 
 
 def pairs_within(
-    probes: DataFrame, targets: DataFrame, metres: float, on: Sequence[str] = ()
+    probes: DataFrame,
+    targets: DataFrame,
+    metres: float,
+    on: Sequence[str] = (),
+    cell_radii: float = _DENSE_CELL_RADII,
 ) -> DataFrame:
     """Join each probe's ``point`` to the targets whose ``near_point`` is at most that far.
 
-    The two must also agree in the columns ``on``. Adds ``distance_m``.
+    The two must also agree in the columns ``on``. Adds ``distance_m``. Cells are ``cell_radii``
+    times the distance wide. Wider ones mean fewer copies of each probe but more candidates to
+    measure, which pays where targets are sparse.
     """
+    width, reach = metres * cell_radii, metres + _SLACK_METRES
     for name, axis in zip(_CELL, earth_centred(F.col("point"))):
-        reach = metres + _SLACK_METRES
-        touched = F.sequence(_cell(axis - reach, metres), _cell(axis + reach, metres))
+        touched = F.sequence(_cell(axis - reach, width), _cell(axis + reach, width))
         probes = probes.withColumn(name, F.explode(touched))
     return (
-        probes.join(_in_cells(targets, metres), [*on, *_CELL])
+        probes.join(_in_cells(targets, width), [*on, *_CELL])
         .drop(*_CELL)
         .withColumn("distance_m", metres_between(F.col("point"), F.col("near_point")))
         .where(F.col("distance_m") <= metres)
@@ -78,7 +83,7 @@ def _search_radii(targets: DataFrame, metres: float) -> list[float]:
     """Growing radii up to ``metres``, from one at which even the fullest cell holds few targets."""
     radii = [metres]
     while radii[0] > _SMALLEST_RADIUS_METRES:
-        counts = _in_cells(targets, radii[0]).groupBy(*_CELL).count()
+        counts = _in_cells(targets, radii[0] * _DENSE_CELL_RADII).groupBy(*_CELL).count()
         fullest = counts.agg(F.max("count")).first()[0] or 0
         if fullest <= _TARGETS_PER_CELL * _RADIUS_GROWTH**2:
             break
@@ -87,10 +92,10 @@ def _search_radii(targets: DataFrame, metres: float) -> list[float]:
     return radii
 
 
-def _in_cells(targets: DataFrame, metres: float) -> DataFrame:
+def _in_cells(targets: DataFrame, width: float) -> DataFrame:
     axes = earth_centred(F.col("near_point"))
-    return targets.withColumns({name: _cell(axis, metres) for name, axis in zip(_CELL, axes)})
+    return targets.withColumns({name: _cell(axis, width) for name, axis in zip(_CELL, axes)})
 
 
-def _cell(position: Column, metres: float) -> Column:
-    return F.floor(position / (max(metres, _SMALLEST_RADIUS_METRES) * _CELL_WIDTH_IN_RADII))
+def _cell(position: Column, width: float) -> Column:
+    return F.floor(position / max(width, _SMALLEST_RADIUS_METRES))

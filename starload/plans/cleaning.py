@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starload.functions.addresses import parse_zipcode
@@ -19,6 +19,7 @@ from starload.functions.text import (
     standardized,
     truncated,
 )
+from starload.operators.metrics import observed
 from starload.schemas import BRONZE, CASE_ID, CONTENT_COLUMNS, SILVER, SILVER_MOMENTS
 from starload.sources import extracts
 
@@ -64,10 +65,23 @@ def is_rejected() -> Column:
     return F.col(REJECT_REASON).isNotNull()
 
 
-def accepted_rows(checked: DataFrame, load_time: datetime | None = None) -> DataFrame:
-    """The sound records as silver rows, staged at ``load_time`` or now."""
+def accepted_rows(
+    checked: DataFrame, load_time: datetime | None = None, tally: Observation | None = None
+) -> DataFrame:
+    """The sound records as silver rows, staged at ``load_time`` or now.
+
+    The numbers ``read`` and ``rejected`` go to ``tally``, or to the session's query listeners.
+    """
+    counted = observed(
+        checked, tally or "staging", read=F.count("*"), rejected=F.count(REJECT_REASON)
+    )
     columns = cleaned_columns() | audit_columns(load_time)
-    return checked.where(~is_rejected()).select(*(columns[name].alias(name) for name in SILVER.names))
+    return counted.where(~is_rejected()).select([columns[name].alias(name) for name in SILVER.names])
+
+
+def rejected_records(checked: DataFrame) -> DataFrame:
+    """The 30 fields of the rejected records, unaltered, and the ``reject_reason``."""
+    return checked.where(is_rejected()).selectExpr(*BRONZE.names, REJECT_REASON)
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:
@@ -108,15 +122,17 @@ def load_instant(load_time: datetime | None) -> Column:
 
 
 def _check_fields(records: DataFrame) -> DataFrame:
-    texts = {name: blank_to_null(F.col(name)) for name in PARSERS}
-    parsed = records.withColumns(
-        {_parsed(name): parse(texts[name]) for name, parse in PARSERS.items()}
-    )
+    """Trim, parse and judge in three projections, so that each is computed only once."""
+    texts = {name: F.col(f"trimmed_{name}") for name in PARSERS}
     faults = [
         F.when(F.col(_parsed(name)).isNull() & text.isNotNull(), name)
         for name, text in texts.items()
     ]
-    return parsed.withColumn(REJECT_REASON, F.coalesce(*faults))
+    return (
+        records.withColumns({f"trimmed_{name}": blank_to_null(F.col(name)) for name in PARSERS})
+        .withColumns({_parsed(name): parse(texts[name]) for name, parse in PARSERS.items()})
+        .withColumn(REJECT_REASON, F.coalesce(*faults))
+    )
 
 
 def _parsed(field: str) -> str:

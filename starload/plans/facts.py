@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.cases import moment
+from starload.dimensions import DIMENSIONS
 from starload.operators.lookup import lookup
+from starload.operators.metrics import observed
 from starload.operators.numbering import highest, with_sequence
 from starload.plans import keys
-from starload.schemas import CASE_ID, FACT
+from starload.schemas import CASE_ID, FACT, UNKNOWN_KEY
 from starload.sources.silver import as_typed
 from starload.sources.warehouse import Warehouse
 
@@ -33,7 +35,9 @@ def resolve_facts(
     Fails if one of the six dimensions is missing. ``skew_like`` is the silver from which the rows
     were picked, if looking for hot keys is cheaper there.
     """
-    rows = keys.with_member_keys(with_fact_attributes(silver), warehouse.star(), skew_like)
+    rows = keys.with_member_keys(silver, warehouse.star(), skew_like)
+    misses = {each.key: F.count_if(F.col(each.key) == UNKNOWN_KEY) for each in DIMENSIONS}
+    rows = with_fact_attributes(observed(rows, "unknown-keys", **misses))
     rows = keys.with_date_keys(rows, warehouse.table("dim_date").read())
     rows = keys.with_time_keys(rows, warehouse.table("dim_time").read())
     return rows.selectExpr(*FACT.names[1:])

@@ -49,11 +49,8 @@ def with_member_key(
     silver: DataFrame, dimension: Dimension, stored: DataFrame, skew_like: DataFrame | None = None
 ) -> DataFrame:
     """Add the smallest key that the stored dimension holds for each row's member."""
-    member = {_probe(name): value for name, value in dimension.form_member().items()}
-    keys = _by_member(stored, dimension.member_columns).agg(F.min(dimension.key).alias("_key"))
-    sample = None if skew_like is None else skew_like.withColumns(member)
-    probes = silver.withColumns(member)
-    return _with_key(probes, keys, list(member), dimension.key, null_safe=True, skew_like=sample)
+    keys = stored.groupBy(*dimension.member_columns).agg(F.min(dimension.key).alias("_key"))
+    return _with_key_of_member(silver, dimension, keys, skew_like)
 
 
 def with_member_keys(silver: DataFrame, star: Star, skew_like: DataFrame | None = None) -> DataFrame:
@@ -78,17 +75,31 @@ def with_narrow_key(
     """
     columns = [name for name in dimension.member_columns if name != ignored]
     matches = dimension.key.removesuffix("_key") + "_matches"
-    keys = _by_member(stored, columns).agg(
+    keys = stored.groupBy(*columns).agg(
         F.min(dimension.key).alias("_key"), F.count_distinct(F.struct(ignored)).alias(matches)
     )
-    if strict and (clash := keys.where(F.col(matches) > 1).first()):
-        raise AmbiguousKeyError(f"{dimension.name} needs {ignored} to tell apart {tuple(clash[:-2])}")
+    if strict and (clash := keys.where(F.col(matches) > 1).select(*columns).first()):
+        raise AmbiguousKeyError(f"{dimension.name} has several members like {clash}")
 
+    found = _with_key_of_member(silver, dimension, keys).fillna({matches: 0})
+    return found.withColumn(dimension.key, F.when(F.col(matches) <= 1, F.col(dimension.key)))
+
+
+def _with_key_of_member(
+    silver: DataFrame, dimension: Dimension, keys: DataFrame, skew_like: DataFrame | None = None
+) -> DataFrame:
+    """Match on those member columns that ``keys`` has, leaving silver's own columns as they are."""
     member = dimension.form_member()
-    probes = {_probe(name): member[name] for name in columns}
-    found = _with_key(silver.withColumns(probes), keys, list(probes), dimension.key, null_safe=True)
-    count = or_default(F.col(matches), 0)
-    return found.withColumns({dimension.key: F.when(count <= 1, F.col(dimension.key)), matches: count})
+    names = {name: f"_member_{name}" for name in member if name in keys.columns}
+    probes = {probe: member[name] for name, probe in names.items()}
+    return _with_key(
+        silver.withColumns(probes),
+        keys.withColumnsRenamed(names),
+        list(probes),
+        dimension.key,
+        nullable=[probe for name, probe in names.items() if name in dimension.nullable_columns],
+        skew_like=None if skew_like is None else skew_like.withColumns(probes),
+    )
 
 
 def _with_key(
@@ -96,11 +107,3 @@ def _with_key(
 ) -> DataFrame:
     found = lookup(probes, keys, on, **options)
     return found.withColumn(name, or_default(F.col("_key"), UNKNOWN_KEY)).drop("_key", *on)
-
-
-def _by_member(stored: DataFrame, columns: Sequence[str]):
-    return stored.groupBy(*(F.col(name).alias(_probe(name)) for name in columns))
-
-
-def _probe(column: str) -> str:
-    return f"_member_{column}"

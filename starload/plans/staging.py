@@ -13,7 +13,7 @@ from starload.operators.extremes import greatest_rows
 from starload.operators.lookup import lookup
 from starload.operators.numbering import highest
 from starload.plans import cleaning
-from starload.schemas import BRONZE, SILVER, fields
+from starload.schemas import SILVER, fields
 from starload.sources import extracts
 from starload.sources.tables import Partitioning, Table, publish
 
@@ -69,7 +69,7 @@ def stage_bronze(
 ) -> StagingCounts:
     """The same as :func:`stage_extracts`, for an extract that was delivered as Parquet."""
     checked = cleaning.check_bronze(extracts.read_bronze(spark, input_path))
-    rejects = checked.where(cleaning.is_rejected()).selectExpr(*BRONZE.names, cleaning.REJECT_REASON)
+    rejects = cleaning.rejected_records(checked)
     return _stage(checked, rejects, silver_path, quarantine_path, load_time, strict)
 
 
@@ -143,9 +143,6 @@ def _stage(
 ) -> StagingCounts:
     """Records are counted while silver is written, so a sound extract is read only once."""
     tally = Observation()
-    counted = checked.observe(
-        tally, F.count("*").alias("read"), F.count(cleaning.REJECT_REASON).alias("rejected")
-    )
 
     def account_for_every_record(written: DataFrame) -> None:
         read, rejected = tally.get["read"], tally.get["rejected"]
@@ -157,5 +154,6 @@ def _stage(
             raise UnbalancedLoadError(f"read {read} records, but staged and quarantined {kept}")
 
     silver = Table(checked.sparkSession, silver_path, SILVER)
-    silver.replace(cleaning.accepted_rows(counted, load_time), check=account_for_every_record)
+    accepted = cleaning.accepted_rows(checked, load_time, tally)
+    silver.replace(accepted, check=account_for_every_record)
     return StagingCounts(tally.get["read"] - tally.get["rejected"], tally.get["rejected"])

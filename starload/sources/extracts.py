@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starload.functions.text import blank_to_null
 from starload.schemas import BRONZE, CASE_ID
 from starload.sources.scratch import materialize
 
@@ -25,6 +24,7 @@ _WHOLE_LINES = {
 # checked apart. Possessive quantifiers keep the match linear on notes of any length.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD}){{{len(BRONZE) - 1}}}\z"
+_BLANK_LINE = r"\A[\x00-\x20]*+\z"
 _HEADER_LINE = rf'(?i)\A("?){CASE_ID}\1(?:,|\z)'
 
 
@@ -78,7 +78,7 @@ def restore_extracts(archive: DataFrame, path: str) -> None:
 def is_archived_data_line() -> Column:
     """Whether a line of the archive is neither blank nor a header."""
     line = F.col("line")
-    return (F.col("line_no") != 1) & blank_to_null(line).isNotNull() & ~line.rlike(_HEADER_LINE)
+    return (F.col("line_no") != 1) & ~line.rlike(_BLANK_LINE) & ~line.rlike(_HEADER_LINE)
 
 
 def is_whole_record() -> Column:

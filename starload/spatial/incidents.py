@@ -97,7 +97,8 @@ def _nearby_stacks(stacks: DataFrame, metres: float) -> DataFrame:
     """Each stack beside those within reach in its own period and the one before, itself included."""
     probes = stacks.withColumn("near_period", F.explode(F.array(F.col("period") - 1, "period")))
     renamed = {name: f"near_{name}" for name in stacks.columns if name != "type"}
-    pairs = pairs_within(probes, stacks.withColumnsRenamed(renamed), metres, ["type", "near_period"])
+    targets = stacks.withColumnsRenamed(renamed)
+    pairs = pairs_within(probes, targets, metres, ["type", "near_period"], cell_radii=8)
     return pairs.drop("distance_m")
 
 

@@ -54,5 +54,5 @@ def _links_to_smallest(members: DataFrame, shared: Sequence[str]) -> DataFrame:
         .agg(F.min(LOCATION.key).alias("smallest_key"), F.count("*").alias("keys"))
         .where("keys > 1")
     )
-    linked = lookup(members, smallest, shared, "inner", null_safe=True)
+    linked = lookup(members, smallest, shared, "inner", nullable=shared)
     return linked.select(LOCATION.key, "smallest_key")
