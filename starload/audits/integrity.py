@@ -56,7 +56,7 @@ def dangling_facts(facts: DataFrame, usage: DataFrame) -> DataFrame:
     for name in (name for name in FOREIGN_KEYS if name in affected):
         keys = strays.where(F.col("foreign_key") == name).withColumnRenamed("key", name)
         marked = (
-            lookup(marked, keys, [name], skew_like=facts)
+            lookup(marked, keys, [name], drawn_from=facts)
             .withColumn("dangling", F.array_append("dangling", F.col("foreign_key")))
             .drop("foreign_key")
         )

@@ -54,12 +54,15 @@ def first_versions(
     return first.selectExpr(CASE_ID, *columns, *measures)
 
 
-def state_changes(silver: DataFrame, columns: Sequence[str]) -> OrderedGroups:
+def state_changes(
+    silver: DataFrame, columns: Sequence[str], carrying: Sequence[str] = ()
+) -> OrderedGroups:
     """Each case's first version, and every version that changes one of ``columns``.
 
-    ``state_before`` is a struct of those columns in the version before, null in the first.
+    ``state_before`` is a struct of those columns in the version before, null in the first. The
+    columns that it is ``carrying`` come along, but a change in them does not count.
     """
-    order = version_order(columns)
+    order = version_order([*columns, *carrying])
     versions = silver.where(has_case_id()).selectExpr(CASE_ID, *order)
     state = F.struct(*columns)
     return (

@@ -5,6 +5,7 @@ from __future__ import annotations
 import importlib
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,10 +16,16 @@ AREAS = ("plans", "maintenance", "audits", "reports", "spatial", "streaming", "m
 
 def snapshot_queries(*areas: str) -> dict[str, Query]:
     """The public functions of the ``queries`` module of some areas, by default of all."""
-    modules = [importlib.import_module(f"starload.{area}.queries") for area in areas or AREAS]
+    queries = {}
+    for area in areas or AREAS:
+        queries |= public_functions(importlib.import_module(f"starload.{area}.queries"))
+    return queries
+
+
+def public_functions(module: ModuleType) -> dict[str, Callable]:
+    """The functions that a module defines for others, in the order of their definition."""
     return {
         name: member
-        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member)
         and member.__module__ == module.__name__

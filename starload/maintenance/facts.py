@@ -42,23 +42,15 @@ def upsert_facts(silver: DataFrame, warehouse: Warehouse, target: Table | None =
     """
     table = warehouse.facts()
     stored = table.read_for_update()
-    latest = materialize(resolve_facts(last_versions(silver), warehouse, skew_like=silver))
-
-    progress = F.struct(*PROGRESS_COLUMNS)
-    updated = (
-        lookup(stored, latest.select(CASE_ID, progress.alias("progress")), [CASE_ID])
-        .withColumn("progress", F.coalesce("progress", progress))
-        .withColumn("action", F.when(F.col("progress") == progress, "keep").otherwise("update"))
-        .withColumns({name: F.col(f"progress.{name}") for name in PROGRESS_COLUMNS})
-    )
-    new_cases = latest.join(stored.select(CASE_ID).distinct(), CASE_ID, "left_anti")
+    latest = materialize(resolve_facts(last_versions(silver), warehouse, drawn_from=silver))
+    stored_cases = stored.select(CASE_ID).distinct()
+    new_cases = lookup(latest, stored_cases, [CASE_ID], "left_anti")
     inserted = with_sequence(new_cases, "request_id", after=highest(stored, "request_id"))
 
-    merged = materialize(
-        updated.selectExpr(*FACT.names, "action").union(inserted.selectExpr(*FACT.names, "'insert'"))
-    )
-    (target or table).replace(merged)
-    return merged
+    def merged(facts: DataFrame) -> DataFrame:
+        return _with_progress(facts, latest).union(inserted.selectExpr(*FACT.names, "'insert'"))
+
+    return table.rewrite(merged, into=target)
 
 
 def partition_by_month(facts: DataFrame, warehouse: Warehouse) -> None:
@@ -91,6 +83,17 @@ def backfill_months(silver: DataFrame, warehouse: Warehouse, months: Sequence[da
     candidates = materialize(silver.where(opens_in(months)).select(CASE_ID).distinct())
     versions = lookup(silver, candidates, [CASE_ID], "left_semi")
     cases = last_versions(versions).where(opens_in(months))
-    resolved = resolve_facts(cases, warehouse, skew_like=silver.where(opens_in(months)))
+    resolved = resolve_facts(cases, warehouse, drawn_from=silver.where(opens_in(months)))
     facts = with_sequence(resolved, "request_id", after=last_id)
     warehouse.facts(BY_MONTH).replace_partitions(facts, [month.isoformat()[:7] for month in months])
+
+
+def _with_progress(facts: DataFrame, latest: DataFrame) -> DataFrame:
+    progress = F.struct(*PROGRESS_COLUMNS)
+    return (
+        lookup(facts, latest.select(CASE_ID, progress.alias("progress")), [CASE_ID])
+        .withColumn("progress", F.coalesce("progress", progress))
+        .withColumn("action", F.when(F.col("progress") == progress, "keep").otherwise("update"))
+        .withColumns({name: F.col(f"progress.{name}") for name in PROGRESS_COLUMNS})
+        .selectExpr(*FACT.names, "action")
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starload.maintenance import facts, repairs, silver
 from starload.maintenance.summary import refresh_summary
 from starload.plans.calendar import load_calendar
-from starload.schemas import EPOCH_SILVER, FACT, SILVER, STAGED_AT
+from starload.schemas import EPOCH_SILVER, FACT, STAGED_AT
 from starload.sources.scratch import materialize
 from starload.sources.snapshot import LOAD_TIME, Snapshot, empty_warehouse, output_path
 from starload.sources.tables import Table, publish
@@ -40,9 +40,8 @@ def request_history(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_silver_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The current states after the Parquet extract is merged into them."""
     snapshot = Snapshot(spark, folder)
-    target = Table(spark, output_path(spark, "current_states"), SILVER)
-    quarantine = output_path(spark, "quarantine")
-    return silver.upsert_extract(snapshot.bronze(), target, quarantine, LOAD_TIME, snapshot.silver())
+    outputs = output_path(spark, "current_states"), output_path(spark, "quarantine")
+    return silver.upsert_extract(snapshot.bronze(), *outputs, LOAD_TIME, stored=snapshot.silver())
 
 
 def upsert_fact_request(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,6 +25,7 @@ from starload.schemas import CASE_ID, FACT, UNKNOWN_KEY, fields
 from starload.sources.scratch import materialize
 from starload.sources.tables import Table
 from starload.sources.warehouse import Warehouse
+from starload.star import Star
 
 MEMBER_KEYS = tuple(name for name in FACT.names if name in {each.key for each in DIMENSIONS})
 KEY_MAP = StructType(fields(LongType(), "location_key surviving_key"))
@@ -37,24 +38,12 @@ def repair_keys(silver: DataFrame, warehouse: Warehouse, target: Table | None =
     The lookup uses the last version of the fact's case. Returns the facts that changed, with their
     keys after the repair and the number of ``keys_changed``.
     """
-    table, star = warehouse.facts(), warehouse.star()
-    stored = table.read_for_update()
-
-    resolved = with_member_keys(last_versions(silver), star, skew_like=silver)
+    star = warehouse.star()
+    resolved = with_member_keys(last_versions(silver), star, drawn_from=silver)
     fresh = materialize(resolved.select(CASE_ID, F.struct(*MEMBER_KEYS).alias("fresh")))
-    facts = lookup(stored, fresh, [CASE_ID])
-    repaired = {}
-    for dimension in DIMENSIONS:
-        key = dimension.key
-        sound = star.stored(dimension).where(F.col(key) != UNKNOWN_KEY).select(key).distinct()
-        facts = lookup(facts, sound.withColumn(f"sound_{key}", F.col(key)), [key], skew_like=stored)
-        repaired[key] = F.coalesce(f"sound_{key}", f"fresh.{key}", key)
-
-    changes = reduce(add, ((value != F.col(key)).cast("long") for key, value in repaired.items()))
-    facts = facts.withColumns({**repaired, "keys_changed": changes})
-    facts = materialize(facts.selectExpr(*FACT.names, "keys_changed"))
-    (target or table).replace(facts)
-    return facts.where("keys_changed > 0").select("request_id", CASE_ID, *MEMBER_KEYS, "keys_changed")
+    repaired = warehouse.facts().rewrite(lambda facts: _with_sound_keys(facts, fresh, star), target)
+    changed = repaired.where("keys_changed > 0")
+    return changed.select("request_id", CASE_ID, *MEMBER_KEYS, "keys_changed")
 
 
 def repair_ids(warehouse: Warehouse, target: Table | None = None) -> DataFrame:
@@ -64,22 +53,26 @@ def repair_ids(warehouse: Warehouse, target: Table | None = None) -> DataFrame:
     repaired table with each row's ``old_request_id``, ``copies`` and whether it was ``renumbered``.
     """
     table = warehouse.facts()
-    distinct = materialize(
-        table.read_for_update().groupBy(*FACT.names).agg(F.count("*").alias("copies"))
-    )
-    claims = (
-        OrderedGroups.of(distinct, ["request_id"], FACT.names[1:])
-        .with_total_before("lesser_rows", F.lit(1))
-        .rows()
-        .selectExpr(
-            *FACT.names, "request_id AS old_request_id", "copies", "lesser_rows > 0 AS renumbered"
-        )
-    )
-    claims = materialize(claims)
-    renumbered = with_sequence(claims.where("renumbered"), "request_id", highest(claims, "request_id"))
-    repaired = claims.where("NOT renumbered").unionByName(renumbered)
-    (target or table).replace(repaired)
-    return repaired
+    stored = table.read_for_update()
+    # Only the few rows whose id comes twice are shuffled whole; the rest pass straight through.
+    repeated = materialize(stored.groupBy("request_id").count().where("count > 1").drop("count"))
+    suspects = lookup(stored, repeated, ["request_id"], "left_semi")
+    distinct = materialize(suspects.groupBy(*FACT.names).agg(F.count("*").alias("copies")))
+    claims = OrderedGroups.of(distinct, ["request_id"], FACT.names[1:])
+    ranked = claims.with_total_before("lesser_rows", F.lit(1)).rows()
+
+    def reported(facts: DataFrame, copies: str, renumbered: str) -> DataFrame:
+        report = ("request_id AS old_request_id", f"{copies} AS copies", f"{renumbered} AS renumbered")
+        return facts.selectExpr(*FACT.names, *report)
+
+    judged = materialize(reported(ranked, "copies", "lesser_rows > 0"))
+    losers = with_sequence(judged.where("renumbered"), "request_id", highest(stored, "request_id"))
+
+    def repaired(facts: DataFrame) -> DataFrame:
+        unique = reported(lookup(facts, repeated, ["request_id"], "left_anti"), "1L", "false")
+        return unique.union(judged.where("NOT renumbered")).unionByName(losers)
+
+    return table.rewrite(repaired, into=target)
 
 
 def compact_locations(warehouse: Warehouse, target: Warehouse | None = None) -> DataFrame:
@@ -118,6 +111,20 @@ def compact_locations(warehouse: Warehouse, target: Warehouse | None = None) ->
     return members.select(LOCATION.key, *LOCATION.member_columns, "kept_key", "stored_rows", "facts")
 
 
+def _with_sound_keys(stored: DataFrame, fresh: DataFrame, star: Star) -> DataFrame:
+    """The facts with each broken key replaced by the ``fresh`` one of their case, if it has one."""
+    facts = lookup(stored, fresh, [CASE_ID])
+    repaired = {}
+    for dimension in DIMENSIONS:
+        key = dimension.key
+        sound = star.stored(dimension).where(F.col(key) != UNKNOWN_KEY).select(key).distinct()
+        sound = sound.withColumn(f"sound_{key}", F.col(key))
+        facts = lookup(facts, sound, [key], drawn_from=stored)
+        repaired[key] = F.coalesce(f"sound_{key}", f"fresh.{key}", key)
+    changes = reduce(add, ((value != F.col(key)).cast("long") for key, value in repaired.items()))
+    return facts.withColumns({**repaired, "keys_changed": changes})
+
+
 def _location_members(stored: DataFrame, owners: DataFrame) -> DataFrame:
     """One row per member. Stored rows only count; the rows that own a key bring it and its facts."""
     descriptive = [name for name in LOCATION.attributes if name not in LOCATION.member_columns]

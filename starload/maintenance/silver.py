@@ -11,8 +11,7 @@ from starload.cases import STATE_COLUMNS, has_case_id, last_versions, state_chan
 from starload.functions.text import or_default
 from starload.operators.extremes import greatest_rows, least_rows
 from starload.plans import cleaning
-from starload.schemas import AUDIT_COLUMNS, CASE_ID, CONTENT_COLUMNS, STAGED_AT
-from starload.sources.scratch import materialize
+from starload.schemas import AUDIT_COLUMNS, CASE_ID, CONTENT_COLUMNS, SILVER, STAGED_AT
 from starload.sources.silver import as_typed
 from starload.sources.tables import Table, publish
 
@@ -84,25 +83,25 @@ def merged_states(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
 def upsert_extract(
     bronze: DataFrame,
-    target: Table,
+    target_path: str,
     quarantine_path: str,
     load_time: datetime | None = None,
     stored: DataFrame | None = None,
 ) -> DataFrame:
-    """Merge a raw extract into a table of current states, and return it with each ``action``.
+    """Merge a raw extract into a table of current states, and return that table.
 
-    The table starts from the last versions in ``stored``, by default its own rows. Malformed
-    records and those without an id are quarantined.
+    It has silver's columns and the ``action`` that the latest merge took. It starts from the last
+    versions in ``stored``, by default its own rows. Malformed records and those without an id are
+    quarantined.
     """
     checked = cleaning.check_bronze(bronze)
     lacks_id = F.when(or_default(F.col(CASE_ID), "") == "", NO_CASE_ID)
     checked = checked.withColumn(cleaning.REJECT_REASON, F.coalesce(cleaning.REJECT_REASON, lacks_id))
     publish(cleaning.rejected_records(checked), quarantine_path)
 
-    stored = target.read_for_update() if stored is None else stored
-    merged = materialize(merged_states(stored, cleaning.accepted_rows(checked, load_time)))
-    target.replace(merged)
-    return merged
+    if stored is None:
+        stored = Table(bronze.sparkSession, target_path, SILVER).read_for_update()
+    return publish(merged_states(stored, cleaning.accepted_rows(checked, load_time)), target_path)
 
 
 def _merged_audit() -> Column:

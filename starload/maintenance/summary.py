@@ -34,7 +34,7 @@ def refresh_summary(silver: DataFrame, path: str) -> DataFrame:
 
     A case with new versions is taken out of the group of the version that was counted, and put into
     that of its last one. Only such cases are shuffled. ``changed`` marks the groups whose counts
-    the last merge altered. Silver must grow in order of staging time, as it does by staging.
+    this refresh altered. Silver must grow in order of staging time, as it does by staging.
     """
     table = Table(silver.sparkSession, path, SUMMARY)
     stored = table.read_for_update()
@@ -42,7 +42,7 @@ def refresh_summary(silver: DataFrame, path: str) -> DataFrame:
     counted, waiting = _split_at(silver, read_through)
     newest = waiting.agg(F.max(F.unix_micros(STAGED_AT))).first()[0]
     if newest is None:
-        return stored.drop("read_through")
+        return stored.drop("read_through").withColumn("changed", F.lit(False))
 
     arrivals = last_versions(waiting, _STATE)
     if counted is None:

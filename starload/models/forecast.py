@@ -13,16 +13,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.functions.text import or_default
+from starload.models.store import ModelStore
 from starload.operators.series import fill_gaps
 from starload.sources.scratch import materialize
 from starload.star import Star
 
 _LEVEL_WEEKS = 8
 _PATTERN_WEEKS = 52
-# A day is clipped this many Poisson deviations above the upper quartile of its eight weeks.
+# A day is clipped this many Poisson deviations above its weekday's upper quartile in eight weeks.
 _SURGE_DEVIATIONS = 3
 
 
+def stored_forecast(star: Star, store: ModelStore, first_day: date) -> DataFrame:
+    """Store the forecast from ``first_day`` and its quality so far, and return the forecast."""
+    stored = store.save_table("forecast", forecast(star, first_day))
+    store.save_quality(quality(stored))
+    return stored.drop("baseline")
+
+
 def forecast(star: Star, first_day: date, days: int = 28) -> DataFrame:
     """Per department and ``day``: the ``forecast``, the ``baseline`` and the ``actual`` count.
 
@@ -40,7 +48,7 @@ def forecast(star: Star, first_day: date, days: int = 28) -> DataFrame:
 
     # Stretch 0 is the eight weeks before the first day, and the days to forecast are below 0.
     stretch = F.floor((F.datediff(F.lit(first_day), day) - 1) / (7 * _LEVEL_WEEKS))
-    usual = F.percentile(actual, 0.75).over(Window.partitionBy("department", stretch))
+    usual = F.percentile(actual, 0.75).over(Window.partitionBy("department", stretch, F.weekday(day)))
     calm = F.least(actual, usual + _SURGE_DEVIATIONS * F.sqrt(usual + 1))
     series = series.withColumns({"calm": F.when(stretch >= 0, calm), "is_recent": stretch == 0})
 

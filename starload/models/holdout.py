@@ -48,5 +48,5 @@ def _train_and_score(
     """Scores come from the stored model, and their quality is stored beside it."""
     model.train(training, store)
     scored = model.score(others, store)
-    store.save_table("quality", model.quality(scored))
+    store.save_quality(model.quality(scored))
     return scored

@@ -31,11 +31,8 @@ def predict_request_type(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_daily_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Four weeks of each department's daily requests, as forecast and as they came."""
-    store = _store(spark)
-    days = forecast.forecast(Snapshot(spark, folder).star(), FIRST_FORECAST_DAY)
-    stored = store.save_table("forecast", days)
-    store.save_table("quality", forecast.quality(stored))
-    return stored.drop("baseline")
+    star = Snapshot(spark, folder).star()
+    return forecast.stored_forecast(star, _store(spark), FIRST_FORECAST_DAY)
 
 
 def closure_note_topics(spark: SparkSession, folder: str) -> DataFrame:

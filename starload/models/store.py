@@ -28,5 +28,13 @@ class ModelStore:
     def save_table(self, name: str, rows: DataFrame) -> DataFrame:
         return publish(rows, (self._folder / name).path)
 
+    def save_quality(self, measures: DataFrame) -> None:
+        """Store one measure for each ``predictor``: the ``model`` and the ``baseline``."""
+        self.save_table("quality", measures)
+
+    def quality(self) -> dict[str, float | None]:
+        """The stored measure by predictor."""
+        return dict(self.load_table("quality").collect())
+
     def load_table(self, name: str) -> DataFrame:
         return self._spark.read.parquet((self._folder / name).path)

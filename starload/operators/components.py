@@ -38,7 +38,7 @@ def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
         passes.append(leaders)
         if tasks == 1:
             break
-        edges = _distinct_edges(_follow(_follow(edges, "a", leaders), "b", leaders, skew_like=edges))
+        edges = _distinct_edges(_follow(_follow(edges, "a", leaders), "b", leaders, drawn_from=edges))
 
     if not passes:
         return nodes.withColumn("component", F.col(node))
@@ -55,10 +55,10 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
 
 
 def _follow(
-    rows: DataFrame, column: str, leaders: DataFrame, skew_like: DataFrame | None = None
+    rows: DataFrame, column: str, leaders: DataFrame, drawn_from: DataFrame | None = None
 ) -> DataFrame:
     """Replace each id in a column by its leader, if it has one."""
-    found = lookup(rows, leaders.toDF(column, "_leader"), [column], skew_like=skew_like)
+    found = lookup(rows, leaders.toDF(column, "_leader"), [column], drawn_from=drawn_from)
     return found.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
 
 

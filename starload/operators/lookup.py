@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from starload.operators.skew import find_hot_keys
 
 _SALT = "_salt"
+# How many times larger than the keys a table must be for a pass over the keys to pay.
+_WORTH_FILTERING = 10
 
 
 def lookup(
@@ -19,26 +21,41 @@ def lookup(
     how: str = "left",
     *,
     nullable: Collection[str] = (),
-    skew_like: DataFrame | None = None,
+    drawn_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has at most one row for each value of ``on``.
 
-    A table within the session's broadcast limit is broadcast. A larger one is joined by a shuffle
-    in which the rows of hot keys are spread over all tasks, each of which gets a copy of their few
-    table rows.
+    A table within the session's broadcast limit is broadcast. The :func:`needed_part` of a larger
+    one is joined by a shuffle, in which the rows of hot keys are spread over all tasks, and each
+    task gets a copy of their few table rows.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. In the ``nullable`` columns,
-    nulls match nulls. ``skew_like`` is searched for hot keys in place of ``rows``, if those are
-    costly to compute.
+    nulls match nulls. If ``rows`` are costly to compute, ``drawn_from`` is inspected in their place;
+    it must have every value of ``on`` that they have.
     """
     if fits_broadcast(table):
         return _join(rows, F.broadcast(table), on, how, nullable)
-    is_hot = find_hot_keys(rows if skew_like is None else skew_like, on)
+    keys = (rows if drawn_from is None else drawn_from).select(*on)
+    table = needed_part(table, keys, nullable)
+    is_hot = find_hot_keys(keys, on)
     if is_hot is None:
         return _join(rows, table, on, how, nullable)
     return _join(*_salted(rows, table, on, is_hot), [*on, _SALT], how, nullable).drop(_SALT)
 
 
+def needed_part(table: DataFrame, keys: DataFrame, nullable: Collection[str] = ()) -> DataFrame:
+    """At least the rows of ``table`` that match a row of ``keys``.
+
+    A large table is filtered while it is scanned, if the keys are few enough to broadcast. That
+    spares a small daily load the shuffle of everything loaded before.
+    """
+    if fits_broadcast(table) or not fits_broadcast(keys):
+        return table
+    if estimated_bytes(table) < estimated_bytes(keys) * _WORTH_FILTERING:
+        return table
+    return _join(table, F.broadcast(keys.distinct()), keys.columns, "left_semi", nullable)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of the size of the rows, which starts from that of their files."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

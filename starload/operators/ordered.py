@@ -108,7 +108,7 @@ class OrderedGroups:
         )
         scanned = self.segmented.withColumn(name, fold(value, passed(segment, self.order)))
         segmented = (
-            lookup(scanned, carried, segment, nullable=self.keys, skew_like=self.segmented)
+            lookup(scanned, carried, segment, nullable=self.keys, drawn_from=self.segmented)
             .withColumn(name, combine(F.col(name), F.col("_carried")))
             .drop("_carried")
         )

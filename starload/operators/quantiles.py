@@ -37,7 +37,7 @@ def exact_distribution(
         return below + (above - below) * F.max(position - F.floor(position))
 
     return (
-        lookup(placed.rows(), sizes, keys, nullable=keys, skew_like=histogram)
+        lookup(placed.rows(), sizes, keys, nullable=keys, drawn_from=histogram)
         .groupBy(*keys)
         .agg(
             F.sum("_rows").alias("count"),

@@ -28,14 +28,14 @@ def with_fact_attributes(silver: DataFrame) -> DataFrame:
 
 
 def resolve_facts(
-    silver: DataFrame, warehouse: Warehouse, skew_like: DataFrame | None = None
+    silver: DataFrame, warehouse: Warehouse, drawn_from: DataFrame | None = None
 ) -> DataFrame:
     """One fact for each silver row, as yet without a ``request_id``.
 
-    Fails if one of the six dimensions is missing. ``skew_like`` is the silver from which the rows
-    were picked, if looking for hot keys is cheaper there.
+    Fails if one of the six dimensions is missing. ``drawn_from`` is the silver from which the rows
+    were picked, which is cheaper to inspect than they are.
     """
-    rows = keys.with_member_keys(silver, warehouse.star(), skew_like)
+    rows = keys.with_member_keys(silver, warehouse.star(), drawn_from)
     misses = {each.key: F.count_if(F.col(each.key) == UNKNOWN_KEY) for each in DIMENSIONS}
     rows = with_fact_attributes(observed(rows, "unknown-keys", **misses))
     rows = keys.with_date_keys(rows, warehouse.table("dim_date").read())
@@ -60,7 +60,7 @@ def load_facts(
     waiting = silver
     if skip_stored_cases:
         waiting = lookup(silver, stored.select(CASE_ID).distinct(), [CASE_ID], "left_anti")
-    resolved = resolve_facts(waiting, warehouse, skew_like=silver)
+    resolved = resolve_facts(waiting, warehouse, drawn_from=silver)
     facts = with_sequence(resolved, "request_id", after=highest(stored, "request_id"))
     if not (table.exists() and facts.isEmpty()):
         table.append(facts, change_id)

@@ -46,22 +46,22 @@ def with_time_keys(silver: DataFrame, dim_time: DataFrame) -> DataFrame:
 
 
 def with_member_key(
-    silver: DataFrame, dimension: Dimension, stored: DataFrame, skew_like: DataFrame | None = None
+    silver: DataFrame, dimension: Dimension, stored: DataFrame, drawn_from: DataFrame | None = None
 ) -> DataFrame:
     """Add the smallest key that the stored dimension holds for each row's member."""
     keys = stored.groupBy(*dimension.member_columns).agg(F.min(dimension.key).alias("_key"))
-    return _with_key_of_member(silver, dimension, keys, skew_like)
+    return _with_key_of_member(silver, dimension, keys, drawn_from)
 
 
-def with_member_keys(silver: DataFrame, star: Star, skew_like: DataFrame | None = None) -> DataFrame:
+def with_member_keys(silver: DataFrame, star: Star, drawn_from: DataFrame | None = None) -> DataFrame:
     """Add the keys of all four attribute dimensions.
 
     Locations come last. Only they are likely to need a shuffle, and by then the other attributes
     have shrunk to their keys.
     """
-    skew_like = silver if skew_like is None else skew_like
+    drawn_from = silver if drawn_from is None else drawn_from
     for dimension in sorted(DIMENSIONS, key=lambda each: each is LOCATION):
-        silver = with_member_key(silver, dimension, star.stored(dimension), skew_like)
+        silver = with_member_key(silver, dimension, star.stored(dimension), drawn_from)
     return silver
 
 
@@ -86,7 +86,7 @@ def with_narrow_key(
 
 
 def _with_key_of_member(
-    silver: DataFrame, dimension: Dimension, keys: DataFrame, skew_like: DataFrame | None = None
+    silver: DataFrame, dimension: Dimension, keys: DataFrame, drawn_from: DataFrame | None = None
 ) -> DataFrame:
     """Match on those member columns that ``keys`` has, leaving silver's own columns as they are."""
     member = dimension.form_member()
@@ -98,7 +98,7 @@ def _with_key_of_member(
         list(probes),
         dimension.key,
         nullable=[probe for name, probe in names.items() if name in dimension.nullable_columns],
-        skew_like=None if skew_like is None else skew_like.withColumns(probes),
+        drawn_from=None if drawn_from is None else drawn_from.withColumns(probes),
     )
 
 

@@ -14,6 +14,8 @@ from starload.sources.silver import as_typed, layout_of
 from starload.sources.tables import Table, publish
 from starload.sources.warehouse import BY_YEAR
 
+CLUSTER_COLUMNS = ("open_date", "location_key")
+
 _BY_YEAR_OF_EPOCH_DAY = replace(BY_YEAR, expression="year(date_from_unix_date(open_date))")
 
 
@@ -37,7 +39,7 @@ def write_silver_by_year(silver: DataFrame, path: str) -> DataFrame:
 
 
 def write_clustered_facts(
-    facts: DataFrame, path: str, cluster_by: Sequence[str] = ("open_date", "location_key")
+    facts: DataFrame, path: str, cluster_by: Sequence[str] = CLUSTER_COLUMNS
 ) -> DataFrame:
     """Write facts by opening year, in files that each hold one sorted range of ``cluster_by``.
 

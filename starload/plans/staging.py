@@ -48,15 +48,17 @@ def stage_extracts(
     quarantine_path: str,
     load_time: datetime | None = None,
     strict: bool = False,
+    change_id: str | None = None,
 ) -> StagingCounts:
     """Make the CSV files at ``input_path`` the silver table at ``silver_path``.
 
     Malformed lines go to the quarantine with their file and reason. If ``strict``, one such line
-    fails the job instead, and nothing is published. A rerun replaces both outputs.
+    fails the job instead, and nothing is published. A rerun replaces both outputs, unless it has
+    the ``change_id`` of a finished run: then it reads nothing.
     """
     checked = cleaning.check_lines(extracts.read_extracts(spark, input_path))
     rejects = cleaning.rejected_lines(checked)
-    return _stage(checked, rejects, silver_path, quarantine_path, load_time, strict)
+    return _stage(checked, rejects, silver_path, quarantine_path, load_time, strict, change_id)
 
 
 def stage_bronze(
@@ -140,8 +142,12 @@ def _stage(
     quarantine_path: str,
     load_time: datetime | None,
     strict: bool,
+    change_id: str | None = None,
 ) -> StagingCounts:
     """Records are counted while silver is written, so a sound extract is read only once."""
+    silver = Table(checked.sparkSession, silver_path, SILVER)
+    if change_id and silver.has_applied(change_id):
+        return StagingCounts(accepted=0, rejected=0)
     tally = Observation()
 
     def account_for_every_record(written: DataFrame) -> None:
@@ -153,7 +159,6 @@ def _stage(
         if kept != read:
             raise UnbalancedLoadError(f"read {read} records, but staged and quarantined {kept}")
 
-    silver = Table(checked.sparkSession, silver_path, SILVER)
     accepted = cleaning.accepted_rows(checked, load_time, tally)
-    silver.replace(accepted, check=account_for_every_record)
+    silver.replace(accepted, change_id, check=account_for_every_record)
     return StagingCounts(tally.get["read"] - tally.get["rejected"], tally.get["rejected"])

@@ -19,6 +19,7 @@ from starload.plans.members import load_dimension
 from starload.plans.staging import UnbalancedLoadError, stage_extracts
 from starload.schemas import SILVER
 from starload.session import concurrently
+from starload.sources.extracts import fingerprint
 from starload.sources.tables import Table
 from starload.sources.warehouse import Warehouse
 
@@ -52,7 +53,8 @@ def build(
     """
     spark = warehouse.spark
     staged = Table(spark, warehouse.path("silver_requests"), SILVER)
-    stage_extracts(spark, extracts_path, staged.path, warehouse.path("quarantine"), load_time)
+    quarantine, files = warehouse.path("quarantine"), fingerprint(spark, extracts_path)
+    stage_extracts(spark, extracts_path, staged.path, quarantine, load_time, change_id=files)
     silver = staged.read()
     refresh(silver, warehouse, city)
     verify(silver, warehouse)

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from starload.plans import cleaning
+from starload.plans.calendar import load_calendar
 from starload.reports import mart, rankings, repeats, service_levels, sketches, trends, volumes
 from starload.sources.snapshot import Snapshot, output_path
 from starload.sources.tables import publish
@@ -77,11 +78,23 @@ def volume_spikes(spark: SparkSession, folder: str) -> DataFrame:
     return trends.spikes(Snapshot(spark, folder).star())
 
 
+def calendar_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """The requests opened, due and closed on each day of a newly loaded calendar."""
+    warehouse = Snapshot(spark, folder).working_copy()
+    load_calendar(warehouse)
+    return trends.calendar_activity(warehouse.facts().read(), warehouse.table("dim_date").read())
+
+
 def sla_compliance_by_department(spark: SparkSession, folder: str) -> DataFrame:
     """How often each department met its service targets in each year."""
     return service_levels.target_compliance(Snapshot(spark, folder).star(), AS_OF)
 
 
+def neighborhood_service_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Each neighborhood's late closures against what its mix of request types explains."""
+    return service_levels.neighborhood_gaps(Snapshot(spark, folder).star())
+
+
 def resolution_time_by_type(spark: SparkSession, folder: str) -> DataFrame:
     """Exact statistics of the time to close for each request type."""
     return service_levels.resolution_times(Snapshot(spark, folder).star())
@@ -112,6 +125,11 @@ def recurring_requests(spark: SparkSession, folder: str) -> DataFrame:
     return repeats.recurrences(Snapshot(spark, folder).star())
 
 
+def reopened_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each department's closed cases are staged as open again."""
+    return repeats.reopenings(Snapshot(spark, folder).silver())
+
+
 def duplicate_chain_roots(spark: SparkSession, folder: str) -> DataFrame:
     """The original case behind each case that is marked as a duplicate."""
     return repeats.duplicate_roots(Snapshot(spark, folder).facts())

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload import measures
-from starload.cases import has_case_id
+from starload.cases import has_case_id, state_changes
 from starload.functions.temporal import SECONDS_PER_DAY, from_epoch_seconds
 from starload.operators.chains import chain_ends
 from starload.operators.lookup import lookup
 from starload.operators.ordered import OrderedGroups
-from starload.schemas import CASE_ID
+from starload.schemas import CASE_ID, NOT_AVAILABLE, STAGED_AT
 from starload.sources.scratch import materialize
+from starload.sources.silver import as_typed
 from starload.star import Star
 
 # How a closing note points to the case that it repeats.
@@ -55,6 +56,28 @@ def recurrences(star: Star, within_days: int = 30) -> DataFrame:
     )
 
 
+def reopenings(silver: DataFrame) -> DataFrame:
+    """How often a case that a department had closed was staged as open again, and how soon.
+
+    Such a version is either a fix that was not accepted or an old extract staged late. Both make
+    the current state show as open what was counted as done.
+    """
+    status, staged = F.col("case_status"), F.unix_seconds(STAGED_AT)
+    labelled = as_typed(silver).where(status.isin("OPEN", "CLOSED"))
+    changes = state_changes(labelled, ["case_status"], carrying=["department"])
+    closures = changes.with_following("reopened_at", staged).rows().where(status == "CLOSED")
+    return (
+        closures.fillna({"department": NOT_AVAILABLE})
+        .groupBy("department")
+        .agg(
+            F.count("*").alias("closures"),
+            F.count("reopened_at").alias("reopened"),
+            (F.count("reopened_at") / F.count("*")).alias("reopened_share"),
+            (F.avg(F.col("reopened_at") - staged) / SECONDS_PER_DAY).alias("mean_days_closed"),
+        )
+    )
+
+
 def duplicate_roots(facts: DataFrame) -> DataFrame:
     """For each case marked as a duplicate, the original case that its notes finally lead to.
 

@@ -72,6 +72,39 @@ def target_compliance(star: Star, as_of: datetime) -> DataFrame:
     )
 
 
+def neighborhood_gaps(star: Star) -> DataFrame:
+    """Whether a neighborhood's requests close late more often than their kind explains.
+
+    Some types are late everywhere, so plain shares would blame a neighborhood for what it asks for.
+    ``expected_late`` applies the city's rate for each type to the neighborhood's own mix of types.
+    ``late_ratio`` compares ``closed_late`` with that, and ``z_score`` says in standard deviations
+    how far the difference is beyond chance.
+    """
+    judged = star.facts.dropna(subset=["sla_date", "close_date"])
+    counts = (
+        star.with_attributes(judged, "neighborhood", "type")
+        .groupBy("neighborhood", "type")
+        .agg(
+            F.count("*").alias("closed_requests"),
+            F.count_if(F.col("close_date") > F.col("sla_date")).alias("closed_late"),
+        )
+    )
+    of_type = Window.partitionBy("type")
+    city_rate = F.sum("closed_late").over(of_type) / F.sum("closed_requests").over(of_type)
+    expected = F.col("closed_requests") * F.col("rate")
+    deviation = F.sqrt(F.sum(expected * (1 - F.col("rate"))))
+    return (
+        counts.withColumn("rate", city_rate)
+        .groupBy("neighborhood")
+        .agg(
+            *measures.totals("closed_requests", "closed_late"),
+            F.sum(expected).alias("expected_late"),
+            F.try_divide(F.sum("closed_late"), F.sum(expected)).alias("late_ratio"),
+            F.try_divide(F.sum("closed_late") - F.sum(expected), deviation).alias("z_score"),
+        )
+    )
+
+
 def resolution_times(star: Star) -> DataFrame:
     """The exact mean, median, 90th percentile and maximum of each type's hours to close."""
     closed = measures.with_time_to_close(star.facts_with("type"))

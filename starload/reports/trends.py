@@ -77,6 +77,20 @@ def spikes(star: Star, days: int = 28, deviations: int = 3, min_requests: int =
     ).where(F.col("day") >= counts.agg(F.date_add(F.min("day"), days)).scalar())
 
 
+def calendar_activity(facts: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Every day of the calendar with the requests ``opened``, ``due`` and ``closed`` on it.
+
+    The date dimension plays three roles here, but the facts are read once and joined to it once.
+    """
+    roles = {"open_date_key": "opened", "sla_date_key": "due", "close_date_key": "closed"}
+    counts = (
+        facts.unpivot([], list(roles), "role", "date_key")
+        .groupBy("date_key")
+        .agg(*(F.count_if(F.col("role") == key).alias(name) for key, name in roles.items()))
+    )
+    return dim_date.join(counts, "date_key", "left").fillna(0)
+
+
 def _dated_facts(star: Star, attribute: str) -> DataFrame:
     return star.with_attributes(star.facts.where(in_calendar(F.col("open_date"))), attribute)
 

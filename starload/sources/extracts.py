@@ -38,6 +38,13 @@ def stream_extracts(spark: SparkSession, path: str, files_per_batch: int) -> Dat
     return _scan_lines(spark.readStream.option("maxFilesPerTrigger", files_per_batch), path)
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A name for the files at ``path`` that changes when they do. No file is opened for it."""
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return "extracts-{}-{}".format(*files.agg(F.count("*"), F.hex(digest)).first())
+
+
 def archive_extracts(spark: SparkSession, path: str) -> DataFrame:
     """Every line of the files at ``path``, with its ``file_name`` and ``line_no``.
 

@@ -121,6 +121,20 @@ class Table:
         """
         self._change(_REPLACE, rows, change_id, check)
 
+    def rewrite(
+        self, plan: Callable[[DataFrame], DataFrame], into: Table | None = None
+    ) -> DataFrame:
+        """Replace this table, or the one to write ``into``, by ``plan`` of this one's rows.
+
+        Returns the planned rows with all of their columns, so that a plan can say what it did to
+        each row without that being stored. They are computed again only if they are asked for.
+        """
+        planned = plan(self.read_for_update())
+        change_id = uuid.uuid4().hex
+        (into or self).replace(planned, change_id)
+        displaced = self._changes / "done" / change_id / "old"
+        return plan(self._scan(displaced)) if displaced.exists() else planned
+
     def replace_partitions(self, rows: DataFrame, values: Iterable[object] = ()) -> None:
         """Swap the partitions that ``rows`` fall in, and those of ``values`` even if none do."""
         self._require_declared_layout()

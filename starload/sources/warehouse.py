@@ -54,3 +54,10 @@ class Warehouse:
     def star(self) -> Star:
         """The star for reading. It sees each table as it is when first used."""
         return Star(lambda name: self.table(name).read())
+
+    def register_views(self) -> None:
+        """Make the loaded tables available to ``spark.sql`` under their names."""
+        for name in (*_DIMENSION_SCHEMAS, FACT_TABLE):
+            table = self.table(name)
+            if table.exists():
+                table.read().createOrReplaceTempView(name)

@@ -87,7 +87,7 @@ def _reports(star: Star, seconds: int) -> DataFrame:
     dated = star.facts.where("open_date IS NOT NULL")
     typed = star.with_attributes(dated, "type").where(F.col("type") != NOT_AVAILABLE)
     return (
-        lookup(typed, points, [LOCATION.key], "inner", skew_like=dated)
+        lookup(typed, points, [LOCATION.key], "inner", drawn_from=dated)
         .select("request_id", CASE_ID, "type", "point", measures.opened_second().alias("second"))
         .withColumn("period", F.floor(F.col("second") / seconds))
     )

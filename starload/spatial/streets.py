@@ -5,8 +5,10 @@ streets that differ by a letter, so every match also rests on the names being us
 
 * A word abbreviates another if its letters occur in that one in order, and the two stand in for
   each other in several streets. That is then applied to all names.
-* A name is a slip for another if both are recorded for the same house at the same point, and it
-  differs by a letter or two or by a stray first word.
+* A name is a slip for another that differs by a letter or two, if both are recorded for the same
+  house at the same point.
+* A name that no house has is also a slip if, without its first word, it is another street of its
+  neighborhood. Such words are left over from a misplaced ``INTERSECTION``.
 """
 
 from __future__ import annotations
@@ -39,17 +41,20 @@ def standard_spellings(star: Star, min_streets: int = 2) -> DataFrame:
     ``relation`` is ``standard``, ``abbreviation`` or ``slip``.
     """
     mentions = materialize(_mentions(star.stored(LOCATION)))
-    spellings = mentions.groupBy("spelling").agg(F.count("*").alias("locations"))
+    spellings = mentions.groupBy("spelling").agg(
+        F.count("*").alias("locations"), F.count_if(F.col("house") != "").alias("houses")
+    )
     spellings = materialize(_written_out(spellings, abbreviations(mentions, min_streets)))
     names = materialize(
         spellings.groupBy("name")
-        .agg(F.sum("locations").alias("uses"))
+        .agg(F.sum("locations").alias("uses"), (F.sum("houses") > 0).alias("has_houses"))
         .withColumn("name_id", F.monotonically_increasing_id())
     )
     spellings = spellings.join(names, "name")
 
-    located = lookup(mentions.where(has_usable_point()), spellings, ["spelling"])
-    streets = materialize(with_component(spellings, "name_id", _slips(located)))
+    named = materialize(lookup(mentions, spellings, ["spelling"]))
+    slips = _mistyped(named).union(_with_stray_word(named))
+    streets = materialize(with_component(spellings, "name_id", slips))
     standards = least_rows(
         streets.withColumn("rarity", -F.col("locations")),
         ["component"],
@@ -92,16 +97,17 @@ def abbreviations(mentions: DataFrame, min_streets: int) -> DataFrame:
 
 
 def _mentions(locations: DataFrame) -> DataFrame:
-    """One row for each street that a member names, with its ``house`` number and point."""
+    """One row for each street that a member names, with its ``house`` number and place."""
     both = F.concat_ws(STREET_SEPARATOR, "street_name1", "street_name2")
+    place = [*POINT, "neighborhood"]
     addresses = (
         locations.select(*LOCATION.member_columns)
         .distinct()
-        .select(*POINT, F.explode(F.split(F.upper(both), STREET_SEPARATOR)).alias("address"))
+        .select(*place, F.explode(F.split(F.upper(both), STREET_SEPARATOR)).alias("address"))
     )
     street = F.trim(F.regexp_replace(F.regexp_extract("address", _ADDRESS, 2), r"[\s.]+", " "))
     return addresses.select(
-        street.alias("spelling"), F.regexp_extract("address", _ADDRESS, 1).alias("house"), *POINT
+        street.alias("spelling"), F.regexp_extract("address", _ADDRESS, 1).alias("house"), *place
     ).where(~F.col("spelling").isin("", UNKNOWN))
 
 
@@ -121,20 +127,22 @@ def _written_out(spellings: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
-def _slips(located: DataFrame) -> DataFrame:
-    """Links between the ids of names that are nearly the same and given to the same house."""
-    house = [*POINT, "house"]
-    names = materialize(located.select(*house, "name", "name_id", "uses").distinct())
+def _mistyped(named: DataFrame) -> DataFrame:
+    """Links from a name to the most used one of its house and initial, if the two nearly match."""
+    house = [*POINT, "house", "initial"]
+    names = named.where(has_usable_point() & (F.col("house") != ""))
+    names = names.withColumn("initial", F.substring("name", 1, 1))
+    usual = greatest_rows(names, house, ["uses", "name", "name_id"]).toDF(
+        *house, "usual_uses", "usual_name", "usual_id"
+    )
+    is_near_miss = F.levenshtein("name", "usual_name", _MOST_WRONG_LETTERS) > 0
+    return lookup(names, usual, house).where(is_near_miss).select("name_id", "usual_id")
 
-    shortened = names.withColumn("name", F.regexp_extract("name", r"\A\S+ (.+ .+)", 1))
-    stray_word = shortened.join(names.withColumnRenamed("name_id", "other_id"), [*house, "name"])
 
-    # Two streets meet at an intersection, so near misses only count at a numbered house.
-    numbered = names.where("house != ''")
-    usual = greatest_rows(numbered, house, ["uses", "name", "name_id"]).toDF(
-        *house, "other_uses", "other_name", "other_id"
-    )
-    mistyped = lookup(numbered, usual, house).where(
-        F.levenshtein("name", "other_name", _MOST_WRONG_LETTERS) > 0
-    )
-    return stray_word.select("name_id", "other_id").union(mistyped.select("name_id", "other_id"))
+def _with_stray_word(named: DataFrame) -> DataFrame:
+    """Links from a name without houses to the name that its later words make."""
+    names = named.select("neighborhood", "name", "name_id", "has_houses").distinct()
+    later_words = F.regexp_extract("name", r"\A\S+ (.+ .+)", 1)
+    shortened = names.where("NOT has_houses").withColumn("name", later_words).where("name != ''")
+    proper = names.selectExpr("neighborhood", "name", "name_id AS proper_id")
+    return shortened.join(proper, ["neighborhood", "name"]).select("name_id", "proper_id")

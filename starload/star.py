@@ -66,7 +66,7 @@ class Star:
             if aggregated:
                 joined = joined.join(members, dimension.key, "left")
             else:
-                joined = lookup(joined, members, [dimension.key], skew_like=rows)
+                joined = lookup(joined, members, [dimension.key], drawn_from=rows)
             joined = joined.withColumns(
                 {
                     name: or_default(F.col(name), dimension.unknown[name])

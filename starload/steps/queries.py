@@ -176,7 +176,7 @@ def lookup_existing_members(spark: SparkSession, folder: str) -> DataFrame:
     """The classifications that silver needs, with the key under which each is stored, if it is."""
     snapshot = Snapshot(spark, folder)
     matched = match_members(snapshot.silver(), REQUEST_DTL, snapshot.read(REQUEST_DTL.name))
-    return matched.where("is_needed").select(*REQUEST_DTL.member_columns, "stored_key")
+    return matched.select(*REQUEST_DTL.member_columns, "stored_key")
 
 
 def assign_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:

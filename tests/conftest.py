@@ -18,7 +18,7 @@ def pytest_addoption(parser):
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session in a zone with summer time, on which no result may depend."""
+    """A session in a zone with summer time, on which no result may depend. Tasks get two tries."""
     settings = {
         **RECOMMENDED_SETTINGS,
         "spark.sql.shuffle.partitions": "8",
@@ -27,7 +27,7 @@ def spark():
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
+    session = SparkSession.builder.master("local[*,2]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     return session
 
