@@ -6,7 +6,7 @@ it, so the two cannot come to disagree about what a member is.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from starload import schemas
 from starload.functions import addresses
 from starload.functions.addresses import NO_DISTRICT
-from starload.functions.geo import stored_coordinate
+from starload.functions.geo import POINT, stored_coordinate
 from starload.functions.text import blank_to_null, or_default, standardized, trimmed
 from starload.schemas import NOT_AVAILABLE, UNKNOWN
 
@@ -34,13 +34,14 @@ class Dimension:
     """A dimension table whose first column is its surrogate key.
 
     ``unknown`` lists the columns that identify a member, with the values that stand for missing.
-    ``form_member`` computes those columns from a silver row, and ``describe`` the table's other
-    columns from a member.
+    ``form_member`` computes those columns from a row's ``silver_columns``, and ``describe`` the
+    table's other columns from a member.
     """
 
     name: str
     schema: StructType
     unknown: Mapping[str, str | int | None]
+    silver_columns: Sequence[str]
     form_member: Callable[[], dict[str, Column]]
     describe: Callable[[City], dict[str, Column]] | None = None
 
@@ -133,19 +134,26 @@ def _form_districts() -> dict[str, Column]:
     return {name: rule(F.col(name)) for name, rule in rules.items()}
 
 
-SOURCE = Dimension("dim_source", schemas.DIM_SOURCE, {"source": NOT_AVAILABLE}, _form_source)
+SOURCE = Dimension(
+    name="dim_source",
+    schema=schemas.DIM_SOURCE,
+    unknown={"source": NOT_AVAILABLE},
+    silver_columns=["source"],
+    form_member=_form_source,
+)
 
 REQUEST_DTL = Dimension(
-    "dim_request_dtl",
-    schemas.DIM_REQUEST_DTL,
-    dict.fromkeys(_CLASSIFICATION, NOT_AVAILABLE),
-    _form_classification,
+    name="dim_request_dtl",
+    schema=schemas.DIM_REQUEST_DTL,
+    unknown=dict.fromkeys(_CLASSIFICATION, NOT_AVAILABLE),
+    silver_columns=_CLASSIFICATION,
+    form_member=_form_classification,
 )
 
 LOCATION = Dimension(
-    "dim_location",
-    schemas.DIM_LOCATION,
-    {
+    name="dim_location",
+    schema=schemas.DIM_LOCATION,
+    unknown={
         "street_name1": UNKNOWN,
         "street_name2": None,
         "neighborhood": NOT_AVAILABLE,
@@ -153,14 +161,15 @@ LOCATION = Dimension(
         "latitude": None,
         "longitude": None,
     },
-    _form_location,
-    _describe_location,
+    silver_columns=["location_street_name", "neighborhood", "location_zipcode", *POINT],
+    form_member=_form_location,
+    describe=_describe_location,
 )
 
 LOCATION_DTL = Dimension(
-    "dim_location_dtl",
-    schemas.DIM_LOCATION_DTL,
-    {
+    name="dim_location_dtl",
+    schema=schemas.DIM_LOCATION_DTL,
+    unknown={
         "neighborhood_services_district": NO_DISTRICT,
         "police_district": UNKNOWN,
         "fire_district": NO_DISTRICT,
@@ -169,7 +178,8 @@ LOCATION_DTL = Dimension(
         "ward": NO_DISTRICT,
         "precinct": UNKNOWN,
     },
-    _form_districts,
+    silver_columns=schemas.DIM_LOCATION_DTL.names[1:],
+    form_member=_form_districts,
 )
 
 DIMENSIONS = (SOURCE, REQUEST_DTL, LOCATION, LOCATION_DTL)

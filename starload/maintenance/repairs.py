@@ -38,10 +38,26 @@ def repair_keys(silver: DataFrame, warehouse: Warehouse, target: Table | None =
     The lookup uses the last version of the fact's case. Returns the facts that changed, with their
     keys after the repair and the number of ``keys_changed``.
     """
-    star = warehouse.star()
-    resolved = with_member_keys(last_versions(silver), star, drawn_from=silver)
-    fresh = materialize(resolved.select(CASE_ID, F.struct(*MEMBER_KEYS).alias("fresh")))
-    repaired = warehouse.facts().rewrite(lambda facts: _with_sound_keys(facts, fresh, star), target)
+    table, star = warehouse.facts(), warehouse.star()
+    held = [CASE_ID, *MEMBER_KEYS]
+    broken = materialize(_with_a_broken_key(table.read_for_update().select(*held), star).distinct())
+
+    versions = lookup(silver, broken.select(CASE_ID).distinct(), [CASE_ID], "left_semi")
+    resolved = with_member_keys(materialize(last_versions(versions)), star)
+    fresh = resolved.select(CASE_ID, F.struct(*MEMBER_KEYS).alias("fresh"))
+    new_keys = F.struct(*(F.coalesce(f"sound_{key}", f"fresh.{key}").alias(key) for key in MEMBER_KEYS))
+    corrections = materialize(
+        lookup(broken, fresh, [CASE_ID], "inner")
+        .select(*held, new_keys.alias("new"))
+        .where(F.col("new") != F.struct(*MEMBER_KEYS))
+    )
+
+    def corrected(facts: DataFrame) -> DataFrame:
+        keys = {key: F.coalesce(f"new.{key}", key) for key in MEMBER_KEYS}
+        changes = reduce(add, ((value != F.col(key)).cast("long") for key, value in keys.items()))
+        return lookup(facts, corrections, held).withColumns({**keys, "keys_changed": changes})
+
+    repaired = table.rewrite(corrected, into=target)
     changed = repaired.where("keys_changed > 0")
     return changed.select("request_id", CASE_ID, *MEMBER_KEYS, "keys_changed")
 
@@ -111,18 +127,15 @@ def compact_locations(warehouse: Warehouse, target: Warehouse | None = None) ->
     return members.select(LOCATION.key, *LOCATION.member_columns, "kept_key", "stored_rows", "facts")
 
 
-def _with_sound_keys(stored: DataFrame, fresh: DataFrame, star: Star) -> DataFrame:
-    """The facts with each broken key replaced by the ``fresh`` one of their case, if it has one."""
-    facts = lookup(stored, fresh, [CASE_ID])
-    repaired = {}
+def _with_a_broken_key(facts: DataFrame, star: Star) -> DataFrame:
+    """The facts that have one. ``sound_<key>`` repeats each key that is not broken."""
+    marked = facts
     for dimension in DIMENSIONS:
         key = dimension.key
         sound = star.stored(dimension).where(F.col(key) != UNKNOWN_KEY).select(key).distinct()
         sound = sound.withColumn(f"sound_{key}", F.col(key))
-        facts = lookup(facts, sound, [key], drawn_from=stored)
-        repaired[key] = F.coalesce(f"sound_{key}", f"fresh.{key}", key)
-    changes = reduce(add, ((value != F.col(key)).cast("long") for key, value in repaired.items()))
-    return facts.withColumns({**repaired, "keys_changed": changes})
+        marked = lookup(marked, sound, [key], drawn_from=facts)
+    return marked.where(" OR ".join(f"sound_{key} IS NULL" for key in MEMBER_KEYS))
 
 
 def _location_members(stored: DataFrame, owners: DataFrame) -> DataFrame:

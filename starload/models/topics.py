@@ -57,7 +57,8 @@ def _pipeline(topics: int, seed: int) -> Pipeline:
             CountVectorizer(inputCol="words", outputCol="counts", vocabSize=_VOCABULARY_SIZE),
             IDF(inputCol="counts", outputCol="weights"),
             Normalizer(inputCol="weights", outputCol="features"),
-            KMeans(k=topics, weightCol="requests", maxIter=20, tol=1e-3, seed=seed),
+            # The block solver fails when it finds fewer distinct starting centres than k.
+            KMeans(k=topics, weightCol="requests", solver="row", tol=1e-3, seed=seed),
         ]
     )
 

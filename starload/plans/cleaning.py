@@ -122,7 +122,7 @@ def load_instant(load_time: datetime | None) -> Column:
 
 
 def _check_fields(records: DataFrame) -> DataFrame:
-    """Trim, parse and judge in three projections, so that each is computed only once."""
+    """Trim, parse and check in three projections, so that each is computed only once."""
     texts = {name: F.col(f"trimmed_{name}") for name in PARSERS}
     faults = [
         F.when(F.col(_parsed(name)).isNull() & text.isNotNull(), name)

@@ -43,17 +43,12 @@ def resolve_facts(
     return rows.selectExpr(*FACT.names[1:])
 
 
-def load_facts(
-    silver: DataFrame,
-    warehouse: Warehouse,
-    skip_stored_cases: bool = True,
-    change_id: str | None = None,
-) -> DataFrame:
+def load_facts(silver: DataFrame, warehouse: Warehouse, skip_stored_cases: bool = True) -> DataFrame:
     """Append a fact for each silver row, and return the appended facts.
 
     Rows whose case id is already stored are passed over, which makes a rerun harmless. Without
-    ``skip_stored_cases`` every row is appended, and naming the load by ``change_id`` keeps it from
-    being applied twice. Request ids continue from the largest stored one without gaps.
+    ``skip_stored_cases`` every row is appended. Request ids continue from the largest stored one
+    without gaps.
     """
     table = warehouse.facts()
     stored = table.read_for_update()
@@ -63,5 +58,5 @@ def load_facts(
     resolved = resolve_facts(waiting, warehouse, drawn_from=silver)
     facts = with_sequence(resolved, "request_id", after=highest(stored, "request_id"))
     if not (table.exists() and facts.isEmpty()):
-        table.append(facts, change_id)
+        table.append(facts)
     return facts.selectExpr(*FACT.names)

@@ -15,7 +15,7 @@ from starload.operators.numbering import highest
 from starload.plans import cleaning
 from starload.schemas import SILVER, fields
 from starload.sources import extracts
-from starload.sources.tables import Partitioning, Table, publish
+from starload.sources.tables import Partitioning, Table, empty_rows, publish
 
 VERDICTS = StructType(
     fields(StringType(), "file_name")
@@ -154,7 +154,8 @@ def _stage(
         read, rejected = tally.get["read"], tally.get["rejected"]
         if strict and rejected:
             raise MalformedExtractError(f"{rejected} malformed records, such as {rejects.first()}")
-        quarantined = publish(rejects if rejected else rejects.limit(0), quarantine_path)
+        none = empty_rows(written.sparkSession, rejects.schema)
+        quarantined = publish(rejects if rejected else none, quarantine_path)
         kept = written.select().union(quarantined.select()).count()
         if kept != read:
             raise UnbalancedLoadError(f"read {read} records, but staged and quarantined {kept}")

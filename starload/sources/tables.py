@@ -69,7 +69,8 @@ class Table:
             added = StructField(partitioning.column, partitioning.data_type)
             self.schema = StructType([*schema.fields, added])
         self._folder = Folder(spark, path)
-        self._changes = self._folder.sibling(f"_{self._folder.name}.changes")
+        # Readers of the parent folder skip names that start with "_", unless they contain "=".
+        self._changes = self._folder.sibling(f"_{self._folder.name.replace('=', '-')}.changes")
 
     @property
     def path(self) -> str:

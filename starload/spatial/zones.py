@@ -69,7 +69,10 @@ def crew_zones(star: Star, zones: int = 12, seed: int = 0) -> DataFrame:
 def _fitted(points: DataFrame, overall: _Zoning, zones: int, seed: int) -> _Zoning:
     ((latitude, longitude),), scale = overall.centres, overall.scale
     offsets = F.array(F.col("y") - latitude, (F.col("x") - longitude) * scale)
-    kmeans = KMeans(k=zones, weightCol="requests", tol=TOLERANCE / 2, maxIter=100, seed=seed)
+    # The block solver fails when it finds fewer distinct starting centres than k.
+    kmeans = KMeans(
+        k=zones, weightCol="requests", solver="row", tol=TOLERANCE / 2, maxIter=100, seed=seed
+    )
     model = kmeans.fit(points.select(array_to_vector(offsets).alias("features"), "requests"))
     centres = [(latitude + float(y), longitude + float(x) / scale) for y, x in model.clusterCenters()]
     return replace(overall, centres=tuple(sorted(centres)))

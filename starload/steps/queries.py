@@ -20,7 +20,7 @@ from starload.schemas import AUDIT_COLUMNS, BRONZE, CASE_ID, EPOCH_SILVER, SILVE
 from starload.sources import extracts
 from starload.sources.silver import as_epoch, as_typed, read_silver
 from starload.sources.snapshot import CITY, LOAD_TIME, Snapshot, output_path
-from starload.sources.tables import Table, publish
+from starload.sources.tables import Table, empty_rows, publish
 
 _DATES = [f"{name}_date" for name in SILVER_MOMENTS]
 _TIMES = [f"{name}_time" for name in SILVER_MOMENTS]
@@ -188,8 +188,8 @@ def assign_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def union_unknown_member(spark: SparkSession, folder: str) -> DataFrame:
     """The channel dimension as a first load makes it: silver's channels and the unknown one."""
-    snapshot = Snapshot(spark, folder)
-    return keyed_members(snapshot.silver(), SOURCE, snapshot.read(SOURCE.name).limit(0)).new
+    silver = Snapshot(spark, folder).silver()
+    return keyed_members(silver, SOURCE, stored=empty_rows(spark, SOURCE.schema)).new
 
 
 def project_fact_attributes(spark: SparkSession, folder: str) -> DataFrame:

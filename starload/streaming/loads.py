@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from starload.dimensions import City
+from starload.operators.numbering import highest, with_sequence
 from starload.plans import cleaning
-from starload.plans.facts import load_facts
+from starload.plans.facts import resolve_facts
 from starload.plans.warehouse import load_dimensions
 from starload.schemas import CONTENT_COLUMNS, SILVER
 from starload.session import concurrently
@@ -42,9 +45,18 @@ def deduplicate(feed: Feed, output_path: str) -> Table:
 
 def load_warehouse(feed: Feed, warehouse: Warehouse, city: City) -> None:
     """Add each batch's new members and then a fact for each of its rows."""
+    last_id = 0
 
     def load_batch(batch: Batch) -> None:
+        nonlocal last_id
+        table = warehouse.facts()
+        if table.has_applied(batch.change_id):
+            return
         load_dimensions(batch.rows, warehouse, city)
-        load_facts(batch.rows, warehouse, skip_stored_cases=False, change_id=batch.change_id)
+        # Ids only grow, so after a run's first batch the older files are skipped by statistics.
+        recent = table.read_for_update().where(F.col("request_id") >= last_id)
+        last_id = highest(recent, "request_id")
+        facts = with_sequence(resolve_facts(batch.rows, warehouse), "request_id", after=last_id)
+        table.append(facts, batch.change_id)
 
     feed.for_each_batch(feed.silver(), load_batch)

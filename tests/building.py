@@ -14,12 +14,23 @@ from pyspark.sql.types import StructType
 
 from starload import schemas
 from starload.dimensions import DIMENSIONS, City
+from starload.operators.components import EDGES_PER_TASK_SETTING
+from starload.operators.skew import HOT_KEY_ROWS_SETTING
 from starload.sources.folders import Folder
 from starload.star import FACT_TABLE, Star
 
 TOWN = City("Testville", "TS")
 HEADER = ",".join(schemas.BRONZE.names)
 
+# Sends small data down the paths for large: salted joins, split groups, many shares of a graph.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+    HOT_KEY_ROWS_SETTING: "20",
+    EDGES_PER_TASK_SETTING: "40",
+}
+
 
 def rows_of(spark: SparkSession, schema: StructType | str, rows) -> DataFrame:
     if isinstance(schema, str):

@@ -1,13 +1,13 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from starload.operators.components import EDGES_PER_TASK_SETTING
-from starload.operators.skew import HOT_KEY_ROWS_SETTING
 from starload.session import RECOMMENDED_SETTINGS, temporary_settings
 from starload.sources.scratch import scratch_scope
+from tests.building import AS_IF_LARGE
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -47,13 +47,24 @@ def own_scratch():
 
 @pytest.fixture
 def as_if_large(spark):
-    """Send small data down the paths for large: salted joins, split groups, many graph shares."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "3",
-        HOT_KEY_ROWS_SETTING: "20",
-        EDGES_PER_TASK_SETTING: "40",
-    }
-    with temporary_settings(spark, settings):
+    with temporary_settings(spark, AS_IF_LARGE):
         yield
+
+
+@pytest.fixture(scope="session")
+def run_ahead(request, spark):
+    """Run ``check(session, **parameters)`` for all selected cases of a parametrized test at once.
+
+    Small jobs leave most cores idle. Gives a future for each tuple of parameter values.
+    """
+
+    def in_own_session(check, parameters):
+        with scratch_scope():
+            return check(spark.newSession(), **parameters)
+
+    def run(test, check):
+        cases = [item.callspec.params for item in request.session.items if item.function is test]
+        with ThreadPoolExecutor(max_workers=6) as pool:
+            return {tuple(case.values()): pool.submit(in_own_session, check, case) for case in cases}
+
+    return run

@@ -15,7 +15,7 @@ from starload.spatial import queries as spatial
 from starload.spatial.streets import standard_spellings
 from starload.spatial.zones import crew_zones
 from tests.awkward import write_snapshot
-from tests.building import facts_of, location, star_of, values
+from tests.building import facts_of, location, silver_of, star_of, values
 from tests.comparing import run_sql
 
 
@@ -84,6 +84,10 @@ def test_frequent_problems_among_far_more_pairs_than_the_sketch_holds(spark):
     check_frequent_problems(frequent_problems(silver).collect(), counts)
 
 
+def test_no_rows_have_no_frequent_problems(spark):
+    assert frequent_problems(silver_of(spark, {"type": "RAT"})).collect() == []
+
+
 def check_zones(zoned, zones):
     table = zoned.toPandas().astype(float)
     weights = table.requests.to_numpy()

@@ -1,7 +1,6 @@
 from datetime import date, datetime
 from decimal import Decimal
 
-import pytest
 from pyspark.sql import functions as F
 
 from starload.functions import addresses, geo, temporal, text

@@ -168,3 +168,8 @@ def test_notes_about_the_same_thing_share_a_topic(spark, store):
         ((_, terms),) = {row[1:] for row in rows}
         assert word in terms.split()[:3]
     assert store.load_pipeline() is not None
+
+
+def test_there_are_no_more_topics_than_different_notes(spark, store):
+    closed = ({"status": "CLOSED", "closure_reason": note} for note in ["Swept", "Towed", "swept."])
+    assert set(values(topics.tag_closed_requests(facts_of(spark, *closed), store), "topic")) == {1, 2}
