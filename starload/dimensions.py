@@ -35,7 +35,8 @@ class Dimension:
 
     ``unknown`` lists the columns that identify a member, with the values that stand for missing.
     ``form_member`` computes those columns from a row's ``silver_columns``, and ``describe`` the
-    table's other columns from a member.
+    table's other columns from a member. A dimension that ``grows`` with the data will at some size
+    need a shuffle to be joined.
     """
 
     name: str
@@ -44,6 +45,7 @@ class Dimension:
     silver_columns: Sequence[str]
     form_member: Callable[[], dict[str, Column]]
     describe: Callable[[City], dict[str, Column]] | None = None
+    grows: bool = False
 
     @property
     def key(self) -> str:
@@ -164,6 +166,7 @@ LOCATION = Dimension(
     silver_columns=["location_street_name", "neighborhood", "location_zipcode", *POINT],
     form_member=_form_location,
     describe=_describe_location,
+    grows=True,
 )
 
 LOCATION_DTL = Dimension(

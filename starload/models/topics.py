@@ -1,7 +1,7 @@
 """Recurring themes of closing notes, by spherical k-means over TF-IDF vectors.
 
 Notes are short and mostly about one thing, which suits clusters better than a mixture model. Crews
-also write the same note many times, so each distinct set of words is fitted and tagged once.
+also write the same note many times, so each distinct note is read and tagged once.
 """
 
 from __future__ import annotations
@@ -12,12 +12,14 @@ from pyspark.ml.feature import IDF, CountVectorizer, Normalizer, StopWordsRemove
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starload import measures
 from starload.functions.text import words
 from starload.models.store import ModelStore
 from starload.operators.lookup import lookup
 from starload.schemas import CASE_ID
 from starload.sources.scratch import materialize
 
+_NOTE = "closure_reason"
 _VOCABULARY_SIZE = 20_000
 _TERMS_PER_LABEL = 5
 
@@ -29,26 +31,27 @@ def tag_closed_requests(
 
     Both are null for a request whose note has no words.
     """
-    closed = facts.where(F.col("status") == "CLOSED").select(
-        "request_id", CASE_ID, "closure_reason", _terms(F.col("closure_reason")).alias("terms")
-    )
-    notes = materialize(closed.groupBy("terms").agg(F.count("*").alias("requests")))
-    notes = notes.where("terms != ''").withColumn("words", F.split("terms", " "))
+    closed = facts.where(F.col("status") == "CLOSED").select("request_id", CASE_ID, _NOTE)
+    notes = closed.groupBy(_NOTE).agg(measures.requests()).withColumn("words", _terms(F.col(_NOTE)))
+    notes = materialize(notes).where("size(words) > 0")
 
     topic, label = F.lit(None), F.lit(None)
     if not notes.isEmpty():
-        model = _pipeline(topics, seed).fit(notes)
+        examples = materialize(notes.groupBy("words").agg(*measures.totals("requests")))
+        model = _pipeline(topics, seed).fit(examples)
         store.save_pipeline(model)
         notes = model.transform(notes)
         topic, label = F.col("prediction") + 1, F.lit(_labels(model))[F.col("prediction")]
-    tags = notes.select("terms", topic.cast("long").alias("topic"), label.cast("string").alias("topic_terms"))
-    return lookup(closed, store.save_table("note_topics", tags), ["terms"]).drop("terms")
+    tags = notes.withColumns({"topic": topic.cast("long"), "topic_terms": label.cast("string")})
+    stored = store.save_table("note_topics", tags.select(_NOTE, "topic", "topic_terms"))
+    return lookup(closed, stored, [_NOTE])
 
 
 def _terms(note: Column) -> Column:
-    """The note's distinct words other than stop words, sorted and joined by spaces."""
-    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
-    return F.array_join(F.sort_array(F.array_except(words(note), stop_words)), " ")
+    """The note's distinct words other than stop words, sorted."""
+    stop_words = StopWordsRemover.loadDefaultStopWords("english")
+    telling = F.filter(words(note), lambda word: ~word.isin(stop_words))
+    return F.sort_array(F.array_distinct(telling))
 
 
 def _pipeline(topics: int, seed: int) -> Pipeline:

@@ -13,14 +13,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.operators.lookup import lookup
 from starload.sources.scratch import materialize
 
 EDGES_PER_TASK_SETTING = "spark.starload.edgesPerTask"
-DEFAULT_EDGES_PER_TASK = 250_000
+DEFAULT_EDGES_PER_TASK = 1_000_000
+
+_FEWEST_EDGES_PER_TASK = 10_000
 
 
 def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
@@ -28,12 +30,9 @@ def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
 
     ``node`` names a BIGINT column, and the two columns of ``edges`` hold such ids.
     """
-    edges_per_task = int(
-        edges.sparkSession.conf.get(EDGES_PER_TASK_SETTING, str(DEFAULT_EDGES_PER_TASK))
-    )
     edges = _distinct_edges(edges.toDF("a", "b"))
     passes: list[DataFrame] = []
-    while tasks := math.ceil(edges.count() / edges_per_task):
+    while tasks := _tasks_for(edges):
         leaders = materialize(_leaders(edges, tasks, seed=len(passes)))
         passes.append(leaders)
         if tasks == 1:
@@ -49,6 +48,14 @@ def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("component", node))
 
 
+def _tasks_for(edges: DataFrame) -> int:
+    """Enough to bound each share, and more while cores are free and shares stay worth a task."""
+    spark, count = edges.sparkSession, edges.count()
+    most_per_task = int(spark.conf.get(EDGES_PER_TASK_SETTING, str(DEFAULT_EDGES_PER_TASK)))
+    worthwhile = min(spark.sparkContext.defaultParallelism, count // _FEWEST_EDGES_PER_TASK)
+    return max(math.ceil(count / most_per_task), worthwhile)
+
+
 def _distinct_edges(edges: DataFrame) -> DataFrame:
     ordered = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
     return materialize(ordered.distinct())
@@ -82,7 +89,7 @@ def _leaders(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
                 root = root[root]
         yield pa.record_batch({"node": ids, "leader": ids[root]})
 
-    def rank(column: str):
+    def rank(column: str) -> Column:
         return F.xxhash64(F.lit(seed), column)
 
     return (

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starload.dimensions import DIMENSIONS, LOCATION, Dimension
+from starload.dimensions import DIMENSIONS, Dimension
 from starload.functions.temporal import SECONDS_PER_HOUR
 from starload.functions.text import or_default
 from starload.operators.lookup import lookup
@@ -60,7 +60,7 @@ def with_member_keys(silver: DataFrame, star: Star, drawn_from: DataFrame | None
     have shrunk to their keys.
     """
     drawn_from = silver if drawn_from is None else drawn_from
-    for dimension in sorted(DIMENSIONS, key=lambda each: each is LOCATION):
+    for dimension in sorted(DIMENSIONS, key=lambda each: each.grows):
         silver = with_member_key(silver, dimension, star.stored(dimension), drawn_from)
     return silver
 

@@ -1,7 +1,7 @@
 """Reports of one type of problem that are close in both place and time.
 
-Requests are never compared with each other. They are first gathered into *stacks*, each the reports
-of one type at one point in one period as long as the time limit. Only stacks are joined by distance,
+Requests are never compared with each other. They are first gathered into *stacks*: the reports of
+one type at one point in one period as long as the time limit. Only stacks are joined by distance,
 so the busiest address takes part with one row per type and period, like any other.
 """
 
@@ -22,18 +22,27 @@ from starload.sources.scratch import materialize
 from starload.star import Star
 
 _STACK = ("type", "point", "period")
-_NEAR_STACK = ("type", "near_point", "near_period")
 
 
-def probable_duplicates(star: Star, metres: float = 50, seconds: int = SECONDS_PER_DAY) -> DataFrame:
+def probable_duplicates(
+    star: Star, metres: float = 50, seconds: int = SECONDS_PER_DAY
+) -> DataFrame:
     """The requests that have earlier reports nearby, with their number and the first of them."""
     reports = materialize(_reports(star, seconds))
-    moments = materialize(reports.groupBy(*_STACK, "second").agg(F.count("*").alias("reports")))
-    questions = moments.drop("reports").join(
-        _nearby_stacks(moments.select(*_STACK).distinct(), metres), list(_STACK)
+    # Reports are counted by the second first, so no list is longer than the period has seconds.
+    stacks = materialize(
+        reports.groupBy(*_STACK, "second")
+        .agg(F.count("*").alias("reports"))
+        .groupBy(*_STACK)
+        .agg(
+            F.min("second").alias("first"),
+            F.max("second").alias("last"),
+            F.collect_list(F.struct("second", "reports")).alias("moments"),
+        )
     )
+    pairs = _nearby_stacks(stacks, metres, seconds).where("near_first < last")
     answers = materialize(
-        _count_in_reach(questions, moments, seconds)
+        _count_in_reach(pairs, seconds)
         .groupBy("type", "point", "second")
         .agg(*measures.totals("earlier_reports"), F.min("first_second").alias("first_second"))
     )
@@ -55,19 +64,14 @@ def incidents(star: Star, metres: float = 50, seconds: int = SECONDS_PER_DAY) ->
         F.min("request_id").alias("request_id"),
         *measures.totals("reports"),
     ]
-    singles = _reports(star, seconds).selectExpr("*", "second AS first", "second AS last", "1 AS reports")
-    stacks = materialize(_with_run(singles.groupBy(*_STACK).agg(*summary), seconds))
-
-    # Reports in the same period are always close enough in time. Across two periods some are, if
-    # the last of the earlier stack and the first of the later one are.
-    links = (
-        _nearby_stacks(stacks.select(*_STACK, "run", "first", "last"), metres)
-        .where(F.col("first") - F.col("near_last") <= seconds)
-        .select("run", "near_run")
+    singles = _reports(star, seconds).withColumns(
+        {"first": F.col("second"), "last": F.col("second"), "reports": F.lit(1)}
     )
-    runs = with_component(stacks.groupBy("type", "run").agg(*summary), "run", links)
+    stacks = materialize(_with_run(singles.groupBy(*_STACK).agg(*summary), seconds))
+    links = _nearby_stacks(stacks, metres, seconds).select("run", "near_run")
     return (
-        runs.groupBy("type", "component")
+        with_component(stacks.groupBy("type", "run").agg(*summary), "run", links)
+        .groupBy("type", "component")
         .agg(*summary)
         .where("reports > 1")
         .select(
@@ -93,42 +97,41 @@ def _reports(star: Star, seconds: int) -> DataFrame:
     )
 
 
-def _nearby_stacks(stacks: DataFrame, metres: float) -> DataFrame:
-    """Each stack beside those within reach in its own period and the one before, itself included."""
+def _nearby_stacks(stacks: DataFrame, metres: float, seconds: int) -> DataFrame:
+    """Each stack beside those of its own period and the one before that it is linked to.
+
+    Reports in the same period are always close enough in time. Across two periods some are, if the
+    last of the earlier stack and the first of the later one are. A stack is linked to itself.
+    """
     probes = stacks.withColumn("near_period", F.explode(F.array(F.col("period") - 1, "period")))
-    renamed = {name: f"near_{name}" for name in stacks.columns if name != "type"}
-    targets = stacks.withColumnsRenamed(renamed)
+    targets = stacks.withColumnsRenamed(
+        {name: f"near_{name}" for name in stacks.columns if name != "type"}
+    )
     pairs = pairs_within(probes, targets, metres, ["type", "near_period"], cell_radii=8)
-    return pairs.drop("distance_m")
+    return pairs.where(F.col("first") - F.col("near_last") <= seconds)
 
 
-def _count_in_reach(questions: DataFrame, moments: DataFrame, seconds: int) -> DataFrame:
-    """For a moment and a nearby stack: the stack's reports in the ``seconds`` before the moment.
+def _count_in_reach(pairs: DataFrame, seconds: int) -> DataFrame:
+    """For each moment of a stack: the near stack's reports in the ``seconds`` before it.
 
-    In the moment's own period those are the start of the stack, and in the period before they are
-    its end. So each stack is read once forwards and once backwards, with the questions sorted in at
-    the position where their reach stops, and a running total answers them all.
+    In the same period those are the start of the near stack, and in the period before they are its
+    end. So it is read forwards or backwards, with each moment sorted in as a question at the
+    position where its reach stops, and one running total answers them all.
     """
-    second, backwards = F.col("second"), F.col("backwards")
-    questions = questions.withColumn("backwards", F.col("near_period") < F.col("period")).withColumn(
-        "position", F.when(backwards, seconds - second + 1).otherwise(second)
-    )
-    contents = (
-        moments.withColumnsRenamed(dict(zip(_STACK, _NEAR_STACK)))
-        .withColumn("backwards", F.explode(F.lit([False, True])))
-        .withColumn("position", F.when(backwards, -second).otherwise(second))
-        .withColumnRenamed("second", "near_second")
-    )
-    passed = (
-        Window.partitionBy(*_NEAR_STACK, "backwards")
-        .orderBy("position")
-        .rangeBetween(Window.unboundedPreceding, -1)
-    )
+    second, is_near = F.col("second"), F.col("side") == 1
+    from_the_end = F.when(is_near, -second).otherwise(seconds - second + 1)
+    position = F.when(F.col("near_period") < F.col("period"), from_the_end).otherwise(second)
+    pair = [*_STACK, "near_point", "near_period"]
+    passed = Window.partitionBy(*pair).orderBy(position).rangeBetween(Window.unboundedPreceding, -1)
+    answers = {
+        "earlier_reports": F.sum(F.when(is_near, F.col("reports"))).over(passed),
+        "first_second": F.min(F.when(is_near, second)).over(passed),
+    }
     return (
-        questions.unionByName(contents, allowMissingColumns=True)
-        .withColumn("earlier_reports", F.sum("reports").over(passed))
-        .withColumn("first_second", F.min("near_second").over(passed))
-        .where("second IS NOT NULL AND earlier_reports > 0")
+        pairs.select(*pair, F.posexplode(F.array("moments", "near_moments")).alias("side", "stack"))
+        .select(*pair, "side", F.inline("stack"))
+        .withColumns(answers)
+        .where(~is_near & (F.col("earlier_reports") > 0))
     )
 
 

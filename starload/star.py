@@ -8,7 +8,7 @@ from functools import cache
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starload.dimensions import DIMENSIONS, LOCATION, Dimension
+from starload.dimensions import DIMENSIONS, Dimension
 from starload.functions.text import or_default
 from starload.operators.extremes import deciding_columns, least_rows
 from starload.operators.lookup import lookup
@@ -18,7 +18,7 @@ FACT_TABLE = "fact_request"
 ATTRIBUTES = tuple(name for dimension in DIMENSIONS for name in dimension.attributes)
 
 # Locations grow with the data and may need a shuffle, which is cheapest while rows are narrow.
-_JOIN_ORDER = sorted(DIMENSIONS, key=lambda dimension: dimension is not LOCATION)
+_JOIN_ORDER = sorted(DIMENSIONS, key=lambda dimension: not dimension.grows)
 
 
 class Star:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starload.sources.snapshot import CITY, Snapshot, empty_warehouse, output_path
 from starload.streaming import loads, monitors
+from starload.streaming.feed import Feed
 from starload.streaming.replay import replay_extracts, replay_silver
 
 
@@ -18,14 +19,14 @@ def stage_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_deduplicate_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct request once, however far apart its copies arrive."""
-    feed = replay_silver(Snapshot(spark, folder).silver())
+    feed = _silver_feed(spark, folder)
     return loads.deduplicate(feed, output_path(spark, "distinct_requests")).read_or_empty()
 
 
 def stream_load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Every fact of a warehouse that was fed batch by batch, with its attributes."""
     warehouse = empty_warehouse(spark)
-    loads.load_warehouse(replay_silver(Snapshot(spark, folder).silver()), warehouse, CITY)
+    loads.load_warehouse(_silver_feed(spark, folder), warehouse, CITY)
     star = warehouse.star()
     return star.denormalized(star.facts)
 
@@ -50,7 +51,11 @@ def stream_location_bursts(spark: SparkSession, folder: str) -> DataFrame:
     return _monitored(spark, folder, monitors.BurstMonitor)
 
 
+def _silver_feed(spark: SparkSession, folder: str) -> Feed:
+    return replay_silver(spark, Snapshot(spark, folder).path("silver_requests"))
+
+
 def _monitored(spark: SparkSession, folder: str, monitor_type: type) -> DataFrame:
     monitor = monitor_type(spark, output_path(spark, "monitor"))
-    monitor.follow(replay_silver(Snapshot(spark, folder).silver()))
+    monitor.follow(_silver_feed(spark, folder))
     return monitor.current()

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from starload.operators.lookup import estimated_bytes
 from starload.sources.extracts import read_extracts
 from starload.sources.scratch import scratch_path
-from starload.sources.silver import layout_of
+from starload.sources.silver import layout_of, read_silver
 from starload.streaming.feed import Feed
 
-_FILE_BYTES = 64 * 2**20
-_SMALLEST_FILE_BYTES = 2**18
+# How much of the stored data one partition of a stream's state is to stand for.
+_LEAST_BYTES_PER_PARTITION = 2**20
+_MOST_BYTES_PER_PARTITION = 2**31
 
 
 def replay_extracts(spark: SparkSession, folder: str, batches: int = 3) -> Feed:
@@ -22,20 +23,25 @@ def replay_extracts(spark: SparkSession, folder: str, batches: int = 3) -> Feed:
     return Feed(spark, folder, scratch_path(spark, "progress"), max(math.ceil(files / batches), 1))
 
 
-def replay_silver(silver: DataFrame, batches: int = 3) -> Feed:
-    """A feed that delivers all of the rows in so many batches, in no particular order."""
-    spark = silver.sparkSession
-    batch_bytes = estimated_bytes(silver) / batches
-    useful_tasks = min(spark.sparkContext.defaultParallelism, batch_bytes / _SMALLEST_FILE_BYTES)
-    files_per_batch = math.ceil(max(batch_bytes / _FILE_BYTES, useful_tasks, 1))
-
-    folder = scratch_path(spark, "landing")
-    silver.repartition(batches * files_per_batch).write.parquet(folder)
+def replay_silver(spark: SparkSession, path: str, batches: int = 3) -> Feed:
+    """A feed that takes the silver at ``path`` in about so many batches.
+
+    A batch is made of whole files. So silver is streamed where it lies if it has enough of them,
+    and is otherwise first copied into smaller ones.
+    """
+    silver = read_silver(spark, path)
+    size, files = estimated_bytes(silver), len(silver.inputFiles())
+    useful = min(spark.sparkContext.defaultParallelism, size / _LEAST_BYTES_PER_PARTITION)
+    partitions = math.ceil(max(useful, size / _MOST_BYTES_PER_PARTITION, 1))
+    if files < batches:
+        path, files = scratch_path(spark, "landing"), batches * partitions
+        silver.write.option("maxRecordsPerFile", math.ceil(silver.count() / files)).parquet(path)
+        files = len(spark.read.schema(silver.schema).parquet(path).inputFiles())
     return Feed(
         spark,
-        folder,
-        scratch_path(spark, "progress"),
-        files_per_batch,
-        state_partitions=files_per_batch,
+        path,
+        progress=scratch_path(spark, "progress"),
+        files_per_batch=math.ceil(files / batches),
+        state_partitions=partitions,
         schema=layout_of(silver),
     )
