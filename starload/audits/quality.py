@@ -79,7 +79,8 @@ def rule_violations(silver: DataFrame) -> DataFrame:
     """One row per rule: how many silver rows break it, and their share of all rows."""
     rules = quality_rules()
     counts = as_typed(silver).agg(
-        F.count("*").alias("total"), *(F.count_if(broken).alias(name) for name, broken in rules.items())
+        F.count("*").alias("total"),
+        *(F.count_if(broken).alias(name) for name, broken in rules.items()),
     )
     return counts.unpivot("total", list(rules), "rule", "violations").select(
         "rule", "violations", F.try_divide("violations", "total").alias("share")

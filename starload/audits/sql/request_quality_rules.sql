@@ -4,7 +4,7 @@ WITH moments AS (
         sla_target_date + to_milliseconds(coalesce(sla_target_time, 0)) AS target,
         closed_date + to_milliseconds(coalesce(closed_time, 0)) AS closed
     FROM {{typed_silver}}
-), judged AS (
+), assessed AS (
     SELECT regexp_full_match(case_enquiry_id, '[\x00-\x20]*') AS blank_id,
         open_date IS NULL AS no_open_date,
         year(least(opened, target, closed)) < 2015 OR year(greatest(opened, target, closed)) > 2040
@@ -20,5 +20,5 @@ WITH moments AS (
     FROM moments
 )
 SELECT rule, count(*) FILTER (is_broken) AS violations, violations / count(*) AS share
-FROM judged UNPIVOT INCLUDE NULLS (is_broken FOR rule IN (COLUMNS(*)))
+FROM assessed UNPIVOT INCLUDE NULLS (is_broken FOR rule IN (COLUMNS(*)))
 GROUP BY rule

@@ -8,7 +8,7 @@ to no case.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,18 +40,14 @@ def last_versions(
     silver: DataFrame, columns: Sequence[str] = STATE_COLUMNS, **measures: Column
 ) -> DataFrame:
     """One row per case: its id, ``columns`` of its last version, and aggregates of all versions."""
-    aggregates = (measure.alias(name) for name, measure in measures.items())
-    last = greatest_rows(silver.where(has_case_id()), [CASE_ID], version_order(columns), *aggregates)
-    return last.selectExpr(CASE_ID, *columns, *measures)
+    return _one_version(greatest_rows, silver, columns, measures)
 
 
 def first_versions(
     silver: DataFrame, columns: Sequence[str] = STATE_COLUMNS, **measures: Column
 ) -> DataFrame:
     """The same as :func:`last_versions`, for the version with which a case came in."""
-    aggregates = (measure.alias(name) for name, measure in measures.items())
-    first = least_rows(silver.where(has_case_id()), [CASE_ID], version_order(columns), *aggregates)
-    return first.selectExpr(CASE_ID, *columns, *measures)
+    return _one_version(least_rows, silver, columns, measures)
 
 
 def state_changes(
@@ -70,3 +66,14 @@ def state_changes(
         .with_previous("state_before", state)
         .where(~state.eqNullSafe(F.col("state_before")))
     )
+
+
+def _one_version(
+    choose: Callable[..., DataFrame],
+    silver: DataFrame,
+    columns: Sequence[str],
+    measures: dict[str, Column],
+) -> DataFrame:
+    aggregates = (measure.alias(name) for name, measure in measures.items())
+    chosen = choose(silver.where(has_case_id()), [CASE_ID], version_order(columns), *aggregates)
+    return chosen.selectExpr(CASE_ID, *columns, *measures)

@@ -32,7 +32,9 @@ def build_parser() -> argparse.ArgumentParser:
     choices = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, command in public_functions(commands).items():
         text = inspect.getdoc(command)
-        choice = choices.add_parser(name.replace("_", "-"), help=text.split("\n")[0], description=text)
+        choice = choices.add_parser(
+            name.replace("_", "-"), help=text.split("\n")[0], description=text
+        )
         choice.set_defaults(command=command)
         for parameter in list(inspect.signature(command, eval_str=True).parameters.values())[1:]:
             _add_argument(choice, parameter)

@@ -204,7 +204,11 @@ def stream(
 
 
 def view(
-    spark: SparkSession, monitor: Annotated[str, _MONITORS], folder: str, *, output: str | None = None
+    spark: SparkSession,
+    monitor: Annotated[str, _MONITORS],
+    folder: str,
+    *,
+    output: str | None = None,
 ) -> None:
     """Show what a streaming monitor holds now."""
     _deliver(_MONITORS[monitor](spark, folder).current(), output)

@@ -1,8 +1,8 @@
 """What each query returns, stated in plain SQL for DuckDB.
 
 The statements lie in ``sql/`` beside the code that they describe. They are written for clarity and
-not for scale, and the tests compare the Spark jobs with them. ``{{name}}`` in a statement stands for
-the statement of that name, as a subquery.
+not for scale, and the tests compare the Spark jobs with them. ``{{name}}`` in a statement stands
+for the statement of that name, as a subquery.
 """
 
 from __future__ import annotations

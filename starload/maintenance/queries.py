@@ -72,7 +72,9 @@ def repair_unknown_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def repair_fact_ids(spark: SparkSession, folder: str) -> DataFrame:
     """The fact table without doubled rows or shared request ids."""
-    return repairs.repair_ids(Snapshot(spark, folder).working_copy(), empty_warehouse(spark).facts())
+    return repairs.repair_ids(
+        Snapshot(spark, folder).working_copy(), empty_warehouse(spark).facts()
+    )
 
 
 def compact_dim_location(spark: SparkSession, folder: str) -> DataFrame:

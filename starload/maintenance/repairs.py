@@ -45,7 +45,9 @@ def repair_keys(silver: DataFrame, warehouse: Warehouse, target: Table | None =
     versions = lookup(silver, broken.select(CASE_ID).distinct(), [CASE_ID], "left_semi")
     resolved = with_member_keys(materialize(last_versions(versions)), star)
     fresh = resolved.select(CASE_ID, F.struct(*MEMBER_KEYS).alias("fresh"))
-    new_keys = F.struct(*(F.coalesce(f"sound_{key}", f"fresh.{key}").alias(key) for key in MEMBER_KEYS))
+    new_keys = F.struct(
+        *(F.coalesce(f"sound_{key}", f"fresh.{key}").alias(key) for key in MEMBER_KEYS)
+    )
     corrections = materialize(
         lookup(broken, fresh, [CASE_ID], "inner")
         .select(*held, new_keys.alias("new"))
@@ -78,15 +80,21 @@ def repair_ids(warehouse: Warehouse, target: Table | None = None) -> DataFrame:
     ranked = claims.with_total_before("lesser_rows", F.lit(1)).rows()
 
     def reported(facts: DataFrame, copies: str, renumbered: str) -> DataFrame:
-        report = ("request_id AS old_request_id", f"{copies} AS copies", f"{renumbered} AS renumbered")
+        report = (
+            "request_id AS old_request_id",
+            f"{copies} AS copies",
+            f"{renumbered} AS renumbered",
+        )
         return facts.selectExpr(*FACT.names, *report)
 
-    judged = materialize(reported(ranked, "copies", "lesser_rows > 0"))
-    losers = with_sequence(judged.where("renumbered"), "request_id", highest(stored, "request_id"))
+    assessed = materialize(reported(ranked, "copies", "lesser_rows > 0"))
+    losers = with_sequence(
+        assessed.where("renumbered"), "request_id", highest(stored, "request_id")
+    )
 
     def repaired(facts: DataFrame) -> DataFrame:
         unique = reported(lookup(facts, repeated, ["request_id"], "left_anti"), "1L", "false")
-        return unique.union(judged.where("NOT renumbered")).unionByName(losers)
+        return unique.union(assessed.where("NOT renumbered")).unionByName(losers)
 
     return table.rewrite(repaired, into=target)
 
@@ -124,7 +132,9 @@ def compact_locations(warehouse: Warehouse, target: Warehouse | None = None) ->
         moved.withColumn(LOCATION.key, F.coalesce("surviving_key", LOCATION.key))
     )
     target.dimension(LOCATION).replace(members)
-    return members.select(LOCATION.key, *LOCATION.member_columns, "kept_key", "stored_rows", "facts")
+    return members.select(
+        LOCATION.key, *LOCATION.member_columns, "kept_key", "stored_rows", "facts"
+    )
 
 
 def _with_a_broken_key(facts: DataFrame, star: Star) -> DataFrame:
@@ -139,7 +149,7 @@ def _with_a_broken_key(facts: DataFrame, star: Star) -> DataFrame:
 
 
 def _location_members(stored: DataFrame, owners: DataFrame) -> DataFrame:
-    """One row per member. Stored rows only count; the rows that own a key bring it and its facts."""
+    """One row per member. Stored rows are counted; the owners bring their keys and facts."""
     descriptive = [name for name in LOCATION.attributes if name not in LOCATION.member_columns]
     return least_rows(
         stored.drop(LOCATION.key).unionByName(owners, allowMissingColumns=True),

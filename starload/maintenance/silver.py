@@ -20,7 +20,7 @@ HISTORY_COLUMNS = ("case_status", "department", "queue")
 
 
 def deduplicated(silver: DataFrame) -> DataFrame:
-    """The earliest staged of all rows that agree outside the audit columns, and their ``copies``."""
+    """The first staged of the rows that differ only in audit columns, and their ``copies``."""
     return least_rows(silver, CONTENT_COLUMNS, AUDIT_COLUMNS, F.count("*").alias("copies"))
 
 
@@ -76,7 +76,8 @@ def merged_states(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return (
         old.join(new, CASE_ID, "full")
         .withColumn("action", action)
-        .withColumns({"content": F.coalesce("new_content", "old_content"), "audit": _merged_audit()})
+        .withColumn("content", F.coalesce("new_content", "old_content"))
+        .withColumn("audit", _merged_audit())
         .select(CASE_ID, "content.*", "audit.*", "action")
     )
 
@@ -96,7 +97,9 @@ def upsert_extract(
     """
     checked = cleaning.check_bronze(bronze)
     lacks_id = F.when(or_default(F.col(CASE_ID), "") == "", NO_CASE_ID)
-    checked = checked.withColumn(cleaning.REJECT_REASON, F.coalesce(cleaning.REJECT_REASON, lacks_id))
+    checked = checked.withColumn(
+        cleaning.REJECT_REASON, F.coalesce(cleaning.REJECT_REASON, lacks_id)
+    )
     publish(cleaning.rejected_records(checked), quarantine_path)
 
     if stored is None:

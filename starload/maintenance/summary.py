@@ -49,8 +49,9 @@ def refresh_summary(silver: DataFrame, path: str) -> DataFrame:
         deltas = _contributions(arrivals, 1)
     else:
         arrivals = materialize(arrivals)
-        outdated = lookup(counted, arrivals.select(CASE_ID), [CASE_ID], "left_semi")
-        deltas = _contributions(arrivals, 1).union(_contributions(last_versions(outdated, _STATE), -1))
+        earlier = lookup(counted, arrivals.select(CASE_ID), [CASE_ID], "left_semi")
+        outdated = last_versions(earlier, _STATE)
+        deltas = _contributions(arrivals, 1).union(_contributions(outdated, -1))
 
     table.replace(_merged(stored, deltas).withColumn("read_through", F.lit(newest)))
     return table.read().drop("read_through")

@@ -1 +1 @@
-"""Models over requests. Each is judged on later data than it learned from, beside a baseline."""
+"""Models over requests. Each is tested on later data than it learned from, beside a baseline."""

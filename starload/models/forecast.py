@@ -48,7 +48,9 @@ def forecast(star: Star, first_day: date, days: int = 28) -> DataFrame:
 
     # Stretch 0 is the eight weeks before the first day, and the days to forecast are below 0.
     stretch = F.floor((F.datediff(F.lit(first_day), day) - 1) / (7 * _LEVEL_WEEKS))
-    usual = F.percentile(actual, 0.75).over(Window.partitionBy("department", stretch, F.weekday(day)))
+    usual = F.percentile(actual, 0.75).over(
+        Window.partitionBy("department", stretch, F.weekday(day))
+    )
     calm = F.least(actual, usual + _SURGE_DEVIATIONS * F.sqrt(usual + 1))
     series = series.withColumns({"calm": F.when(stretch >= 0, calm), "is_recent": stretch == 0})
 

@@ -30,7 +30,9 @@ def resolution_hours(silver: DataFrame, store: ModelStore, since: date) -> DataF
 
 def request_types(silver: DataFrame, store: ModelStore, since: date) -> DataFrame:
     """The ``predicted_type`` of each case opened ``since`` a day, or without a date or type."""
-    cases = materialize(first_versions(as_typed(silver), ["open_date", "case_title", "source", "type"]))
+    cases = materialize(
+        first_versions(as_typed(silver), ["open_date", "case_title", "source", "type"])
+    )
     is_known = ((F.col("open_date") < F.lit(since)) & F.col("type").isNotNull()).eqNullSafe(True)
     scored = _train_and_score(request_type, cases.where(is_known), cases.where(~is_known), store)
     return scored.select(CASE_ID, "case_title", "type", "predicted_type")

@@ -1,7 +1,7 @@
 """A request's type, suggested from its title.
 
 The baseline is the most frequent type of the exact title. The model keeps that answer where the
-title mostly means one type. For a new or telling-nothing title it asks a naive Bayes classifier
+title mostly means one type. For a new or vague title it asks a naive Bayes classifier
 over the title's words, the channel and the month.
 """
 

@@ -34,7 +34,8 @@ def chain_ends(links: DataFrame) -> DataFrame:
             break
         finished.append(reached.where("finished"))
         beyond = known.selectExpr("node AS end", "end AS further", "hops AS more", "finished")
-        reached = lookup(reached.where("NOT finished").drop("finished"), beyond, ["end"]).selectExpr(
+        unfinished = reached.where("NOT finished").drop("finished")
+        reached = lookup(unfinished, beyond, ["end"]).selectExpr(
             "node", "next", "further AS end", "hops + more AS hops", "finished"
         )
 

@@ -37,7 +37,8 @@ def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
         passes.append(leaders)
         if tasks == 1:
             break
-        edges = _distinct_edges(_follow(_follow(edges, "a", leaders), "b", leaders, drawn_from=edges))
+        half_moved = _follow(edges, "a", leaders)
+        edges = _distinct_edges(_follow(half_moved, "b", leaders, drawn_from=edges))
 
     if not passes:
         return nodes.withColumn("component", F.col(node))

@@ -30,8 +30,8 @@ def lookup(
     task gets a copy of their few table rows.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. In the ``nullable`` columns,
-    nulls match nulls. If ``rows`` are costly to compute, ``drawn_from`` is inspected in their place;
-    it must have every value of ``on`` that they have.
+    nulls match nulls. If ``rows`` are costly to compute, ``drawn_from`` is inspected in their
+    place; it must have every value of ``on`` that they have.
     """
     if fits_broadcast(table):
         return _join(rows, F.broadcast(table), on, how, nullable)

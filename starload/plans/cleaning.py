@@ -76,7 +76,8 @@ def accepted_rows(
         checked, tally or "staging", read=F.count("*"), rejected=F.count(REJECT_REASON)
     )
     columns = cleaned_columns() | audit_columns(load_time)
-    return counted.where(~is_rejected()).select([columns[name].alias(name) for name in SILVER.names])
+    sound = counted.where(~is_rejected())
+    return sound.select(*(columns[name].alias(name) for name in SILVER.names))
 
 
 def rejected_records(checked: DataFrame) -> DataFrame:
@@ -87,7 +88,7 @@ def rejected_records(checked: DataFrame) -> DataFrame:
 def rejected_lines(checked: DataFrame) -> DataFrame:
     """The malformed lines, unaltered, with where they came from and the ``reason``."""
     origin = [name for name in ("file_name", "line_no") if name in checked.columns]
-    return checked.where(is_rejected()).select(*origin, "line", F.col(REJECT_REASON).alias("reason"))
+    return checked.where(is_rejected()).selectExpr(*origin, "line", f"{REJECT_REASON} AS reason")
 
 
 def cleaned_columns() -> dict[str, Column]:

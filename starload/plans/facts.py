@@ -43,7 +43,9 @@ def resolve_facts(
     return rows.selectExpr(*FACT.names[1:])
 
 
-def load_facts(silver: DataFrame, warehouse: Warehouse, skip_stored_cases: bool = True) -> DataFrame:
+def load_facts(
+    silver: DataFrame, warehouse: Warehouse, skip_stored_cases: bool = True
+) -> DataFrame:
     """Append a fact for each silver row, and return the appended facts.
 
     Rows whose case id is already stored are passed over, which makes a rerun harmless. Without

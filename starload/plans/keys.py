@@ -53,7 +53,9 @@ def with_member_key(
     return _with_key_of_member(silver, dimension, keys, drawn_from)
 
 
-def with_member_keys(silver: DataFrame, star: Star, drawn_from: DataFrame | None = None) -> DataFrame:
+def with_member_keys(
+    silver: DataFrame, star: Star, drawn_from: DataFrame | None = None
+) -> DataFrame:
     """Add the keys of all four attribute dimensions.
 
     Locations come last. Only they are likely to need a shuffle, and by then the other attributes

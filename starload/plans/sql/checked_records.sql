@@ -5,7 +5,7 @@ WITH trimmed AS (
         '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'
     ), '')
     FROM records
-), judged AS (
+), assessed AS (
     SELECT *,
         coalesce(strftime(try_strptime(COLUMNS('^.*_dt$'), '%Y-%m-%d %H:%M:%S'), '%Y-%m-%d %H:%M:%S'), '')
             <> COLUMNS('^.*_dt$') AS "bad_\0",
@@ -23,4 +23,4 @@ SELECT *, CASE
     WHEN bad_latitude THEN 'latitude'
     WHEN bad_longitude THEN 'longitude'
 END AS failure
-FROM judged
+FROM assessed

@@ -71,4 +71,6 @@ def verify(silver: DataFrame, warehouse: Warehouse) -> None:
     if staged != loaded:
         raise UnbalancedLoadError(f"silver has {staged} rows, but there are {loaded} facts")
     if broken:
-        raise UnbalancedLoadError(f"{broken.dangling_facts} facts have a stray {broken.foreign_key}")
+        raise UnbalancedLoadError(
+            f"{broken.dangling_facts} facts have a stray {broken.foreign_key}"
+        )

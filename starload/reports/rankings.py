@@ -79,7 +79,7 @@ def types_together(star: Star, min_baskets: int = 2) -> DataFrame:
 
 
 def _leaders(rows: DataFrame, places: int, *order: Column) -> DataFrame:
-    """The first rows of each neighborhood. Spark keeps only that many per task before it shuffles."""
+    """The first rows of each neighborhood. Each task keeps only that many before the shuffle."""
     position = F.row_number().over(Window.partitionBy("neighborhood").orderBy(*order))
     leaders = rows.withColumn("position", position).where(F.col("position") <= places)
     return leaders.select("neighborhood", F.col("position").cast("long"), *rows.columns[1:])

@@ -28,14 +28,12 @@ def recurrences(star: Star, within_days: int = 30) -> DataFrame:
     """
     facts = star.facts_with("type").where(measures.is_located_problem())
     closed, opened = measures.closed_second(), measures.opened_second()
-    closure = F.struct("request_id", CASE_ID, "close_date")
+    moments = F.array(opened, F.when(closed >= opened, closed))
+    closure = F.when(F.col("closes") == 1, F.struct("request_id", CASE_ID, "close_date"))
     timeline = (
-        facts.select(
-            "*",
-            F.posexplode(F.array(opened, F.when(closed >= opened, closed))).alias("closes", "second"),
-        )
+        facts.select("*", F.posexplode(moments).alias("closes", "second"))
         .where("second IS NOT NULL")
-        .select("location_key", "type", "second", "closes", F.when(F.col("closes") == 1, closure).alias("closure"))
+        .select("location_key", "type", "second", "closes", closure.alias("closure"))
     )
     # Within one second openings sort first, so only those strictly later follow a closure.
     closures = (
@@ -93,7 +91,9 @@ def duplicate_roots(facts: DataFrame) -> DataFrame:
     )
     stored = facts.select(F.col(CASE_ID).alias("end")).distinct().withColumn("stored", F.lit(True))
     state = (
-        F.when(F.col("end").isNull(), "circular").when(F.col("stored"), "found").otherwise("missing")
+        F.when(F.col("end").isNull(), "circular")
+        .when(F.col("stored"), "found")
+        .otherwise("missing")
     )
     return lookup(chain_ends(links), stored, ["end"]).select(
         F.col("node").alias(CASE_ID),

@@ -52,11 +52,12 @@ class OfficeHours:
 
 
 def target_compliance(star: Star, as_of: datetime) -> DataFrame:
-    """Targets met and missed per department and year, judged by the times and not the labels."""
+    """Targets met and missed per department and year, going by the times and not the labels."""
     target, closed, label = F.col("sla_date"), F.col("close_date"), F.col("on_time")
     now = F.lit(as_of.isoformat()).cast("timestamp_ntz")
     met = closed <= target
     missed = F.coalesce(closed, now) > target
+    mislabelled = (met & (label == "OVERDUE")) | (missed & (label == "ONTIME"))
     return (
         star.facts_with("department")
         .groupBy("department", measures.open_year())
@@ -67,7 +68,7 @@ def target_compliance(star: Star, as_of: datetime) -> DataFrame:
             F.count_if(missed).alias("missed"),
             F.count_if(closed.isNull() & ~missed).alias("pending"),
             F.try_divide(F.count_if(met), F.count_if(met | missed)).alias("met_share"),
-            F.count_if(met & (label == "OVERDUE") | missed & (label == "ONTIME")).alias("mislabelled"),
+            F.count_if(mislabelled).alias("mislabelled"),
         )
     )
 
@@ -80,9 +81,9 @@ def neighborhood_gaps(star: Star) -> DataFrame:
     ``late_ratio`` compares ``closed_late`` with that, and ``z_score`` says in standard deviations
     how far the difference is beyond chance.
     """
-    judged = star.facts.dropna(subset=["sla_date", "close_date"])
+    assessed = star.facts.dropna(subset=["sla_date", "close_date"])
     counts = (
-        star.with_attributes(judged, "neighborhood", "type")
+        star.with_attributes(assessed, "neighborhood", "type")
         .groupBy("neighborhood", "type")
         .agg(
             F.count("*").alias("closed_requests"),

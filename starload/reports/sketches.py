@@ -79,7 +79,10 @@ def frequent_problems(silver: DataFrame, share: float = 0.001) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(problem, {counters}) AS sketch"),
             F.count("problem").alias("total_rows"),
         )
-        .agg(F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), *measures.totals("total_rows"))
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"),
+            *measures.totals("total_rows"),
+        )
     )
     # Fewer than 2 / share pairs can hold half of the share each, so this many leaves none out.
     leaders = F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / share)})")

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH assessed AS (
     SELECT neighborhood, close_date > sla_date AS is_late,
         avg(is_late::INTEGER) OVER (PARTITION BY type) AS rate
     FROM {{described_facts}}
@@ -10,5 +10,5 @@ SELECT neighborhood,
     sum(rate) AS expected_late,
     closed_late / nullif(expected_late, 0) AS late_ratio,
     (closed_late - expected_late) / nullif(sqrt(sum(rate * (1 - rate))), 0) AS z_score
-FROM judged
+FROM assessed
 GROUP BY neighborhood

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH assessed AS (
     SELECT department, year(open_date) AS open_year, on_time, CASE
         WHEN sla_date IS NULL THEN 'no_target'
         WHEN close_date <= sla_date THEN 'met'
@@ -16,5 +16,5 @@ SELECT department, open_year,
     met / nullif(met + missed, 0) AS met_share,
     count(*) FILTER (result = 'met' AND on_time = 'OVERDUE' OR result = 'missed' AND on_time = 'ONTIME')
         AS mislabelled
-FROM judged
+FROM assessed
 GROUP BY department, open_year

@@ -97,5 +97,5 @@ def _dated_facts(star: Star, attribute: str) -> DataFrame:
 
 def _span(counts: DataFrame, period: str, step: str) -> Column:
     """All periods from the first to the last that has a count."""
-    first, last = (F.lit(day).cast("date") for day in counts.agg(F.min(period), F.max(period)).first())
-    return F.sequence(first, last, F.expr(f"INTERVAL {step}"))
+    bounds = counts.agg(F.min(period), F.max(period)).first()
+    return F.sequence(*(F.lit(day).cast("date") for day in bounds), F.expr(f"INTERVAL {step}"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from starload import measures
@@ -111,5 +111,5 @@ def by_outcome(star: Star) -> DataFrame:
     return counts.withColumn("share", F.col("requests") / in_department)
 
 
-def _counted(groups) -> DataFrame:
+def _counted(groups: GroupedData) -> DataFrame:
     return groups.agg(measures.requests(), measures.open_requests(), measures.overdue_requests())

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from starload.schemas import BRONZE, CASE_ID
 from starload.sources.scratch import materialize
@@ -119,7 +120,7 @@ def without_header_rows(bronze: DataFrame) -> DataFrame:
     return bronze.where(~F.lower(CASE_ID).eqNullSafe(CASE_ID))
 
 
-def _scan_lines(reader, path: str) -> DataFrame:
+def _scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     lines = reader.options(recursiveFileLookup=True, **_WHOLE_LINES).schema("line STRING").csv(path)
     located = lines.select(F.col("_metadata.file_path").alias("file_name"), "line")
     return located.where(~F.col("line").rlike(_HEADER_LINE))

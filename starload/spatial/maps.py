@@ -45,7 +45,9 @@ def hotspots(star: Star, cell_degrees: Decimal = Decimal("0.001")) -> DataFrame:
     """
     by_location = star.facts.groupBy("location_key").agg(measures.requests())
     cells = materialize(
-        on_the_map(star, by_location).groupBy(*map_cell(cell_degrees)).agg(*measures.totals("requests"))
+        on_the_map(star, by_location)
+        .groupBy(*map_cell(cell_degrees))
+        .agg(*measures.totals("requests"))
     )
     enough = cells.agg(F.expr("(sum(requests) + count(*) - 1) DIV nullif(count(*), 0)")).scalar()
 
@@ -63,6 +65,10 @@ def hotspots(star: Star, cell_degrees: Decimal = Decimal("0.001")) -> DataFrame:
 
     dense = materialize(with_component(dense, "cell", touching))
     regions = least_rows(
-        dense, ["component"], ["cell_y", "cell_x"], F.count("*").alias("cells"), *measures.totals("requests")
+        dense,
+        ["component"],
+        ["cell_y", "cell_x"],
+        F.count("*").alias("cells"),
+        *measures.totals("requests"),
     ).toDF("component", "region_y", "region_x", "region_cells", "region_requests")
     return lookup(dense, regions, ["component"]).drop("cell", "component")

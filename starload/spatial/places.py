@@ -26,14 +26,17 @@ def places(star: Star) -> DataFrame:
     """
     key = LOCATION.key
     members = materialize(star.members(LOCATION, "street_name1", "street_name2", "zipcode", *POINT))
-    addresses = members.where(F.col("zipcode").isNotNull() & (F.col("street_name1") != UNKNOWN)).select(
+    has_address = F.col("zipcode").isNotNull() & (F.col("street_name1") != UNKNOWN)
+    addresses = members.where(has_address).select(
         key, "zipcode", *streets_in_order(F.col("street_name1"), F.col("street_name2"))
     )
     links = _links_to_smallest(members.where(has_usable_point()), POINT).union(
         _links_to_smallest(addresses, ["zipcode", "street_a", "street_b"])
     )
     keys = materialize(with_component(members.select(key), key, links))
-    sizes = keys.groupBy("component").agg(F.min(key).alias("place_key"), F.count("*").alias("place_size"))
+    sizes = keys.groupBy("component").agg(
+        F.min(key).alias("place_key"), F.count("*").alias("place_size")
+    )
     return lookup(keys, sizes, ["component"]).drop("component")
 
 
@@ -42,7 +45,9 @@ def proposed_neighborhoods(star: Star, metres: float = 500) -> DataFrame:
     located = star.stored(LOCATION).where(has_usable_point())
     is_missing = F.col("neighborhood") == NOT_AVAILABLE
     missing = located.where(is_missing).select(*POINT).distinct()
-    known = located.where(~is_missing).select(point_in_degrees().alias("near_point"), "neighborhood")
+    known = located.where(~is_missing).select(
+        point_in_degrees().alias("near_point"), "neighborhood"
+    )
     probes = missing.withColumn("point", point_in_degrees())
     return nearest_within(probes, known.distinct(), "neighborhood", metres).drop("point")
 

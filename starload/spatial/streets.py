@@ -85,7 +85,9 @@ def abbreviations(mentions: DataFrame, min_streets: int) -> DataFrame:
         .where(F.col("word").rlike(r"\A\p{L}+\z"))
     )
     # Each word is compared with the longest one in its slot, never with all of them.
-    longest = uses.groupBy(*slot).agg(F.max(F.struct(F.length("word"), "word"))["word"].alias("full_word"))
+    longest = uses.groupBy(*slot).agg(
+        F.max(F.struct(F.length("word"), "word"))["word"].alias("full_word")
+    )
     support = (
         uses.join(longest, slot)
         .where(_abbreviates(F.col("word"), F.col("full_word")))

@@ -56,7 +56,9 @@ def crew_zones(star: Star, zones: int = 12, seed: int = 0) -> DataFrame:
         on_the_map(star, by_location)
         .groupBy(*POINT)
         .agg(*measures.totals("requests"))
-        .withColumns({"y": F.col("latitude").cast("double"), "x": F.col("longitude").cast("double")})
+        .withColumns(
+            {"y": F.col("latitude").cast("double"), "x": F.col("longitude").cast("double")}
+        )
     )
     count, latitude, longitude = points.agg(F.count("*"), _mean("y"), _mean("x")).fillna(0).first()
     zoning = _Zoning(((latitude, longitude),), math.cos(math.radians(latitude)))
@@ -74,7 +76,9 @@ def _fitted(points: DataFrame, overall: _Zoning, zones: int, seed: int) -> _Zoni
         k=zones, weightCol="requests", solver="row", tol=TOLERANCE / 2, maxIter=100, seed=seed
     )
     model = kmeans.fit(points.select(array_to_vector(offsets).alias("features"), "requests"))
-    centres = [(latitude + float(y), longitude + float(x) / scale) for y, x in model.clusterCenters()]
+    centres = [
+        (latitude + float(y), longitude + float(x) / scale) for y, x in model.clusterCenters()
+    ]
     return replace(overall, centres=tuple(sorted(centres)))
 
 

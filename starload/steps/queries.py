@@ -83,7 +83,9 @@ def standardize_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def truncate_text(spark: SparkSession, folder: str) -> DataFrame:
     """Each closing note as far as silver keeps it."""
-    return _parsed(spark, folder, lambda note: text.truncated(note, cleaning.NOTE_LENGTH), "closure_reason")
+    return _parsed(
+        spark, folder, lambda note: text.truncated(note, cleaning.NOTE_LENGTH), "closure_reason"
+    )
 
 
 def pad_zipcode(spark: SparkSession, folder: str) -> DataFrame:
@@ -244,7 +246,9 @@ def assign_row_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _staged(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.accepted_rows(cleaning.check_bronze(Snapshot(spark, folder).bronze()), LOAD_TIME)
+    return cleaning.accepted_rows(
+        cleaning.check_bronze(Snapshot(spark, folder).bronze()), LOAD_TIME
+    )
 
 
 def _parsed(
@@ -256,7 +260,9 @@ def _parsed(
 
 def _formed(spark: SparkSession, folder: str, dimension: Dimension, *columns: str) -> DataFrame:
     member = dimension.form_member()
-    return _before_and_after(Snapshot(spark, folder).silver(), {name: member[name] for name in columns})
+    return _before_and_after(
+        Snapshot(spark, folder).silver(), {name: member[name] for name in columns}
+    )
 
 
 def _before_and_after(rows: DataFrame, values: dict[str, Column]) -> DataFrame:

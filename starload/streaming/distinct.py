@@ -15,7 +15,10 @@ def first_occurrences(rows: DataFrame) -> DataFrame:
     sends all copies of a row to one task, so they are first thinned out in separate lanes.
     """
     # Adding zero makes -0.0 and 0.0, which are equal, print alike.
-    values = [f"`{name}` + 0D AS `{name}`" if kind == "double" else f"`{name}`" for name, kind in rows.dtypes]
+    values = [
+        f"`{name}` + 0D AS `{name}`" if kind == "double" else f"`{name}`"
+        for name, kind in rows.dtypes
+    ]
     digest = F.expr(f"unhex(sha2(to_json(struct({', '.join(values)})), 256))")
     return (
         rows.withColumns({"_digest": digest, "_lane": F.spark_partition_id() % _LANES})

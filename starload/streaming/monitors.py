@@ -6,7 +6,7 @@ feed, and ``current`` reads the view as of the last batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructType, TimestampNTZType
 
@@ -30,11 +30,12 @@ class BacklogMonitor:
     """Open cases per work queue.
 
     The stream's state holds each case's last version, so one that arrives late changes nothing.
-    Only open cases are kept in a table, so a batch costs as much as the backlog, not as all history.
+    Only open cases are kept in a table, so the cost of a batch does not grow with history.
     """
 
     _OPEN_CASES = StructType(
-        fields(StringType(), f"{CASE_ID} department queue on_time") + fields(DateType(), "open_date")
+        fields(StringType(), f"{CASE_ID} department queue on_time")
+        + fields(DateType(), "open_date")
     )
     _COUNTS = StructType(
         fields(StringType(), "department queue")
@@ -137,7 +138,7 @@ class BreachMonitor:
         late = epoch_seconds(until) - epoch_seconds(F.col("target"))
         return self._alerts.current().withColumn("seconds_late", late)
 
-    def _now(self):
+    def _now(self) -> Column:
         clock = self._clock.read_or_empty().first()
         return temporal.start_of_day(F.lit(clock and clock.today))
 
@@ -148,7 +149,8 @@ class BreachMonitor:
 
         changed = batch.rows.where(has_case_id()).drop("today")
         come_due = self._waiting.current().where(target < now).join(changed, CASE_ID, "left_anti")
-        state = F.when(closed > target, "closed_late").when(closed.isNull() & (target < now), "still_open")
+        is_past_due = closed.isNull() & (target < now)
+        state = F.when(closed > target, "closed_late").when(is_past_due, "still_open")
         cases = changed.unionByName(come_due).withColumn("state", state)
 
         # Alerts first: a case must not leave the waiting ones before its alert is stored.
@@ -199,20 +201,24 @@ class BurstMonitor:
             return
 
         def within_reach(bursts: DataFrame) -> DataFrame:
-            in_time = (F.col("last") >= earliest - self._gap) & (F.col("first") <= latest + self._gap)
+            start, end = earliest - self._gap, latest + self._gap
+            in_time = (F.col("last") >= start) & (F.col("first") <= end)
             problems = reports.select(*self._PROBLEM).distinct()
             return bursts.where(in_time).join(problems, self._PROBLEM, "left_semi")
 
         # The reports in one slot as long as the gap are sure to be in the same burst.
-        arrived = reports.groupBy(*self._PROBLEM, F.floor(F.col("second") / self._gap).alias("slot")).agg(
-            F.min("second").alias("first"), F.max("second").alias("last"), F.count("*").alias("reports")
+        slot = F.floor(F.col("second") / self._gap).alias("slot")
+        arrived = reports.groupBy(*self._PROBLEM, slot).agg(
+            F.min("second").alias("first"),
+            F.max("second").alias("last"),
+            F.count("*").alias("reports"),
         )
         stored = self._bursts.current(within_reach)
         intervals = arrived.unionByName(stored, allowMissingColumns=True)
         self._bursts.record(self._changes(intervals), batch)
 
     def _changes(self, intervals: DataFrame) -> DataFrame:
-        """Each burst that has new reports, and the withdrawal of the stored ones that it absorbs."""
+        """Each burst with new reports, and the withdrawal of the stored ones that it absorbs."""
         timeline = Window.partitionBy(*self._PROBLEM).orderBy("first", "last")
         reached = F.max("last").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
         is_stored = F.col("slot").isNull()
@@ -223,14 +229,12 @@ class BurstMonitor:
             F.lit(True).alias("is_live"),
         )
         absorbed = F.struct("first", "last", "reports", F.lit(False).alias("is_live"))
+        changes = F.array_append(F.collect_list(F.when(is_stored, absorbed)), merged)
         return (
             intervals.withColumn("starts", F.col("first") - reached > self._gap)
             .withColumn("burst", F.count_if("starts").over(timeline))
             .groupBy(*self._PROBLEM, "burst")
-            .agg(
-                F.array_append(F.collect_list(F.when(is_stored, absorbed)), merged).alias("changes"),
-                F.bool_and(is_stored).alias("is_unchanged"),
-            )
+            .agg(changes.alias("changes"), F.bool_and(is_stored).alias("is_unchanged"))
             .where("NOT is_unchanged")
             .select(*self._PROBLEM, F.inline("changes"))
         )

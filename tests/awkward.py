@@ -46,7 +46,16 @@ POINTS = [
 TEXTS = {
     "on_time": ["ONTIME", "OVERDUE", None],
     "case_status": ["OPEN", "CLOSED", "CLOSED", None],
-    "closure_reason": ["Resolved: ok", " no access :x", "Done", "5: x", ": x", " ", "é😀" * 200, None],
+    "closure_reason": [
+        "Resolved: ok",
+        " no access :x",
+        "Done",
+        "5: x",
+        ": x",
+        " ",
+        "é😀" * 200,
+        None,
+    ],
     "case_title": ["HOLE", " hole\t", "A|B", "", "NOT AVAILABLE", None],
     "subject": ["ROADS", None],
     "reason": ["SURFACE"] * 4 + [None],
@@ -63,7 +72,13 @@ TEXTS = {
     "ward": ["WARD 3", "WARD3", " 3", None],
     "precinct": ["0301", None],
     "location_street_name": ["1 ELM ST"] * 3
-    + ["INTERSECTION ELM ST & OAK ST & ASH ST", "INTERSECTION & OAK ST", "12 INTERSECTION RD", "", None],
+    + [
+        "INTERSECTION ELM ST & OAK ST & ASH ST",
+        "INTERSECTION & OAK ST",
+        "12 INTERSECTION RD",
+        "",
+        None,
+    ],
     "location_zipcode": ["09901", "09901", " ", None],
     "source": ["APP", " app", "WEB", "FAX", "", None],
 }
@@ -107,7 +122,9 @@ class _Draw(random.Random):
         return {name: self.choice(values) for name, values in choices.items()}
 
     def case_id(self, lowest):
-        return self.choices(["100", "", " 101", str(self.randrange(lowest, lowest + 120))], [9, 1, 1, 19])[0]
+        return self.choices(
+            ["100", "", " 101", str(self.randrange(lowest, lowest + 120))], [9, 1, 1, 19]
+        )[0]
 
     def key(self, highest):
         return self.choice([-1, *range(2, highest)])
@@ -117,11 +134,15 @@ class _Draw(random.Random):
         for name in schemas.SILVER_MOMENTS:
             day, clock = self.choice(DAYS), self.choice(TIMES)
             row[f"{name}_date"] = day and (day - EPOCH).days
-            row[f"{name}_time"] = clock and (clock.hour * 3600 + clock.minute * 60 + clock.second) * 1000
+            row[f"{name}_time"] = clock and (
+                clock.hour * 3600 + clock.minute * 60 + clock.second
+            ) * 1000
         staged = self.choice([date(2023, 3, 13), date(2023, 12, 31), date(2025, 12, 1)])
         return row | {
             "case_enquiry_id": self.case_id(100),
-            "db_created_datetime": (staged - EPOCH).days * 86_400_000 + self.choice([-1, 0, 7_200_001]),
+            "db_created_datetime": (staged - EPOCH).days * 86_400_000 + self.choice(
+                [-1, 0, 7_200_001]
+            ),
             "db_modified_datetime": self.choice([None, None, 5]),
             "created_by": self.choice(["system", None]),
             "modified_by": "",
@@ -142,17 +163,27 @@ class _Draw(random.Random):
     def lines(self, count):
         def record(quoting, **options):
             text = io.StringIO()
-            csv.writer(text, quoting=quoting, lineterminator="").writerow(self.bronze(**options).values())
+            csv.writer(text, quoting=quoting, lineterminator="").writerow(
+                self.bronze(**options).values()
+            )
             return text.getvalue()
 
         header = ",".join(schemas.BRONZE.names)
         quoted = [record(csv.QUOTE_ALL) for _ in range(count)]
         blank_record = "," * 29
         odd = ["", " \t", header.upper(), '"case_enquiry_id",cut', blank_record, blank_record[1:]]
-        odd += [blank_record + ",", "#1" + blank_record, blank_record + '"APP', 'a"b' + blank_record]
+        odd += [
+            blank_record + ",",
+            "#1" + blank_record,
+            blank_record + '"APP',
+            'a"b' + blank_record,
+        ]
         files = {
             "dirty.csv": ["﻿" + header, *quoted, *odd, *(line[:-7] for line in quoted[:9])],
-            "sound file=2.csv": [header, *(record(csv.QUOTE_MINIMAL, malformed_share=0) for _ in range(40))],
+            "sound file=2.csv": [
+                header,
+                *(record(csv.QUOTE_MINIMAL, malformed_share=0) for _ in range(40)),
+            ],
             "_renamed.csv": ["Case,Opened" + blank_record[1:], "7" + blank_record],
             "empty.csv": [header],
         }
@@ -166,7 +197,9 @@ class _Draw(random.Random):
         row = {}
         for role in ("open", "sla", "close"):
             day, clock = self.choice(DAYS), self.choice(TIMES)
-            row[f"{role}_date"] = day if role == "open" else day and datetime.combine(day, clock or time())
+            row[f"{role}_date"] = day if role == "open" else day and datetime.combine(
+                day, clock or time()
+            )
             row[f"{role}_date_key"] = int(f"{day:%Y%m%d}") if day and day.year >= 2015 else -1
             row[f"{role}_time_key"] = int(f"{clock:%H%M%S}") if clock else -1
         duplicate = f"Duplicate: see case {self.randrange(30, 170)}."
@@ -191,11 +224,20 @@ class _Draw(random.Random):
         return labels | {"request_dtl_key": self.randrange(2, 30)}
 
     def location(self):
-        point = [None if degrees is None else Decimal(f"{degrees:.7f}") for degrees in self.choice(POINTS)]
+        point = [
+            None if degrees is None else Decimal(f"{degrees:.7f}")
+            for degrees in self.choice(POINTS)
+        ]
         choices = {
             "location_key": range(2, 60),
             "is_intersection": [0, 0, 1],
-            "street_name1": ["1 ELM ST", "ELM ST", "OAK ST", "UNKNOWN", f"{self.randrange(9)} ASH ST"],
+            "street_name1": [
+                "1 ELM ST",
+                "ELM ST",
+                "OAK ST",
+                "UNKNOWN",
+                f"{self.randrange(9)} ASH ST",
+            ],
             "street_name2": [None, None, "ELM ST", "OAK ST"],
             "neighborhood": ["DOCKS", "HILL", "Not Available", "Not Available"],
             "city": ["Port Avenmere"],
@@ -209,7 +251,14 @@ class _Draw(random.Random):
         return self.location() | point | {"location_key": 1, "street_name1": "1 ELM ST"}
 
     def districts(self):
-        numbered = ("neighborhood_services_district", "fire_district", "city_council_district", "ward")
+        numbered = (
+            "neighborhood_services_district",
+            "fire_district",
+            "city_council_district",
+            "ward",
+        )
         coded = {"police_district": "B-1", "pwd_district": "1AB", "precinct": "0301"}
-        choices = dict.fromkeys(numbered, [3, -1]) | {name: [code, "UNKNOWN"] for name, code in coded.items()}
+        choices = dict.fromkeys(numbered, [3, -1]) | {
+            name: [code, "UNKNOWN"] for name, code in coded.items()
+        }
         return self.pick(choices | {"location_dtl_key": range(2, 30)})

@@ -60,12 +60,20 @@ def location(key: int, latitude=None, longitude=None, **columns) -> dict:
         for name, degrees in (("latitude", latitude), ("longitude", longitude))
     }
     defaults = {"street_name1": f"{key} ELM ST", "neighborhood": "DOCKS", "is_intersection": 0}
-    return {"location_key": key, "city": TOWN.name, "state": TOWN.state, **defaults, **point, **columns}
+    return {
+        "location_key": key,
+        "city": TOWN.name,
+        "state": TOWN.state,
+        **defaults,
+        **point,
+        **columns,
+    }
 
 
 def star_of(spark: SparkSession, facts=(), **dimension_rows) -> Star:
     tables = {
-        each.name: rows_of(spark, each.schema, dimension_rows.get(each.name, ())) for each in DIMENSIONS
+        each.name: rows_of(spark, each.schema, dimension_rows.get(each.name, ()))
+        for each in DIMENSIONS
     }
     return Star({**tables, FACT_TABLE: facts_of(spark, *facts)}.get)
 

@@ -17,7 +17,9 @@ def run_sql(folder: str, sql: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table, any_order_of: str | None = None) -> None:
+def assert_same_rows(
+    actual: DataFrame, expected: pa.Table, any_order_of: str | None = None
+) -> None:
     """Same columns, types and rows. The values of ``any_order_of`` may belong to any rows."""
     found, wanted = _plain(actual.toArrow()), _plain(expected)
     assert [(each.name, each.type) for each in found.schema] == [

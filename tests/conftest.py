@@ -65,6 +65,8 @@ def run_ahead(request, spark):
     def run(test, check):
         cases = [item.callspec.params for item in request.session.items if item.function is test]
         with ThreadPoolExecutor(max_workers=6) as pool:
-            return {tuple(case.values()): pool.submit(in_own_session, check, case) for case in cases}
+            return {
+                tuple(case.values()): pool.submit(in_own_session, check, case) for case in cases
+            }
 
     return run

@@ -29,9 +29,13 @@ def home(spark, tmp_path_factory):
     """A folder with extracts, and the warehouse that was built from them."""
     folder = tmp_path_factory.mktemp("home")
     closed = REQUEST | {"case_status": "Closed", "closed_dt": "2024-03-03 09:00:00"}
-    lines = csv_line("1", **REQUEST), csv_line("2", **closed, closure_reason="Done"), "made up, cut off"
+    lines = csv_line("1", **REQUEST), csv_line(
+        "2", **closed, closure_reason="Done"
+    ), "made up, cut off"
     write_extract(folder / "in/a.csv", *lines)
-    rows_of(spark, BRONZE, [closed | {"case_enquiry_id": "1"}]).write.parquet(str(folder / "bronze"))
+    rows_of(
+        spark, BRONZE, [closed | {"case_enquiry_id": "1"}]
+    ).write.parquet(str(folder / "bronze"))
     run("build", folder / "in", folder / "gold", *CITY)
     return folder
 
@@ -50,12 +54,16 @@ def test_the_loads_one_by_one_and_the_upkeep_after_them(spark, home, tmp_path, c
     run("stage", home / "bronze", newer, "--parquet", "--strict", "--quarantine", tmp_path / "bad")
     run("upsert-facts", newer, gold)
 
-    statement = "SELECT status, source, open_date_key FROM fact_request JOIN dim_source USING (source_key)"
+    statement = "SELECT status, source, open_date_key FROM fact_request NATURAL JOIN dim_source"
     run("sql", gold, statement, "--output", tmp_path / "answer")
-    assert spark.read.parquet(str(tmp_path / "answer")).collect() == [("CLOSED", "APP", 20240301)] * 2
+    assert spark.read.parquet(str(tmp_path / "answer")).collect() == [
+        ("CLOSED", "APP", 20240301)
+    ] * 2
 
 
-@pytest.mark.parametrize("command", ["convert-silver", "partition-silver", "deduplicate", "refresh-summary"])
+@pytest.mark.parametrize(
+    "command", ["convert-silver", "partition-silver", "deduplicate", "refresh-summary"]
+)
 def test_commands_that_derive_a_table_from_silver(spark, home, tmp_path, command):
     run(command, home / "gold/silver_requests", tmp_path / "out")
     assert "2024-03-01" in str(spark.read.parquet(str(tmp_path / "out")).first().open_date)
@@ -63,7 +71,14 @@ def test_commands_that_derive_a_table_from_silver(spark, home, tmp_path, command
 
 def test_one_stream_feeds_another(spark, home, tmp_path):
     run("stream", "stage", home / "in", tmp_path / "silver", "--progress", tmp_path / "first")
-    run("stream", "backlog", tmp_path / "silver", tmp_path / "live", "--progress", tmp_path / "second")
+    run(
+        "stream",
+        "backlog",
+        tmp_path / "silver",
+        tmp_path / "live",
+        "--progress",
+        tmp_path / "second",
+    )
     run("view", "backlog", tmp_path / "live", "--output", tmp_path / "now")
     assert values(spark.read.parquet(str(tmp_path / "now")), "open_cases") == [1]
 

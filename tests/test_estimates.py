@@ -37,7 +37,9 @@ def test_distinct_locations_are_within_five_percent(spark, folder):
         WHERE open_date IS NOT NULL AND location_key <> -1
         GROUP BY department, ROLLUP (y, m)""",
     )
-    found = {row[:4]: row.locations for row in reports.approx_distinct_locations(spark, folder).collect()}
+    found = {
+        row[:4]: row.locations for row in reports.approx_distinct_locations(spark, folder).collect()
+    }
     assert found == {row[:4]: pytest.approx(row[4], rel=0.05, abs=2) for row in truth}
 
 
@@ -62,13 +64,17 @@ def check_frequent_problems(found, counts):
     total = sum(counts.values())
     estimates = {row[:2]: row.estimated_rows for row in found}
     assert {row.total_rows for row in found} == {total}
-    assert {problem for problem, count in counts.items() if count >= total * 0.001} <= set(estimates)
+    assert {
+        problem for problem, count in counts.items() if count >= total * 0.001
+    } <= set(estimates)
     for problem, estimate in estimates.items():
         assert counts[problem] >= total * 0.0005 >= abs(estimate - counts[problem])
 
 
 def test_frequent_problems(spark, folder):
-    truth = exact(folder, "SELECT location_street_name, type, count(*) FROM silver_requests GROUP BY ALL")
+    truth = exact(
+        folder, "SELECT location_street_name, type, count(*) FROM silver_requests GROUP BY ALL"
+    )
     counts = {row[:2]: row[2] for row in truth if None not in row}
     check_frequent_problems(reports.approx_frequent_problems(spark, folder).collect(), counts)
 
@@ -139,7 +145,9 @@ def test_spellings_are_matched_by_evidence_and_not_by_likeness(spark):
         ("3 ASH STREET & OAK SQUARE", there),
         ("UNKNOWN", here),
     ]
-    members = [location(key, *point, street_name1=text) for key, (text, point) in enumerate(addresses)]
+    members = [
+        location(key, *point, street_name1=text) for key, (text, point) in enumerate(addresses)
+    ]
     matched = standard_spellings(star_of(spark, dim_location=members))
     assert values(matched, "spelling", "standard_spelling", "relation") == [
         ("ASH ST", "ASH STREET", "abbreviation"),
@@ -157,10 +165,16 @@ def test_spellings_are_matched_by_evidence_and_not_by_likeness(spark):
 
 
 def test_the_usual_abbreviations_are_learned_from_the_sample(spark, sample):
-    standard = dict(values(spatial.match_street_spellings(spark, sample), "spelling", "standard_spelling"))
+    standard = dict(
+        values(spatial.match_street_spellings(spark, sample), "spelling", "standard_spelling")
+    )
     for short, full in {"ST": "STREET", "LN": "LANE", "SQ": "SQUARE", "BLVD": "BOULEVARD"}.items():
-        pairs = [(name, name.removesuffix(full) + short) for name in standard if name.endswith(full)]
-        assert {standard[one] == standard[other] for one, other in pairs if other in standard} == {True}
+        pairs = [
+            (name, name.removesuffix(full) + short) for name in standard if name.endswith(full)
+        ]
+        assert {
+            standard[one] == standard[other] for one, other in pairs if other in standard
+        } == {True}
     assert all(name.split()[-2] == proposed.split()[-2] for name, proposed in standard.items())
 
 

@@ -25,7 +25,11 @@ def test_truncated_counts_code_points_and_does_not_trim_again(spark):
 
 def test_parse_decimal_takes_nothing_but_decimal_notation(spark):
     sound = {"4.2e1": 42.0, "-.5": -0.5, "+5.": 5.0}
-    check(spark, text.parse_decimal, sound | dict.fromkeys(["44,25", "NaN", "1d", "0x1p3", ".", "1\n"]))
+    check(
+        spark,
+        text.parse_decimal,
+        sound | dict.fromkeys(["44,25", "NaN", "1d", "0x1p3", ".", "1\n"]),
+    )
 
 
 def test_words_are_runs_of_letters_in_any_script(spark):
@@ -34,7 +38,9 @@ def test_words_are_runs_of_letters_in_any_script(spark):
 
 def test_zipcodes_are_padded_and_never_cut(spark):
     sound = {"2134": "02134", "123456": "123456", "-12": "-0012", "+0000007": "00007"}
-    check(spark, addresses.parse_zipcode, sound | dict.fromkeys(["02134-1234", "2134.0", "٣", None]))
+    check(
+        spark, addresses.parse_zipcode, sound | dict.fromkeys(["02134-1234", "2134.0", "٣", None])
+    )
 
 
 def test_street_names(spark):
@@ -58,7 +64,9 @@ def test_street_names(spark):
 
 def test_district_numbers(spark):
     unreadable = dict.fromkeys(["3.0", "2147483648", "UNKNOWN", "", None], -1)
-    check(spark, addresses.district_number, {" 03": 3, "+3": 3, "-2147483648": -(2**31)} | unreadable)
+    check(
+        spark, addresses.district_number, {" 03": 3, "+3": 3, "-2147483648": -(2**31)} | unreadable
+    )
 
 
 def test_ward_numbers(spark):
@@ -90,7 +98,12 @@ def test_wall_clock_keeps_the_hour_that_summer_time_skips(spark):
 
 def test_a_moment_splits_into_date_and_time_and_joins_again(spark):
     moments = [datetime(2024, 3, 10, 2, 30), datetime(1969, 12, 31, 23, 59, 59), None]
-    check(spark, temporal.millis_of_day, dict(zip(moments, [9_000_000, 86_399_000, None])), "timestamp_ntz")
+    check(
+        spark,
+        temporal.millis_of_day,
+        dict(zip(moments, [9_000_000, 86_399_000, None])),
+        "timestamp_ntz",
+    )
     for there_and_back in (
         lambda moment: temporal.at_time(moment.cast("date"), temporal.millis_of_day(moment)),
         lambda moment: temporal.from_epoch_seconds(temporal.epoch_seconds(moment)),

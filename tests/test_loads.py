@@ -71,7 +71,11 @@ def test_members_are_whole_values_and_the_all_missing_one_is_unknown(spark, ware
         spark, {}, {"case_title": "A|B", "subject": "C"}, {"case_title": "A", "subject": "B|C"}
     )
     members = load_dimension(silver, REQUEST_DTL, warehouse.dimension(REQUEST_DTL))
-    assert values(members, "request_dtl_key", "case_title") == [(-1, "Not Available"), (1, "A"), (2, "A|B")]
+    assert values(members, "request_dtl_key", "case_title") == [
+        (-1, "Not Available"),
+        (1, "A"),
+        (2, "A|B"),
+    ]
 
 
 def test_locations_need_a_city(spark, warehouse):
@@ -125,7 +129,9 @@ def test_a_refresh_stopped_while_appending_facts_loses_no_version(spark, warehou
     assert values(appended, "request_id") == [6, 7, 8, 9, 10]
 
 
-def test_a_stopped_build_is_finished_by_a_restart_and_a_rerun_adds_nothing(spark, warehouse, tmp_path):
+def test_a_stopped_build_is_finished_by_a_restart_and_a_rerun_adds_nothing(
+    spark, warehouse, tmp_path
+):
     corner = {"location_street_name": "Intersection Elm & Oak", "ward": "Ward 3", "source": "app"}
     write_extract(tmp_path / "in/a.csv", csv_line("1", **corner), csv_line("1", ward="03"))
     write_extract(tmp_path / "in/b.csv", csv_line("2"), "cut off,")
@@ -156,7 +162,9 @@ def test_a_stopped_build_is_finished_by_a_restart_and_a_rerun_adds_nothing(spark
 
 
 def test_converting_silver_can_be_undone(spark, tmp_path):
-    silver = silver_of(spark, {"open_date": -1, "closed_time": 9_000_000, "db_created_datetime": -1}, {})
+    silver = silver_of(
+        spark, {"open_date": -1, "closed_time": 9_000_000, "db_created_datetime": -1}, {}
+    )
     layout.write_readable_silver(silver, str(tmp_path / "typed"))
     restored = as_epoch(read_silver(spark, str(tmp_path / "typed")))
     assert values(restored, *silver.columns) == values(silver, *silver.columns)
@@ -182,7 +190,9 @@ def test_clustered_files_are_sorted_and_do_not_overlap(spark, sample, warehouse,
     layout.write_clustered_facts(Snapshot(spark, sample).facts().repartition(4), path)
     most_files = 0
     for year in Path(path).glob("open_year=2*"):
-        tables = (pq.read_table(file, columns=list(layout.CLUSTER_COLUMNS)) for file in data_files(year))
+        tables = (
+            pq.read_table(file, columns=list(layout.CLUSTER_COLUMNS)) for file in data_files(year)
+        )
         files = sorted(list(zip(*table.to_pydict().values())) for table in tables)
         in_file_order = [row for file in files for row in file]
         assert in_file_order == sorted(in_file_order)

@@ -59,7 +59,9 @@ def test_merging_an_extract_twice_changes_nothing(spark, tmp_path):
         ("4", "insert", None, ""),
     ]
     first = values(merged, *SILVER.names)
-    assert values(silver.upsert_extract(bronze, *paths, datetime(2026, 2, 2)), *SILVER.names) == first
+    assert values(
+        silver.upsert_extract(bronze, *paths, datetime(2026, 2, 2)), *SILVER.names
+    ) == first
     reasons = values(spark.read.parquet(paths[1]), "reject_reason")
     assert reasons == ["latitude", "no_case_id", "no_case_id"]
 
@@ -102,7 +104,9 @@ def test_broken_keys_are_repaired_once(spark, warehouse):
     warehouse.facts().append(facts_of(spark, *stored))
     versions = silver_of(spark, {"source": "APP"}, {"source": "FAX"})
 
-    assert values(repairs.repair_keys(versions, warehouse), "request_id", "keys_changed") == [(1, 2)]
+    assert values(
+        repairs.repair_keys(versions, warehouse), "request_id", "keys_changed"
+    ) == [(1, 2)]
     assert repairs.repair_keys(versions, warehouse).count() == 0
     repaired = stored_facts(warehouse, "request_id", "source_key", "location_key")
     assert repaired == [(1, 1, -1), (2, 1, -1), (3, 99, -1)]
@@ -113,17 +117,25 @@ def test_ids_are_repaired_once(spark, warehouse):
     warehouse.facts().append(facts_of(spark, {"case_enquiry_id": "a"}, doubled, doubled, {}))
 
     report = repairs.repair_ids(warehouse)
-    assert values(report, "request_id", "old_request_id", "copies") == [(1, 1, 1), (4, 4, 1), (5, 1, 2)]
+    assert values(report, "request_id", "old_request_id", "copies") == [
+        (1, 1, 1),
+        (4, 4, 1),
+        (5, 1, 2),
+    ]
     repaired = stored_facts(warehouse)
     repairs.repair_ids(warehouse)
     assert len(repaired) == 3 and stored_facts(warehouse) == repaired
 
 
-@pytest.mark.parametrize("stop_at", ["_fact_request.changes/pending", "_dim_location.changes/pending"])
+@pytest.mark.parametrize(
+    "stop_at", ["_fact_request.changes/pending", "_dim_location.changes/pending"]
+)
 def test_compaction_never_leaves_a_fact_without_its_location(spark, tmp_path, stop_at):
     warehouse = Warehouse(spark, str(tmp_path))
     streets = [(1, "ELM"), (2, "ELM"), (2, "OAK"), (1, "ELM")]
-    members = rows_of(spark, DIM_LOCATION, (location(key, street_name1=name) for key, name in streets))
+    members = rows_of(
+        spark, DIM_LOCATION, (location(key, street_name1=name) for key, name in streets)
+    )
     warehouse.dimension(LOCATION).append(members)
     warehouse.facts().append(facts_of(spark, *({"location_key": key} for key in (1, 2, 8))))
 
@@ -162,7 +174,12 @@ def test_the_summary_follows_cases_that_move_and_drops_emptied_groups(spark, tmp
 
 def test_offending_rows_name_every_rule_that_they_break(spark):
     sound = {"open_date": 20_000, "latitude": 1.0, "longitude": 0.0}
-    broken = {"case_enquiry_id": " ", "closed_date": 19_999, "case_status": "OPEN", "latitude": 91.0}
+    broken = {
+        "case_enquiry_id": " ",
+        "closed_date": 19_999,
+        "case_status": "OPEN",
+        "latitude": 91.0,
+    }
     offending = quality.offending_rows(silver_of(spark, sound, sound | broken))
     rules = ["blank_id", "closed_before_open", "status_conflict", "bad_point"]
     assert values(offending, "broken_rules") == [rules]

@@ -56,7 +56,9 @@ def test_overdue_risk_ranks_better_than_the_share_of_the_type(spark, sample, sto
     assert np.array_equal(found.overdue.astype(float), held_out.label, equal_nan=True)
     assert found.risk.between(0, 1).all()
 
-    baseline = held_out.type.map(training.groupby("type").label.mean()).fillna(training.label.mean())
+    baseline = held_out.type.map(
+        training.groupby("type").label.mean()
+    ).fillna(training.label.mean())
     areas = {"model": area_under_roc(held_out.label, found.risk)}
     areas["baseline"] = area_under_roc(held_out.label, baseline)
     assert areas["model"] > areas["baseline"]
@@ -102,7 +104,11 @@ def test_the_outcome_and_later_versions_do_not_reach_the_risk(spark, store):
     timely = {"open_date": 0, "type": "FAST", "on_time": "ONTIME", "closed_date": 0}
     new = {"open_date": 1, "type": "UNSEEN"}
     retyped = late | {"case_enquiry_id": "b", "open_date": 1, "db_created_datetime": 1}
-    held_out = [late | new | {"case_enquiry_id": "a"}, timely | new | {"case_enquiry_id": "b"}, retyped]
+    held_out = [
+        late | new | {"case_enquiry_id": "a"},
+        timely | new | {"case_enquiry_id": "b"},
+        retyped,
+    ]
     silver = silver_of(spark, *[late, timely] * 10, *held_out)
     first, second = values(holdout.overdue_risks(silver, store, SECOND_DAY), "risk")
     assert first == second == pytest.approx(0.5, abs=0.05)
@@ -127,9 +133,14 @@ def test_models_answer_with_little_or_nothing_to_learn_from(
 
 
 def test_the_forecast_is_about_as_close_as_the_weekday_mean(spark, sample, store):
-    sql = f"SELECT department, open_date, count(*) AS n FROM ({expected_sql('described_facts')}) GROUP BY ALL"
-    counts = {(row["department"], row["open_date"]): row["n"] for row in run_sql(sample, sql).to_pylist()}
-    found = forecast.stored_forecast(Snapshot(spark, sample).star(), store, FIRST_FORECAST_DAY).collect()
+    facts = expected_sql("described_facts")
+    sql = f"SELECT department, open_date, count(*) AS n FROM ({facts}) GROUP BY ALL"
+    counts = {
+        (row["department"], row["open_date"]): row["n"] for row in run_sql(sample, sql).to_pylist()
+    }
+    found = forecast.stored_forecast(
+        Snapshot(spark, sample).star(), store, FIRST_FORECAST_DAY
+    ).collect()
 
     departments = {name for name, day in counts if day and day < FIRST_FORECAST_DAY}
     grid = [(name, FIRST_FORECAST_DAY + timedelta(n)) for name in departments for n in range(28)]
@@ -158,11 +169,15 @@ def test_the_forecast_ignores_a_storm_and_the_days_that_it_forecasts(spark):
 
 def test_notes_about_the_same_thing_share_a_topic(spark, store):
     themes = {"asphalt": "Patched the asphalt {}", "burrows": "BAITED rat burrows, {}."}
-    notes = [theme.format(extra) for theme in themes.values() for extra in ("", "1", "today", "twice")]
+    notes = [
+        theme.format(extra) for theme in themes.values() for extra in ("", "1", "today", "twice")
+    ]
     closed = ({"status": "CLOSED", "closure_reason": note} for note in [*notes, "12:30", None])
     facts = facts_of(spark, *closed, {"status": "OPEN"})
 
-    tagged = values(topics.tag_closed_requests(facts, store, 2), "request_id", "topic", "topic_terms")
+    tagged = values(
+        topics.tag_closed_requests(facts, store, 2), "request_id", "topic", "topic_terms"
+    )
     assert [row[1:] for row in tagged[8:]] == [(None, None)] * 2
     for word, rows in zip(themes, (tagged[:4], tagged[4:8])):
         ((_, terms),) = {row[1:] for row in rows}
@@ -172,4 +187,6 @@ def test_notes_about_the_same_thing_share_a_topic(spark, store):
 
 def test_there_are_no_more_topics_than_different_notes(spark, store):
     closed = ({"status": "CLOSED", "closure_reason": note} for note in ["Swept", "Towed", "swept."])
-    assert set(values(topics.tag_closed_requests(facts_of(spark, *closed), store), "topic")) == {1, 2}
+    assert set(
+        values(topics.tag_closed_requests(facts_of(spark, *closed), store), "topic")
+    ) == {1, 2}

@@ -85,7 +85,9 @@ def test_numbering_nothing_and_numbering_after_only_unknown_keys(spark):
 def test_extreme_rows_are_whole_rows_with_nulls_first(spark):
     rows = rows_of(spark, "key int, a string, b int", [(1, None, 9), (1, "z", None), (1, "é", 0)])
     assert least_rows(rows, ["key"], ["a", "b"]).collect() == [(1, None, 9)]
-    assert greatest_rows(rows, ["key"], ["a", "b"], F.count("*").alias("n")).collect() == [(1, "é", 0, 3)]
+    assert greatest_rows(
+        rows, ["key"], ["a", "b"], F.count("*").alias("n")
+    ).collect() == [(1, "é", 0, 3)]
 
 
 def test_scans_of_split_groups_equal_a_loop(spark, as_if_large):
@@ -123,9 +125,13 @@ def test_exact_quantiles_equal_numpy(spark, as_if_large):
     for key, value in rows.where("value IS NOT NULL").collect():
         groups[key].append(value)
     shares = {"least": 0.0, "median": 0.5, "p90": 0.9}
-    found = {row.key: row[1:] for row in exact_distribution(rows, ["key"], "value", shares).collect()}
+    found = {
+        row.key: row[1:] for row in exact_distribution(rows, ["key"], "value", shares).collect()
+    }
     assert found == {
-        key: pytest.approx((len(group), np.mean(group), *np.quantile(group, [0, 0.5, 0.9]), max(group)))
+        key: pytest.approx(
+            (len(group), np.mean(group), *np.quantile(group, [0, 0.5, 0.9]), max(group))
+        )
         for key, group in groups.items()
     }
 
@@ -133,7 +139,11 @@ def test_exact_quantiles_equal_numpy(spark, as_if_large):
 def test_components_of_a_long_chain_a_star_and_loose_pairs(spark, as_if_large):
     ids = random.Random(1).sample(range(-(2**61), 2**61), 420)
     chain, star, pairs, alone = ids[:300], ids[300:380], ids[380:410], ids[410:]
-    edges = [*zip(chain, chain[1:]), *((star[0], node) for node in star), *zip(pairs[::2], pairs[1::2])]
+    edges = [
+        *zip(chain, chain[1:]),
+        *((star[0], node) for node in star),
+        *zip(pairs[::2], pairs[1::2]),
+    ]
     edges += [(second, first) for first, second in edges[::7]]
 
     nodes = rows_of(spark, "node long", [(node,) for node in ids])
@@ -175,7 +185,9 @@ def test_pairs_within_a_distance_also_at_the_pole_and_the_date_line(spark):
     points = [(44 + jitter(0, 0.002), -52 + jitter(0, 0.002)) for _ in range(40)]
     points += [(90 - jitter(0, 0.001), jitter(-180, 180)) for _ in range(20)]
     points += [(jitter(0, 0.0005), side * (180 - jitter(0, 0.0005))) for side in (1, -1) * 10]
-    pairs = pairs_within(points_of(spark, points, "point"), points_of(spark, points, "near_point"), 50)
+    pairs = pairs_within(
+        points_of(spark, points, "point"), points_of(spark, points, "near_point"), 50
+    )
     assert values(pairs, "point_no", "near_point_no") == [
         (a, b)
         for a, first in enumerate(points)
@@ -189,9 +201,14 @@ def test_the_nearest_target_is_found_from_inside_and_far_outside_a_dense_cluster
     targets = [(44 + jitter(0, 0.0004), -52 + jitter(0, 0.0004)) for _ in range(5_000)]
     probes = [targets[17], *((44 + 1e-5 * 1.3**step, -52.0) for step in range(28))]
     nearest = nearest_within(
-        points_of(spark, probes, "point"), points_of(spark, targets, "near_point"), "near_point_no", 500
+        points_of(spark, probes, "point"),
+        points_of(spark, targets, "near_point"),
+        "near_point_no",
+        500,
     )
-    closest = [min((metres_apart(probe, each), n) for n, each in enumerate(targets)) for probe in probes]
+    closest = [
+        min((metres_apart(probe, each), n) for n, each in enumerate(targets)) for probe in probes
+    ]
     assert values(nearest, "point_no", "near_point_no", "distance_m") == [
         (n, target, pytest.approx(metres, abs=1e-6)) if metres <= 500 else (n, None, None)
         for n, (metres, target) in enumerate(closest)

@@ -33,20 +33,27 @@ def explained(capsys):
         ("approx_frequent_problems", {"type", "location_street_name"}),
     ],
 )
-def test_the_large_table_is_scanned_for_the_needed_columns_only(spark, sample, explained, name, columns):
+def test_the_large_table_is_scanned_for_the_needed_columns_only(
+    spark, sample, explained, name, columns
+):
     first_scan = re.search(r"ReadSchema: (.*)", explained(QUERIES[name](spark, sample)))[1]
     assert set(re.findall(r"(\w+):", first_scan)) == columns
 
 
 @pytest.mark.parametrize(
     ("name", "pushed"),
-    [("closure_outcomes", "EqualTo(status,CLOSED)"), ("backlog_aging", "LessThan(open_date,2024-01-01)")],
+    [
+        ("closure_outcomes", "EqualTo(status,CLOSED)"),
+        ("backlog_aging", "LessThan(open_date,2024-01-01)"),
+    ],
 )
 def test_filters_reach_the_files(spark, sample, explained, name, pushed):
     assert pushed in explained(QUERIES[name](spark, sample))
 
 
-@pytest.mark.parametrize("name", ["star_report", "lookup_narrow_keys", "top_addresses_by_neighborhood"])
+@pytest.mark.parametrize(
+    "name", ["star_report", "lookup_narrow_keys", "top_addresses_by_neighborhood"]
+)
 def test_nothing_is_broadcast_beyond_the_limit(spark, sample, explained, as_if_large, name):
     assert "Broadcast" not in explained(QUERIES[name](spark, sample))
 

@@ -32,7 +32,9 @@ def written(spark, tmp_path):
 def test_a_line_becomes_a_typed_silver_row(stage, written, tmp_path):
     note = 'Fixed, "for now" \\ ' + "x" * 100_000
     fields = {"open_dt": " 2024-03-10 02:30:00", "location_zipcode": "2134", "latitude": "4.2e1"}
-    write_extract(tmp_path / "in/a.csv", csv_line(" 1", closure_reason=note, type="\tpit ", **fields))
+    write_extract(
+        tmp_path / "in/a.csv", csv_line(" 1", closure_reason=note, type="\tpit ", **fields)
+    )
 
     assert stage(load_time=datetime(1970, 1, 2)) == StagingCounts(accepted=1, rejected=0)
     assert written("silver").schema == SILVER
@@ -55,7 +57,9 @@ def test_a_line_becomes_a_typed_silver_row(stage, written, tmp_path):
 
 def test_rejects_are_quarantined_unaltered_with_file_and_first_reason(stage, written, tmp_path):
     short, long, unclosed = "#" + "," * 28, "\x00" + "," * 30, csv_line("3") + '"APP'
-    write_extract(tmp_path / "in/a.csv", csv_line(""), BAD_DATE, short, "", long, HEADER.upper(), unclosed)
+    write_extract(
+        tmp_path / "in/a.csv", csv_line(""), BAD_DATE, short, "", long, HEADER.upper(), unclosed
+    )
 
     assert stage() == StagingCounts(accepted=1, rejected=4)
     assert dict(values(written("quarantine"), "line", "reason")) == {
@@ -121,7 +125,9 @@ def test_each_sound_file_is_staged_once_and_a_failed_one_when_corrected(
 ):
     def run():
         archive = extracts.archive_extracts(spark, str(tmp_path / "in"))
-        verdicts = staging.stage_sound_files(archive, str(tmp_path / "silver"), str(tmp_path / "log"))
+        verdicts = staging.stage_sound_files(
+            archive, str(tmp_path / "silver"), str(tmp_path / "log")
+        )
         return [row[1:] for row in values(verdicts, *verdicts.columns)]
 
     write_extract(tmp_path / "in/a.csv", csv_line("1"), csv_line("1"))

@@ -50,7 +50,9 @@ def test_streamed_staging_gives_the_rows_of_batch_staging(spark, sample):
     assert_same_rows(staged.drop(STAGED_AT), expected.drop_columns(STAGED_AT))
 
 
-def test_staging_resumes_between_its_two_outputs_and_takes_only_new_files(spark, feed, out, tmp_path):
+def test_staging_resumes_between_its_two_outputs_and_takes_only_new_files(
+    spark, feed, out, tmp_path
+):
     quarantine = str(tmp_path / "quarantine")
     write_extract(tmp_path / "landing/a.csv", csv_line("1"), "a made-up line, cut off")
     with stopping_before(lambda path: "_quarantine.changes" in path):
@@ -146,7 +148,9 @@ def test_a_late_report_joins_two_bursts(spark, feed, land, out):
 
     def bursts_after(*hours):
         problem = {"location_street_name": "1 ELM ST", "type": "RAT", "open_date": 0}
-        land(*(problem | {"case_enquiry_id": str(hour), "open_time": hour * HOUR} for hour in hours))
+        land(
+            *(problem | {"case_enquiry_id": str(hour), "open_time": hour * HOUR} for hour in hours)
+        )
         monitor.follow(feed)
         found = values(monitor.current(), "first_opened", "last_opened", "reports")
         return [(first.hour, last.hour, reports) for first, last, reports in found]

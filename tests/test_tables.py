@@ -100,7 +100,9 @@ def test_layouts_are_never_mixed(spark, table, partitioned):
         table.append(spark.range(3))
 
 
-def test_a_rewrite_reports_on_the_rows_that_it_displaced_and_keeps_their_files(spark, table, tmp_path):
+def test_a_rewrite_reports_on_the_rows_that_it_displaced_and_keeps_their_files(
+    spark, table, tmp_path
+):
     table.append(spark.range(2))
     before = {path.name for path in data_files(table.path)}
     report = table.rewrite(lambda rows: rows.selectExpr("id + 10 AS id", "id AS was"))
