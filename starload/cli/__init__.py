@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import typing
 from collections.abc import Sequence
 from datetime import date, datetime
@@ -23,6 +24,8 @@ _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 def main(arguments: Sequence[str] | None = None) -> None:
     values = vars(build_parser().parse_args(arguments))
     command = values.pop("command")
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("starload").setLevel(logging.INFO)
     with scratch_scope():
         command(start_session(f"starload {command.__name__}"), **values)
 

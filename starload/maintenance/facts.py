@@ -15,7 +15,7 @@ from starload.operators.lookup import lookup
 from starload.operators.numbering import highest, with_sequence
 from starload.plans.facts import resolve_facts
 from starload.schemas import CASE_ID, FACT
-from starload.sources.scratch import materialize
+from starload.sources.scratch import materialize, scratch_scope
 from starload.sources.silver import as_typed
 from starload.sources.tables import Table
 from starload.sources.warehouse import BY_MONTH, Warehouse
@@ -66,6 +66,7 @@ def opens_in(months: Sequence[date]) -> Column:
     return reduce(or_, within, F.lit(False))
 
 
+@scratch_scope()
 def backfill_months(silver: DataFrame, warehouse: Warehouse, months: Sequence[date]) -> None:
     """Replace the facts of some months by one for each case whose last version opens in them.
 

@@ -12,6 +12,7 @@ from starload.functions.text import or_default
 from starload.operators.extremes import greatest_rows, least_rows
 from starload.plans import cleaning
 from starload.schemas import AUDIT_COLUMNS, CASE_ID, CONTENT_COLUMNS, SILVER, STAGED_AT
+from starload.sources.scratch import materialize
 from starload.sources.silver import as_typed
 from starload.sources.tables import Table, publish
 
@@ -89,11 +90,10 @@ def upsert_extract(
     load_time: datetime | None = None,
     stored: DataFrame | None = None,
 ) -> DataFrame:
-    """Merge a raw extract into a table of current states, and return that table.
+    """Merge a raw extract into a table of current states, and return it with each ``action``.
 
-    It has silver's columns and the ``action`` that the latest merge took. It starts from the last
-    versions in ``stored``, by default its own rows. Malformed records and those without an id are
-    quarantined.
+    The table starts from its own rows or, the first time, from the last versions in ``stored``.
+    Malformed records and those without an id are quarantined.
     """
     checked = cleaning.check_bronze(bronze)
     lacks_id = F.when(or_default(F.col(CASE_ID), "") == "", NO_CASE_ID)
@@ -102,9 +102,13 @@ def upsert_extract(
     )
     publish(cleaning.rejected_records(checked), quarantine_path)
 
+    target = Table(bronze.sparkSession, target_path, SILVER)
+    incoming = cleaning.accepted_rows(checked, load_time)
     if stored is None:
-        stored = Table(bronze.sparkSession, target_path, SILVER).read_for_update()
-    return publish(merged_states(stored, cleaning.accepted_rows(checked, load_time)), target_path)
+        return target.rewrite(lambda states: merged_states(states, incoming))
+    merged = materialize(merged_states(stored, incoming))
+    target.replace(merged)
+    return merged
 
 
 def _merged_audit() -> Column:

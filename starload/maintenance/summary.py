@@ -10,7 +10,7 @@ from starload.cases import last_versions
 from starload.functions.text import or_default
 from starload.operators.lookup import lookup
 from starload.schemas import CASE_ID, NOT_AVAILABLE, SILVER, STAGED_AT, fields
-from starload.sources.scratch import materialize
+from starload.sources.scratch import materialize, scratch_scope
 from starload.sources.silver import as_typed, layout_of
 from starload.sources.tables import Table
 
@@ -29,6 +29,7 @@ SUMMARY = StructType(
 )
 
 
+@scratch_scope()
 def refresh_summary(silver: DataFrame, path: str) -> DataFrame:
     """Merge the versions staged since the last refresh into the summary, and return it.
 

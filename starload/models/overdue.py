@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from starload.models import intake
 from starload.models.store import ModelStore
+from starload.sources.scratch import scratch_scope
 
 # The precision of the prior on each category's effect. Rare categories stay close to no effect.
 _PRIOR_PRECISION = 2.0
 _RISK_DECIMALS = 5
 
 
+@scratch_scope()
 def train(cases: DataFrame, store: ModelStore) -> None:
     """Learn from the cases whose ``overdue`` is known."""
     labelled = cases.where("overdue IS NOT NULL")

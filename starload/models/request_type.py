@@ -18,12 +18,13 @@ from starload.models.store import ModelStore
 from starload.operators.extremes import least_rows
 from starload.operators.lookup import lookup
 from starload.operators.numbering import with_sequence
-from starload.sources.scratch import materialize
+from starload.sources.scratch import materialize, scratch_scope
 
 _HASHED_TERMS = 2**13
 _SMOOTHING = 0.01
 
 
+@scratch_scope()
 def train(cases: DataFrame, store: ModelStore) -> None:
     """Learn from the cases that have a type. Cases that look alike are fitted as one, weighted."""
     counts = materialize(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from starload.models import intake
 from starload.models.store import ModelStore
 from starload.operators.quantiles import exact_distribution
+from starload.sources.scratch import scratch_scope
 
 # How many cases' worth of evidence it takes to believe half of a category's apparent effect.
 _PRIOR_CASES = 15.0
@@ -21,6 +22,7 @@ _PRIOR_CASES = 15.0
 _LARGEST_RESIDUAL = 2.0
 
 
+@scratch_scope()
 def train(cases: DataFrame, store: ModelStore) -> None:
     """Learn from the cases whose ``actual_hours`` are known."""
     closed = cases.where("actual_hours IS NOT NULL")

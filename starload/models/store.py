@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from starload.sources.folders import Folder
 from starload.sources.tables import publish
 
+_log = logging.getLogger(__name__)
+
 
 class ModelStore:
     """A folder with the outcome of one training: a fitted pipeline, and tables beside it."""
@@ -29,8 +33,9 @@ class ModelStore:
         return publish(rows, (self._folder / name).path)
 
     def save_quality(self, measures: DataFrame) -> None:
-        """Store one measure for each ``predictor``: the ``model`` and the ``baseline``."""
-        self.save_table("quality", measures)
+        """Store and log one measure for each ``predictor``: the ``model`` and the ``baseline``."""
+        stored = self.save_table("quality", measures)
+        _log.info("%s of %s: %s", stored.columns[1], self._folder.path, dict(stored.collect()))
 
     def quality(self) -> dict[str, float | None]:
         """The stored measure by predictor."""

@@ -20,10 +20,12 @@ from starload.plans.staging import UnbalancedLoadError, stage_extracts
 from starload.schemas import SILVER
 from starload.session import concurrently
 from starload.sources.extracts import fingerprint
+from starload.sources.scratch import scratch_scope
 from starload.sources.tables import Table
 from starload.sources.warehouse import Warehouse
 
 
+@scratch_scope()
 def load_dimensions(silver: DataFrame, warehouse: Warehouse, city: City) -> None:
     """Extend the four attribute dimensions, and make the calendar if it is missing."""
     loads = [
@@ -44,6 +46,7 @@ def refresh(silver: DataFrame, warehouse: Warehouse, city: City) -> DataFrame:
     return load_facts(silver, warehouse)
 
 
+@scratch_scope()
 def build(
     extracts_path: str, warehouse: Warehouse, city: City, load_time: datetime | None = None
 ) -> None:

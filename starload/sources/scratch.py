@@ -54,7 +54,7 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made within a block. DataFrames over them end with it."""
+    """Remove the scratch folders made within a block or function. Their DataFrames end with it."""
     made: list[_ScratchFolder] = []
     token = _made_in_scope.set(made)
     try:

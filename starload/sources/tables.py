@@ -17,6 +17,7 @@ A table has one writer at a time, and needs a file system that renames folders a
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
@@ -27,6 +28,8 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from starload.sources.folders import Folder
 
+_log = logging.getLogger(__name__)
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _APPEND, _REPLACE, _REPLACE_PARTITIONS = "append", "replace", "partitions"
 
@@ -156,6 +159,7 @@ class Table:
                 for partition in new.children():
                     _swap(partition, self._folder / partition.name, old / partition.name)
             change.move_to(self._changes / "done" / change_id)
+            _log.info("applied %s %s to %s", kind, change_id, self.path)
 
     def _change(
         self,
