@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starload.cases import STATE_COLUMNS, has_case_id, last_versions, state_changes
 from starload.functions.text import or_default
 from starload.operators.extremes import greatest_rows, least_rows
+from starload.operators.sizes import across_cores
 from starload.plans import cleaning
 from starload.schemas import AUDIT_COLUMNS, CASE_ID, CONTENT_COLUMNS, SILVER, STAGED_AT
 from starload.sources.scratch import materialize
@@ -22,7 +23,8 @@ HISTORY_COLUMNS = ("case_status", "department", "queue")
 
 def deduplicated(silver: DataFrame) -> DataFrame:
     """The first staged of the rows that differ only in audit columns, and their ``copies``."""
-    return least_rows(silver, CONTENT_COLUMNS, AUDIT_COLUMNS, F.count("*").alias("copies"))
+    copies = F.count("*").alias("copies")
+    return least_rows(across_cores(silver), CONTENT_COLUMNS, AUDIT_COLUMNS, copies)
 
 
 def current_states(silver: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starload.operators.sizes import estimated_bytes, fits_broadcast
 from starload.operators.skew import find_hot_keys
 
 _SALT = "_salt"
@@ -56,17 +57,6 @@ def needed_part(table: DataFrame, keys: DataFrame, nullable: Collection[str] = (
     return _join(table, F.broadcast(keys.distinct()), keys.columns, "left_semi", nullable)
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate of the size of the rows, which starts from that of their files."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
-
-
 def _salted(
     rows: DataFrame, table: DataFrame, on: Sequence[str], is_hot: Column
 ) -> tuple[DataFrame, DataFrame]:

@@ -58,6 +58,4 @@ def load_calendar(warehouse: Warehouse, first: date = FIRST_DAY, last: date = LA
 
 
 def _append_missing(table: Table, rows: DataFrame, key: str) -> None:
-    missing = rows.join(table.read_for_update(), key, "left_anti")
-    if not (table.exists() and missing.isEmpty()):
-        table.append(missing)
+    table.append_if_any(rows.join(table.read_for_update(), key, "left_anti"))

@@ -10,6 +10,7 @@ from starload.dimensions import DIMENSIONS
 from starload.operators.lookup import lookup
 from starload.operators.metrics import observed
 from starload.operators.numbering import highest, with_sequence
+from starload.operators.sizes import across_cores
 from starload.plans import keys
 from starload.schemas import CASE_ID, FACT, UNKNOWN_KEY
 from starload.sources.silver import as_typed
@@ -54,11 +55,10 @@ def load_facts(
     """
     table = warehouse.facts()
     stored = table.read_for_update()
-    waiting = silver
+    waiting = across_cores(silver)
     if skip_stored_cases:
-        waiting = lookup(silver, stored.select(CASE_ID).distinct(), [CASE_ID], "left_anti")
+        waiting = lookup(waiting, stored.select(CASE_ID).distinct(), [CASE_ID], "left_anti")
     resolved = resolve_facts(waiting, warehouse, drawn_from=silver)
     facts = with_sequence(resolved, "request_id", after=highest(stored, "request_id"))
-    if not (table.exists() and facts.isEmpty()):
-        table.append(facts)
+    table.append_if_any(facts)
     return facts.selectExpr(*FACT.names)

@@ -9,6 +9,8 @@ from pyspark.sql.streaming import DataStreamReader
 from starload.schemas import BRONZE, CASE_ID
 from starload.sources.scratch import materialize
 
+_HEADER = ",".join(BRONZE.names)
+
 # Makes the CSV source pass lines through whole, by choosing special characters that no line can
 # hold. Unlike the text source it skips each file's header, however the file is split into tasks.
 _WHOLE_LINES = {
@@ -30,7 +32,10 @@ _HEADER_LINE = rf'(?i)\A("?){CASE_ID}\1(?:,|\z)'
 
 
 def read_extracts(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name`` and ``line`` of the data lines of the CSV files in a folder or glob."""
+    """``file_name`` and ``line`` of the data lines of the CSV files in a folder or glob.
+
+    A file's first line that is not blank is its header, whatever it says.
+    """
     return _scan_lines(spark.read, path)
 
 
@@ -79,7 +84,7 @@ def restore_extracts(archive: DataFrame, path: str) -> None:
     to pass through one task.
     """
     body = archive.where(F.col("line_no") != 1)
-    parts = body.select("file_name", F.col("line").alias(",".join(BRONZE.names)))
+    parts = body.select("file_name", F.col("line").alias(_HEADER))
     parts.write.options(**_WHOLE_LINES).partitionBy("file_name").csv(path)
 
 
@@ -121,6 +126,7 @@ def without_header_rows(bronze: DataFrame) -> DataFrame:
 
 
 def _scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    lines = reader.options(recursiveFileLookup=True, **_WHOLE_LINES).schema("line STRING").csv(path)
-    located = lines.select(F.col("_metadata.file_path").alias("file_name"), "line")
-    return located.where(~F.col("line").rlike(_HEADER_LINE))
+    # The one column is named like the usual header, so Spark warns only of headers that differ.
+    reader = reader.schema(f"`{_HEADER}` STRING").options(recursiveFileLookup=True, **_WHOLE_LINES)
+    lines = reader.csv(path).select("_metadata.file_path", "*").toDF("file_name", "line")
+    return lines.where(~F.col("line").rlike(_HEADER_LINE))

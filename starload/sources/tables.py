@@ -113,6 +113,11 @@ class Table:
         self._require_declared_layout()
         self._change(_APPEND, rows, change_id)
 
+    def append_if_any(self, rows: DataFrame) -> None:
+        """Append, but leave no empty file behind in a table that already exists."""
+        if not (self.exists() and rows.isEmpty()):
+            self.append(rows)
+
     def replace(
         self,
         rows: DataFrame,

@@ -15,7 +15,7 @@ from starload.functions import addresses, text
 from starload.operators.numbering import highest, with_sequence
 from starload.plans import calendar, cleaning, keys
 from starload.plans.facts import with_fact_attributes
-from starload.plans.members import keyed_members, match_members
+from starload.plans.members import keyed_members, match_members, new_members
 from starload.schemas import AUDIT_COLUMNS, BRONZE, CASE_ID, EPOCH_SILVER, SILVER_MOMENTS
 from starload.sources import extracts
 from starload.sources.silver import as_epoch, as_typed, read_silver
@@ -185,13 +185,13 @@ def assign_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The locations that a load would append, with the keys that it would give them."""
     snapshot = Snapshot(spark, folder)
     members = keyed_members(snapshot.silver(), LOCATION, snapshot.read(LOCATION.name), CITY)
-    return members.new.select(LOCATION.key, *LOCATION.member_columns)
+    return new_members(members).select(LOCATION.key, *LOCATION.member_columns)
 
 
 def union_unknown_member(spark: SparkSession, folder: str) -> DataFrame:
     """The channel dimension as a first load makes it: silver's channels and the unknown one."""
     silver = Snapshot(spark, folder).silver()
-    return keyed_members(silver, SOURCE, stored=empty_rows(spark, SOURCE.schema)).new
+    return new_members(keyed_members(silver, SOURCE, stored=empty_rows(spark, SOURCE.schema)))
 
 
 def project_fact_attributes(spark: SparkSession, folder: str) -> DataFrame:

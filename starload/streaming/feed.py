@@ -56,17 +56,21 @@ class Feed:
     def silver(self) -> DataFrame:
         return stream_silver(self.spark, self.folder, self.files_per_batch, self.schema)
 
-    def for_each_batch(self, rows: DataFrame, handle: Callable[[Batch], None]) -> None:
+    def for_each_batch(
+        self, rows: DataFrame, handle: Callable[[Batch], None], buffered: bool = True
+    ) -> None:
         """Run the stream, and hand the rows that each batch adds or updates to ``handle``.
 
-        They are written to scratch space first. That advances the stream's state exactly once,
-        however often ``handle`` reads them, and lets it plan with adaptive execution.
+        If ``buffered``, they are written to scratch space first. That advances the stream's state
+        exactly once however often ``handle`` reads them, and lets it plan with their true size.
         """
 
         def run_batch(batch_rows: DataFrame, number: int) -> None:
             stream_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             with scratch_scope():
-                handle(Batch(materialize(batch_rows, self.spark), number, f"{stream_id}-{number}"))
+                if buffered:
+                    batch_rows = materialize(batch_rows, self.spark)
+                handle(Batch(batch_rows, number, f"{stream_id}-{number}"))
 
         writer = rows.writeStream.outputMode("update").foreachBatch(run_batch)
         if self.poll_seconds is None:

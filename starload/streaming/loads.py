@@ -31,7 +31,7 @@ def stage(feed: Feed, silver_path: str, quarantine_path: str) -> Table:
         ]
         concurrently(feed.spark, writes)
 
-    feed.for_each_batch(feed.lines(), stage_batch)
+    feed.for_each_batch(feed.lines(), stage_batch, buffered=False)
     return silver
 
 
@@ -39,7 +39,15 @@ def deduplicate(feed: Feed, output_path: str) -> Table:
     """Append the content of each silver row when it is first seen. Returns the output table."""
     distinct = first_occurrences(feed.silver().selectExpr(*CONTENT_COLUMNS))
     output = Table(feed.spark, output_path, distinct.schema)
-    feed.for_each_batch(distinct, lambda batch: output.append(batch.rows, batch.change_id))
+
+    def append_batch(batch: Batch) -> None:
+        if output.has_applied(batch.change_id):
+            # A repeated batch must still be read, because that is what advances the state.
+            batch.rows.write.save(format="noop", mode="append")
+        else:
+            output.append(batch.rows, batch.change_id)
+
+    feed.for_each_batch(distinct, append_batch, buffered=False)
     return output
 
 

@@ -6,7 +6,7 @@ import math
 
 from pyspark.sql import SparkSession
 
-from starload.operators.lookup import estimated_bytes
+from starload.operators.sizes import estimated_bytes
 from starload.sources.extracts import read_extracts
 from starload.sources.scratch import scratch_path
 from starload.sources.silver import layout_of, read_silver
