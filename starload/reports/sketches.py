@@ -70,26 +70,21 @@ def frequent_problems(silver: DataFrame, share: float = 0.001) -> DataFrame:
         F.to_json(F.array("location_street_name", "type")).alias("problem"),
         F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE).alias("merge_group"),
     )
-    # Merging no sketches at all is an error, so one row without a problem is always there.
-    blank = silver.sparkSession.range(0, 1, numPartitions=1).select(F.lit(None), "id")
-    merged = (
-        problems.union(blank)
-        .groupBy("merge_group")
-        .agg(
-            F.expr(f"approx_top_k_accumulate(problem, {counters}) AS sketch"),
-            F.count("problem").alias("total_rows"),
-        )
-        .agg(
-            F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"),
-            *measures.totals("total_rows"),
-        )
+    sketches = problems.groupBy("merge_group").agg(
+        F.expr(f"approx_top_k_accumulate(problem, {counters}) AS sketch"),
+        F.count("*").alias("total_rows"),
+    )
+    # Without a grouping key an empty partition would merge no sketches, which Spark cannot do.
+    merged = sketches.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"),
+        *measures.totals("total_rows"),
     )
     # Fewer than 2 / share pairs can hold half of the share each, so this many leaves none out.
     leaders = F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / share)})")
     problem = F.from_json("item", "array<string>")
     return (
         merged.select(F.inline(leaders), "total_rows")
-        .where(F.col("item").isNotNull() & (F.col("count") >= F.col("total_rows") * threshold))
+        .where(F.col("count") >= F.col("total_rows") * threshold)
         .select(
             problem[0].alias("location_street_name"),
             problem[1].alias("type"),

@@ -19,9 +19,12 @@ from tests.building import facts_of, location, silver_of, star_of, values
 from tests.comparing import run_sql
 
 
-@pytest.fixture(scope="module", params=["sample", "awkward"])
-def folder(request, sample, tmp_path_factory):
-    return sample if request.param == "sample" else write_snapshot(tmp_path_factory.mktemp("odd"))
+@pytest.fixture(params=["sample", "awkward"])
+def folder(request, sample, tmp_path):
+    if request.param == "sample":
+        return sample
+    request.getfixturevalue("as_if_large")
+    return write_snapshot(tmp_path)
 
 
 def exact(folder, sql):
