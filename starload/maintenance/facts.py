@@ -38,7 +38,7 @@ def upsert_facts(silver: DataFrame, warehouse: Warehouse, target: Table | None =
     """Carry each case's progress into its stored facts, and insert the cases that have none.
 
     The result replaces the fact table, or ``target``, and is returned with the ``action`` taken on
-    each row: ``insert``, ``update`` or ``keep``.
+    each row: ``insert``, ``update`` or ``keep``. Years or months without a change keep their files.
     """
     table = warehouse.facts()
     stored = table.read_for_update()
@@ -50,7 +50,7 @@ def upsert_facts(silver: DataFrame, warehouse: Warehouse, target: Table | None =
     def merged(facts: DataFrame) -> DataFrame:
         return _with_progress(facts, latest).union(inserted.selectExpr(*FACT.names, "'insert'"))
 
-    return table.rewrite(merged, into=target)
+    return table.rewrite(merged, changed=F.col("action") != "keep", into=target)
 
 
 def partition_by_month(facts: DataFrame, warehouse: Warehouse) -> None:

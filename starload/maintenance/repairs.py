@@ -59,9 +59,9 @@ def repair_keys(silver: DataFrame, warehouse: Warehouse, target: Table | None =
         changes = reduce(add, ((value != F.col(key)).cast("long") for key, value in keys.items()))
         return lookup(facts, corrections, held).withColumns({**keys, "keys_changed": changes})
 
-    repaired = table.rewrite(corrected, into=target)
-    changed = repaired.where("keys_changed > 0")
-    return changed.select("request_id", CASE_ID, *MEMBER_KEYS, "keys_changed")
+    changed = F.col("keys_changed") > 0
+    repaired = table.rewrite(corrected, changed, into=target).where(changed)
+    return repaired.select("request_id", CASE_ID, *MEMBER_KEYS, "keys_changed")
 
 
 def repair_ids(warehouse: Warehouse, target: Table | None = None) -> DataFrame:
@@ -96,7 +96,7 @@ def repair_ids(warehouse: Warehouse, target: Table | None = None) -> DataFrame:
         unique = reported(lookup(facts, repeated, ["request_id"], "left_anti"), "1L", "false")
         return unique.union(assessed.where("NOT renumbered")).unionByName(losers)
 
-    return table.rewrite(repaired, into=target)
+    return table.rewrite(repaired, changed=F.expr("renumbered OR copies > 1"), into=target)
 
 
 def compact_locations(warehouse: Warehouse, target: Warehouse | None = None) -> DataFrame:

@@ -107,7 +107,8 @@ def upsert_extract(
     target = Table(bronze.sparkSession, target_path, SILVER)
     incoming = cleaning.accepted_rows(checked, load_time)
     if stored is None:
-        return target.rewrite(lambda states: merged_states(states, incoming))
+        changed = F.col("action").isin("insert", "update")
+        return target.rewrite(lambda states: merged_states(states, incoming), changed)
     merged = materialize(merged_states(stored, incoming))
     target.replace(merged)
     return merged

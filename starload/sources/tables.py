@@ -22,7 +22,7 @@ import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
@@ -40,7 +40,10 @@ class MissingTableError(FileNotFoundError):
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A partition column, and the SQL expression that fills it for rows that lack it."""
+    """A partition column, and the SQL expression that fills it for rows that lack it.
+
+    Its values must be plain enough to stand in a folder's name unescaped, like years or months.
+    """
 
     column: str
     data_type: DataType
@@ -54,6 +57,11 @@ class Partitioning:
     def folder_name(self, value: object) -> str:
         return f"{self.column}={_NULL_PARTITION if value is None else value}"
 
+    def lies_in(self, folder_names: Iterable[str]) -> Column:
+        """Whether a row belongs in one of these folders."""
+        value = F.coalesce(F.col(self.column).cast("string"), F.lit(_NULL_PARTITION))
+        return value.isin([name.partition("=")[2] for name in folder_names])
+
 
 class Table:
     """A Parquet folder with a declared schema."""
@@ -80,14 +88,24 @@ class Table:
         return self._folder.path
 
     def exists(self) -> bool:
-        return self._readable_folder() is not None
+        folder, _ = self._readable()
+        return folder is not None
 
     def read(self) -> DataFrame:
-        """The rows stored now. Later appends do not show in the returned DataFrame."""
-        folder = self._readable_folder()
+        """The rows stored now. Later appends do not show in the returned DataFrame.
+
+        A change whose writer stopped while moving it in is read as if it were complete.
+        """
+        folder, change = self._readable()
         if folder is None:
             raise MissingTableError(f"no table at {self.path}")
-        return self._scan(folder)
+        rows = self._scan(folder)
+        if change is None:
+            return rows
+        if change.name.startswith(_REPLACE_PARTITIONS):
+            outdated = [partition.name for partition in (change / "new").children()]
+            rows = rows.where(~self.partitioning.lies_in(outdated))
+        return rows.union(self._scan(change / "new"))
 
     def read_or_empty(self) -> DataFrame:
         return self.read() if self.exists() else empty_rows(self.spark, self.schema)
@@ -99,7 +117,7 @@ class Table:
 
     def stored_partition_column(self) -> str | None:
         """The column by which the stored files are partitioned, if they are."""
-        folder = self._readable_folder()
+        folder, _ = self._readable()
         names = [entry.name for entry in folder.children()] if folder else []
         return next((name.partition("=")[0] for name in names if "=" in name), None)
 
@@ -130,29 +148,44 @@ class Table:
         """
         self._change(_REPLACE, rows, change_id, check)
 
+    def replace_partitions(
+        self, rows: DataFrame, values: Iterable[object] = (), change_id: str | None = None
+    ) -> None:
+        """Swap the partitions that ``rows`` fall in, and those of ``values`` even if none do."""
+        self._require_declared_layout()
+        folders = [self.partitioning.folder_name(value) for value in values]
+        self._change(_REPLACE_PARTITIONS, rows, change_id, partition_folders=folders)
+
     def rewrite(
-        self, plan: Callable[[DataFrame], DataFrame], into: Table | None = None
+        self,
+        plan: Callable[[DataFrame], DataFrame],
+        changed: Column,
+        into: Table | None = None,
     ) -> DataFrame:
         """Replace this table, or the one to write ``into``, by ``plan`` of this one's rows.
 
+        The plan must treat each stored row by itself and leave it in its partition. In a
+        partitioned table, only the partitions with a ``changed`` row are written.
+
         Returns the planned rows with all of their columns, so that a plan can say what it did to
         each row without that being stored. They are computed again only if they are asked for.
         """
-        planned = plan(self.read_for_update())
-        change_id = uuid.uuid4().hex
-        (into or self).replace(planned, change_id)
-        displaced = self._changes / "done" / change_id / "old"
-        return plan(self._scan(displaced)) if displaced.exists() else planned
-
-    def replace_partitions(self, rows: DataFrame, values: Iterable[object] = ()) -> None:
-        """Swap the partitions that ``rows`` fall in, and those of ``values`` even if none do."""
-        self._require_declared_layout()
-        folders = [self.partitioning.folder_name(value) for value in values]
-        self._change(_REPLACE_PARTITIONS, rows, partition_folders=folders)
+        stored, change_id = self.read_for_update(), uuid.uuid4().hex
+        planned = plan(stored)
+        if into or not self.partitioning:
+            (into or self).replace(planned, change_id)
+            return planned if into else plan(self._displaced_by(change_id))
+
+        layout = self.partitioning
+        values = layout.add_to(planned.where(changed)).select(layout.column).distinct().collect()
+        touched = layout.lies_in(layout.folder_name(value) for (value,) in values)
+        rewritten = layout.add_to(plan(stored.where(touched))).where(touched)
+        self.replace_partitions(rewritten, change_id=change_id)
+        return plan(self.read().where(~touched).union(self._displaced_by(change_id)))
 
     def recover(self) -> None:
         """Finish a change that was decided but not completely moved in."""
-        for change in (self._changes / "pending").children():
+        for change in self._pending():
             kind, _, change_id = change.name.partition(".")
             new, old = change / "new", change / "old"
             if kind == _APPEND:
@@ -195,12 +228,20 @@ class Table:
     def _scan(self, folder: Folder) -> DataFrame:
         return conform(self.spark.read.schema(self.schema).parquet(folder.path), self.schema)
 
-    def _readable_folder(self) -> Folder | None:
-        """The table's folder or, between the two renames of a swap, its successor."""
-        if self._folder.exists():
-            return self._folder
-        decided = (change / "new" for change in (self._changes / "pending").children())
-        return next((folder for folder in decided if folder.exists()), None)
+    def _pending(self) -> list[Folder]:
+        return (self._changes / "pending").children()
+
+    def _displaced_by(self, change_id: str) -> DataFrame:
+        old = self._changes / "done" / change_id / "old"
+        return self._scan(old) if old.exists() else empty_rows(self.spark, self.schema)
+
+    def _readable(self) -> tuple[Folder | None, Folder | None]:
+        """The folder that holds the table, and any pending change that has yet to add to it."""
+        for change in self._pending():
+            if (change / "new").exists():
+                is_everything = change.name.startswith(_REPLACE) or not self._folder.children()
+                return (change / "new", None) if is_everything else (self._folder, change)
+        return (self._folder if self._folder.exists() else None), None
 
     def _require_declared_layout(self) -> None:
         self.recover()

@@ -79,6 +79,19 @@ def test_a_stopped_fact_upsert_leaves_the_old_table_and_a_repeated_one_the_same(
     assert stored_facts(warehouse, *columns) == [(5, "CLOSED", -1), (6, None, 1)]
 
 
+def test_an_upsert_rewrites_only_the_months_that_it_changes(spark, warehouse):
+    stored = facts_of(spark, {"open_date": date(1970, 1, 1)}, {"open_date": date(1970, 2, 1)})
+    facts.partition_by_month(stored, warehouse)
+    january = data_files(f"{warehouse.facts().path}/open_month=1970-01")
+    versions = silver_of(spark, {}, {"case_status": "CLOSED"}, {})
+
+    assert values(facts.upsert_facts(versions, warehouse), "action") == ["insert", "keep", "update"]
+    files = data_files(warehouse.facts().path)
+    assert values(facts.upsert_facts(versions, warehouse), "action") == ["keep"] * 3
+    assert january < files == data_files(warehouse.facts().path)
+    assert stored_facts(warehouse, "request_id", "status") == [(1, None), (2, "CLOSED"), (3, None)]
+
+
 def test_a_backfill_replaces_only_its_months_even_by_nothing(spark, warehouse):
     days = [date(1970, 1, 5), date(1970, 2, 5), date(1970, 3, 5), None]
     warehouse.facts().append(facts_of(spark, *({"open_date": day} for day in days)))

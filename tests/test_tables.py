@@ -2,13 +2,14 @@ import itertools
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from starload.schemas import fields
 from starload.session import concurrently, temporary_settings
 from starload.sources.scratch import materialize, scratch_scope
 from starload.sources.tables import MissingTableError, Partitioning, Table
-from tests.building import data_files, stopping_before, values
+from tests.building import data_files, rows_of, stopping_before, values
 
 IDS = StructType(fields(LongType(), "id"))
 BY_TENS = Partitioning("tens", LongType(), "nullif(id DIV 10, 9)")
@@ -56,6 +57,7 @@ def test_an_append_stopped_at_any_rename_is_completed_once(spark, table, rename)
     three_files = spark.range(3, 6, numPartitions=3)
     with stopping_before(at_rename(rename)):
         table.append(three_files, "load")
+    assert values(table.read(), "id") == list(range(3 if rename == 1 else 6))
     table.append(three_files, "load")
     assert values(table.read(), "id") == list(range(6))
 
@@ -65,7 +67,7 @@ def test_a_replacement_stopped_at_any_rename_shows_old_or_new_rows(spark, table,
     table.append(spark.range(3))
     with stopping_before(at_rename(rename)):
         table.replace(spark.range(3, 6), "load")
-    assert values(table.read(), "id") in ([0, 1, 2], [3, 4, 5])
+    assert values(table.read(), "id") == ([0, 1, 2] if rename == 1 else [3, 4, 5])
     table.replace(spark.range(3, 6), "load")
     assert values(spark.read.parquet(table.path), "id") == [3, 4, 5]
 
@@ -75,7 +77,9 @@ def test_replacing_partitions_is_finished_by_the_next_writer(spark, partitioned,
     partitioned.append(spark.range(0, 40, 10))
     with stopping_before(at_rename(rename)):
         partitioned.replace_partitions(spark.range(11, 13), [2])
-    assert values(partitioned.read_for_update(), "id") == [0, 11, 12, 30]
+    assert values(partitioned.read(), "id") == [0, 11, 12, 30]
+    partitioned.recover()
+    assert values(spark.read.parquet(partitioned.path), "id") == [0, 11, 12, 30]
 
 
 def test_rows_without_a_partition_value_are_kept_and_can_be_replaced(spark, partitioned):
@@ -105,12 +109,26 @@ def test_a_rewrite_reports_on_the_rows_that_it_displaced_and_keeps_their_files(
 ):
     table.append(spark.range(2))
     before = {path.name for path in data_files(table.path)}
-    report = table.rewrite(lambda rows: rows.selectExpr("id + 10 AS id", "id AS was"))
+    report = table.rewrite(lambda rows: rows.selectExpr("id + 10 AS id", "id AS was"), F.lit(True))
     assert values(report, "id", "was") == [(10, 0), (11, 1)]
     assert spark.read.parquet(table.path).columns == ["id"]
     assert before < {path.name for path in data_files(tmp_path)}
 
 
+def test_a_rewrite_leaves_the_partitions_without_a_change_alone(spark, partitioned):
+    def plan(rows):
+        bumped = rows.selectExpr("if(id IN (10, 90), id + 1, id) AS id", "id AS was")
+        return bumped.union(spark.range(25, 55, 25).selectExpr("id", "-1"))
+
+    partitioned.append(rows_of(spark, "id long", [(0,), (10,), (15,), (20,), (90,)]))
+    before = data_files(partitioned.path)
+    report = partitioned.rewrite(plan, changed=F.expr("id != was"))
+
+    assert values(partitioned.read(), "id") == [0, 11, 15, 20, 25, 50, 91]
+    assert values(report, "was") == [-1, -1, 0, 10, 15, 20, 90]
+    assert {file.parent.name for file in before & data_files(partitioned.path)} == {"tens=0"}
+
+
 def test_a_scratch_scope_removes_only_what_was_made_in_it(spark):
     def files_exist(rows):
         return all(Path(name.removeprefix("file://")).exists() for name in rows.inputFiles())
