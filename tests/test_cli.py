@@ -1,5 +1,7 @@
 """The command line, from extracts to reports, on typed silver as staging writes it."""
 
+import shutil
+
 import pytest
 
 from starload.cli import build_parser, main
@@ -19,6 +21,21 @@ REQUEST = {
     "source": "App",
 }
 
+# Both requests are sound, opened in the same second, and still open on the day of the report.
+NOTHING_TO_REPORT = {
+    "offending_rows",
+    "dangling_facts",
+    "queue_transfers",
+    "type_cooccurrence",
+    "volume_spikes",
+    "closure_survival_curve",
+    "duplicate_chain_roots",
+    "nearby_duplicate_reports",
+    "predict_overdue",
+    "predict_resolution_hours",
+    "predict_request_type",
+}
+
 
 def run(*arguments):
     main([str(argument) for argument in arguments])
@@ -83,12 +100,44 @@ def test_one_stream_feeds_another(spark, home, tmp_path):
     assert values(spark.read.parquet(str(tmp_path / "now")), "open_cases") == [1]
 
 
+@pytest.fixture(scope="module")
+def reported(run_ahead, home):
+    def report(spark, name):
+        layers = ["--warehouse", home / "gold", "--silver", home / "gold/silver_requests"]
+        others = ["--bronze", home / "bronze", "--model", home / name / "model"]
+        run(
+            "report", name, *layers, *others, "--day", "2024-03-02", "--output", home / name / "out"
+        )
+        return spark.read.parquet(str(home / name / "out")).count()
+
+    return run_ahead(test_every_report_runs_on_a_warehouse_of_two_requests, report)
+
+
 @pytest.mark.parametrize("name", ANALYSES)
-def test_every_report_runs_on_a_warehouse_of_two_requests(home, tmp_path, capsys, name):
-    layers = ["--warehouse", home / "gold", "--silver", home / "gold/silver_requests"]
-    others = ["--bronze", home / "bronze", "--model", tmp_path / "model", "--day", "2024-03-02"]
-    run("report", name, *layers, *others)
-    assert "+--" in capsys.readouterr().out
+def test_every_report_runs_on_a_warehouse_of_two_requests(reported, name):
+    assert (reported[(name,)].result() == 0) == (name in NOTHING_TO_REPORT)
+
+
+def test_the_repairs_find_nothing_to_change_in_a_new_warehouse(spark, home, tmp_path):
+    silver, gold = home / "gold/silver_requests", shutil.copytree(home / "gold", tmp_path / "gold")
+    run("export-mart", gold, tmp_path / "before")
+    run("repair-keys", silver, gold)
+    run("repair-ids", gold)
+    run("compact-locations", gold)
+    run("export-mart", gold, tmp_path / "after")
+    before, after = (spark.read.parquet(str(tmp_path / name)) for name in ("before", "after"))
+    assert values(after, *after.columns) == values(before, *before.columns)
+
+
+def test_commands_over_raw_extracts(spark, home, tmp_path, capsys):
+    run("list-rejects", home / "in")
+    assert "4|made up, cut off|field_count" in capsys.readouterr().out
+    run("stage-sound-files", home / "in", tmp_path / "silver", "--verdicts", tmp_path / "verdicts")
+    assert "false" in capsys.readouterr().out
+
+    options = ["--quarantine", tmp_path / "bad", "--start-from", home / "gold/silver_requests"]
+    run("upsert-states", home / "bronze", tmp_path / "states", *options)
+    assert values(spark.read.parquet(str(tmp_path / "states")), "case_status") == ["CLOSED"] * 2
 
 
 def test_missing_arguments_are_named(spark, capsys):
