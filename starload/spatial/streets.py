@@ -55,12 +55,14 @@ def standard_spellings(star: Star, min_streets: int = 2) -> DataFrame:
     named = materialize(lookup(mentions, spellings, ["spelling"]))
     slips = _mistyped(named).union(_with_stray_word(named))
     streets = materialize(with_component(spellings, "name_id", slips))
+    # However often it is used, a spelling with a stray word is never the standard.
+    preference = F.struct(F.size(F.split("name", " ")), -F.col("locations"))
     standards = least_rows(
-        streets.withColumn("rarity", -F.col("locations")),
+        streets.withColumn("preference", preference),
         ["component"],
-        ["rarity", "spelling", "name"],
+        ["preference", "spelling", "name"],
         F.count("*").alias("spellings"),
-    ).toDF("component", "rarity", "standard_spelling", "standard_name", "spellings")
+    ).toDF("component", "preference", "standard_spelling", "standard_name", "spellings")
     relation = (
         F.when(F.col("spelling") == F.col("standard_spelling"), "standard")
         .when(F.col("name") == F.col("standard_name"), "abbreviation")

@@ -1,5 +1,8 @@
 """Streams across restarts: each run takes the files that have landed since the one before."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
@@ -63,6 +66,24 @@ def test_staging_resumes_between_its_two_outputs_and_takes_only_new_files(
     assert values(spark.read.parquet(quarantine), "reason") == ["field_count"]
 
 
+def test_a_polling_job_takes_files_that_land_while_it_runs(spark, feed, out, tmp_path):
+    write_extract(tmp_path / "landing/a.csv", csv_line("1"))
+    write_extract(tmp_path / "b.csv", csv_line("2"))
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(loads.stage, replace(feed, poll_seconds=1), out, f"{out}_quarantine")
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            (tmp_path / "landing/b.csv").hardlink_to(tmp_path / "b.csv")
+            time.sleep(2)
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert values(job.result().read(), "case_enquiry_id") == ["1", "2"]
+
+
 def test_copies_are_remembered_across_a_stop(feed, land, out):
     zero, empty = {"case_enquiry_id": "", "latitude": 0.0}, {"case_enquiry_id": "", "type": ""}
     land(zero, zero, empty)
