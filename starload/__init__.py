@@ -1,3 +1,10 @@
 """A star-schema warehouse for city service requests, built on PySpark."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Functions that run in tasks are shipped with their code, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -73,30 +73,37 @@ def _follow(
 def _leaders(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
     """``node`` and ``leader``, for every end of an edge."""
 
-    # Defined here so that it is shipped by value, and executors need not have this package.
-    def connect_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not batches:
-            return
-        a, b, rank_a, rank_b = (column.to_numpy() for column in pa.Table.from_batches(batches))
-        ids, first_seen, ends = np.unique(np.r_[a, b], return_index=True, return_inverse=True)
-        by_rank = np.argsort(np.r_[rank_a, rank_b][first_seen], kind="stable")
-        ids, ends = ids[by_rank], np.argsort(by_rank)[ends].reshape(2, -1)
-
-        root = np.arange(len(ids))
-        while (root[ends[0]] != root[ends[1]]).any():
-            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pa.record_batch({"node": ids, "leader": ids[root]})
-
     def rank(column: str) -> Column:
         return F.xxhash64(F.lit(seed), column)
 
     return (
         edges.repartitionByRange(tasks, "a", "b")
         .select("a", "b", rank("a").alias("rank_a"), rank("b").alias("rank_b"))
-        .mapInArrow(connect_share, "node BIGINT, leader BIGINT")
+        .mapInArrow(_connect_share, "node BIGINT, leader BIGINT")
         .groupBy("node")
         .agg(F.min_by("leader", rank("leader")).alias("leader"))
     )
+
+
+def _connect_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    batches = list(batches)
+    if not batches:
+        return
+    a, b, rank_a, rank_b = (column.to_numpy() for column in pa.Table.from_batches(batches))
+    ids, first_seen, ends = np.unique(np.r_[a, b], return_index=True, return_inverse=True)
+    by_rank = np.argsort(np.r_[rank_a, rank_b][first_seen], kind="stable")
+    ids, ends = ids[by_rank], np.argsort(by_rank)[ends].reshape(2, -1)
+    yield pa.record_batch({"node": ids, "leader": ids[least_connected(len(ids), ends)]})
+
+
+def least_connected(nodes: int, ends: np.ndarray) -> np.ndarray:
+    """Within a task: for each of ``range(nodes)``, the least node that the edges connect it to.
+
+    ``ends`` has two rows, and a column for each edge.
+    """
+    root = np.arange(nodes)
+    while (root[ends[0]] != root[ends[1]]).any():
+        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+    return root

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.operators.sizes import estimated_bytes, fits_broadcast
-from starload.operators.skew import find_hot_keys
+from starload.operators.skew import HotKeys
 
 _SALT = "_salt"
 # How many times larger than the keys a table must be for a pass over the keys to pay.
@@ -24,7 +24,7 @@ def lookup(
     nullable: Collection[str] = (),
     drawn_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a ``table`` that has at most one row for each value of ``on``.
+    """Join ``rows`` to a ``table`` that has one row, or a few, for each value of ``on``.
 
     A table within the session's broadcast limit is broadcast. The :func:`needed_part` of a larger
     one is joined by a shuffle, in which the rows of hot keys are spread over all tasks, and each
@@ -38,10 +38,10 @@ def lookup(
         return _join(rows, F.broadcast(table), on, how, nullable)
     keys = (rows if drawn_from is None else drawn_from).select(*on)
     table = needed_part(table, keys, nullable)
-    is_hot = find_hot_keys(keys, on)
-    if is_hot is None:
+    hot_keys = HotKeys.find(keys, on)
+    if hot_keys is None:
         return _join(rows, table, on, how, nullable)
-    return _join(*_salted(rows, table, on, is_hot), [*on, _SALT], how, nullable).drop(_SALT)
+    return _join(*_salted(rows, table, on, hot_keys), [*on, _SALT], how, nullable).drop(_SALT)
 
 
 def needed_part(table: DataFrame, keys: DataFrame, nullable: Collection[str] = ()) -> DataFrame:
@@ -58,11 +58,12 @@ def needed_part(table: DataFrame, keys: DataFrame, nullable: Collection[str] = (
 
 
 def _salted(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], is_hot: Column
+    rows: DataFrame, table: DataFrame, on: Sequence[str], hot_keys: HotKeys
 ) -> tuple[DataFrame, DataFrame]:
     if rows.select(*on).dtypes != table.select(*on).dtypes:
         raise TypeError(f"both sides must have the same types in {list(on)} to agree on hot keys")
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows, table, is_hot = hot_keys.marked(rows, _SALT), hot_keys.marked(table, _SALT), F.col(_SALT)
     # Unlike a random number, the partition id is the same when a lost task is run again.
     one_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starload.operators.lookup import lookup
-from starload.operators.skew import find_hot_keys
+from starload.operators.skew import HotKeys
 from starload.sources.scratch import materialize
 
 _SEGMENT = "_segment"
@@ -31,18 +31,18 @@ class OrderedGroups:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
-        is_hot = find_hot_keys(rows, keys)
-        if is_hot is None:
+        hot_keys = HotKeys.find(rows, keys)
+        if hot_keys is None:
             return cls(tuple(keys), tuple(order), rows, None)
+        hot, ordinary = hot_keys.split(rows)
         # The partition that a row came from tells exact copies apart, so even they can be cut up.
         # Range bounds are sampled anew on each evaluation, hence the segments are written down.
         segmented = materialize(
-            rows.where(is_hot)
-            .withColumn(_SEGMENT, F.spark_partition_id())
+            hot.withColumn(_SEGMENT, F.spark_partition_id())
             .repartitionByRange(*keys, *order, _SEGMENT)
             .withColumn(_SEGMENT, F.spark_partition_id())
         )
-        return cls(tuple(keys), tuple(order), rows.where(~is_hot), segmented)
+        return cls(tuple(keys), tuple(order), ordinary, segmented)
 
     def with_previous(self, name: str, value: Column) -> OrderedGroups:
         """Add the nearest non-null value among the earlier rows of the group."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,24 +12,51 @@ HOT_KEY_ROWS_SETTING = "spark.starload.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
 _SAMPLED_ROWS_PER_HOT_KEY = 200
-_MOST_HOT_KEYS = 1_000
+_SLOTS = 2**22
+_SLOT = "_hot_slot"
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for the rows of the most frequent keys, or None if none is hot.
+@dataclass(frozen=True)
+class HotKeys:
+    """All the frequent values of some columns, as a table of the hash slots that they fall in.
 
-    The keys are estimated from a sample, and at most a thousand fingerprints are collected. The
-    answer only decides how rows are spread over tasks, so a wrong guess never changes a result.
+    There are only so many slots, so the table can be broadcast however many keys are hot. A rare
+    key in a hot slot counts as hot. That only decides how rows are spread over tasks, so a wrong
+    guess never changes a result.
     """
-    hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
-    fingerprint = F.xxhash64(*keys)
-    hottest = (
-        rows.sample(fraction=fraction, seed=0)
-        .groupBy(fingerprint.alias("fingerprint"))
-        .count()
-        .where(F.col("count") >= hot_rows * fraction)
-        .orderBy(F.desc("count"))
-        .take(_MOST_HOT_KEYS)
-    )
-    return fingerprint.isin([key.fingerprint for key in hottest]) if hottest else None
+
+    keys: tuple[str, ...]
+    slots: DataFrame
+
+    @classmethod
+    def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+        """Estimate the hot keys from a sample of the rows; None if there are none."""
+        spark = rows.sparkSession
+        hot_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+        fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
+        slots = (
+            rows.sample(fraction=fraction, seed=0)
+            .groupBy(F.xxhash64(*keys).alias("fingerprint"))
+            .count()
+            .where(F.col("count") >= hot_rows * fraction)
+            .select(F.pmod("fingerprint", F.lit(_SLOTS)).alias(_SLOT))
+            .distinct()
+            .toArrow()
+        )
+        return cls(tuple(keys), spark.createDataFrame(slots)) if slots.num_rows else None
+
+    def marked(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add a column that tells whether a row's key is hot."""
+        found = rows.join(F.broadcast(self.slots), self._in_slot(), "left")
+        return found.withColumn(name, F.col(_SLOT).isNotNull()).drop(_SLOT)
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of hot keys, and the others."""
+        slots = F.broadcast(self.slots)
+        return (
+            rows.join(slots, self._in_slot(), "left_semi"),
+            rows.join(slots, self._in_slot(), "left_anti"),
+        )
+
+    def _in_slot(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(_SLOTS)) == F.col(_SLOT)
