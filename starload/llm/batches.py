@@ -90,12 +90,14 @@ def count_features(
 
 
 def by_bytes(
-    batches: Iterable[pa.RecordBatch], limit: int = BATCH_BYTES
+    batches: Iterable[pa.RecordBatch], limit: int = BATCH_BYTES, texts: int = 1
 ) -> Iterator[pa.RecordBatch]:
-    """Regroup rows so that each batch ends with the row that takes its last column to the limit."""
+    """Regroup rows so that a batch ends once its last ``texts`` columns hold ``limit`` bytes."""
     waiting, room = [], limit
     for batch in batches:
-        sizes = pc.binary_length(batch.columns[-1]).to_numpy().astype(np.int64) + _BYTES_PER_ROW
+        sizes = np.full(len(batch), _BYTES_PER_ROW)
+        for column in batch.columns[-texts:]:
+            sizes += pc.binary_length(column).to_numpy()
         passed = np.concatenate(([0], np.cumsum(sizes)))
         start = 0
         while start < len(batch):

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from starload.llm.batches import ID, map_texts
 from starload.llm.hashing import ngram_hashes
 from starload.llm.ragged import Ragged
-from starload.llm.selection import ROW_KEY, BloomFilter, split_by_keys, with_row_key
+from starload.llm.selection import ROW_KEY, BloomFilter, with_row_key, without_rows
 from starload.llm.tiling import Tile, greedy_tiles
 from starload.llm.words import Words
 from starload.operators.lookup import lookup
@@ -71,10 +71,7 @@ class Decontaminator:
             found = self._overlaps(keyed, benchmark, ROW_KEY)
             return found.where("contaminated").select(*ROW_KEY).distinct()
 
-        leaks = materialize_alone(docs.sparkSession, contaminated)
-        likely, clean = split_by_keys(keyed, leaks.select("doc_id"))
-        cleared = lookup(likely, leaks, ROW_KEY, "left_anti", nullable=ID)
-        return clean.select("row.*").union(cleared.select("row.*"))
+        return without_rows(keyed, materialize_alone(docs.sparkSession, contaminated))
 
     def _overlaps(self, docs: DataFrame, benchmark: DataFrame, keep: Sequence[str]) -> DataFrame:
         items = self._items(benchmark)

@@ -7,15 +7,17 @@ toxic), ``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and ``conv
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.llm import packing, tokens
+from starload.llm import language, markup, packing, quality, secret_scan, tokens, toxicity
 from starload.llm.decontamination import Decontaminator
 from starload.llm.jaccard import JaccardJoin
+from starload.llm.selection import rows_matching
 
 VOCABULARY = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 0
+TOXIC_FROM = 0.7
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -28,11 +30,68 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     return Decontaminator().overlaps(docs, benchmark)
 
 
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, its secrets as ``kind:start:end``, and their number by kind.
+
+    ``base_sha256`` is a digest of those that patterns find, which no retraining changes.
+    """
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column | str) -> Column:
+        written = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(written, ",")
+
+    docs, base = read_table(spark, folder, "documents"), secret_scan.PATTERN_KINDS
+    scanned = secret_scan.scanner_for(docs).scan(docs)
+    return scanned.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base),
+        F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+        F.size(of_kinds(secret_scan.RANDOM_KIND)).cast("long").alias("n_random"),
+    )
+
+
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's component and links, at a Jaccard similarity of 0.9 on three words."""
     return JaccardJoin(words=3, threshold=0.9).components(read_table(spark, folder, "documents"))
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of each document. A third of them is held out, and never learned from."""
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    scored = toxicity.train_toxicity(docs, labels.where(~held_out)).score(docs)
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def quality_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's weight towards those labelled as good, and whether it is selected.
+
+    The selection is the same share of the corpus as the good ones are of the labelled.
+    """
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    good = rows_matching(docs.select("doc_id", "text"), labels.where("quality = 1").select("doc_id"))
+    share = labels.agg(F.coalesce(F.avg("quality"), F.lit(1.0))).first()[0]
+    weighted = quality.fit_importance(target=good, raw=docs).weigh(docs)
+    return quality.gumbel_top_k(weighted, k=round(share * docs.count()))
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each web page, from its text, its markup and its address."""
+    return language.identify_languages(
+        read_table(spark, folder, "pages"),
+        language.train_languages(read_table(spark, folder, "documents")),
+        text=markup.visible_text(F.col("html")),
+        declared=markup.declared_language(F.col("html")),
+        address=F.col("url"),
+        keep=["page_id"],
+    )
+
+
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The bytes and tokens of each document, and whether it has over 1,024 tokens."""
     docs = read_table(spark, folder, "documents")

@@ -93,6 +93,13 @@ def with_row_key(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", text_hash, "text", F.struct("*").alias("row"))
 
 
+def without_rows(keyed: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The given columns of rows :func:`with_row_key` that equal no row of ``unwanted``."""
+    likely, others = split_by_keys(keyed, unwanted.select("doc_id"))
+    cleared = lookup(likely, unwanted, unwanted.columns, "left_anti", nullable=["doc_id"])
+    return others.select("row.*").union(cleared.select("row.*"))
+
+
 def bounded_sample(rows: DataFrame, most: int, by: Sequence[str]) -> DataFrame:
     """The ``most`` rows with the least hash of the ``by`` columns. It is meant for narrow rows."""
     return materialize(rows.orderBy(F.xxhash64(*by), *rows.columns).limit(most))

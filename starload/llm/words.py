@@ -48,6 +48,12 @@ class Words:
         alone = wide[np.isin(data[wide], _IDEOGRAPHS)]
         return cls._runs(text, in_word, np.concatenate((text.offsets, alone, alone + 3)))
 
+    @classmethod
+    def made_of(cls, texts: pa.Array, is_part: np.ndarray) -> Words:
+        """The runs of those bytes for which the table ``is_part`` is true."""
+        text = Ragged.from_bytes(texts)
+        return cls._runs(text, is_part.take(text.values), text.offsets)
+
     @classmethod
     def _runs(cls, text: Ragged, in_word: np.ndarray, breaks: np.ndarray) -> Words:
         continues = np.zeros(len(in_word) + 1, bool)
