@@ -8,7 +8,7 @@ never pose as a marker, and the formatted text can be read back exactly.
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,7 +53,7 @@ class TurnOrder:
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """The frame of each role. ``other`` is that of all further roles, with ``{role}`` in its opening.
+    """The frame of each role. All further roles get ``other``, whose opening holds ``{role}``.
 
     ``controls`` are the strings that mean something to the model. Within a text or a role's name,
     each gets the ``escape`` character after its first character, and that character itself is
@@ -72,8 +72,9 @@ class ChatTemplate:
             raise ValueError("the escape is one character; controls are longer, and do not hold it")
         closings = [frame.closing for frame in (*self.frames.values(), self.other)]
         for ending in (*closings, self.other.opening.partition(ROLE)[2]):
-            overlaps_itself = any(ending.startswith(ending[n:]) for n in range(2, len(ending) - 1))
-            if overlaps_itself or not any(control in ending for control in self.controls):
+            # What a text would have to end with for the ending to be seen too early.
+            decoys = [ending[:n] for n in range(1, len(ending)) if ending.startswith(ending[n:])]
+            if not all(any(c in each for c in self.controls) for each in (ending, *decoys)):
                 raise ValueError(f"{ending!r} would not show where a text ends")
 
     def escaped(self, text: Column) -> Column:
@@ -88,8 +89,8 @@ class ChatTemplate:
         """The opening, text and closing of a turn, each with ``text`` and ``loss``."""
 
         def described(frame: Frame, opening: Column) -> Column:
-            rest = (F.lit(frame.closing), F.lit(frame.learn_text), F.lit(frame.learn_closing))
-            return F.struct(*(part.alias(name) for part, name in zip((opening, *rest), vars(frame))))
+            fixed = F.struct(*(F.lit(value).alias(name) for name, value in asdict(frame).items()))
+            return fixed.withField("opening", opening)
 
         before, _, after = self.other.opening.partition(ROLE)
         frame = described(self.other, F.concat(F.lit(before), self.escaped(role), F.lit(after)))
@@ -107,7 +108,7 @@ class ChatTemplate:
         before, _, after = self.other.opening.partition(ROLE)
         named = sorted(self.frames.items(), key=lambda item: -len(item[1].opening))
         patterns = {
-            role: f"{_literal(frame.opening)}(.*?){_literal(frame.closing)}" for role, frame in named
+            role: f"{_literal(own.opening)}(.*?){_literal(own.closing)}" for role, own in named
         }
         other = f"{_literal(before)}(.*?){_literal(after)}(.*?){_literal(self.other.closing)}"
 

@@ -16,7 +16,8 @@ from starload.llm.batches import count_features
 from starload.llm.ragged import Ragged
 
 # What keys are written with. Code 0 is any other byte, and what comes before a string's start.
-ALPHABET = string.ascii_letters + string.digits + "+/_-"
+_CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_-")
+ALPHABET = "".join(_CLASSES)
 CODES = np.array([ALPHABET.find(chr(byte)) + 1 for byte in range(256)])
 
 # The usual encodings of random bytes: hexadecimal, base 32, 36 and 62, and both forms of base 64.
@@ -54,6 +55,9 @@ validate value variable version view widget width window worker wrapper write xm
 _SYMBOLS = len(ALPHABET) + 1
 # How many observations the next shorter context counts for.
 _BACKOFF = 32
+# The share of a model that knows only the classes of characters. It keeps the words of an unseen
+# language from looking random.
+_BY_CLASS = 0.25
 _PLAIN_WORD = re.compile(r"\b(?:[A-Z]?[a-z]+|[A-Z]+)\b", re.ASCII)
 
 
@@ -91,7 +95,12 @@ def _transitions(counts: np.ndarray) -> np.ndarray:
     estimate = np.full(_SYMBOLS, 1 / _SYMBOLS)
     for seen in (triples.sum(axis=(0, 1)), triples.sum(axis=0), triples):
         estimate = (seen + _BACKOFF * estimate) / (seen.sum(axis=-1, keepdims=True) + _BACKOFF)
-    return estimate
+
+    sizes = np.array([1, *map(len, _CLASSES)])
+    in_class = np.repeat(np.eye(len(sizes)), sizes, axis=0)
+    seen = in_class.T @ triples.sum(axis=0) @ in_class + 1
+    by_class = in_class @ (seen / seen.sum(axis=1, keepdims=True) / sizes) @ in_class.T
+    return (1 - _BY_CLASS) * estimate + _BY_CLASS * by_class
 
 
 def random_key(chance: random.Random) -> str:

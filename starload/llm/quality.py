@@ -25,8 +25,8 @@ from starload.sources.scratch import materialize
 
 BUCKET_BITS = 14
 
-# The target model starts from the raw one, which counts as so many features for each bucket.
-_PRIOR_PER_BUCKET = 1.0
+# A bucket counts as if so many occurrences had already shown it equally likely in both models.
+_PRIOR_OCCURRENCES = 32
 
 
 @dataclass(frozen=True)
@@ -48,7 +48,7 @@ class ImportanceModel:
 
 
 def fit_importance(target: DataFrame, raw: DataFrame, bits: int = BUCKET_BITS) -> ImportanceModel:
-    """Count all of both corpora in ``2 ** bits`` buckets. With no target text, all weights are 1."""
+    """Count all of both corpora in ``2 ** bits`` buckets. Without a target, all weights are 1."""
 
     def features(texts: pa.Array) -> np.ndarray:
         return np.concatenate([each.values for each in _buckets(texts, bits)])
@@ -56,8 +56,8 @@ def fit_importance(target: DataFrame, raw: DataFrame, bits: int = BUCKET_BITS) -
     both = raw.select(F.lit(0), "text").union(target.select(F.lit(1), "text"))
     in_raw, in_target = count_features(both, features, 2, 2**bits)
     raw_shares = (in_raw + 1) / (in_raw + 1).sum()
-    smoothed = in_target + _PRIOR_PER_BUCKET * 2**bits * raw_shares
-    return ImportanceModel(np.log(smoothed / smoothed.sum() / raw_shares))
+    ratios = (in_target + _PRIOR_OCCURRENCES) / (in_target.sum() * raw_shares + _PRIOR_OCCURRENCES)
+    return ImportanceModel(np.log(ratios / (ratios @ raw_shares)))
 
 
 def gumbel_top_k(weighted: DataFrame, k: int, seed: int = 0) -> DataFrame:
@@ -75,11 +75,11 @@ def gumbel_top_k(weighted: DataFrame, k: int, seed: int = 0) -> DataFrame:
 
 
 def _buckets(texts: pa.Array, bits: int) -> tuple[Ragged, Ragged]:
-    """The buckets of the words as written, and of their pairs.
+    """The buckets of the words and punctuation as written, and of their pairs.
 
     A word that follows itself always goes to bucket 0, so stuttering is learned as one feature.
     """
-    words = Words.spaced(texts).hashes()
+    words = Words.with_punctuation(texts).hashes()
     pairs = ngram_hashes(words, 2)
     firsts = Ragged.ranges(words.offsets[:-1], pairs.sizes).values
     differs = words.values[firsts] != words.values[firsts + 1]

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from starload.llm.batches import ID, map_texts
 from starload.llm.ragged import Ragged
+from starload.llm.words import is_space
 
 # The more text a batch has, the more of its segments are repeats.
 ENCODING_BATCH_BYTES = 2**24
@@ -184,7 +185,7 @@ def _word_ends(text: Ragged) -> np.ndarray:
     """For each byte and the end: whether it is ASCII white space right after a word."""
     data = text.values
     is_end = np.zeros(len(data) + 1, bool)
-    is_end[1:-1] = ((data[1:] == 0x20) | (data[1:] - 0x09 < 5)) & (data[:-1] > 0x20)
+    is_end[1:-1] = is_space(data[1:]) & (data[:-1] > 0x20)
     # Beyond ASCII, white space and the tokenizers' own space mark start with C2, or E1 to E3.
     is_end[np.flatnonzero(data == 0xC2) + 2] = False
     is_end[np.flatnonzero(data - 0xE1 < 3) + 3] = False

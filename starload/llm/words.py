@@ -18,6 +18,15 @@ _PUNCTUATION_FIRST, _PUNCTUATION_SECOND = (0xE2, 0xE3), 0x80
 _IDEOGRAPHS = range(0xE3, 0xEA)
 
 
+def is_space(data: np.ndarray) -> np.ndarray:
+    """Which bytes are ASCII white space. Bytes below the start of a range wrap around."""
+    return (data == 0x20) | (data - 0x09 < 5)
+
+
+def _is_word_part(data: np.ndarray) -> np.ndarray:
+    return (data >= 0x80) | ((data | 0x20) - ord("a") < 26) | (data - ord("0") < 10)
+
+
 @dataclass(frozen=True)
 class Words:
     """Spans of ``data``. ``starts`` has a row for each text."""
@@ -30,15 +39,20 @@ class Words:
     def spaced(cls, texts: pa.Array) -> Words:
         """Whatever lies between ASCII white space, as it is written."""
         text = Ragged.from_bytes(texts)
-        data = text.values
-        return cls._runs(text, (data != 0x20) & ((data < 0x09) | (data > 0x0D)), text.offsets)
+        return cls._runs(text, ~is_space(text.values), text.offsets)
+
+    @classmethod
+    def with_punctuation(cls, texts: pa.Array) -> Words:
+        """Words as they are written, and each run of ASCII punctuation as a word of its own."""
+        text = Ragged.from_bytes(texts)
+        changes = np.flatnonzero(np.diff(_is_word_part(text.values))) + 1
+        return cls._runs(text, ~is_space(text.values), np.concatenate((text.offsets, changes)))
 
     @classmethod
     def normalized(cls, texts: pa.Array) -> Words:
         """Words in lower case, without punctuation. Each Chinese or Japanese character is one."""
         text = Ragged.from_bytes(pc.utf8_lower(texts))
-        data = text.values
-        in_word = (data >= 0x80) | (data - ord("a") < 26) | (data - ord("0") < 10)
+        data, in_word = text.values, _is_word_part(text.values)
 
         symbols = np.flatnonzero(data == _LATIN_SYMBOL)
         in_word[symbols[:, None] + np.arange(2)] = False
