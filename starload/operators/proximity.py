@@ -1,4 +1,9 @@
-"""Joins by distance on the globe, done as equi-joins on grid cells.
+"""Searches by distance on the globe, done as equi-joins on ever finer grid cells.
+
+A probe starts with the few wide cells around it. A cell with few targets shows them one by one. A
+crowded one shows only its finer cells, each with the box that its targets lie in. Most of those are
+settled by their box alone, as wholly in reach or wholly out of it, and only the others are opened.
+So a dense patch never pairs each of its points with each other one.
 
 The grid is three-dimensional and centred on the earth, so poles and the date line are no special
 cases. Give these operators distinct points: repeats belong in a count, not in the join.
@@ -7,95 +12,193 @@ cases. Give these operators distinct points: repeats belong in a count, not in t
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starload.functions.geo import earth_centred, metres_between
+from starload.functions.geo import EARTH_RADIUS_METRES, earth_centred, metres_between
+from starload.operators.lookup import lookup
 from starload.sources.scratch import materialize
 
-_CELL = ("_x", "_y", "_z")
-
-_DENSE_CELL_RADII = 3
-# Keeps a pair at the very limit from being lost to floating-point error at a cell's border.
+_AXES = ("x", "y", "z")
+# The widest cells, in search radii. Wider ones mean fewer copies of each probe, but more levels.
+_COVER_CELL_RADII, _NEAREST_CELL_RADII = 8, 2
+_FINER_BY = 4
+_MOST_TARGETS_SHOWN = 48
+_SMALLEST_CELL_METRES = 0.01
+# Keeps a pair at the very limit from being lost to floating-point error at a border.
 _SLACK_METRES = 1e-3
 
-_TARGETS_PER_CELL = 64
-_RADIUS_GROWTH = 4
-_SMALLEST_RADIUS_METRES = 0.01
 
+@dataclass(frozen=True)
+class Cover:
+    """What is in reach of each probe, in terms of groups of targets.
+
+    ``members`` has each target with every ``group`` that it is in. ``reached`` has each probe with
+    the groups that together hold each target in its reach exactly once, and no others. The members
+    of a group are all in reach of each other.
+    """
+
+    reached: DataFrame
+    members: DataFrame
 
-def pairs_within(
-    probes: DataFrame,
-    targets: DataFrame,
-    metres: float,
-    on: Sequence[str] = (),
-    cell_radii: float = _DENSE_CELL_RADII,
-) -> DataFrame:
-    """Join each probe's ``point`` to the targets whose ``near_point`` is at most that far.
 
-    The two must also agree in the columns ``on``. Adds ``distance_m``. Cells are ``cell_radii``
-    times the distance wide. Wider ones mean fewer copies of each probe but more candidates to
-    measure, which pays where targets are sparse.
+def cover_within(
+    probes: DataFrame, targets: DataFrame, metres: float, on: Sequence[str] = ()
+) -> Cover:
+    """The targets whose ``near_point`` is at most that far from each probe's ``point``.
+
+    The two must also agree in the columns ``on``, and so must the members of a group.
     """
-    width, reach = metres * cell_radii, metres + _SLACK_METRES
-    for name, axis in zip(_CELL, earth_centred(F.col("point"))):
-        touched = F.sequence(_cell(axis - reach, width), _cell(axis + reach, width))
-        probes = probes.withColumn(name, F.explode(touched))
-    return (
-        probes.join(_in_cells(targets, width), [*on, *_CELL])
-        .drop(*_CELL)
-        .withColumn("distance_m", metres_between(F.col("point"), F.col("near_point")))
-        .where(F.col("distance_m") <= metres)
-    )
+    reach = _chord(metres)
+    nearest, farthest, across = _box_distances()
+    is_whole = F.greatest(farthest, across) <= reach - _SLACK_METRES
+    is_near = metres_between(F.col("point"), F.col("_sample")) <= metres
+    is_reached = F.when(F.col("_is_cell"), is_whole).otherwise(is_near)
+    is_open = F.col("_is_cell") & ~is_whole & (nearest <= reach + _SLACK_METRES)
+
+    width = metres * _COVER_CELL_RADII
+    frontier = _with_cells_around(probes, metres, width)
+    reached, members = [], [targets.withColumn("group", _point_group())]
+    for level in _levels(targets, width, on):
+        shown = lookup(frontier, level.contents(), [*on, "_cell"], "inner")
+        reached.append(shown.where(is_reached).select(*probes.columns, "group"))
+        if not level.is_last:
+            members.append(level.crowded.select(*targets.columns, "group"))
+            frontier = materialize(_opened(shown.where(is_open), probes))
+    return Cover(reduce(DataFrame.union, reached), reduce(DataFrame.union, members))
 
 
 def nearest_within(probes: DataFrame, targets: DataFrame, label: str, metres: float) -> DataFrame:
     """Add to distinct probes the ``label`` of the nearest target, and its ``distance_m``.
 
-    Ties go to the least label, and both are null if no target is within reach. Where targets are
-    dense, a search at full reach would measure thousands of them for each probe. So the search
-    starts narrow, and only the probes that have found nothing go on to a wider one.
+    Ties go to the least label, and both are null if no target is within reach. One target of each
+    cell bounds how far the nearest can be, and only cells that could beat that bound are opened.
     """
-    targets = materialize(targets)
-    waiting, found = probes, []
-    for radius in _search_radii(targets, metres):
-        candidates = pairs_within(waiting, targets, radius).select(
-            *probes.columns, F.struct("distance_m", label).alias("_nearest")
+    targets = materialize(targets.groupBy("near_point").agg(F.min(label).alias(label)))
+    nearest, _, _ = _box_distances()
+    bound = F.least(F.min("distance_m").over(Window.partitionBy(*probes.columns)), F.lit(metres))
+
+    width = metres * _NEAREST_CELL_RADII
+    frontier, found = _with_cells_around(probes, metres, width), []
+    for level in _levels(targets, width, on=()):
+        shown = lookup(frontier, level.contents(label), ["_cell"], "inner")
+        shown = shown.withColumn("distance_m", metres_between(F.col("point"), F.col("_sample")))
+        if not level.is_last:
+            at_best = F.when(F.col("_is_cell"), nearest).otherwise(F.col("distance_m"))
+            kept = (*probes.columns, "group", "_is_cell", "distance_m", label)
+            shown = materialize(
+                shown.select(*kept, (at_best - _SLACK_METRES).alias("_at_best"))
+                .where(F.col("_at_best") <= metres)
+                .withColumn("_bound", bound)
+                .where("_at_best <= _bound")
+            )
+            frontier = _opened(shown.where("_is_cell"), probes)
+        in_reach = shown.where(~F.col("_is_cell") & (F.col("distance_m") <= metres))
+        found.append(in_reach.select(*probes.columns, F.struct("distance_m", label).alias("_best")))
+    return (
+        reduce(DataFrame.union, found)
+        .unionByName(probes, allowMissingColumns=True)
+        .groupBy(*probes.columns)
+        .agg(F.min("_best").alias("_best"))
+        .select(*probes.columns, f"_best.{label}", "_best.distance_m")
+    )
+
+
+@dataclass(frozen=True)
+class _Level:
+    """Targets with their ``_cell``. In a crowded cell they also have a finer one as ``group``."""
+
+    on: Sequence[str]
+    sparse: DataFrame
+    crowded: DataFrame
+    is_last: bool
+
+    def contents(self, *carried: str) -> DataFrame:
+        """What each cell shows: points, or finer cells with their box and a ``_sample`` point."""
+        place, point = [*self.on, "_cell"], F.col("near_point")
+        points = self.sparse.select(
+            *place, *carried, _point_group().alias("group"), point.alias("_sample")
         )
-        searched = (
-            candidates.unionByName(waiting, allowMissingColumns=True)
-            .groupBy(*probes.columns)
-            .agg(F.min("_nearest").alias("_nearest"))
+        axes = dict(zip(_AXES, earth_centred(point)))
+        boxes = self.crowded.groupBy(*place, "group").agg(
+            F.min(point).alias("_sample"),
+            F.struct(*(F.min(axis).alias(name) for name, axis in axes.items())).alias("_low"),
+            F.struct(*(F.max(axis).alias(name) for name, axis in axes.items())).alias("_high"),
         )
-        if radius < metres:
-            searched = materialize(searched)
-            waiting = searched.where("_nearest IS NULL").drop("_nearest")
-            searched = searched.where("_nearest IS NOT NULL")
-        found.append(searched)
-    everything = reduce(DataFrame.union, found)
-    return everything.select(*probes.columns, f"_nearest.{label}", "_nearest.distance_m")
-
-
-def _search_radii(targets: DataFrame, metres: float) -> list[float]:
-    """Growing radii up to ``metres``, from one at which even the fullest cell holds few targets."""
-    radii = [metres]
-    while radii[0] > _SMALLEST_RADIUS_METRES:
-        counts = _in_cells(targets, radii[0] * _DENSE_CELL_RADII).groupBy(*_CELL).count()
-        fullest = counts.agg(F.max("count")).first()[0] or 0
-        if fullest <= _TARGETS_PER_CELL * _RADIUS_GROWTH**2:
-            break
-        for _ in range(math.floor(math.log(fullest / _TARGETS_PER_CELL, _RADIUS_GROWTH**2))):
-            radii.insert(0, radii[0] / _RADIUS_GROWTH)
-    return radii
-
-
-def _in_cells(targets: DataFrame, width: float) -> DataFrame:
-    axes = earth_centred(F.col("near_point"))
-    return targets.withColumns({name: _cell(axis, width) for name, axis in zip(_CELL, axes)})
-
-
-def _cell(position: Column, width: float) -> Column:
-    return F.floor(position / max(width, _SMALLEST_RADIUS_METRES))
+        both = points.unionByName(boxes, allowMissingColumns=True)
+        return both.withColumn("_is_cell", F.col("_low").isNotNull())
+
+
+def _levels(targets: DataFrame, width: float, on: Sequence[str]) -> Iterator[_Level]:
+    """Ever finer grids, each of the targets that the one before left in crowded cells."""
+    place, width = [*on, "_cell"], max(width, _SMALLEST_CELL_METRES)
+    targets = targets.withColumn("_cell", _cell_at(earth_centred(F.col("near_point")), width))
+    while True:
+        full = targets.groupBy(*place).count().where(F.col("count") > _MOST_TARGETS_SHOWN)
+        full = materialize(full.drop("count"))
+        is_last = width <= _SMALLEST_CELL_METRES or full.isEmpty()
+        width /= _FINER_BY
+        finer = targets.withColumn("group", _cell_at(earth_centred(F.col("near_point")), width))
+        if is_last:
+            yield _Level(on, targets, finer.limit(0), is_last)
+            return
+        crowded = materialize(lookup(finer, full, place, "left_semi"))
+        yield _Level(on, lookup(targets, full, place, "left_anti"), crowded, is_last)
+        targets = crowded.drop("_cell").withColumnRenamed("group", "_cell")
+
+
+def small_cell(point: Column, metres: float) -> Column:
+    """The cell of a point in a grid so fine that all points of a cell are that near each other."""
+    if metres < _SMALLEST_CELL_METRES:
+        return point
+    return _cell_at(earth_centred(point), (_chord(metres) - _SLACK_METRES) / math.sqrt(len(_AXES)))
+
+
+def _with_cells_around(probes: DataFrame, metres: float, width: float) -> DataFrame:
+    reach, width = metres + _SLACK_METRES, max(width, _SMALLEST_CELL_METRES)
+    around = probes
+    for name, axis in zip(_AXES, earth_centred(F.col("point"))):
+        touched = F.sequence(F.floor((axis - reach) / width), F.floor((axis + reach) / width))
+        around = around.withColumn(f"_{name}", F.explode(touched))
+    cell = _named(width, [F.col(f"_{name}") for name in _AXES])
+    return around.select(*probes.columns, cell.alias("_cell"))
+
+
+def _opened(shown: DataFrame, probes: DataFrame) -> DataFrame:
+    return shown.select(*probes.columns, F.col("group").alias("_cell"))
+
+
+def _cell_at(axes: Sequence[Column], width: float) -> Column:
+    return _named(width, [F.floor(axis / width) for axis in axes])
+
+
+def _point_group() -> Column:
+    """A target by itself, named like a cell without width."""
+    return _named(0, [F.col("near_point.latitude"), F.col("near_point.longitude"), F.lit(0)])
+
+
+def _named(width: float, numbers: Sequence[Column]) -> Column:
+    parts = zip(("width", *_AXES), (F.lit(width), *numbers))
+    return F.struct(*(part.cast("double").alias(name) for name, part in parts))
+
+
+def _box_distances() -> tuple[Column, Column, Column]:
+    """In a straight line: from ``point`` to a box at the least and at the most, and across it."""
+    gaps = [
+        (F.col("_low")[name] - axis, axis - F.col("_high")[name])
+        for name, axis in zip(_AXES, earth_centred(F.col("point")))
+    ]
+    return (
+        reduce(F.hypot, (F.greatest(below, above, F.lit(0.0)) for below, above in gaps)),
+        reduce(F.hypot, (F.least(below, above) for below, above in gaps)),
+        reduce(F.hypot, (F.col("_high")[name] - F.col("_low")[name] for name in _AXES)),
+    )
+
+
+def _chord(metres: float) -> float:
+    """The straight line between two points that are so far apart along the surface."""
+    return 2 * EARTH_RADIUS_METRES * math.sin(min(metres / EARTH_RADIUS_METRES, math.pi) / 2)

@@ -1,13 +1,14 @@
 """Reports of one type of problem that are close in both place and time.
 
 Requests are never compared with each other. They are first gathered into *stacks*: the reports of
-one type at one point in one period as long as the time limit. Only stacks are joined by distance,
-so the busiest address takes part with one row per type and period, like any other.
+one type at one point in one period as long as the time limit. So the busiest address takes part
+with one row per type and period, like any other. Each stack then looks for the *groups* of stacks
+in its reach, in its own period and the one before, and each group answers as a whole.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starload import measures
@@ -16,12 +17,13 @@ from starload.functions.geo import POINT, has_usable_point, point_in_degrees
 from starload.functions.temporal import SECONDS_PER_DAY, from_epoch_seconds
 from starload.operators.components import with_component
 from starload.operators.lookup import lookup
-from starload.operators.proximity import pairs_within
+from starload.operators.proximity import Cover, cover_within, small_cell
 from starload.schemas import CASE_ID, NOT_AVAILABLE
 from starload.sources.scratch import materialize
 from starload.star import Star
 
 _STACK = ("type", "point", "period")
+_GROUP = ("type", "near_period", "group")
 
 
 def probable_duplicates(
@@ -34,15 +36,10 @@ def probable_duplicates(
         reports.groupBy(*_STACK, "second")
         .agg(F.count("*").alias("reports"))
         .groupBy(*_STACK)
-        .agg(
-            F.min("second").alias("first"),
-            F.max("second").alias("last"),
-            F.collect_list(F.struct("second", "reports")).alias("moments"),
-        )
+        .agg(F.collect_list(F.struct("second", "reports")).alias("moments"))
     )
-    pairs = _nearby_stacks(stacks, metres, seconds).where("near_first < last")
     answers = materialize(
-        _count_in_reach(pairs, seconds)
+        _count_in_reach(_nearby_groups(stacks, metres), seconds)
         .groupBy("type", "point", "second")
         .agg(*measures.totals("earlier_reports"), F.min("first_second").alias("first_second"))
     )
@@ -57,22 +54,32 @@ def probable_duplicates(
 
 
 def incidents(star: Star, metres: float = 50, seconds: int = SECONDS_PER_DAY) -> DataFrame:
-    """One row per set of two or more reports that are linked, by chains of any length."""
-    summary = [
-        F.min("first").alias("first"),
-        F.max("last").alias("last"),
-        F.min("request_id").alias("request_id"),
-        *measures.totals("reports"),
-    ]
+    """One row per set of two or more reports that are linked, by chains of any length.
+
+    The reports of a group are all linked with each other. So a stack needs only one link to a
+    group: to its latest report, which is in time if any is.
+    """
     singles = _reports(star, seconds).withColumns(
         {"first": F.col("second"), "last": F.col("second"), "reports": F.lit(1)}
     )
-    stacks = materialize(_with_run(singles.groupBy(*_STACK).agg(*summary), seconds))
-    links = _nearby_stacks(stacks, metres, seconds).select("run", "near_run")
+    stacks = singles.groupBy(*_STACK).agg(*_summary())
+    stacks = materialize(stacks.withColumn("spot", small_cell(F.col("point"), metres)))
+    spot = ["type", "spot", "period"]
+    spots = materialize(_with_run(stacks.groupBy(*spot).agg(*_summary()), seconds))
+    stacks = materialize(
+        lookup(stacks, spots.select(*spot, "run"), spot).select(*_STACK, "first", "last", "run")
+    )
+
+    cover = _nearby_groups(stacks, metres)
+    latest = cover.members.groupBy(*_GROUP).agg(
+        F.max("last").alias("near_last"), F.max_by("run", "last").alias("near_run")
+    )
+    links = lookup(materialize(cover.reached), latest, _GROUP, "inner")
+    links = links.where(F.col("first") - F.col("near_last") <= seconds).select("run", "near_run")
     return (
-        with_component(stacks.groupBy("type", "run").agg(*summary), "run", links)
+        with_component(spots.groupBy("type", "run").agg(*_summary()), "run", links)
         .groupBy("type", "component")
-        .agg(*summary)
+        .agg(*_summary())
         .where("reports > 1")
         .select(
             "type",
@@ -97,54 +104,70 @@ def _reports(star: Star, seconds: int) -> DataFrame:
     )
 
 
-def _nearby_stacks(stacks: DataFrame, metres: float, seconds: int) -> DataFrame:
-    """Each stack beside those of its own period and the one before that it is linked to.
+def _summary() -> list[Column]:
+    return [
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+        F.min("request_id").alias("request_id"),
+        *measures.totals("reports"),
+    ]
 
-    Reports in the same period are always close enough in time. Across two periods some are, if the
-    last of the earlier stack and the first of the later one are. A stack is linked to itself.
-    """
+
+def _nearby_groups(stacks: DataFrame, metres: float) -> Cover:
     probes = stacks.withColumn("near_period", F.explode(F.array(F.col("period") - 1, "period")))
-    targets = stacks.withColumnsRenamed(
-        {name: f"near_{name}" for name in stacks.columns if name != "type"}
-    )
-    pairs = pairs_within(probes, targets, metres, ["type", "near_period"], cell_radii=8)
-    return pairs.where(F.col("first") - F.col("near_last") <= seconds)
+    targets = stacks.withColumnsRenamed({"point": "near_point", "period": "near_period"})
+    return cover_within(probes, targets, metres, on=["type", "near_period"])
 
 
-def _count_in_reach(pairs: DataFrame, seconds: int) -> DataFrame:
-    """For each moment of a stack: the near stack's reports in the ``seconds`` before it.
+def _count_in_reach(cover: Cover, seconds: int) -> DataFrame:
+    """For each moment of a stack and each group in reach: its reports in the ``seconds`` before.
 
-    In the same period those are the start of the near stack, and in the period before they are its
-    end. So it is read forwards or backwards, with each moment sorted in as a question at the
-    position where its reach stops, and one running total answers them all.
+    The moment marks a place on the group's timeline: its own second in the same period, of which
+    the part before counts, or that many seconds earlier in the period before, of which the rest
+    counts. A timeline has each second once, however many stacks ask about it or are part of it.
     """
-    second, is_near = F.col("second"), F.col("side") == 1
-    from_the_end = F.when(is_near, -second).otherwise(seconds - second + 1)
-    position = F.when(F.col("near_period") < F.col("period"), from_the_end).otherwise(second)
-    pair = [*_STACK, "near_point", "near_period"]
-    passed = Window.partitionBy(*pair).orderBy(position).rangeBetween(Window.unboundedPreceding, -1)
-    answers = {
-        "earlier_reports": F.sum(F.when(is_near, F.col("reports"))).over(passed),
-        "first_second": F.min(F.when(is_near, second)).over(passed),
-    }
+    is_same_period = F.col("near_period") == F.col("period")
+    place = F.col("second") - F.when(is_same_period, 0).otherwise(seconds)
+    questions = materialize(
+        cover.reached.withColumn("second", F.explode("moments.second"))
+        .drop("moments")
+        .withColumn("place", place)
+    )
+    made = cover.members.select(*_GROUP, F.inline("moments")).withColumnRenamed("second", "place")
+
+    def reports_in(frame: WindowSpec) -> Column:
+        first = F.min(F.when(F.col("reports") > 0, F.col("place"))).over(frame)
+        total = F.sum("reports").over(frame)
+        return F.struct(total.alias("earlier_reports"), first.alias("first_second"))
+
+    timeline = Window.partitionBy(*_GROUP)
+    before = timeline.orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    rest = timeline.orderBy(F.desc("place")).rowsBetween(Window.unboundedPreceding, 0)
+    answers = (
+        made.unionByName(questions.select(*_GROUP, "place", F.lit(0).alias("reports")))
+        .groupBy(*_GROUP, "place")
+        .agg(*measures.totals("reports"))
+        .withColumns({"before": reports_in(before), "rest": reports_in(rest)})
+    )
     return (
-        pairs.select(*pair, F.posexplode(F.array("moments", "near_moments")).alias("side", "stack"))
-        .select(*pair, "side", F.inline("stack"))
-        .withColumns(answers)
-        .where(~is_near & (F.col("earlier_reports") > 0))
+        lookup(questions, answers, [*_GROUP, "place"], "inner")
+        .withColumn("answer", F.when(is_same_period, F.col("before")).otherwise(F.col("rest")))
+        .select("type", "point", "second", "answer.*")
+        .where("earlier_reports > 0")
     )
 
 
-def _with_run(stacks: DataFrame, seconds: int) -> DataFrame:
-    """Give one ``run`` id to the stacks at a point that follow each other closely enough.
+def _with_run(spots: DataFrame, seconds: int) -> DataFrame:
+    """Give one ``run`` id to the periods of a small cell that follow each other closely enough.
 
-    This settles the long chains of a busy address before any graph is built.
+    This settles dense patches and the long chains of a busy address before any graph is built, and
+    leaves it a few edges for each cell.
     """
-    at_point = Window.partitionBy("type", "point").orderBy("period")
-    continues = F.col("first") - F.lag("last").over(at_point) <= seconds
+    at_spot = Window.partitionBy("type", "spot").orderBy("period")
+    continues = F.col("first") - F.lag("last").over(at_spot) <= seconds
     return (
-        stacks.withColumn("continues", continues.eqNullSafe(True))
+        spots.withColumn("continues", continues.eqNullSafe(True))
         .withColumn("run", F.when(~F.col("continues"), F.monotonically_increasing_id()))
-        .withColumn("run", F.last("run", ignorenulls=True).over(at_point))
+        .withColumn("run", F.last("run", ignorenulls=True).over(at_spot))
         .drop("continues")
     )

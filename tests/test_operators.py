@@ -10,14 +10,17 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from starload.functions.geo import EARTH_RADIUS_METRES, point_in_degrees
+from starload.operators import proximity
 from starload.operators.chains import chain_ends
 from starload.operators.components import with_component
 from starload.operators.extremes import greatest_rows, least_rows
 from starload.operators.lookup import lookup, needed_part
 from starload.operators.numbering import highest, with_sequence
 from starload.operators.ordered import OrderedGroups
-from starload.operators.proximity import nearest_within, pairs_within
+from starload.operators.proximity import cover_within, nearest_within
 from starload.operators.quantiles import exact_distribution
+from starload.operators.skew import HOT_KEY_ROWS_SETTING, HotKeys
+from starload.operators.totals import with_group_totals
 from starload.session import temporary_settings
 from tests.building import rows_of, values
 
@@ -185,9 +188,11 @@ def test_pairs_within_a_distance_also_at_the_pole_and_the_date_line(spark):
     points = [(44 + jitter(0, 0.002), -52 + jitter(0, 0.002)) for _ in range(40)]
     points += [(90 - jitter(0, 0.001), jitter(-180, 180)) for _ in range(20)]
     points += [(jitter(0, 0.0005), side * (180 - jitter(0, 0.0005))) for side in (1, -1) * 10]
-    pairs = pairs_within(
+    points += [(45 + jitter(0, 0.0008), -52 + jitter(0, 0.001)) for _ in range(400)]
+    cover = cover_within(
         points_of(spark, points, "point"), points_of(spark, points, "near_point"), 50
     )
+    pairs = cover.reached.join(cover.members, "group")
     assert values(pairs, "point_no", "near_point_no") == [
         (a, b)
         for a, first in enumerate(points)
@@ -213,3 +218,45 @@ def test_the_nearest_target_is_found_from_inside_and_far_outside_a_dense_cluster
         (n, target, pytest.approx(metres, abs=1e-6)) if metres <= 500 else (n, None, None)
         for n, (metres, target) in enumerate(closest)
     ]
+
+
+@pytest.mark.parametrize("search", ["cover", "nearest"])
+def test_four_times_the_points_of_a_dense_patch_join_far_less_than_sixteen_times_the_rows(
+    spark, monkeypatch, search
+):
+    joined = []
+
+    def counting(rows, table, on, how):
+        found = lookup(rows, table, on, how)
+        joined[-1] += found.count() if how == "inner" else 0
+        return found
+
+    monkeypatch.setattr(proximity, "lookup", counting)
+    jitter = random.Random(4).uniform
+    for count in (500, 2_000):
+        joined.append(0)
+        patch = [(44 + jitter(0, 0.0002), -52 + jitter(0, 0.0003)) for _ in range(count)]
+        targets = points_of(spark, patch, "near_point")
+        if search == "cover":
+            cover_within(points_of(spark, patch, "point"), targets, 50)
+        else:
+            far_off = [(latitude + 0.0027, longitude) for latitude, longitude in patch]
+            nearest_within(points_of(spark, far_off, "point"), targets, "near_point_no", 500)
+    assert joined[1] < 8 * joined[0] and joined[1] < 2_000**2 / 10
+
+
+def test_every_hot_key_is_found_however_many_there_are(spark):
+    rows = spark.range(60_000).selectExpr("if(id < 45000, id % 1500, id) AS key")
+    with temporary_settings(spark, {HOT_KEY_ROWS_SETTING: "30"}):
+        hot, ordinary = HotKeys.find(rows, ["key"]).split(rows)
+    assert hot.where("key < 1500").count() == 45_000 and ordinary.count() > 14_900
+
+
+def test_group_totals_reach_every_row_of_hot_ordinary_and_null_groups(spark, as_if_large):
+    rows = skewed(spark)
+    groups = defaultdict(list)
+    for number, key in values(rows, "id", "key"):
+        groups[key].append(number)
+    found = with_group_totals(rows, ["key"], size=F.count("*"), least=F.min("id"))
+    expected = [(number, len(ids), ids[0]) for ids in groups.values() for number in ids]
+    assert values(found, "id", "size", "least") == sorted(expected)
