@@ -86,12 +86,9 @@ def abbreviations(mentions: DataFrame, min_streets: int) -> DataFrame:
         .withColumns({"others": F.array_join(others, " "), "initial": F.substring("word", 1, 1)})
         .where(F.col("word").rlike(r"\A\p{L}+\z"))
     )
-    # Each word is compared with the longest one in its slot, never with all of them.
-    longest = uses.groupBy(*slot).agg(
-        F.max(F.struct(F.length("word"), "word"))["word"].alias("full_word")
-    )
+    # An abbreviation starts like its word, and few words with one initial share a slot.
     support = (
-        uses.join(longest, slot)
+        uses.join(uses.select(*slot, F.col("word").alias("full_word")), slot)
         .where(_abbreviates(F.col("word"), F.col("full_word")))
         .groupBy("word", "full_word")
         .agg(F.count_distinct("others").alias("streets"))
@@ -132,15 +129,16 @@ def _written_out(spellings: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _mistyped(named: DataFrame) -> DataFrame:
-    """Links from a name to the most used one of its house and initial, if the two nearly match."""
-    house = [*POINT, "house", "initial"]
+    """Links between the names of one house at one point that nearly match."""
+    house = [*POINT, "house"]
     names = named.where(has_usable_point() & (F.col("house") != ""))
-    names = names.withColumn("initial", F.substring("name", 1, 1))
-    usual = greatest_rows(names, house, ["uses", "name", "name_id"]).toDF(
-        *house, "usual_uses", "usual_name", "usual_id"
+    names = names.select(*house, "name", "name_id").distinct()
+    is_near_miss = F.levenshtein("name", "other_name", _MOST_WRONG_LETTERS) > 0
+    return (
+        names.join(names.toDF(*house, "other_name", "other_id"), house)
+        .where((F.col("name_id") < F.col("other_id")) & is_near_miss)
+        .select("name_id", "other_id")
     )
-    is_near_miss = F.levenshtein("name", "usual_name", _MOST_WRONG_LETTERS) > 0
-    return lookup(names, usual, house).where(is_near_miss).select("name_id", "usual_id")
 
 
 def _with_stray_word(named: DataFrame) -> DataFrame:

@@ -140,6 +140,7 @@ def test_spellings_are_matched_by_evidence_and_not_by_likeness(spark):
         ("3 ELMWOOD STREET", here),
         ("3 OAK STREET, UNIT 2", here),
         ("1 ELMWOD ST", here),
+        ("2 LMWOOD ST", here),
         *(("ION OAK ST", (44.25, -52.2 - corner / 1000)) for corner in range(3)),
         ("1 OAT ST", there),
         ("1 NEW OAK ST", here),
@@ -159,6 +160,7 @@ def test_spellings_are_matched_by_evidence_and_not_by_likeness(spark):
         ("ELMWOOD ST", "ELMWOOD ST", "standard"),
         ("ELMWOOD STREET", "ELMWOOD ST", "abbreviation"),
         ("ION OAK ST", "OAK ST", "slip"),
+        ("LMWOOD ST", "ELMWOOD ST", "slip"),
         ("NEW OAK ST", "NEW OAK ST", "standard"),
         ("OAK SQUARE", "OAK SQUARE", "standard"),
         ("OAK ST", "OAK ST", "standard"),
