@@ -1,50 +1,72 @@
-"""Recurring themes of closing notes, by spherical k-means over TF-IDF vectors.
+"""Recurring themes of closing notes, by spherical k-means over hashed words.
 
-Notes are short and mostly about one thing, which suits clusters better than a mixture model. Crews
-also write the same note many times, so each distinct note is read and tagged once.
+Notes are short and mostly about one thing, which suits clusters better than a mixture model. But
+two notes on one theme may share no word, while both name a crew and end in a stock phrase. So each
+word brings in its *associates*: the words that come with it far more often than by chance, though
+not always. "Patched" brings in all that gets patched. Names and stock phrases have no associates,
+since they go with everything alike, and so they hardly count.
+
+Crews write the same note many times, so each distinct note is read and tagged once.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer, StopWordsRemover
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import IDF, HashingTF, Normalizer, StopWordsRemover
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload import measures
 from starload.functions.text import words
 from starload.models.store import ModelStore
+from starload.operators.components import least_connected
 from starload.operators.lookup import lookup
 from starload.schemas import CASE_ID
+from starload.session import concurrently
 from starload.sources.scratch import materialize
 
 _NOTE = "closure_reason"
-_VOCABULARY_SIZE = 20_000
+_HASHED_FEATURES = 2**16
 _TERMS_PER_LABEL = 5
+_STARTS = 3
+# Clusters whose centres have this cosine are one theme.
+_SAME_THEME = 0.8
+
+# An associate is in so many requests with the word, in such a share of the word's requests, and so
+# many times as often as elsewhere. Beyond the upper share, the two are part of one phrase.
+_FEWEST_REQUESTS, _LEAST_SHARE, _PHRASE_SHARE, _LEAST_LIFT = 5, 0.05, 0.9, 2
+# A note's own word counts once, and an associate that always came with it would count so often.
+_ASSOCIATE_WEIGHT = 20
 
 
 def tag_closed_requests(
-    facts: DataFrame, store: ModelStore, topics: int = 12, seed: int = 0
+    facts: DataFrame, store: ModelStore, topics: int = 16, seed: int = 0
 ) -> DataFrame:
     """Each closed request with its ``topic``, from 1, and the ``topic_terms`` that mark it out.
 
-    Both are null for a request whose note has no words.
+    There are at most so many ``topics``. Both are null for a request whose note has no words.
     """
     closed = facts.where(F.col("status") == "CLOSED").select("request_id", CASE_ID, _NOTE)
     notes = closed.groupBy(_NOTE).agg(measures.requests()).withColumn("words", _terms(F.col(_NOTE)))
     notes = materialize(notes).where("size(words) > 0")
 
-    topic, label = F.lit(None), F.lit(None)
+    tags = notes.selectExpr(_NOTE, "BIGINT(NULL) AS topic", "STRING(NULL) AS topic_terms")
     if not notes.isEmpty():
         examples = materialize(notes.groupBy("words").agg(*measures.totals("requests")))
-        model = _pipeline(topics, seed).fit(examples)
+        shares = _word_shares(examples)
+        associates = store.save_table("associates", _associates(examples, shares))
+        examples = materialize(_with_associates(examples, associates))
+        model = _fit(examples, topics, seed)
         store.save_pipeline(model)
-        notes = model.transform(notes)
-        topic, label = F.col("prediction") + 1, F.lit(_labels(model))[F.col("prediction")]
-    tags = notes.withColumns({"topic": topic.cast("long"), "topic_terms": label.cast("string")})
-    stored = store.save_table("note_topics", tags.select(_NOTE, "topic", "topic_terms"))
-    return lookup(closed, stored, [_NOTE])
+        topic = F.lit(_topic_numbers(model))[F.col("prediction")].cast("long").alias("topic")
+        tagged = materialize(model.transform(examples).select("words", "requests", topic))
+        labelled = tagged.join(F.broadcast(_labels(tagged, shares)), "topic").drop("requests")
+        tags = lookup(notes, labelled, ["words"]).select(tags.columns)
+    return lookup(closed, store.save_table("note_topics", tags), [_NOTE])
 
 
 def _terms(note: Column) -> Column:
@@ -54,21 +76,87 @@ def _terms(note: Column) -> Column:
     return F.sort_array(F.array_distinct(telling))
 
 
-def _pipeline(topics: int, seed: int) -> Pipeline:
-    return Pipeline(
+def _uses(examples: DataFrame) -> DataFrame:
+    return examples.withColumn("word", F.explode("words"))
+
+
+def _word_shares(examples: DataFrame) -> DataFrame:
+    """Each ``word`` with its number of ``uses``, and those as an ``overall`` share of requests."""
+    total = examples.agg(F.sum("requests")).first()[0]
+    uses = _uses(examples).groupBy("word").agg(F.sum("requests").alias("uses"))
+    return materialize(uses.withColumn("overall", F.col("uses") / total))
+
+
+def _associates(examples: DataFrame, shares: DataFrame) -> DataFrame:
+    """For each word that has several associates: those, each as often as it counts."""
+    pairs = materialize(
+        _uses(examples)
+        .withColumn("other", F.explode(F.array_remove("words", F.col("word"))))
+        .groupBy("word", "other")
+        .agg(*measures.totals("requests"))
+        .where(F.col("requests") >= _FEWEST_REQUESTS)
+    )
+    others = shares.toDF("other", "other_uses", "other_overall")
+    together, by_chance = F.col("requests"), F.col("uses") * F.col("other_overall")
+    share = together / F.col("uses")
+    repeated = F.array_repeat("other", F.round(share * _ASSOCIATE_WEIGHT).cast("int"))
+    return (
+        lookup(lookup(pairs, shares, ["word"]), others, ["other"], drawn_from=pairs)
+        .where(together >= F.greatest(by_chance * _LEAST_LIFT, by_chance + 4 * F.sqrt(by_chance)))
+        .where((share >= _LEAST_SHARE) & (together < _PHRASE_SHARE * F.least("uses", "other_uses")))
+        .groupBy("word")
+        .agg(F.flatten(F.collect_list(repeated)).alias("associates"))
+        .where(F.size(F.array_distinct("associates")) > 1)
+    )
+
+
+def _with_associates(examples: DataFrame, associates: DataFrame) -> DataFrame:
+    terms = F.concat("words", F.flatten(F.collect_list("associates"))).alias("terms")
+    return lookup(_uses(examples), associates, ["word"]).groupBy("words", "requests").agg(terms)
+
+
+def _fit(examples: DataFrame, topics: int, seed: int) -> PipelineModel:
+    """The best of several starts."""
+    encoding = Pipeline(
         stages=[
-            CountVectorizer(inputCol="words", outputCol="counts", vocabSize=_VOCABULARY_SIZE),
+            HashingTF(inputCol="terms", outputCol="counts", numFeatures=_HASHED_FEATURES),
             IDF(inputCol="counts", outputCol="weights"),
             Normalizer(inputCol="weights", outputCol="features"),
-            # The block solver fails when it finds fewer distinct starting centres than k.
-            KMeans(k=topics, weightCol="requests", solver="row", tol=1e-3, seed=seed),
         ]
-    )
+    ).fit(examples)
+    encoded = materialize(encoding.transform(examples).select("features", "requests"))
+    # The block solver fails when it finds fewer distinct starting centres than k.
+    starts = [
+        KMeans(k=topics, weightCol="requests", solver="row", tol=1e-2, seed=seed * _STARTS + start)
+        for start in range(_STARTS)
+    ]
+    fitted = concurrently(examples.sparkSession, [partial(each.fit, encoded) for each in starts])
+    return PipelineModel([*encoding.stages, min(fitted, key=lambda fit: fit.summary.trainingCost)])
 
 
-def _labels(model: PipelineModel) -> list[str]:
-    """For each cluster, the words that weigh more in it than in the clusters on average."""
-    vocabulary, centres = model.stages[0].vocabulary, model.stages[-1].clusterCenters()
-    average = sum(centres) / len(centres)
-    ranked = ((average - centre).argsort(kind="stable")[:_TERMS_PER_LABEL] for centre in centres)
-    return [" ".join(vocabulary[index] for index in best) for best in ranked]
+def _topic_numbers(model: PipelineModel) -> list[int]:
+    """The topic of each cluster. Spare clusters split a theme, and are put together again."""
+    centres = np.array(model.stages[-1].clusterCenters())
+    lengths = np.linalg.norm(centres, axis=1)
+    is_alike = centres @ centres.T > _SAME_THEME * np.outer(lengths, lengths)
+    themes = least_connected(len(centres), np.array(np.nonzero(is_alike)))
+    return (np.unique(themes, return_inverse=True)[1] + 1).tolist()
+
+
+def _labels(tagged: DataFrame, shares: DataFrame) -> DataFrame:
+    """For each ``topic``, the words that add most to how it differs from all notes."""
+    sizes = tagged.groupBy("topic").agg(F.sum("requests").alias("size"))
+    counts = _uses(tagged).groupBy("topic", "word").agg(*measures.totals("requests"))
+    share = F.col("requests") / F.col("size")
+    telling_first = Window.partitionBy("topic").orderBy(
+        F.desc(share * F.log(share / F.col("overall"))), F.desc(share), "word"
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
+    return (
+        counts.join(shares, "word")
+        .join(F.broadcast(sizes), "topic")
+        .withColumn("rank", F.row_number().over(telling_first))
+        .where(F.col("rank") <= _TERMS_PER_LABEL)
+        .groupBy("topic")
+        .agg(F.array_join(in_order, " ").alias("topic_terms"))
+    )

@@ -1,5 +1,6 @@
 """The models on held-out cases, measured here independently of the quality that they report."""
 
+import random
 from datetime import date, timedelta
 
 import numpy as np
@@ -9,6 +10,7 @@ from starload.expected_sql import expected_sql
 from starload.models import forecast, holdout, topics
 from starload.models.queries import FIRST_FORECAST_DAY, HELD_OUT_SINCE
 from starload.models.store import ModelStore
+from starload.sources.scratch import scratch_path
 from starload.sources.snapshot import Snapshot
 from tests.building import facts_of, silver_of, star_of, values
 from tests.comparing import run_sql
@@ -190,3 +192,45 @@ def test_there_are_no_more_topics_than_different_notes(spark, store):
     assert set(
         values(topics.tag_closed_requests(facts_of(spark, *closed), store), "topic")
     ) == {1, 2}
+
+
+def made_up_word(number: int) -> str:
+    return "q" + "".join(chr(ord("a") + int(digit)) for digit in str(number))
+
+
+def test_a_frequent_note_keeps_its_theme_among_very_many_other_words(spark, store):
+    rare = [" ".join(made_up_word(20 * note + n) for n in range(20)) for note in range(1_020)]
+    notes = [*rare, *(f"{note} again twice" for note in rare), *["Sinkhole filled"] * 3_000]
+    facts = facts_of(spark, *({"status": "CLOSED", "closure_reason": note} for note in notes))
+    tagged = topics.tag_closed_requests(facts, store).where("closure_reason = 'Sinkhole filled'")
+    assert set(tagged.first().topic_terms.split()[:2]) == {"sinkhole", "filled"}
+
+
+@pytest.fixture(scope="module")
+def planted(run_ahead):
+    """Nine themes of very different sizes, each a few verbs and objects, among crews and phrases."""
+
+    def tag(spark, seed):
+        chance = random.Random(seed)
+        crews = ["Night shift", "Yard team", "Inspector", "Contractor"]
+        phrases = ["", "photo on file", "caller told", "second visit", "will check next week"]
+        themes = chance.choices(range(9), weights=[12, 8, 4, 3, 2, 2, 1, 1, 1], k=3_000)
+        notes = [
+            " ".join(
+                [chance.choice(crews), made_up_word(10 * theme + chance.randrange(3)), "the"]
+                + [made_up_word(10 * theme + chance.randrange(3, 7)), chance.choice(phrases)]
+            )
+            for theme in themes
+        ]
+        facts = facts_of(spark, *({"status": "CLOSED", "closure_reason": note} for note in notes))
+        store = ModelStore(spark, scratch_path(spark, "model"))
+        tagged = values(topics.tag_closed_requests(facts, store, seed=seed), "request_id", "topic")
+        return {(theme, topic) for theme, (_, topic) in zip(themes, tagged)}
+
+    return run_ahead(test_each_planted_theme_is_one_topic_of_its_own, tag)
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_each_planted_theme_is_one_topic_of_its_own(planted, seed):
+    pairs = planted[(seed,)].result()
+    assert len(pairs) == len({topic for _, topic in pairs}) == 9
