@@ -2,14 +2,49 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starload.audits.integrity import FOREIGN_KEYS
 from starload.cases import has_case_id, last_versions, moment
 from starload.functions.temporal import utc_date
 from starload.operators.extremes import least_rows
 from starload.schemas import CASE_ID, STAGED_AT
 from starload.sources.silver import as_typed
+from starload.sources.warehouse import GOLD_TABLES, Warehouse
+
+
+def gains_of(load: Callable[[], DataFrame], warehouse: Warehouse) -> DataFrame:
+    """Run a load that returns the facts it appended, and tell what each of the tables gained.
+
+    Gives the rows before and after, and the distinct and largest keys after. ``used_keys`` is the
+    number of a dimension's keys that the appended facts hold.
+    """
+    before = {name: warehouse.table(name).read_or_empty().count() for name in GOLD_TABLES}
+    appended = load()
+
+    def gains(name: str) -> DataFrame:
+        stored = warehouse.table(name).read()
+        key = stored.columns[0]
+        roles = [role for role in FOREIGN_KEYS if role.endswith(key)]
+        keys = stored.select(key, F.lit(1).alias("rows"))
+        if roles:
+            keys = keys.union(appended.select(F.explode(F.array(*roles)), F.lit(0)))
+        is_used = (F.min("rows") == 0).alias("is_used")
+        per_key = keys.groupBy(key).agg(F.sum("rows").alias("stored"), is_used).where("stored > 0")
+        return per_key.agg(
+            F.lit(warehouse.target(name)).alias("table_name"),
+            F.lit(before[name]).cast("long").alias("rows_before"),
+            F.coalesce(F.sum("stored"), F.lit(0)).alias("rows_after"),
+            F.count(key).alias("distinct_keys"),
+            F.max(key).alias("largest_key"),
+            F.when(F.lit(bool(roles)), F.count_if("is_used")).alias("used_keys"),
+        )
+
+    return reduce(DataFrame.union, map(gains, GOLD_TABLES))
 
 
 def reconcile(silver: DataFrame, facts: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starload.audits import integrity, loads, quality
+from starload.audits import drift, integrity, loads, quality
 from starload.plans import calendar
 from starload.sources.scratch import materialize
 from starload.sources.snapshot import Snapshot, output_path
@@ -16,6 +16,12 @@ def profile_bronze_columns(spark: SparkSession, folder: str) -> DataFrame:
     return quality.profile(Snapshot(spark, folder).bronze())
 
 
+def extract_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """For ten columns, how the Parquet extract differs from the cases that silver knows."""
+    snapshot = Snapshot(spark, folder)
+    return drift.extract_drift(snapshot.bronze(), snapshot.silver())
+
+
 def request_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """How many silver rows break each quality rule. The rows themselves are written out."""
     silver = Snapshot(spark, folder).silver()

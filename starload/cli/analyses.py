@@ -8,7 +8,7 @@ from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starload.audits import integrity, loads, quality
+from starload.audits import drift, integrity, loads, quality
 from starload.maintenance import silver as versions
 from starload.models import forecast, holdout, topics
 from starload.models.store import ModelStore
@@ -69,6 +69,7 @@ class Inputs:
 ANALYSES: dict[str, Callable[[Inputs], DataFrame]] = {
     # Audits
     "profile_bronze_columns": lambda of: quality.profile(of.bronze),
+    "extract_drift": lambda of: drift.extract_drift(of.bronze, of.silver),
     "request_quality_rules": lambda of: quality.rule_violations(of.silver),
     "offending_rows": lambda of: quality.offending_rows(of.silver),
     "dimension_key_audit": lambda of: integrity.dimension_audit(of.star),

@@ -3,24 +3,28 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from functools import partial
 from typing import Annotated
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starload.audits.loads import gains_of
 from starload.catalog import snapshot_queries
 from starload.cli.analyses import ANALYSES, Inputs
 from starload.dimensions import DIMENSIONS, City
 from starload.maintenance import facts as fact_upkeep
 from starload.maintenance import repairs, summary
 from starload.maintenance import silver as silver_upkeep
+from starload.maintenance.archive import archive_cases
 from starload.plans import calendar, cleaning, facts, layout, members, staging
 from starload.plans import warehouse as whole
 from starload.reports import mart
 from starload.schemas import EPOCH_SILVER, SILVER
+from starload.sources.catalog_tables import CatalogTable
 from starload.sources.extracts import archive_extracts, read_bronze
-from starload.sources.silver import layout_of, read_silver
+from starload.sources.silver import read_silver
 from starload.sources.tables import Table, publish
-from starload.sources.warehouse import Warehouse
+from starload.sources.warehouse import GOLD_TABLES, Warehouse
 from starload.streaming import loads, monitors
 from starload.streaming.feed import Feed
 
@@ -61,7 +65,7 @@ def stage_sound_files(spark: SparkSession, extracts: str, silver: str, *, verdic
 def list_rejects(spark: SparkSession, extracts: str, *, output: str | None = None) -> None:
     """List the malformed lines of CSV extracts by file and line number."""
     checked = staging.check_archive(archive_extracts(spark, extracts))
-    _deliver(cleaning.rejected_lines(checked), output)
+    _deliver(cleaning.rejects(checked), output)
 
 
 def load_calendar(
@@ -70,9 +74,10 @@ def load_calendar(
     *,
     first: date = calendar.FIRST_DAY,
     last: date = calendar.LAST_DAY,
+    tables: list[str] | None = None,
 ) -> None:
-    """Create or extend the date and time dimensions."""
-    calendar.load_calendar(Warehouse(spark, warehouse), first, last)
+    """Create or extend the date and time dimensions. For --tables, see the refresh command."""
+    calendar.load_calendar(_warehouse(spark, warehouse, tables), first, last)
 
 
 def load_dimension(
@@ -83,17 +88,28 @@ def load_dimension(
     *,
     city: str | None = None,
     state: str | None = None,
+    catalog: bool = False,
 ) -> None:
-    """Append silver's new members to one dimension table."""
+    """Append silver's new members to one dimension table: a folder, or with --catalog a name."""
     dimension = _DIMENSIONS[name]
     place = _city(city, state) if dimension.describe else None
-    target = Table(spark, table, dimension.schema)
+    target = (CatalogTable if catalog else Table)(spark, table, dimension.schema)
     members.load_dimension(read_silver(spark, silver), dimension, target, place)
 
 
-def load_facts(spark: SparkSession, silver: str, warehouse: str, *, all_rows: bool = False) -> None:
-    """Append the facts of silver's new cases, or with --all-rows of every row."""
-    target = Warehouse(spark, warehouse)
+def load_facts(
+    spark: SparkSession,
+    silver: str,
+    warehouse: str,
+    *,
+    all_rows: bool = False,
+    tables: list[str] | None = None,
+) -> None:
+    """Append the facts of silver's new cases, or with --all-rows of every row.
+
+    For --tables, see the refresh command.
+    """
+    target = _warehouse(spark, warehouse, tables)
     facts.load_facts(read_silver(spark, silver), target, skip_stored_cases=not all_rows)
 
 
@@ -102,9 +118,27 @@ def build(spark: SparkSession, extracts: str, warehouse: str, *, city: str, stat
     whole.build(extracts, Warehouse(spark, warehouse), City(city, state))
 
 
-def refresh(spark: SparkSession, silver: str, warehouse: str, *, city: str, state: str) -> None:
-    """Load silver's new members and then its new facts."""
-    whole.refresh(read_silver(spark, silver), Warehouse(spark, warehouse), City(city, state))
+def refresh(
+    spark: SparkSession,
+    silver: str,
+    warehouse: str,
+    *,
+    city: str,
+    state: str,
+    tables: list[str] | None = None,
+    show_gains: bool = False,
+) -> None:
+    """Load silver's new members and then its new facts.
+
+    --tables gives single tables a target of their own, as in dim_date=calendar.days or
+    fact_request=/data/facts. A target with a slash is a path, and any other a name in the catalog.
+    """
+    target = _warehouse(spark, warehouse, tables)
+    load = partial(whole.refresh, read_silver(spark, silver), target, City(city, state))
+    if show_gains:
+        _deliver(gains_of(load, target), None)
+    else:
+        load()
 
 
 def convert_silver(spark: SparkSession, silver: str, output: str) -> None:
@@ -125,8 +159,7 @@ def cluster_facts(spark: SparkSession, warehouse: str, *, by: list[str] | None =
 
 def deduplicate(spark: SparkSession, silver: str, output: str) -> None:
     """Write silver without the rows that were staged more than once."""
-    rows = read_silver(spark, silver)
-    Table(spark, output, layout_of(rows)).replace(silver_upkeep.deduplicated(rows))
+    silver_upkeep.write_deduplicated(read_silver(spark, silver), output)
 
 
 def upsert_states(
@@ -163,6 +196,14 @@ def compact_locations(spark: SparkSession, warehouse: str) -> None:
     repairs.compact_locations(Warehouse(spark, warehouse))
 
 
+def archive(
+    spark: SparkSession, silver: str, warehouse: str, output: str, *, closed_before: date
+) -> None:
+    """Move the facts of long-closed cases that silver no longer has to an archive table."""
+    table = Warehouse(spark, warehouse).facts()
+    archive_cases(table, read_silver(spark, silver), output, closed_before)
+
+
 def refresh_summary(spark: SparkSession, silver: str, output: str) -> None:
     """Merge newly staged versions into the summary by day and department."""
     summary.refresh_summary(read_silver(spark, silver), output)
@@ -247,6 +288,15 @@ def query(
     _deliver(_QUERIES[name](spark, snapshot), output)
 
 
+def _warehouse(spark: SparkSession, folder: str, tables: list[str] | None) -> Warehouse:
+    paths, names = {}, {}
+    for table, _, target in (choice.partition("=") for choice in tables or ()):
+        if table not in GOLD_TABLES or not target:
+            raise SystemExit(f"--tables takes TABLE=TARGET, for any of {', '.join(GOLD_TABLES)}")
+        (paths if "/" in target else names)[table] = target
+    return Warehouse(spark, folder, paths, names)
+
+
 def _city(name: str | None, state: str | None) -> City:
     if not (name and state):
         raise SystemExit("loading locations needs --city and --state")

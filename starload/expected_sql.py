@@ -13,6 +13,9 @@ from pathlib import Path
 
 # Columns of new ids. The statement gives the right set of them, but which row gets which is open.
 GENERATED_IDS = {
+    "load_dim_location": "location_key",
+    "assign_surrogate_keys": "location_key",
+    "assign_row_ids": "request_id",
     "load_fact_request": "request_id",
     "upsert_fact_request": "request_id",
     "backfill_fact_months": "request_id",

@@ -8,22 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.maintenance import facts, repairs, silver
+from starload.maintenance.archive import archive_cases
 from starload.maintenance.summary import refresh_summary
 from starload.plans.calendar import load_calendar
-from starload.schemas import EPOCH_SILVER, FACT, STAGED_AT
-from starload.sources.scratch import materialize
+from starload.schemas import FACT, STAGED_AT
 from starload.sources.snapshot import LOAD_TIME, Snapshot, empty_warehouse, output_path
-from starload.sources.tables import Table, publish
+from starload.sources.tables import publish
+from starload.star import FACT_TABLE
 
 BACKFILL_MONTHS = (date(2023, 11, 1), date(2023, 12, 1))
+ARCHIVE_BEFORE = date(2023, 12, 1)
 FIRST_SUMMARY_BEFORE = datetime(2025, 12, 1, tzinfo=timezone.utc)
 
 
 def deduplicate_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Silver without the rows that were staged more than once, and how often each was."""
-    distinct = materialize(silver.deduplicated(Snapshot(spark, folder).silver()))
-    Table(spark, output_path(spark, "silver"), EPOCH_SILVER).replace(distinct)
-    return distinct
+    return silver.write_deduplicated(Snapshot(spark, folder).silver(), output_path(spark, "silver"))
 
 
 def latest_request_state(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,6 +82,15 @@ def compact_dim_location(spark: SparkSession, folder: str) -> DataFrame:
     return repairs.compact_locations(Snapshot(spark, folder).working_copy(), empty_warehouse(spark))
 
 
+def archive_closed_cases(spark: SparkSession, folder: str) -> DataFrame:
+    """Every fact, and whether it was ``archived`` with the cases closed before December 2023."""
+    snapshot = Snapshot(spark, folder)
+    live = snapshot.working_copy(FACT_TABLE).facts()
+    archive = archive_cases(live, snapshot.silver(), output_path(spark, "archive"), ARCHIVE_BEFORE)
+    staying = live.read().withColumn("archived", F.lit(False))
+    return staying.union(archive.read().withColumn("archived", F.lit(True)))
+
+
 def refresh_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The daily summary, built as it stood before December 2025 and then refreshed."""
     versions = Snapshot(spark, folder).silver()

@@ -6,25 +6,45 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from starload.cases import STATE_COLUMNS, has_case_id, last_versions, state_changes
 from starload.functions.text import or_default
 from starload.operators.extremes import greatest_rows, least_rows
-from starload.operators.sizes import across_cores
 from starload.plans import cleaning
 from starload.schemas import AUDIT_COLUMNS, CASE_ID, CONTENT_COLUMNS, SILVER, STAGED_AT
 from starload.sources.scratch import materialize
-from starload.sources.silver import as_typed
-from starload.sources.tables import Table, publish
+from starload.sources.silver import as_typed, layout_of
+from starload.sources.tables import Partitioning, Table, publish
 
 NO_CASE_ID = "no_case_id"
 HISTORY_COLUMNS = ("case_status", "department", "queue")
 
 
 def deduplicated(silver: DataFrame) -> DataFrame:
-    """The first staged of the rows that differ only in audit columns, and their ``copies``."""
+    """The first staged of the rows that differ only in audit columns, and their ``copies``.
+
+    Choosing among whole rows takes two sorts. Usually all rows were staged by one process, so that
+    only their times differ, and the least of those needs none.
+    """
     copies = F.count("*").alias("copies")
-    return least_rows(across_cores(silver), CONTENT_COLUMNS, AUDIT_COLUMNS, copies)
+    others = [name for name in AUDIT_COLUMNS if name != STAGED_AT]
+    if len(silver.select(*others).distinct().take(2)) > 1:
+        return least_rows(silver, CONTENT_COLUMNS, AUDIT_COLUMNS, copies)
+    first = F.min(STAGED_AT).alias(STAGED_AT)
+    grouped = silver.groupBy(*CONTENT_COLUMNS, *others).agg(first, copies)
+    return grouped.selectExpr(*SILVER.names, "copies")
+
+
+def write_deduplicated(silver: DataFrame, path: str) -> DataFrame:
+    """Write the :func:`deduplicated` rows once, and return them read back with their ``copies``.
+
+    The files have silver's 35 columns. The number of copies is in the name of their folder.
+    """
+    by_copies = Partitioning("copies", LongType(), few_values=True)
+    table = Table(silver.sparkSession, path, layout_of(silver), by_copies)
+    table.replace(deduplicated(silver))
+    return table.read()
 
 
 def current_states(silver: DataFrame) -> DataFrame:
@@ -102,7 +122,7 @@ def upsert_extract(
     checked = checked.withColumn(
         cleaning.REJECT_REASON, F.coalesce(cleaning.REJECT_REASON, lacks_id)
     )
-    publish(cleaning.rejected_records(checked), quarantine_path)
+    publish(cleaning.rejects(checked), quarantine_path)
 
     target = Table(bronze.sparkSession, target_path, SILVER)
     incoming = cleaning.accepted_rows(checked, load_time)

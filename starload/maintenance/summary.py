@@ -1,4 +1,10 @@
-"""A stored count of cases by opening day and department, kept current by deltas."""
+"""A stored count of cases by opening day and department, kept current by deltas.
+
+Two tables beside the summary say what it has read. ``<path>_progress`` has the number of versions
+staged in each hour, so a row is noticed whatever its staging time says. ``<path>_counted`` has the
+version of each case that is in the counts. A refresh adds to both under its number, and then
+replaces the summary under that number. If it stops in between, the next one takes the number over.
+"""
 
 from __future__ import annotations
 
@@ -6,65 +12,72 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, LongType, StringType, StructType
 
-from starload.cases import last_versions
+from starload.cases import has_case_id, last_versions, version_order
+from starload.functions.temporal import SECONDS_PER_HOUR
 from starload.functions.text import or_default
 from starload.operators.lookup import lookup
+from starload.operators.numbering import highest
 from starload.schemas import CASE_ID, NOT_AVAILABLE, SILVER, STAGED_AT, fields
 from starload.sources.scratch import materialize, scratch_scope
-from starload.sources.silver import as_typed, layout_of
-from starload.sources.tables import Table
+from starload.sources.silver import as_typed
+from starload.sources.tables import Partitioning, Table
 
 _GROUP = ("open_date", "department")
 _COUNTS = ("cases", "open_cases", "overdue_cases")
-_STATE = ("open_date", "on_time", "case_status", "department")
+_ORDER = version_order(["open_date", "on_time", "case_status", "department"])
 
-# read_through is the last staging time that the counts include, in microseconds since 1970. It is
-# stored in the same files as the counts, so that the two are always published together.
 SUMMARY = StructType(
     fields(DateType(), "open_date")
     + fields(StringType(), "department")
     + fields(LongType(), " ".join(_COUNTS))
     + fields(BooleanType(), "changed")
-    + fields(LongType(), "read_through")
 )
+_PROGRESS = StructType(fields(LongType(), "hour versions"))
+_COUNTED = StructType([SILVER[name] for name in (CASE_ID, *_ORDER)])
+_BY_REFRESH = Partitioning("refresh_no", LongType(), few_values=True)
 
 
 @scratch_scope()
 def refresh_summary(silver: DataFrame, path: str) -> DataFrame:
-    """Merge the versions staged since the last refresh into the summary, and return it.
+    """Merge the versions that silver has gained into the summary, and return it.
 
     A case with new versions is taken out of the group of the version that was counted, and put into
     that of its last one. Only such cases are shuffled. ``changed`` marks the groups whose counts
-    this refresh altered. Silver must grow in order of staging time, as it does by staging.
+    this refresh altered.
     """
-    table = Table(silver.sparkSession, path, SUMMARY)
-    stored = table.read_for_update()
-    read_through = stored.agg(F.max("read_through")).first()[0]
-    counted, waiting = _split_at(silver, read_through)
-    newest = waiting.agg(F.max(F.unix_micros(STAGED_AT))).first()[0]
-    if newest is None:
-        return stored.drop("read_through").withColumn("changed", F.lit(False))
-
-    arrivals = last_versions(waiting, _STATE)
-    if counted is None:
-        deltas = _contributions(arrivals, 1)
-    else:
-        arrivals = materialize(arrivals)
-        earlier = lookup(counted, arrivals.select(CASE_ID), [CASE_ID], "left_semi")
-        outdated = last_versions(earlier, _STATE)
-        deltas = _contributions(arrivals, 1).union(_contributions(outdated, -1))
-
-    table.replace(_merged(stored, deltas).withColumn("read_through", F.lit(newest)))
-    return table.read().drop("read_through")
-
-
-def _split_at(silver: DataFrame, micros: int | None) -> tuple[DataFrame | None, DataFrame]:
-    """Typed silver up to and after a staging time, by filters that reach the files."""
-    if micros is None:
-        return None, as_typed(silver)
-    limit = F.timestamp_micros(F.lit(micros)) if layout_of(silver) is SILVER else micros // 1000
-    is_counted = F.col(STAGED_AT) <= limit
-    return as_typed(silver.where(is_counted)), as_typed(silver.where(~is_counted))
+    spark, path = silver.sparkSession, path.rstrip("/")
+    summary = Table(spark, path, SUMMARY)
+    progress = Table(spark, f"{path}_progress", _PROGRESS, _BY_REFRESH)
+    counted = Table(spark, f"{path}_counted", _COUNTED, _BY_REFRESH)
+    stored, read_so_far = summary.read_for_update(), progress.read_for_update()
+    number, refresh_no = highest(read_so_far, "refresh_no"), F.col("refresh_no")
+    if number == 0 or summary.has_applied(f"refresh-{number}"):
+        number += 1
+
+    hour = F.floor(F.unix_seconds(STAGED_AT) / SECONDS_PER_HOUR).alias("hour")
+    versions = as_typed(silver).where(has_case_id()).select(*_COUNTED.names, hour)
+    gains = materialize(
+        versions.select("hour", F.lit(1).alias("versions"))
+        .union(read_so_far.where(refresh_no < number).select("hour", -F.col("versions")))
+        .groupBy("hour")
+        .agg(F.sum("versions").alias("versions"))
+        .where("versions != 0")
+    )
+    if gains.isEmpty():
+        return stored.withColumn("changed", F.lit(False))
+
+    waiting = lookup(versions, gains, ["hour"], "left_semi").drop("hour")
+    earlier = counted.read_for_update().where(refresh_no < number)
+    touched = lookup(earlier, waiting.select(CASE_ID).distinct(), [CASE_ID], "left_semi")
+    outdated = materialize(last_versions(touched, _ORDER))
+    current = last_versions(waiting.unionByName(outdated), _ORDER)
+    for table, rows in ((counted, current), (progress, gains)):
+        table.replace_partitions(rows.withColumn("refresh_no", F.lit(number)), [number])
+
+    current = counted.read().where(refresh_no == number)
+    deltas = _contributions(current, 1).union(_contributions(outdated, -1))
+    summary.replace(_merged(stored.where(F.lit(number > 1)), deltas), f"refresh-{number}")
+    return summary.read()
 
 
 def _contributions(states: DataFrame, sign: int) -> DataFrame:

@@ -23,7 +23,7 @@ def overdue_requests() -> Column:
 
 
 def overdue_share() -> Column:
-    return (F.col("overdue_requests") / F.col("requests")).alias("overdue_share")
+    return F.try_divide("overdue_requests", "requests").alias("overdue_share")
 
 
 def totals(*names: str) -> list[Column]:

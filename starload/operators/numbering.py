@@ -13,16 +13,24 @@ from starload.sources.scratch import materialize
 _MOST_BROADCAST_FILES = 1_000_000
 
 
+def is_stored(rows: DataFrame) -> bool:
+    """Whether the rows are all those of some Parquet files, so that each has its place in one."""
+    plan = rows._jdf.queryExecution().analyzed()
+    while plan.nodeName() == "Project":
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation" and plan.relation().toString() == "parquet"
+
+
 def with_sequence(rows: DataFrame, name: str, after: int) -> DataFrame:
     """Number the rows ``after + 1``, ``after + 2``, ... in column ``name``.
 
-    The rows are written once, which pins each to a position in a file. Its number is that position
-    plus the rows of the files before. So nothing is shuffled, a retried task gives the same
-    numbers, and sorted input is numbered in its order.
+    A row's number is its position in its file plus the rows of the files before. So nothing is
+    shuffled, and a retried task gives the same numbers. Rows that are not :func:`is_stored` are
+    first written once, and if they are sorted they are numbered in their order.
     """
-    pinned = materialize(rows).select(
+    pinned = (rows if is_stored(rows) else materialize(rows)).select(
         "*",
-        F.col("_metadata.file_name").alias("_file"),
+        F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.row_index").alias("_position"),
     )
     sizes = dict(pinned.groupBy("_file").count().collect())

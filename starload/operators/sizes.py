@@ -4,9 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-_ROW_GROUP_BYTES = 64 * 2**20
-_BYTES_WORTH_A_TASK = 2**18
-
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of the size of the rows, which starts from that of their files."""
@@ -17,15 +14,3 @@ def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return estimated_bytes(rows) <= limit
-
-
-def across_cores(rows: DataFrame) -> DataFrame:
-    """Spread a small load over the cores before costly work on each row; leave a large one be.
-
-    A small load often comes as one Parquet row group, which only one task can read.
-    """
-    size = estimated_bytes(rows)
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
-    if size <= _ROW_GROUP_BYTES and 0 < 2 * len(rows.inputFiles()) < tasks:
-        return rows.repartition(tasks)
-    return rows

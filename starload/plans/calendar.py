@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starload.functions import temporal
 from starload.session import concurrently
-from starload.sources.tables import Table
+from starload.sources.tables import LoadTarget
 from starload.sources.warehouse import Warehouse
 
 # The days that the calendar covers, both included. Facts outside get the unknown date key.
@@ -47,15 +47,24 @@ def times(spark: SparkSession) -> DataFrame:
     )
 
 
+def load_dates(table: LoadTarget, first: date = FIRST_DAY, last: date = LAST_DAY) -> None:
+    """Add the days that a date dimension lacks."""
+    _append_missing(table, dates(table.spark, first, last), "date_key")
+
+
+def load_times(table: LoadTarget) -> None:
+    """Add the seconds that a time dimension lacks."""
+    _append_missing(table, times(table.spark), "time_key")
+
+
 def load_calendar(warehouse: Warehouse, first: date = FIRST_DAY, last: date = LAST_DAY) -> None:
     """Add the days and seconds that the calendar lacks, which on a rerun are none."""
-    spark = warehouse.spark
     loads = [
-        lambda: _append_missing(warehouse.table("dim_date"), dates(spark, first, last), "date_key"),
-        lambda: _append_missing(warehouse.table("dim_time"), times(spark), "time_key"),
+        lambda: load_dates(warehouse.table("dim_date"), first, last),
+        lambda: load_times(warehouse.table("dim_time")),
     ]
-    concurrently(spark, loads)
+    concurrently(warehouse.spark, loads)
 
 
-def _append_missing(table: Table, rows: DataFrame, key: str) -> None:
+def _append_missing(table: LoadTarget, rows: DataFrame, key: str) -> None:
     table.append_if_any(rows.join(table.read_for_update(), key, "left_anti"))

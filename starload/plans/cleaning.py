@@ -65,38 +65,45 @@ def is_rejected() -> Column:
     return F.col(REJECT_REASON).isNotNull()
 
 
-def accepted_rows(
-    checked: DataFrame, load_time: datetime | None = None, tally: Observation | None = None
-) -> DataFrame:
-    """The sound records as silver rows, staged at ``load_time`` or now.
-
-    The numbers ``read`` and ``rejected`` go to ``tally``, or to the session's query listeners.
-    """
-    counted = observed(
-        checked, tally or "staging", read=F.count("*"), rejected=F.count(REJECT_REASON)
-    )
+def accepted_rows(checked: DataFrame, load_time: datetime | None = None) -> DataFrame:
+    """The sound records as silver rows, staged at ``load_time`` or now."""
     columns = cleaned_columns() | audit_columns(load_time)
-    sound = counted.where(~is_rejected())
+    sound = tallied(checked).where(~is_rejected())
     return sound.select(*(columns[name].alias(name) for name in SILVER.names))
 
 
-def rejected_records(checked: DataFrame) -> DataFrame:
-    """The 30 fields of the rejected records, unaltered, and the ``reject_reason``."""
-    return checked.where(is_rejected()).selectExpr(*BRONZE.names, REJECT_REASON)
+def tallied(checked: DataFrame, tally: Observation | None = None) -> DataFrame:
+    """Report the numbers ``read`` and ``rejected`` to ``tally``, or to the query listeners."""
+    return observed(checked, tally or "staging", read=F.count("*"), rejected=F.count(REJECT_REASON))
+
+
+def quarantined_columns(checked: DataFrame) -> list[str]:
+    """What is kept of a rejected record, unaltered, as SQL expressions.
+
+    For a line that is where it came from, the ``line`` and the ``reason``. For a record that came
+    as fields, it is all 30 and the ``reject_reason``.
+    """
+    origin = [name for name in ("file_name", "line_no", "line") if name in checked.columns]
+    return [*origin, f"{REJECT_REASON} AS reason"] if origin else [*BRONZE.names, REJECT_REASON]
+
+
+def rejects(checked: DataFrame) -> DataFrame:
+    """The :func:`quarantined_columns` of the malformed records."""
+    return checked.where(is_rejected()).selectExpr(*quarantined_columns(checked))
 
 
-def rejected_lines(checked: DataFrame) -> DataFrame:
-    """The malformed lines, unaltered, with where they came from and the ``reason``."""
-    origin = [name for name in ("file_name", "line_no") if name in checked.columns]
-    return checked.where(is_rejected()).selectExpr(*origin, "line", f"{REJECT_REASON} AS reason")
+def used_fields() -> dict[str, Column]:
+    """The 27 fields of a record that are staged. A missing id is empty text."""
+    used = {name: F.col(name) for name in BRONZE.names if not name.startswith("unused_")}
+    return used | {CASE_ID: or_default(used[CASE_ID], "")}
 
 
 def cleaned_columns() -> dict[str, Column]:
     """Silver's 30 content columns, computed from a checked record."""
-    columns = {
-        CASE_ID: or_default(F.col(CASE_ID), ""),
-        "closure_reason": truncated(F.col("closure_reason"), NOTE_LENGTH),
-        **{name: standardized(F.col(name)) for name in STANDARDIZED_FIELDS},
+    columns = used_fields()
+    columns |= {
+        "closure_reason": truncated(columns["closure_reason"], NOTE_LENGTH),
+        **{name: standardized(columns[name]) for name in STANDARDIZED_FIELDS},
         **{name: F.col(_parsed(name)) for name in PARSERS},
     }
     for name in SILVER_MOMENTS:

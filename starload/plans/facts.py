@@ -9,12 +9,13 @@ from starload.cases import moment
 from starload.dimensions import DIMENSIONS
 from starload.operators.lookup import lookup
 from starload.operators.metrics import observed
-from starload.operators.numbering import highest, with_sequence
-from starload.operators.sizes import across_cores
+from starload.operators.numbering import highest, is_stored, with_sequence
 from starload.plans import keys
 from starload.schemas import CASE_ID, FACT, UNKNOWN_KEY
+from starload.sources.scratch import scratch_scope
 from starload.sources.silver import as_typed
 from starload.sources.warehouse import Warehouse
+from starload.star import FACT_TABLE
 
 
 def with_fact_attributes(silver: DataFrame) -> DataFrame:
@@ -31,7 +32,7 @@ def with_fact_attributes(silver: DataFrame) -> DataFrame:
 def resolve_facts(
     silver: DataFrame, warehouse: Warehouse, drawn_from: DataFrame | None = None
 ) -> DataFrame:
-    """One fact for each silver row, as yet without a ``request_id``.
+    """One fact for each silver row, with a ``request_id`` only if the row has one.
 
     Fails if one of the six dimensions is missing. ``drawn_from`` is the silver from which the rows
     were picked, which is cheaper to inspect than they are.
@@ -41,7 +42,20 @@ def resolve_facts(
     rows = with_fact_attributes(observed(rows, "unknown-keys", **misses))
     rows = keys.with_date_keys(rows, warehouse.table("dim_date").read())
     rows = keys.with_time_keys(rows, warehouse.table("dim_time").read())
-    return rows.selectExpr(*FACT.names[1:])
+    return rows.selectExpr(*(FACT.names if "request_id" in silver.columns else FACT.names[1:]))
+
+
+def numbered_facts(
+    silver: DataFrame, warehouse: Warehouse, after: int, drawn_from: DataFrame | None = None
+) -> DataFrame:
+    """The facts of :func:`resolve_facts`, with the request ids that follow ``after``.
+
+    Whole silver files give their rows' numbers themselves, so their facts are written only once.
+    Rows that were picked from them are pinned first, as facts, which are narrower.
+    """
+    if is_stored(silver):
+        return resolve_facts(with_sequence(silver, "request_id", after), warehouse, silver)
+    return with_sequence(resolve_facts(silver, warehouse, drawn_from), "request_id", after)
 
 
 def load_facts(
@@ -53,12 +67,12 @@ def load_facts(
     ``skip_stored_cases`` every row is appended. Request ids continue from the largest stored one
     without gaps.
     """
-    table = warehouse.facts()
+    table = warehouse.table(FACT_TABLE)
     stored = table.read_for_update()
-    waiting = across_cores(silver)
-    if skip_stored_cases:
-        waiting = lookup(waiting, stored.select(CASE_ID).distinct(), [CASE_ID], "left_anti")
-    resolved = resolve_facts(waiting, warehouse, drawn_from=silver)
-    facts = with_sequence(resolved, "request_id", after=highest(stored, "request_id"))
-    table.append_if_any(facts)
-    return facts.selectExpr(*FACT.names)
+    last_id, waiting = highest(stored, "request_id"), silver
+    if skip_stored_cases and (last_id or not stored.isEmpty()):
+        waiting = lookup(silver, stored.select(CASE_ID).distinct(), [CASE_ID], "left_anti")
+    with scratch_scope():
+        facts = numbered_facts(waiting, warehouse, last_id, drawn_from=silver)
+        table.append_if_any(facts, as_many_as=waiting if is_stored(waiting) else facts)
+    return table.read().where(F.col("request_id") > last_id).selectExpr(*FACT.names)

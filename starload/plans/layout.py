@@ -33,7 +33,7 @@ def write_silver_by_year(silver: DataFrame, path: str) -> DataFrame:
     """
     schema = layout_of(silver)
     by_year = BY_YEAR if schema is SILVER else _BY_YEAR_OF_EPOCH_DAY
-    table = Table(silver.sparkSession, path, schema, by_year)
+    table = Table(silver.sparkSession, path, schema, replace(by_year, few_values=True))
     table.replace_partitions(silver)
     return table.read()
 

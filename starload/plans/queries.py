@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
+from starload.audits.loads import gains_of
 from starload.dimensions import LOCATION, LOCATION_DTL, REQUEST_DTL, SOURCE, Dimension
 from starload.plans import cleaning, layout, staging
 from starload.plans.calendar import load_calendar
@@ -22,8 +25,13 @@ from starload.sources.snapshot import (
     output_path,
 )
 from starload.sources.tables import Table, publish
+from starload.sources.warehouse import GOLD_TABLES
 from starload.star import FACT_TABLE
 
+CATALOG_NAMES = {
+    name: f"fact.{name}" if name == FACT_TABLE else f"dimensions.{name}" for name in GOLD_TABLES
+}
+
 
 def stage_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Silver, as staged from the CSV extracts."""
@@ -44,7 +52,7 @@ def stage_from_parquet(spark: SparkSession, folder: str) -> DataFrame:
 def stage_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """The quarantined lines, by file and line number, with the reason for each."""
     checked = staging.check_archive(Snapshot(spark, folder).lines())
-    return publish(cleaning.rejected_lines(checked), output_path(spark, "quarantine"))
+    return publish(cleaning.rejects(checked), output_path(spark, "quarantine"))
 
 
 def stage_strict_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,6 +106,15 @@ def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.star().denormalized(appended)
 
 
+def load_catalog_tables(
+    spark: SparkSession, folder: str, names: Mapping[str, str] = CATALOG_NAMES
+) -> DataFrame:
+    """What each table gains when the star, kept in named catalog tables, is refreshed."""
+    snapshot = Snapshot(spark, folder)
+    warehouse = snapshot.catalog_copy(names)
+    return gains_of(lambda: refresh(snapshot.silver(), warehouse, CITY), warehouse)
+
+
 def lookup_narrow_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Each row's keys when the second street and the department are ignored, and how many fit."""
     snapshot = Snapshot(spark, folder)

@@ -4,7 +4,7 @@ WITH split AS (
         nullif(CASE WHEN x[1] = '"' THEN replace(x[2:-2], '""', '"') ELSE x END, '')
         FOR x IN regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1)
     ] AS f
-    FROM {{skip_header}}
+    FROM {{data_lines}}
 )
 SELECT file_name, line_no, line,
     len(f) = 30 AND regexp_full_match(',' || line, '(,("([^"]|"")*"|[^",][^,]*|))*') AS is_whole,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -15,7 +16,7 @@ from starload.operators.numbering import highest
 from starload.plans import cleaning
 from starload.schemas import SILVER, fields
 from starload.sources import extracts
-from starload.sources.tables import Partitioning, Table, empty_rows, publish
+from starload.sources.tables import Diversion, Partitioning, Table, publish
 
 VERDICTS = StructType(
     fields(StringType(), "file_name")
@@ -24,6 +25,9 @@ VERDICTS = StructType(
     + fields(LongType(), "rows_written")
 )
 
+# The column of silver in which a rejected record travels, packed, until it is set apart.
+_PARCEL = "closure_reason"
+
 
 class MalformedExtractError(ValueError):
     """Strict staging met a record that it cannot accept."""
@@ -57,8 +61,7 @@ def stage_extracts(
     the ``change_id`` of a finished run: then it reads nothing.
     """
     checked = cleaning.check_lines(extracts.read_extracts(spark, input_path))
-    rejects = cleaning.rejected_lines(checked)
-    return _stage(checked, rejects, silver_path, quarantine_path, load_time, strict, change_id)
+    return _stage(checked, silver_path, quarantine_path, load_time, strict, change_id)
 
 
 def stage_bronze(
@@ -71,8 +74,7 @@ def stage_bronze(
 ) -> StagingCounts:
     """The same as :func:`stage_extracts`, for an extract that was delivered as Parquet."""
     checked = cleaning.check_bronze(extracts.read_bronze(spark, input_path))
-    rejects = cleaning.rejected_records(checked)
-    return _stage(checked, rejects, silver_path, quarantine_path, load_time, strict)
+    return _stage(checked, silver_path, quarantine_path, load_time, strict)
 
 
 def check_archive(archive: DataFrame) -> DataFrame:
@@ -135,31 +137,54 @@ def stage_sound_files(
     return latest.drop("load_no")
 
 
+def in_one_pass(
+    checked: DataFrame,
+    quarantine: Callable[[DataFrame], None],
+    load_time: datetime | None = None,
+    tally: Observation | None = None,
+) -> tuple[DataFrame, Diversion]:
+    """The rows to write to silver, and the diversion that hands the rejects to ``quarantine``.
+
+    So the records are read and parsed once, however many of them are malformed.
+    """
+    reject = F.expr(f"struct({', '.join(cleaning.quarantined_columns(checked))})")
+    reject_type = checked.select(reject).schema[0].dataType
+    columns = cleaning.cleaned_columns() | cleaning.audit_columns(load_time)
+    columns[_PARCEL] = F.when(cleaning.is_rejected(), F.to_json(reject)).otherwise(columns[_PARCEL])
+    rows = cleaning.tallied(checked, tally).select(
+        *(columns[name].alias(name) for name in SILVER.names), cleaning.REJECT_REASON
+    )
+
+    def unpack(diverted: DataFrame) -> None:
+        quarantine(diverted.select(F.inline(F.array(F.from_json(_PARCEL, reject_type)))))
+
+    return rows, Diversion(cleaning.is_rejected(), unpack)
+
+
 def _stage(
     checked: DataFrame,
-    rejects: DataFrame,
     silver_path: str,
     quarantine_path: str,
     load_time: datetime | None,
     strict: bool,
     change_id: str | None = None,
 ) -> StagingCounts:
-    """Records are counted while silver is written, so a sound extract is read only once."""
     silver = Table(checked.sparkSession, silver_path, SILVER)
     if change_id and silver.has_applied(change_id):
         return StagingCounts(accepted=0, rejected=0)
-    tally = Observation()
+    tally, quarantined = Observation(), None
+
+    def quarantine(rejects: DataFrame) -> None:
+        nonlocal quarantined
+        if strict and (count := tally.get["rejected"]):
+            raise MalformedExtractError(f"{count} malformed records, such as {rejects.first()}")
+        quarantined = publish(rejects, quarantine_path)
 
     def account_for_every_record(written: DataFrame) -> None:
-        read, rejected = tally.get["read"], tally.get["rejected"]
-        if strict and rejected:
-            raise MalformedExtractError(f"{rejected} malformed records, such as {rejects.first()}")
-        none = empty_rows(written.sparkSession, rejects.schema)
-        quarantined = publish(rejects if rejected else none, quarantine_path)
-        kept = written.select().union(quarantined.select()).count()
+        read, kept = tally.get["read"], written.select().union(quarantined.select()).count()
         if kept != read:
             raise UnbalancedLoadError(f"read {read} records, but staged and quarantined {kept}")
 
-    accepted = cleaning.accepted_rows(checked, load_time, tally)
-    silver.replace(accepted, change_id, check=account_for_every_record)
+    rows, diversion = in_one_pass(checked, quarantine, load_time, tally)
+    silver.replace(rows, change_id, account_for_every_record, diversion)
     return StagingCounts(tally.get["read"] - tally.get["rejected"], tally.get["rejected"])

@@ -27,12 +27,13 @@ from starload.sources.warehouse import Warehouse
 
 @scratch_scope()
 def load_dimensions(silver: DataFrame, warehouse: Warehouse, city: City) -> None:
-    """Extend the four attribute dimensions, and make the calendar if it is missing."""
+    """Extend the four attribute dimensions, and make the calendar if it is missing or empty."""
     loads = [
-        partial(load_dimension, silver, dimension, warehouse.dimension(dimension), city)
+        partial(load_dimension, silver, dimension, warehouse.table(dimension.name), city)
         for dimension in DIMENSIONS
     ]
-    if not all(warehouse.table(name).exists() for name in ("dim_date", "dim_time")):
+    calendar = (warehouse.table(name).read_for_update() for name in ("dim_date", "dim_time"))
+    if any(table.isEmpty() for table in calendar):
         loads.append(partial(load_calendar, warehouse))
     concurrently(warehouse.spark, loads)
 

@@ -40,11 +40,18 @@ def by_district(star: Star) -> DataFrame:
     areas = ("city_council_district", "ward", "precinct")
     by_key = _counted(star.facts.groupBy("location_dtl_key"))
     level = (len(areas) - F.bit_count(F.grouping_id())).cast("long")
-    return (
+    rolled_up = (
         star.with_attributes(by_key, *areas, aggregated=True)
         .rollup(*areas)
         .agg(level.alias("level"), *measures.totals(*_COUNTS))
-        .select("level", *areas, *_COUNTS, measures.overdue_share())
+    )
+    # A rollup of no rows has no total, so an empty one is added to it.
+    zeros = (F.col("id").alias(name) for name in ("level", *_COUNTS))
+    return (
+        rolled_up.unionByName(by_key.sparkSession.range(1).select(*zeros), allowMissingColumns=True)
+        .groupBy("level", *areas)
+        .agg(*measures.totals(*_COUNTS))
+        .select("*", measures.overdue_share())
     )
 
 

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -11,8 +15,8 @@ from starload.sources.scratch import materialize
 
 _HEADER = ",".join(BRONZE.names)
 
-# Makes the CSV source pass lines through whole, by choosing special characters that no line can
-# hold. Unlike the text source it skips each file's header, however the file is split into tasks.
+# Makes the CSV writer pass lines through whole, by choosing special characters that no line can
+# hold. Unlike the text writer it starts each file with a header.
 _WHOLE_LINES = {
     "header": True,
     "sep": "\n",
@@ -34,7 +38,7 @@ _HEADER_LINE = rf'(?i)\A("?){CASE_ID}\1(?:,|\z)'
 def read_extracts(spark: SparkSession, path: str) -> DataFrame:
     """``file_name`` and ``line`` of the data lines of the CSV files in a folder or glob.
 
-    A file's first line that is not blank is its header, whatever it says.
+    Line 1 of each file is its header, whatever it says, and also if it is blank.
     """
     return _scan_lines(spark.read, path)
 
@@ -90,8 +94,7 @@ def restore_extracts(archive: DataFrame, path: str) -> None:
 
 def is_archived_data_line() -> Column:
     """Whether a line of the archive is neither blank nor a header."""
-    line = F.col("line")
-    return (F.col("line_no") != 1) & ~line.rlike(_BLANK_LINE) & ~line.rlike(_HEADER_LINE)
+    return _is_data_line(is_first=F.col("line_no") == 1)
 
 
 def is_whole_record() -> Column:
@@ -125,8 +128,32 @@ def without_header_rows(bronze: DataFrame) -> DataFrame:
     return bronze.where(~F.lower(CASE_ID).eqNullSafe(CASE_ID))
 
 
+def _is_data_line(is_first: Column) -> Column:
+    return ~is_first & ~F.col("line").rlike(_BLANK_LINE) & ~F.col("line").rlike(_HEADER_LINE)
+
+
 def _scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    # The one column is named like the usual header, so Spark warns only of headers that differ.
-    reader = reader.schema(f"`{_HEADER}` STRING").options(recursiveFileLookup=True, **_WHOLE_LINES)
-    lines = reader.csv(path).select("_metadata.file_path", "*").toDF("file_name", "line")
-    return lines.where(~F.col("line").rlike(_HEADER_LINE))
+    lines = reader.text(path, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("value").alias("line"),
+        (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
+    )
+    marked = lines.mapInArrow(_mark_first_lines, "file_name STRING, line STRING, is_first BOOLEAN")
+    return marked.where(_is_data_line(F.col("is_first"))).drop("is_first")
+
+
+def _mark_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Line 1 is the first that a task reads of a file's first split.
+
+    No built-in function tells that without a shuffle, and the CSV source takes the first line that
+    is not blank for the header.
+    """
+    begun = set()
+    for batch in batches:
+        files = batch["file_name"].dictionary_encode()
+        early = np.flatnonzero(batch["in_first_split"].to_numpy(zero_copy_only=False))
+        is_first = np.zeros(len(batch), bool)
+        for row in early[np.unique(files.indices.to_numpy()[early], return_index=True)[1]]:
+            is_first[row] = files[row].as_py() not in begun
+            begun.add(files[row].as_py())
+        yield batch.select(["file_name", "line"]).append_column("is_first", pa.array(is_first))

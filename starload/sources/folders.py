@@ -15,14 +15,17 @@ class Folder:
         self.path = str(path).rstrip("/")
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self._spark, f"{self.path}/{name}")
+        return self.with_path(f"{self.path}/{name}")
+
+    def with_path(self, path: str) -> Folder:
+        return Folder(self._spark, path)
 
     @property
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
     def sibling(self, name: str) -> Folder:
-        return Folder(self._spark, self.path.removesuffix(self.name) + name)
+        return self.with_path(self.path.removesuffix(self.name) + name)
 
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
@@ -34,18 +37,36 @@ class Folder:
         """The entries that Spark's readers would see; none if the folder is missing."""
         if not self._file_system.isDirectory(self._hadoop_path):
             return []
-        entries = self._file_system.listStatus(self._hadoop_path)
-        names = sorted(entry.getPath().getName() for entry in entries)
+        paths = self._paths_of(self._file_system.listStatus(self._hadoop_path))
+        names = (path.rpartition("/")[2] for path in paths)
         return [self / name for name in names if not name.startswith(("_", "."))]
 
+    def matches(self) -> list[Folder]:
+        """What this path matches as a glob, by full URI."""
+        paths = self._paths_of(self._file_system.globStatus(self._hadoop_path))
+        return [self.with_path(path) for path in paths]
+
     def move_to(self, target: Folder) -> None:
         """Rename to ``target``, which must not exist."""
         if target.exists():
             raise FileExistsError(target.path)
         self._file_system.mkdirs(target._hadoop_path.getParent())
+        self.rename(target)
+
+    def rename(self, target: Folder) -> None:
+        """The same in one call, if ``target`` is known to be a new name in an existing folder."""
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    def _paths_of(self, statuses) -> list[str]:
+        """The sorted paths of a listing, fetched from the JVM at once and not one by one."""
+        if not statuses:
+            return []
+        jvm = self._spark._jvm
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        joined = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(joined.split("\0"))
+
     @cached_property
     def _hadoop_path(self):
         return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self.path)

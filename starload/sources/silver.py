@@ -8,17 +8,33 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
+from starload.operators.sizes import estimated_bytes
 from starload.schemas import EPOCH_SILVER, SILVER, SILVER_MOMENTS, STAGED_AT
-from starload.sources.tables import conform
+from starload.sources.folders import Folder
+from starload.sources.tables import as_if_complete, conform, pending_changes
 
 _DATES = tuple(f"{moment}_date" for moment in SILVER_MOMENTS)
 _INSTANTS = (STAGED_AT, "db_modified_datetime")
 
 
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
-    """The silver files in a folder or glob, with the declared schema of the layout they have."""
-    schema = layout_of(spark.read.parquet(path))
-    return conform(spark.read.schema(schema).parquet(path), schema)
+    """The silver files in a folder or glob, with the declared schema of the layout they have.
+
+    A change whose files are not all moved in is read as if it were complete, so a load never sees
+    only some versions of a case. If its writer is still running and moves a file that was listed,
+    reading fails and can be repeated.
+    """
+    pattern = Folder(spark, path)
+    pending = list(pending_changes(pattern))
+    paths = as_if_complete(pattern, pending) or [path]
+    reader = spark.read.option("recursiveFileLookup", bool(pending))
+    listed = reader.parquet(*paths)
+    was_overtaken = not pending and any(pending_changes(pattern))
+    silver = reader.schema(layout_of(listed)).parquet(*paths)
+    # A change that began during the first listing is either still pending, or shows in the second.
+    if was_overtaken or estimated_bytes(silver) != estimated_bytes(listed):
+        return read_silver(spark, path)
+    return conform(silver, layout_of(listed))
 
 
 def stream_silver(

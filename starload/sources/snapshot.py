@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime, timezone
 from functools import partial
 
@@ -29,6 +30,8 @@ _SCHEMAS = {
 STAR_TABLES = tuple(_STAR_SCHEMAS)
 TABLES = tuple(_SCHEMAS)
 
+_TRIAL_COMMENT = "Copies of a snapshot for trying out starload"
+
 
 class Snapshot:
     """A folder that holds ``<name>.parquet`` for each of ``TABLES``."""
@@ -72,6 +75,27 @@ class Snapshot:
         concurrently(self.spark, copies)
         return warehouse
 
+    def catalog_copy(self, names: Mapping[str, str]) -> Warehouse:
+        """A new warehouse with copies of the star, known to the catalog as ``database.table``.
+
+        The databases must be new, or be those of an earlier copy. That one's tables are external,
+        so giving their names to the new ones removes no file.
+        """
+        spark, copy = self.spark, self.working_copy(*STAR_TABLES)
+        for table, name in names.items():
+            database = name.rpartition(".")[0]
+            if not spark.catalog.databaseExists(database):
+                spark.sql(
+                    "CREATE DATABASE IDENTIFIER(?) COMMENT ? LOCATION ?",
+                    [database, _TRIAL_COMMENT, scratch_path(spark, "database")],
+                )
+            if spark.catalog.getDatabase(database).description != _TRIAL_COMMENT:
+                raise FileExistsError(f"the database {database} is in use; choose other names")
+            spark.sql("DROP TABLE IF EXISTS IDENTIFIER(?)", [name])
+            if table in STAR_TABLES:
+                spark.catalog.createTable(name, copy.path(table), "parquet", _SCHEMAS[table])
+        return Warehouse(spark, copy.location, names=names)
+
     def without_facts(self) -> Warehouse:
         """A new warehouse that reads the dimensions in place and has no fact table yet."""
         in_place = {dimension.name: self.path(dimension.name) for dimension in DIMENSIONS}

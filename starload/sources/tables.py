@@ -18,20 +18,29 @@ A table has one writer at a time, and needs a file system that renames folders a
 from __future__ import annotations
 
 import logging
+import re
 import uuid
-from collections.abc import Callable, Iterable
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import BooleanType, DataType, StructField, StructType
 
+from starload.session import temporary_settings
 from starload.sources.folders import Folder
 
 _log = logging.getLogger(__name__)
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _APPEND, _REPLACE, _REPLACE_PARTITIONS = "append", "replace", "partitions"
+_IN_CHANGES = re.compile(r"/_[^/]*\.changes(/|$)")
+_ROOT = re.compile(r"(\w+:(//[^/]*)?)?")
+_RENAMES_AT_ONCE = 32
+# Lets a task write to a few partitions side by side, instead of first sorting all its rows.
+_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
 
 class MissingTableError(FileNotFoundError):
@@ -43,11 +52,13 @@ class Partitioning:
     """A partition column, and the SQL expression that fills it for rows that lack it.
 
     Its values must be plain enough to stand in a folder's name unescaped, like years or months.
+    Rows with ``few_values`` are written without being sorted by them.
     """
 
     column: str
     data_type: DataType
     expression: str | None = None
+    few_values: bool = False
 
     def add_to(self, rows: DataFrame) -> DataFrame:
         if self.column in rows.columns:
@@ -63,7 +74,57 @@ class Partitioning:
         return value.isin([name.partition("=")[2] for name in folder_names])
 
 
-class Table:
+@dataclass(frozen=True)
+class Diversion:
+    """Rows that are written in the same pass as a change, but go to ``take`` and not to the table.
+
+    ``take`` runs before the change is decided, and may raise to stop it.
+    """
+
+    condition: Column
+    take: Callable[[DataFrame], None]
+
+
+class LoadTarget(ABC):
+    """What a load needs of the table that it appends to, wherever that is kept."""
+
+    spark: SparkSession
+    schema: StructType
+
+    @abstractmethod
+    def exists(self) -> bool:
+        """Whether the table has been created."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The rows stored now. Later appends do not show in the returned DataFrame."""
+
+    @abstractmethod
+    def append(self, rows: DataFrame) -> None:
+        """Add rows, creating the table if needed."""
+
+    @abstractmethod
+    def recover(self) -> None:
+        """Finish what a stopped writer has left unfinished."""
+
+    def read_or_empty(self) -> DataFrame:
+        return self.read() if self.exists() else empty_rows(self.spark, self.schema)
+
+    def read_for_update(self) -> DataFrame:
+        """The rows as the table's writer must see them: recovered, and empty if it is missing."""
+        self.recover()
+        return self.read_or_empty()
+
+    def append_if_any(self, rows: DataFrame, as_many_as: DataFrame | None = None) -> None:
+        """Append, but leave no empty file behind in a table that already exists.
+
+        If the rows are costly to compute, ``as_many_as`` is inspected in their place.
+        """
+        if not (self.exists() and (rows if as_many_as is None else as_many_as).isEmpty()):
+            self.append(rows)
+
+
+class Table(LoadTarget):
     """A Parquet folder with a declared schema."""
 
     def __init__(
@@ -80,8 +141,7 @@ class Table:
             added = StructField(partitioning.column, partitioning.data_type)
             self.schema = StructType([*schema.fields, added])
         self._folder = Folder(spark, path)
-        # Readers of the parent folder skip names that start with "_", unless they contain "=".
-        self._changes = self._folder.sibling(f"_{self._folder.name.replace('=', '-')}.changes")
+        self._changes = _changes_of(self._folder)
 
     @property
     def path(self) -> str:
@@ -107,14 +167,6 @@ class Table:
             rows = rows.where(~self.partitioning.lies_in(outdated))
         return rows.union(self._scan(change / "new"))
 
-    def read_or_empty(self) -> DataFrame:
-        return self.read() if self.exists() else empty_rows(self.spark, self.schema)
-
-    def read_for_update(self) -> DataFrame:
-        """The rows as the table's writer must see them: recovered, and empty if it is missing."""
-        self.recover()
-        return self.read_or_empty()
-
     def stored_partition_column(self) -> str | None:
         """The column by which the stored files are partitioned, if they are."""
         folder, _ = self._readable()
@@ -126,27 +178,25 @@ class Table:
         self.recover()
         return (self._changes / "done" / change_id).exists()
 
-    def append(self, rows: DataFrame, change_id: str | None = None) -> None:
+    def append(
+        self, rows: DataFrame, change_id: str | None = None, diversion: Diversion | None = None
+    ) -> None:
         """Add rows, creating the table if needed. A named change is made at most once."""
         self._require_declared_layout()
-        self._change(_APPEND, rows, change_id)
-
-    def append_if_any(self, rows: DataFrame) -> None:
-        """Append, but leave no empty file behind in a table that already exists."""
-        if not (self.exists() and rows.isEmpty()):
-            self.append(rows)
+        self._change(_APPEND, rows, change_id, diversion=diversion)
 
     def replace(
         self,
         rows: DataFrame,
         change_id: str | None = None,
         check: Callable[[DataFrame], None] | None = None,
+        diversion: Diversion | None = None,
     ) -> None:
         """Swap all rows for new ones, which may be computed from the old.
 
         ``check`` is shown the written rows before they are published, and may raise to stop that.
         """
-        self._change(_REPLACE, rows, change_id, check)
+        self._change(_REPLACE, rows, change_id, check, diversion)
 
     def replace_partitions(
         self, rows: DataFrame, values: Iterable[object] = (), change_id: str | None = None
@@ -205,13 +255,17 @@ class Table:
         rows: DataFrame,
         change_id: str | None = None,
         check: Callable[[DataFrame], None] | None = None,
+        diversion: Diversion | None = None,
         partition_folders: Iterable[str] = (),
     ) -> None:
         draft = self._changes / "drafts" / uuid.uuid4().hex
         change_id = change_id or draft.name
         if self.has_applied(change_id):
             return
-        self._write(rows, draft / "new")
+        if diversion:
+            diversion.take(self._write_apart(rows, diversion.condition, draft))
+        else:
+            self._write(rows, draft / "new")
         for name in partition_folders:
             (draft / "new" / name).create()
         if check:
@@ -220,10 +274,25 @@ class Table:
         self.recover()
 
     def _write(self, rows: DataFrame, folder: Folder) -> None:
+        layout = self.partitioning
+        rows = conform(layout.add_to(rows) if layout else rows, self.schema)
+        settings = _WITHOUT_SORTING if layout and layout.few_values else {}
+        with temporary_settings(rows.sparkSession, settings):
+            rows.write.parquet(folder.path, partitionBy=layout.column if layout else None)
+
+    def _write_apart(self, rows: DataFrame, is_diverted: Column, draft: Folder) -> DataFrame:
+        """Write all rows once, make those that stay the draft, and return the others."""
         if self.partitioning:
-            rows = self.partitioning.add_to(rows)
-        column = self.partitioning.column if self.partitioning else None
-        conform(rows, self.schema).write.parquet(folder.path, partitionBy=column)
+            raise ValueError("rows cannot be diverted from a partitioned table")
+        layout, parts = Partitioning("diverted", BooleanType(), few_values=True), draft / "parts"
+        both = Table(self.spark, parts.path, self.schema, layout)
+        both._write(rows.withColumn(layout.column, is_diverted), parts)
+        staying, diverted = (parts / layout.folder_name(value) for value in ("false", "true"))
+        if staying.exists():
+            staying.move_to(draft / "new")
+        else:
+            self._write(empty_rows(self.spark, self.schema), draft / "new")
+        return self._scan(diverted) if diverted.exists() else empty_rows(self.spark, self.schema)
 
     def _scan(self, folder: Folder) -> DataFrame:
         return conform(self.spark.read.schema(self.schema).parquet(folder.path), self.schema)
@@ -258,6 +327,42 @@ def publish(rows: DataFrame, path: str, partitioning: Partitioning | None = None
     return table.read()
 
 
+def pending_changes(pattern: Folder) -> Iterator[tuple[Folder, Folder, str]]:
+    """The unfinished changes of the tables that a path or glob names, or names parts of.
+
+    Gives each with the folder of its table, and the part of the pattern below that folder.
+    """
+    steps = pattern.path.split("/")
+    # A table's files lie at most two levels down, below their partition.
+    for end in range(len(steps), max(len(steps) - 3, 0), -1):
+        tables = pattern.with_path("/".join(steps[:end]))
+        if _ROOT.fullmatch(tables.path):
+            return
+        for change in (_changes_of(tables) / "pending" / "*").matches():
+            above, changes = change.path.rsplit("/", 3)[:2]
+            is_literal = changes == _changes_of(tables).name
+            name = tables.name if is_literal else changes[1:].removesuffix(".changes")
+            yield change, pattern.with_path(f"{above}/{name}"), "/".join(steps[end:])
+
+
+def as_if_complete(pattern: Folder, pending: Iterable[tuple[Folder, Folder, str]]) -> list[str]:
+    """The paths that hold what a path or glob will match once its changes are moved in."""
+    paths = [match.path for match in pattern.matches() if not _IN_CHANGES.search(match.path)]
+    for change, table, below in pending:
+        new, outdated = change / "new", []
+        if change.name.startswith(_REPLACE_PARTITIONS):
+            outdated = [table / partition.name for partition in new.children()]
+            if table.path in paths:
+                paths.remove(table.path)
+                paths += [partition.path for partition in table.children()]
+        elif change.name.startswith(_REPLACE) and new.exists():
+            outdated = [table]
+        prefixes = tuple(f"{folder.path}/" for folder in outdated)
+        paths = [path for path in paths if not f"{path}/".startswith(prefixes)]
+        paths += [match.path for match in (new / below).matches()]
+    return paths
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The schema's columns, in its order and with its types."""
     wanted = [(field.name, field.dataType.simpleString()) for field in schema]
@@ -272,6 +377,11 @@ def empty_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return conform(nothing, schema)
 
 
+def _changes_of(table: Folder) -> Folder:
+    # Readers of the parent folder skip names that start with "_", unless they contain "=".
+    return table.sibling(f"_{table.name.replace('=', '-')}.changes")
+
+
 def _swap(new: Folder, live: Folder, displaced: Folder) -> None:
     if not new.exists():
         return
@@ -281,8 +391,20 @@ def _swap(new: Folder, live: Folder, displaced: Folder) -> None:
 
 
 def _merge(new: Folder, live: Folder) -> None:
-    if live.exists():
-        for entry in new.children():
-            _merge(entry, live / entry.name)
-    else:
+    """Move files in many at a time, each with one call. A new folder is moved as a whole."""
+    if not live.exists():
         new.move_to(live)
+        return
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        renames = [pool.submit(entry.rename, target) for entry, target in _moves(new, live)]
+    for rename in renames:
+        rename.result()
+
+
+def _moves(new: Folder, live: Folder) -> Iterator[tuple[Folder, Folder]]:
+    for entry in new.children():
+        target = live / entry.name
+        if "=" in entry.name and target.exists():
+            yield from _moves(entry, target)
+        else:
+            yield entry, target

@@ -9,7 +9,8 @@ from pyspark.sql.types import LongType, StringType
 
 from starload import schemas
 from starload.dimensions import DIMENSIONS, Dimension
-from starload.sources.tables import Partitioning, Table
+from starload.sources.catalog_tables import CatalogTable
+from starload.sources.tables import LoadTarget, Partitioning, Table
 from starload.star import FACT_TABLE, Star
 
 BY_YEAR = Partitioning("open_year", LongType(), "year(open_date)")
@@ -21,31 +22,51 @@ _DIMENSION_SCHEMAS = {
     "dim_time": schemas.DIM_TIME,
     **{dimension.name: dimension.schema for dimension in DIMENSIONS},
 }
+GOLD_TABLES = (*_DIMENSION_SCHEMAS, FACT_TABLE)
 
 
 class Warehouse:
-    """A folder with one table per name. ``paths`` places single tables somewhere else."""
+    """A folder with one table per name.
 
-    def __init__(self, spark: SparkSession, location: str, paths: Mapping[str, str] | None = None):
+    ``paths`` places single tables somewhere else, and ``names`` makes them tables of the session's
+    catalog. The batch loads and all readers take either kind. Jobs that rewrite a table, and the
+    streaming fact load, need it by its path.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        paths: Mapping[str, str] | None = None,
+        names: Mapping[str, str] | None = None,
+    ):
         self.spark = spark
         self.location = str(location).rstrip("/")
-        self._paths = dict(paths or {})
+        self._paths, self._names = dict(paths or {}), dict(names or {})
 
     def path(self, name: str) -> str:
+        """Where a table lies, or where a catalog table is created if it is missing."""
         return self._paths.get(name, f"{self.location}/{name}")
 
-    def table(self, name: str) -> Table:
+    def target(self, name: str) -> str:
+        """A table's name in the catalog, or else its path."""
+        return self._names.get(name, self.path(name))
+
+    def table(self, name: str) -> LoadTarget:
         """One of the six dimensions, or the fact table."""
+        if name in self._names:
+            schema = _DIMENSION_SCHEMAS.get(name, schemas.FACT)
+            return CatalogTable(self.spark, self._names[name], schema, self.path(name))
         if name == FACT_TABLE:
             return self.facts()
         return Table(self.spark, self.path(name), _DIMENSION_SCHEMAS[name])
 
     def dimension(self, dimension: Dimension) -> Table:
-        return self.table(dimension.name)
+        return Table(self.spark, self._folder(dimension.name), dimension.schema)
 
     def facts(self, layout: Partitioning | None = None) -> Table:
         """The fact table, by default in the layout it is stored in: flat, by year or by month."""
-        path = self.path(FACT_TABLE)
+        path = self._folder(FACT_TABLE)
         if layout is None:
             stored = Table(self.spark, path, schemas.FACT).stored_partition_column()
             layout = _FACT_LAYOUTS.get(stored)
@@ -57,7 +78,12 @@ class Warehouse:
 
     def register_views(self) -> None:
         """Make the loaded tables available to ``spark.sql`` under their names."""
-        for name in (*_DIMENSION_SCHEMAS, FACT_TABLE):
+        for name in GOLD_TABLES:
             table = self.table(name)
             if table.exists():
                 table.read().createOrReplaceTempView(name)
+
+    def _folder(self, name: str) -> str:
+        if name in self._names:
+            raise ValueError(f"this job needs {self._names[name]} by its path, not by its name")
+        return self.path(name)

@@ -15,7 +15,7 @@ from starload.functions import addresses, text
 from starload.operators.numbering import highest, with_sequence
 from starload.plans import calendar, cleaning, keys
 from starload.plans.facts import with_fact_attributes
-from starload.plans.members import keyed_members, match_members, new_members
+from starload.plans.members import keyed_members, match_members
 from starload.schemas import AUDIT_COLUMNS, BRONZE, CASE_ID, EPOCH_SILVER, SILVER_MOMENTS
 from starload.sources import extracts
 from starload.sources.silver import as_epoch, as_typed, read_silver
@@ -62,7 +62,7 @@ def table_append(spark: SparkSession, folder: str) -> DataFrame:
 
 def skip_header(spark: SparkSession, folder: str) -> DataFrame:
     """The data lines of the extracts: all but headers and blank lines."""
-    return Snapshot(spark, folder).lines().where(extracts.is_archived_data_line())
+    return extracts.read_extracts(spark, Snapshot(spark, folder).extract_folder()).select("line")
 
 
 def drop_repeated_headers(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,8 +72,8 @@ def drop_repeated_headers(spark: SparkSession, folder: str) -> DataFrame:
 
 def project_positions(spark: SparkSession, folder: str) -> DataFrame:
     """The 27 fields that staging uses, with a missing id as empty text."""
-    unused = [name for name in BRONZE.names if name.startswith("unused_")]
-    return drop_repeated_headers(spark, folder).drop(*unused).fillna({CASE_ID: ""})
+    used = cleaning.used_fields()
+    return drop_repeated_headers(spark, folder).withColumns(used).select(*used)
 
 
 def standardize_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,12 +166,12 @@ def district_prefix(spark: SparkSession, folder: str) -> DataFrame:
 
 def distinct_values(spark: SparkSession, folder: str) -> DataFrame:
     """Silver's distinct channels."""
-    return filter_nonblank(spark, folder).distinct()
+    return _distinct(spark, folder, SOURCE)
 
 
 def distinct_members(spark: SparkSession, folder: str) -> DataFrame:
     """Silver's distinct locations."""
-    return LOCATION.members_of(Snapshot(spark, folder).silver()).distinct()
+    return _distinct(spark, folder, LOCATION)
 
 
 def lookup_existing_members(spark: SparkSession, folder: str) -> DataFrame:
@@ -184,14 +184,15 @@ def lookup_existing_members(spark: SparkSession, folder: str) -> DataFrame:
 def assign_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The locations that a load would append, with the keys that it would give them."""
     snapshot = Snapshot(spark, folder)
-    members = keyed_members(snapshot.silver(), LOCATION, snapshot.read(LOCATION.name), CITY)
-    return new_members(members).select(LOCATION.key, *LOCATION.member_columns)
+    new, _ = keyed_members(snapshot.silver(), LOCATION, snapshot.read(LOCATION.name), CITY)
+    return new.select(LOCATION.key, *LOCATION.member_columns)
 
 
 def union_unknown_member(spark: SparkSession, folder: str) -> DataFrame:
     """The channel dimension as a first load makes it: silver's channels and the unknown one."""
     silver = Snapshot(spark, folder).silver()
-    return new_members(keyed_members(silver, SOURCE, stored=empty_rows(spark, SOURCE.schema)))
+    new, _ = keyed_members(silver, SOURCE, stored=empty_rows(spark, SOURCE.schema))
+    return new.drop("stored_key")
 
 
 def project_fact_attributes(spark: SparkSession, folder: str) -> DataFrame:
@@ -239,10 +240,16 @@ def lookup_source_key(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def assign_row_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver's rows in order of their case, numbered on from the largest stored request id."""
+    """Silver's rows as a first load numbers them, but on from the largest stored request id."""
     snapshot = Snapshot(spark, folder)
-    in_order = snapshot.silver().select(CASE_ID).orderBy(CASE_ID)
-    return with_sequence(in_order, "request_id", after=highest(snapshot.facts(), "request_id"))
+    cases = snapshot.silver().select(CASE_ID)
+    return with_sequence(cases, "request_id", after=highest(snapshot.facts(), "request_id"))
+
+
+def _distinct(spark: SparkSession, folder: str, dimension: Dimension) -> DataFrame:
+    nothing_stored = empty_rows(spark, dimension.schema)
+    members = match_members(Snapshot(spark, folder).silver(), dimension, nothing_stored)
+    return members.where("is_in_silver").select(*dimension.member_columns)
 
 
 def _staged(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_LANES = 64
-
 
 def first_occurrences(rows: DataFrame) -> DataFrame:
     """Each distinct row, in the batch in which it first appears.
 
     The state holds a SHA-256 digest per row instead of the row. A streaming ``dropDuplicates``
-    sends all copies of a row to one task, so they are first thinned out in separate lanes.
+    sends all copies of a row to one task, so each reading task first drops those it sees together.
     """
     # Adding zero makes -0.0 and 0.0, which are equal, print alike.
     values = [
@@ -20,9 +22,11 @@ def first_occurrences(rows: DataFrame) -> DataFrame:
         for name, kind in rows.dtypes
     ]
     digest = F.expr(f"unhex(sha2(to_json(struct({', '.join(values)})), 256))")
-    return (
-        rows.withColumns({"_digest": digest, "_lane": F.spark_partition_id() % _LANES})
-        .dropDuplicates(["_digest", "_lane"])
-        .dropDuplicates(["_digest"])
-        .drop("_digest", "_lane")
-    )
+    keyed = rows.withColumn("_digest", digest)
+    return keyed.mapInArrow(_thin_out, keyed.schema).dropDuplicates(["_digest"]).drop("_digest")
+
+
+def _thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        _, firsts = np.unique(batch["_digest"].dictionary_encode().indices, return_index=True)
+        yield batch.take(firsts)

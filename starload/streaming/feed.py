@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -84,6 +85,16 @@ class Feed:
         finally:
             query.stop()
 
+    def for_each_silver_batch(self, handle: Callable[[Batch], None]) -> None:
+        """Hand each batch that has rows to ``handle`` as a scan of its own files, with no copy."""
+
+        def scan_files(batch: Batch) -> None:
+            paths = [unquote(path) for (path,) in batch.rows.distinct().collect()]
+            if paths:
+                handle(replace(batch, rows=self.spark.read.schema(self.schema).parquet(*paths)))
+
+        self.for_each_batch(self.silver().select("_metadata.file_path"), scan_files, buffered=False)
+
     def _settings(self) -> dict[str, str]:
         conf = self.spark.conf
         settings = {name: conf.get(name, default) for name, default in _STATE_SETTINGS.items()}

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from starload.dimensions import City
-from starload.operators.numbering import highest, with_sequence
+from starload.operators.numbering import highest
 from starload.plans import cleaning
-from starload.plans.facts import resolve_facts
+from starload.plans.facts import numbered_facts
+from starload.plans.staging import in_one_pass
 from starload.plans.warehouse import load_dimensions
 from starload.schemas import CONTENT_COLUMNS, SILVER
-from starload.session import concurrently
 from starload.sources.tables import Table
 from starload.sources.warehouse import Warehouse
 from starload.streaming.distinct import first_occurrences
@@ -22,14 +22,11 @@ def stage(feed: Feed, silver_path: str, quarantine_path: str) -> Table:
     silver = Table(feed.spark, silver_path, SILVER)
 
     def stage_batch(batch: Batch) -> None:
-        checked = cleaning.check_lines(batch.rows)
-        rejects = cleaning.rejected_lines(checked)
-        quarantine = Table(feed.spark, quarantine_path, rejects.schema)
-        writes = [
-            lambda: quarantine.append(rejects, batch.change_id),
-            lambda: silver.append(cleaning.accepted_rows(checked), batch.change_id),
-        ]
-        concurrently(feed.spark, writes)
+        def quarantine(rejects: DataFrame) -> None:
+            Table(feed.spark, quarantine_path, rejects.schema).append(rejects, batch.change_id)
+
+        rows, diversion = in_one_pass(cleaning.check_lines(batch.rows), quarantine)
+        silver.append(rows, batch.change_id, diversion)
 
     feed.for_each_batch(feed.lines(), stage_batch, buffered=False)
     return silver
@@ -64,7 +61,6 @@ def load_warehouse(feed: Feed, warehouse: Warehouse, city: City) -> None:
         # Ids only grow, so after a run's first batch the older files are skipped by statistics.
         recent = table.read_for_update().where(F.col("request_id") >= last_id)
         last_id = highest(recent, "request_id")
-        facts = with_sequence(resolve_facts(batch.rows, warehouse), "request_id", after=last_id)
-        table.append(facts, batch.change_id)
+        table.append(numbered_facts(batch.rows, warehouse, after=last_id), batch.change_id)
 
-    feed.for_each_batch(feed.silver(), load_batch)
+    feed.for_each_silver_batch(load_batch)

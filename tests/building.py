@@ -107,7 +107,7 @@ class Stopped(Exception):
 @contextmanager
 def stopping_before(should_stop):
     """Expect the block to be stopped before a rename to a path for which ``should_stop`` holds."""
-    move = Folder.move_to
+    move = Folder.rename
 
     def move_unless_stopped(source: Folder, target: Folder) -> None:
         if should_stop(target.path):
@@ -115,5 +115,5 @@ def stopping_before(should_stop):
         move(source, target)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped before"):
-        patch.setattr(Folder, "move_to", move_unless_stopped)
+        patch.setattr(Folder, "rename", move_unless_stopped)
         yield

@@ -35,6 +35,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample(request) -> str:
     """A snapshot folder with the sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the snapshots", pytrace=False)
     name = request.config.getoption("--snapshot", "sf0.01")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 

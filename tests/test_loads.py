@@ -3,19 +3,23 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.types import StringType
 
 from starload.audits.integrity import dimension_audit
 from starload.dimensions import LOCATION, REQUEST_DTL, SOURCE
+from starload.operators import numbering
 from starload.plans import calendar, keys, layout
 from starload.plans.facts import load_facts
 from starload.plans.members import load_dimension
 from starload.plans.staging import UnbalancedLoadError
 from starload.plans.warehouse import build, refresh, verify
-from starload.schemas import FACT
+from starload.schemas import EPOCH_SILVER, FACT
 from starload.sources.silver import as_epoch, as_typed, read_silver
 from starload.sources.snapshot import Snapshot
-from starload.sources.tables import MissingTableError
+from starload.sources.tables import MissingTableError, Partitioning, Table
 from starload.sources.warehouse import Warehouse
+from starload.streaming.feed import Feed
+from starload.streaming.loads import load_warehouse
 from tests.building import (
     TOWN,
     csv_line,
@@ -201,3 +205,60 @@ def test_clustered_files_are_sorted_and_do_not_overlap(spark, sample, warehouse,
 
     warehouse.facts().append(facts_of(spark, {"open_date": date(1999, 1, 1)}))
     assert data_files(f"{path}/open_year=1999")
+
+
+@pytest.mark.parametrize("pattern", ["silver", "sil*", "silver/*.parquet", "*/part-*"])
+def test_a_half_published_silver_append_is_read_whole(spark, tmp_path, pattern):
+    table = Table(spark, str(tmp_path / "silver"), EPOCH_SILVER)
+    table.append(silver_of(spark, {}))
+    versions = silver_of(spark, *({"case_enquiry_id": "2", "source": name} for name in "ABCD"))
+    with stopping_before(lambda path: "/silver/part-" in path and "part-00000" not in path):
+        table.append(versions.repartition(4))
+    assert spark.read.parquet(table.path).count() < 5
+    assert values(read_silver(spark, f"{tmp_path}/{pattern}"), "source") == [None, *"ABCD"]
+
+
+@pytest.mark.parametrize("pattern", ["silver", "silver/kind=*", "silver/*/*.parquet"])
+@pytest.mark.parametrize("stop_at", ["old/kind=A", "silver/kind=B"])
+def test_half_replaced_silver_partitions_are_read_as_replaced(spark, tmp_path, pattern, stop_at):
+    by_type = Partitioning("kind", StringType(), "type")
+    table = Table(spark, str(tmp_path / "silver"), EPOCH_SILVER, by_type)
+    table.append(silver_of(spark, *({"type": kind, "source": "OLD"} for kind in "ABC")))
+    with stopping_before(lambda path: path.endswith(stop_at)):
+        table.replace_partitions(silver_of(spark, {"type": "A"}, {"type": "B"}))
+    found = values(read_silver(spark, f"{tmp_path}/{pattern}"), "type", "source")
+    assert found == [("A", None), ("B", None), ("C", "OLD")]
+
+
+@pytest.fixture
+def pinned(monkeypatch):
+    """The columns and the size of everything that is copied in order to be numbered."""
+    copies, materialize = [], numbering.materialize
+
+    def recorded(rows):
+        copy = materialize(rows)
+        copies.append((copy.columns, copy.count()))
+        return copy
+
+    monkeypatch.setattr(numbering, "materialize", recorded)
+    return lambda column: [count for columns, count in copies if column in columns]
+
+
+def test_first_plain_and_streamed_loads_make_no_copy_of_the_facts(spark, warehouse, tmp_path, pinned):
+    path = str(tmp_path / "silver 100%")
+    silver_of(spark, *({"source": name} for name in "ABCDE")).repartition(3).write.parquet(path)
+    refresh(read_silver(spark, path), warehouse, TOWN)
+    load_facts(read_silver(spark, path), warehouse, skip_stored_cases=False)
+    feed = Feed(spark, path, str(tmp_path / "progress"), files_per_batch=2, schema=EPOCH_SILVER)
+    load_warehouse(feed, warehouse, TOWN)
+    assert values(warehouse.facts().read(), "request_id") == list(range(1, 16))
+    assert pinned("case_enquiry_id") == []
+
+
+def test_only_new_locations_are_numbered(spark, warehouse, pinned):
+    table = warehouse.dimension(LOCATION)
+    for houses in (range(20), range(23)):
+        silver = silver_of(spark, *({"location_street_name": f"{n} ELM ST"} for n in houses))
+        assert load_dimension(silver, LOCATION, table, TOWN).count() == len(houses) + 1
+    assert values(table.read(), "location_key") == [-1, *range(1, 24)]
+    assert pinned("street_name1") == [21, 3]

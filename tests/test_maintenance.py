@@ -5,14 +5,18 @@ from datetime import date, datetime
 import pytest
 
 from starload.audits import integrity, quality
+from starload.audits.drift import value_drift
 from starload.dimensions import LOCATION
 from starload.maintenance import facts, repairs, silver
+from starload.maintenance.archive import archive_cases
 from starload.maintenance.summary import refresh_summary
 from starload.plans import calendar
 from starload.plans.warehouse import load_dimensions
-from starload.schemas import BRONZE, DIM_LOCATION, FACT, SILVER
+from starload.reports.volumes import by_district
+from starload.schemas import BRONZE, DIM_LOCATION, EPOCH_SILVER, FACT, SILVER
 from starload.sources.silver import as_typed
-from starload.sources.warehouse import Warehouse
+from starload.sources.tables import Table
+from starload.sources.warehouse import BY_YEAR, Warehouse
 from tests.building import (
     TOWN,
     data_files,
@@ -206,3 +210,67 @@ def test_dangling_facts_name_their_stray_keys(spark):
         (2, ["open_time_key", "source_key"]),
         (3, ["sla_date_key"]),
     ]
+
+
+def test_the_summary_counts_late_rows_by_their_place_among_the_versions(spark, tmp_path):
+    def refreshed(rows):
+        summary = refresh_summary(silver_of(spark, *rows), str(tmp_path / "summary"))
+        return values(summary, "department", "cases")
+
+    def version(case_id, department, day):
+        staged = day * 86_400_000
+        return {"case_enquiry_id": case_id, "department": department, "db_created_datetime": staged}
+
+    rows = [version("1", "A", 5), version("2", "A", 5)]
+    assert refreshed(rows) == [("A", 2)]
+    rows += [version("3", "A", 5), version("4", "B", 1), version("1", "OUTDATED", 2)]
+    with stopping_before(lambda path: "_summary.changes/pending" in path):
+        refreshed(rows)
+    assert refreshed(rows) == [("A", 3), ("B", 1)]
+    assert refreshed([*rows, version("4", "C", 3), version("2", "C", 5)]) == [("A", 2), ("C", 2)]
+
+
+def test_copies_keep_the_least_audit_values_in_files_of_silvers_own_schema(spark, tmp_path):
+    copy = {"case_enquiry_id": "1"}
+    rows = [copy | {"created_by": "b"}, copy | {"created_by": "a", "db_created_datetime": 1}, {}]
+    written = silver.write_deduplicated(silver_of(spark, *rows), str(tmp_path / "silver"))
+    assert values(written, "created_by", "copies") == [(None, 1), ("b", 2)]
+    files = map(str, data_files(tmp_path / "silver"))
+    assert spark.read.parquet(*files).schema == EPOCH_SILVER
+
+
+@pytest.mark.parametrize(
+    ("layout", "stop_at"), [(None, "_archive.changes/done"), (BY_YEAR, "_facts.changes/pending")]
+)
+def test_a_stopped_archiving_loses_and_doubles_nothing(spark, tmp_path, layout, stop_at):
+    old = {"open_date": date(2020, 1, 1), "close_date": datetime(2020, 1, 2)}
+    cases = ["old", "old", "in silver", "half open", "", "late", "has the last id"]
+    rows = [old | {"case_enquiry_id": case, "request_id": len(case)} for case in cases]
+    rows[5]["close_date"] = datetime(2021, 1, 1)
+    live = Table(spark, str(tmp_path / "facts"), FACT, layout)
+    live.append(facts_of(spark, *rows, {"case_enquiry_id": "half open"}))
+
+    def run(day):
+        versions = silver_of(spark, {"case_enquiry_id": "in silver"})
+        return archive_cases(live, versions, str(tmp_path / "archive"), day).read()
+
+    with stopping_before(lambda path: stop_at in path):
+        run(date(2021, 1, 1))
+    assert values(run(date(2021, 1, 1)), "case_enquiry_id") == ["old", "old"]
+    assert values(run(date(2021, 1, 2)), "case_enquiry_id") == ["late", "old", "old"]
+    staying = ["", "half open", "half open", "has the last id", "in silver"]
+    assert values(live.read(), "case_enquiry_id") == staying
+
+
+def test_a_renamed_label_shows_as_drift_and_an_empty_side_has_no_shares(spark):
+    def drift(known, incoming):
+        sides = (rows_of(spark, "source STRING", zip(side)) for side in (known, incoming))
+        return value_drift(*sides, ["source"]).first()[1:]
+
+    assert drift(["APP", "WEB", None, None], ["MOBILE", None]) == (1, 1, 2, 0.5, "MOBILE", 0, 0.5)
+    assert drift([], ["APP", "APP"]) == (1, 2, 0, None, None, None, None)
+    assert drift([], []) == (0, 0, 0, None, None, None, None)
+
+
+def test_the_districts_have_a_total_even_without_facts(spark):
+    assert by_district(star_of(spark)).collect() == [(0, None, None, None, 0, 0, 0, None)]

@@ -10,6 +10,8 @@ from starload.plans.staging import MalformedExtractError, StagingCounts
 from starload.schemas import BRONZE, SILVER
 from starload.session import temporary_settings
 from starload.sources import extracts
+from starload.streaming import loads
+from starload.streaming.feed import Feed
 from tests.building import HEADER, csv_line, rows_of, stopping_before, values, write_extract
 
 BAD_DATE = csv_line("9", open_dt="2024-02-30 01:00:00", latitude="44,25")
@@ -139,3 +141,34 @@ def test_each_sound_file_is_staged_once_and_a_failed_one_when_corrected(
     write_extract(tmp_path / "in/b.csv", csv_line("2"))
     assert run() == [(2, 0, None, True, 2), (1, 0, None, True, 1)]
     assert values(written("silver"), "case_enquiry_id") == ["1", "1", "2"]
+
+
+def test_a_blank_line_1_costs_no_record_in_a_batch_or_a_stream(spark, stage, written, tmp_path):
+    (tmp_path / "in").mkdir()
+    for name, first in (("a", ""), ("b", " \t"), ("c", csv_line("skipped"))):
+        lines = (first, csv_line(f"{name}1"), "", csv_line(f"{name}2"))
+        (tmp_path / f"in/{name}.csv").write_text("\n".join(lines))
+    assert stage() == StagingCounts(accepted=6, rejected=0)
+
+    feed = Feed(spark, str(tmp_path / "in"), str(tmp_path / "progress"))
+    loads.stage(feed, str(tmp_path / "streamed"), str(tmp_path / "bad"))
+    for name in ("silver", "streamed"):
+        assert values(written(name), "case_enquiry_id") == ["a1", "a2", "b1", "b2", "c1", "c2"]
+
+
+def test_an_extract_with_rejects_is_read_once(spark, stage, written, tmp_path, monkeypatch):
+    lines_read, mark = spark.sparkContext.accumulator(0), extracts._mark_first_lines
+
+    def counting(batches):
+        for batch in mark(batches):
+            lines_read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(extracts, "_mark_first_lines", counting)
+    write_extract(tmp_path / "in/a.csv", csv_line("1"), BAD_DATE)
+    assert stage() == StagingCounts(accepted=1, rejected=1)
+    assert lines_read.value == 3 and written("silver").schema == SILVER
+
+    feed = Feed(spark, str(tmp_path / "in"), str(tmp_path / "progress"))
+    loads.stage(feed, str(tmp_path / "streamed"), str(tmp_path / "bad"))
+    assert lines_read.value == 6 and values(written("bad"), "line") == [BAD_DATE]

@@ -1,4 +1,6 @@
 import itertools
+import shutil
+import threading
 from pathlib import Path
 
 import pytest
@@ -7,8 +9,9 @@ from pyspark.sql.types import LongType, StructType
 
 from starload.schemas import fields
 from starload.session import concurrently, temporary_settings
+from starload.sources.folders import Folder
 from starload.sources.scratch import materialize, scratch_scope
-from starload.sources.tables import MissingTableError, Partitioning, Table
+from starload.sources.tables import Diversion, MissingTableError, Partitioning, Table
 from tests.building import data_files, rows_of, stopping_before, values
 
 IDS = StructType(fields(LongType(), "id"))
@@ -145,3 +148,32 @@ def test_temporary_settings_are_put_back(spark):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
     assert spark.conf.get("spark.made.up", None) is None
+
+
+def test_the_files_of_a_large_append_are_moved_many_at_a_time(spark, table, tmp_path, monkeypatch):
+    table.append(spark.range(1))
+    with stopping_before(lambda path: "/table/" in path):
+        table.append(spark.range(1, numPartitions=1))
+    (written,) = data_files(tmp_path / "_table.changes/pending")
+    for number in range(399):
+        shutil.copy(written, written.with_name(f"part-{number}.parquet"))
+
+    rename, together = Folder.rename, threading.Barrier(8, timeout=30)
+
+    def rename_together(source, target):
+        if "/table/" in target.path:
+            together.wait()
+        rename(source, target)
+
+    monkeypatch.setattr(Folder, "rename", rename_together)
+    table.recover()
+    assert len(data_files(table.path)) >= 401
+
+
+@pytest.mark.parametrize("first_diverted", [0, 2, 5])
+def test_diverted_rows_are_handed_over_and_never_reach_the_table(spark, table, first_diverted):
+    taken = []
+    diversion = Diversion(F.col("id") >= first_diverted, lambda rows: taken.extend(values(rows, "id")))
+    table.append(spark.range(5), diversion=diversion)
+    assert spark.read.parquet(table.path).schema == IDS
+    assert (values(table.read(), "id") + taken, len(taken)) == ([0, 1, 2, 3, 4], 5 - first_diverted)
