@@ -18,6 +18,7 @@ ID = ("doc_id",)
 BATCH_BYTES = 2**19
 
 _BYTES_PER_ROW = 16
+_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**21
 
 
 def whole_text(text: Column | str = "text") -> Column:
@@ -26,6 +27,22 @@ def whole_text(text: Column | str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit("")))
 
 
+def map_batches(
+    rows: DataFrame,
+    run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: StructType | str,
+) -> DataFrame:
+    """``mapInArrow`` for rows that hold whole texts. ``run`` finds its columns by position.
+
+    By default Spark hands over up to 64 MB at a time, which both sides hold outside the heap, some
+    of it twice. Unless the session has chosen a limit of its own, this gives it a lower one.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_TRANSFER_SETTING, None) is None:
+        settings.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
+    return rows.toDF(*(f"c{n}" for n in range(len(rows.columns)))).mapInArrow(run, schema)
+
+
 def map_texts(
     rows: DataFrame,
     compute: Callable[[pa.Array], Sequence],
@@ -51,7 +68,7 @@ def map_texts(
             computed = [pa.array(*column) for column in zip(compute(texts), types, strict=True)]
             yield pa.record_batch([*carried, *computed], names)
 
-    return selected.toDF(*(f"c{n}" for n in range(len(kept) + 1))).mapInArrow(run, schema)
+    return map_batches(selected, run, schema)
 
 
 def count_features(
@@ -76,14 +93,9 @@ def count_features(
         cells = np.flatnonzero(totals)
         yield pa.record_batch({"cell": cells, "n": totals.ravel()[cells]})
 
-    cells = (
-        examples.toDF("label", "text")
-        .select(F.col("label").cast("int"), whole_text().alias("text"))
-        .mapInArrow(count, "cell BIGINT, n BIGINT")
-        .groupBy("cell")
-        .agg(F.sum("n").alias("n"))
-        .toArrow()
-    )
+    labelled = examples.toDF("label", "text").select(F.col("label").cast("int"), whole_text())
+    partial_counts = map_batches(labelled, count, "cell BIGINT, n BIGINT")
+    cells = partial_counts.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     table = np.zeros(classes * buckets, np.int64)
     table[cells["cell"].to_numpy()] = cells["n"].to_numpy()
     return table.reshape(classes, buckets)
@@ -110,3 +122,5 @@ def by_bytes(
                 waiting, room = [], limit
     if waiting:
         yield pa.concat_batches(waiting)
+    # The worker outlives the task, and would keep all the memory that it has ever used.
+    pa.default_memory_pool().release_unused()

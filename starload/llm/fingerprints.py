@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from starload.llm.batches import ID, by_bytes, map_texts, whole_text
+from starload.llm.batches import ID, by_bytes, map_batches, map_texts, whole_text
 from starload.llm.hashing import GOLDEN, byte_windows, span_hashes
 from starload.llm.ragged import Ragged
 
@@ -101,8 +101,7 @@ class Syncmers:
                     results += [anchors.encoded(), *self.match(ours, anchors)]
                 yield pa.record_batch(results, names)
 
-        numbered = selected.toDF(*(f"c{n}" for n in range(len(selected.columns))))
-        return numbered.mapInArrow(run, schema)
+        return map_batches(selected, run, schema)
 
     def anchors(self, texts: pa.Array) -> Anchors:
         """The anchors of a batch of texts without nulls."""

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starload.llm.batches import by_bytes, whole_text
+from starload.llm.batches import by_bytes, map_batches, whole_text
 from starload.llm.ragged import Ragged
 from starload.llm.tokens import ENCODING_BATCH_BYTES, Vocabulary
 from starload.sources.scratch import materialize
@@ -41,13 +41,13 @@ def cut_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, ENCODING_BATCH_BYTES):
-            encoded = vocabulary.ids(batch["text"])
+            doc_ids, encoded = batch.column(0), vocabulary.ids(batch.column(1))
             ids, sizes = np.insert(encoded.values, encoded.offsets[1:], end_id), encoded.sizes + 1
             numbers = Ragged.ranges(0, -(-sizes // capacity))
             ends = ((sizes - 1) % capacity + 1)[numbers.rows] + numbers.values * capacity
             lengths = np.minimum(ends, capacity)
             pieces = {
-                "doc_id": batch["doc_id"].take(numbers.rows),
+                "doc_id": doc_ids.take(numbers.rows),
                 "piece": numbers.values.astype(np.int32),
                 "start": ends - lengths,
                 "length": lengths,
@@ -57,8 +57,8 @@ def cut_pieces(
 
     texts = docs.select("doc_id", whole_text().alias("text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(
-        cut, f"doc_id {id_type}, piece INT, start BIGINT, length BIGINT, ids BINARY"
+    return map_batches(
+        texts, cut, f"doc_id {id_type}, piece INT, start BIGINT, length BIGINT, ids BINARY"
     )
 
 

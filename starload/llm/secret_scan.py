@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.llm import markov
-from starload.llm.batches import ID, map_texts, whole_text
+from starload.llm.batches import ID, map_batches, map_texts, whole_text
 from starload.llm.ragged import Ragged
 from starload.llm.selection import bounded_sample
 from starload.llm.words import Words
@@ -162,8 +162,8 @@ def labelled_samples(docs: DataFrame, most_documents: int = 1000) -> DataFrame:
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = zip(batch["text"].to_pylist(), batch["seed"].to_pylist())
-            samples = [sample for text, seed in rows for sample in samples_of(text, seed)]
+            rows = zip(*(column.to_pylist() for column in batch.columns))
+            samples = [sample for seed, text in rows for sample in samples_of(text, seed)]
             yield pa.record_batch(list(map(list, zip(*samples))), ["sample", "is_secret"])
 
     ids = bounded_sample(docs.select("doc_id"), most_documents, by=ID)
@@ -171,7 +171,7 @@ def labelled_samples(docs: DataFrame, most_documents: int = 1000) -> DataFrame:
     programs = docs.sparkSession.range(-(most_documents // 2) - 1, 0, numPartitions=1)
     seeded = sampled.union(programs.withColumn("text", F.lit(markov.PROGRAMMING_WORDS)))
     seeded = seeded.select(F.xxhash64("doc_id").alias("seed"), whole_text().alias("text"))
-    return seeded.mapInArrow(make, "sample STRING, is_secret BOOLEAN")
+    return map_batches(seeded, make, "sample STRING, is_secret BOOLEAN")
 
 
 def scanner_for(docs: DataFrame) -> SecretScanner:

@@ -25,8 +25,8 @@ from starload.llm.batches import ID, map_texts
 from starload.llm.ragged import Ragged
 from starload.llm.words import is_space
 
-# The more text a batch has, the more of its segments are repeats.
-ENCODING_BATCH_BYTES = 2**24
+# A larger batch has more repeated segments, but takes about twelve times its size in memory.
+ENCODING_BATCH_BYTES = 2**23
 
 _SEGMENTS_PER_CALL = 2**13
 _SEGMENTS_PER_STRING = 64
