@@ -75,7 +75,7 @@ class Decontaminator:
 
     def _overlaps(self, docs: DataFrame, benchmark: DataFrame, keep: Sequence[str]) -> DataFrame:
         items = self._items(benchmark)
-        is_seed = BloomFilter.of(items.select(F.explode("seeds"))).for_tasks()
+        is_seed = BloomFilter.of(items.select(F.explode("seeds"))).for_tasks(docs.sparkSession)
         columns = "tokens ARRAY<BIGINT>, places ARRAY<INT>, seeds ARRAY<BIGINT>"
         stretches = partial(_stretches, is_seed=is_seed, words=self.min_match)
         content = F.when(F.size("tokens") > 0, _digest("tokens")).alias("content")
@@ -116,16 +116,15 @@ class Decontaminator:
     def _most_covered(self, contents: DataFrame, items: DataFrame) -> DataFrame:
         """``n_items``, ``item_id``, ``coverage`` and ``tiles`` of each contaminated content."""
         seeds = contents.select("content", F.explode("seeds").alias("seed"))
-        pairs = materialize(
+        pairs = (
             lookup(seeds, self._seed_index(items), ["seed"], "inner")
             .groupBy("content", "item", "lacking")
             .agg(self._covered_words().alias("covered"))
             .where("covered >= lacking")
             .select("content", "item")
         )
-        both = lookup(
-            pairs.join(contents, "content"), items.drop("seeds"), ["item"], drawn_from=pairs
-        ).select("content", "item_id", "needed", "item_tokens", "tokens")
+        texts = pairs.join(contents.drop("seeds"), "content")
+        both = lookup(texts, items.drop("seeds"), ["item"], drawn_from=pairs).drop("item")
         id_type = items.schema["item_id"].dataType.simpleString()
         tiled = both.mapInArrow(
             partial(_tile_pairs, min_match=self.min_match),

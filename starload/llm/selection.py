@@ -6,7 +6,8 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.operators.lookup import lookup
@@ -29,7 +30,7 @@ class BloomFilter:
     """
 
     size: int
-    blocks: DataFrame
+    blocks: pa.Table
 
     @classmethod
     def of(cls, hashes: DataFrame) -> BloomFilter:
@@ -39,23 +40,23 @@ class BloomFilter:
             .groupBy(F.col("hash").bitwiseAND(size - 1).alias("block"))
             .agg(F.bit_or(_bits_of(F.col("hash"))).alias("bits"))
         )
-        return cls(size, materialize(blocks.hint("rebalance")))
+        return cls(size, blocks.toArrow())
 
     def split(self, rows: DataFrame, hashed: Column) -> tuple[DataFrame, DataFrame]:
         """The rows whose hash may be in the set, and those whose hash is not."""
         packed = rows.select(F.struct("*").alias("row"), hashed.alias("hash"))
         in_block = F.col("hash").bitwiseAND(self.size - 1) == F.col("block")
-        probed = packed.join(F.broadcast(self.blocks), in_block, "left")
+        blocks = rows.sparkSession.createDataFrame(self.blocks)
+        probed = packed.join(F.broadcast(blocks), in_block, "left")
         wanted = _bits_of(F.col("hash"))
         passes = F.col("bits").bitwiseAND(wanted).eqNullSafe(wanted)
         return probed.where(passes).select("row.*"), probed.where(~passes).select("row.*")
 
-    def for_tasks(self) -> Callable[[np.ndarray], np.ndarray]:
+    def for_tasks(self, spark: SparkSession) -> Callable[[np.ndarray], np.ndarray]:
         """A function that tells which of an array of unsigned hashes may be in the set."""
-        filled = self.blocks.toArrow()
         blocks = np.zeros(self.size, np.int64)
-        blocks[filled["block"].to_numpy()] = filled["bits"].to_numpy()
-        shared = self.blocks.sparkSession.sparkContext.broadcast(blocks.view(np.uint64))
+        blocks[self.blocks["block"].to_numpy()] = self.blocks["bits"].to_numpy()
+        shared = spark.sparkContext.broadcast(blocks.view(np.uint64))
 
         def may_hold(hashes: np.ndarray) -> np.ndarray:
             wanted = np.zeros_like(hashes)

@@ -77,7 +77,7 @@ def test_a_bloom_filter_holds_all_its_keys_and_few_others(spark):
     assert set(range(0, 20_000, 4)) <= set(values(likely, "id"))
     assert likely.count() < 5_050 and likely.count() + others.count() == 20_000
 
-    may_hold = BloomFilter.of(numbers.where("id % 4 = 0").select("hash")).for_tasks()
+    may_hold = BloomFilter.of(numbers.where("id % 4 = 0").select("hash")).for_tasks(spark)
     hashes = np.array([hashed for _, hashed in values(numbers, "id", "hash")]).view(np.uint64)
     assert np.flatnonzero(may_hold(hashes)).tolist() == values(likely, "id")
 
