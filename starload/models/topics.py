@@ -34,11 +34,11 @@ _HASHED_FEATURES = 2**16
 _TERMS_PER_LABEL = 5
 _STARTS = 3
 # Clusters whose centres have this cosine are one theme.
-_SAME_THEME = 0.8
+_SAME_THEME = 0.6
 
 # An associate is in so many requests with the word, in such a share of the word's requests, and so
 # many times as often as elsewhere. Beyond the upper share, the two are part of one phrase.
-_FEWEST_REQUESTS, _LEAST_SHARE, _PHRASE_SHARE, _LEAST_LIFT = 5, 0.05, 0.9, 2
+_FEWEST_REQUESTS, _LEAST_SHARE, _PHRASE_SHARE, _LEAST_LIFT = 3, 0.05, 0.9, 2
 # A note's own word counts once, and an associate that always came with it would count so often.
 _ASSOCIATE_WEIGHT = 20
 

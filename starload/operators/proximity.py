@@ -27,7 +27,7 @@ _AXES = ("x", "y", "z")
 # The widest cells, in search radii. Wider ones mean fewer copies of each probe, but more levels.
 _COVER_CELL_RADII, _NEAREST_CELL_RADII = 8, 2
 _FINER_BY = 4
-_MOST_TARGETS_SHOWN = 48
+_MOST_TARGETS_SHOWN = _FINER_BY**2
 _SMALLEST_CELL_METRES = 0.01
 # Keeps a pair at the very limit from being lost to floating-point error at a border.
 _SLACK_METRES = 1e-3

@@ -21,6 +21,9 @@ class ChangeLog:
 
     A row whose ``is_live`` is false withdraws its key. Every ``compact_every`` batches the log is
     replaced by its current rows. A log belongs to the progress folder of the stream that fills it.
+
+    Files are sorted by ``cluster_by``, and after a compaction each holds a range of its own. A
+    filter on that column then reads only the part of the log that it concerns.
     """
 
     def __init__(
@@ -30,17 +33,21 @@ class ChangeLog:
         schema: StructType,
         keys: Sequence[str],
         compact_every: int = 100,
+        cluster_by: str | None = None,
     ):
         self._columns = schema.names
         self._keys = list(keys)
         self._compact_every = compact_every
+        self._order = [cluster_by, *keys] if cluster_by else self._keys
         self._table = Table(spark, path, StructType(schema.fields + _BOOKKEEPING))
 
     def record(self, changes: DataFrame, batch: Batch) -> None:
         """Append a batch's changes, unless that was done before a stop."""
-        self._table.append(changes.withColumn("batch_no", F.lit(batch.number)), batch.change_id)
+        numbered = changes.withColumn("batch_no", F.lit(batch.number))
+        self._table.append(numbered.sortWithinPartitions(*self._order), batch.change_id)
         if (batch.number + 1) % self._compact_every == 0:
-            self._table.replace(self._resolved(self._table.read()), f"{batch.change_id}-compacted")
+            live = self._resolved(self._table.read()).orderBy(*self._order)
+            self._table.replace(live, f"{batch.change_id}-compacted")
 
     def current(self, select_keys: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The live rows. ``select_keys`` narrows the log by key columns before it is shuffled."""

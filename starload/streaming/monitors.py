@@ -6,13 +6,21 @@ feed, and ``current`` reads the view as of the last batch.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructType, TimestampNTZType
 
 from starload.cases import has_case_id, last_versions, moment, version_order
 from starload.functions import temporal
-from starload.functions.temporal import SECONDS_PER_HOUR, epoch_seconds, from_epoch_seconds
+from starload.functions.temporal import (
+    SECONDS_PER_DAY,
+    SECONDS_PER_HOUR,
+    epoch_seconds,
+    from_epoch_seconds,
+)
 from starload.functions.text import or_default
 from starload.operators.extremes import greatest_rows
 from starload.schemas import CASE_ID, NOT_AVAILABLE, STAGED_AT, fields
@@ -22,8 +30,10 @@ from starload.streaming.changelog import ChangeLog
 from starload.streaming.distinct import first_occurrences
 from starload.streaming.feed import Batch, Feed
 
-# Logs that every batch reads in full, and whose rows mostly leave again soon.
+# For logs whose rows mostly leave again soon.
 _SHORT_LIVED_COMPACTION = 10
+# The longest filter on time that a batch pushes down to a log's files.
+_MOST_TIME_RANGES = 32
 
 
 class BacklogMonitor:
@@ -117,7 +127,7 @@ class BreachMonitor:
     def __init__(self, spark: SparkSession, folder: str):
         self._alerts = ChangeLog(spark, f"{folder}/alerts", self._ALERTS, [CASE_ID])
         self._waiting = ChangeLog(
-            spark, f"{folder}/waiting", self._WAITING, [CASE_ID], _SHORT_LIVED_COMPACTION
+            spark, f"{folder}/waiting", self._WAITING, [CASE_ID], _SHORT_LIVED_COMPACTION, "target"
         )
         self._clock = Table(spark, f"{folder}/clock", self._CLOCK)
 
@@ -148,7 +158,10 @@ class BreachMonitor:
         now, target, closed = self._now(), F.col("target"), F.col("closed")
 
         changed = batch.rows.where(has_case_id()).drop("today")
-        come_due = self._waiting.current().where(target < now).join(changed, CASE_ID, "left_anti")
+        once_due = self._waiting.current(
+            lambda log: log.join(log.where(target < now).select(CASE_ID), CASE_ID, "left_semi")
+        )
+        come_due = once_due.where(target < now).join(changed, CASE_ID, "left_anti")
         is_past_due = closed.isNull() & (target < now)
         state = F.when(closed > target, "closed_late").when(is_past_due, "still_open")
         cases = changed.unionByName(come_due).withColumn("state", state)
@@ -175,7 +188,7 @@ class BurstMonitor:
     def __init__(self, spark: SparkSession, folder: str, gap_hours: int = 6):
         self._gap = gap_hours * SECONDS_PER_HOUR
         keys = [*self._PROBLEM, "first", "last"]
-        self._bursts = ChangeLog(spark, f"{folder}/bursts", self._BURSTS, keys)
+        self._bursts = ChangeLog(spark, f"{folder}/bursts", self._BURSTS, keys, cluster_by="first")
 
     def follow(self, feed: Feed) -> None:
         opened = epoch_seconds(moment("open")).alias("second")
@@ -196,13 +209,16 @@ class BurstMonitor:
 
     def _update(self, batch: Batch) -> None:
         reports = batch.rows
-        earliest, latest = reports.agg(F.min("second"), F.max("second")).first()
-        if earliest is None:
+        days = reports.select(F.floor(F.col("second") / SECONDS_PER_DAY)).distinct().collect()
+        if not days:
             return
 
         def within_reach(bursts: DataFrame) -> DataFrame:
-            start, end = earliest - self._gap, latest + self._gap
-            in_time = (F.col("last") >= start) & (F.col("first") <= end)
+            in_time = F.lit(False)
+            for first_day, last_day in covering_ranges([day for (day,) in days], _MOST_TIME_RANGES):
+                start = first_day * SECONDS_PER_DAY - self._gap
+                end = (last_day + 1) * SECONDS_PER_DAY + self._gap
+                in_time |= (F.col("last") >= start) & (F.col("first") <= end)
             problems = reports.select(*self._PROBLEM).distinct()
             return bursts.where(in_time).join(problems, self._PROBLEM, "left_semi")
 
@@ -240,5 +256,14 @@ class BurstMonitor:
         )
 
 
+def covering_ranges(numbers: Collection[int], most: int) -> list[tuple[int, int]]:
+    """At most so many ranges that hold all the numbers, and leave out the widest gaps."""
+    ordered = sorted(numbers)
+    gaps = [(before, after) for before, after in pairwise(ordered) if after - before > 1]
+    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: most - 1])
+    ends = [ordered[0], *(end for gap in widest for end in gap), ordered[-1]]
+    return list(zip(ends[::2], ends[1::2]))
+
+
 def _dated_cases(feed: Feed) -> DataFrame:
     return as_typed(feed.silver()).where(has_case_id() & F.col("open_date").isNotNull())

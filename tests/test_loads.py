@@ -244,7 +244,7 @@ def pinned(monkeypatch):
     return lambda column: [count for columns, count in copies if column in columns]
 
 
-def test_first_plain_and_streamed_loads_make_no_copy_of_the_facts(spark, warehouse, tmp_path, pinned):
+def test_first_plain_and_streamed_loads_never_copy_the_facts(spark, warehouse, tmp_path, pinned):
     path = str(tmp_path / "silver 100%")
     silver_of(spark, *({"source": name} for name in "ABCDE")).repartition(3).write.parquet(path)
     refresh(read_silver(spark, path), warehouse, TOWN)

@@ -208,7 +208,7 @@ def test_a_frequent_note_keeps_its_theme_among_very_many_other_words(spark, stor
 
 @pytest.fixture(scope="module")
 def planted(run_ahead):
-    """Nine themes of very different sizes, each a few verbs and objects, among crews and phrases."""
+    """Nine themes of unequal size, each a few verbs and objects, among crews and phrases."""
 
     def tag(spark, seed):
         chance = random.Random(seed)

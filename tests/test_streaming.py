@@ -192,3 +192,9 @@ def test_a_change_log_reads_the_same_after_compaction(spark, out):
         log.record(batches[number], Batch(batches[number], number, f"batch-{number}"))
     assert log.current().collect() == [(1, "a")]
     assert spark.read.parquet(out).count() == 1
+
+
+def test_one_late_day_does_not_widen_the_time_that_a_batch_reads():
+    days = [9_001, 3, 9_000, 500, 9_004]
+    assert monitors.covering_ranges(days, most=3) == [(3, 3), (500, 500), (9_000, 9_004)]
+    assert monitors.covering_ranges(days, most=2) == [(3, 500), (9_000, 9_004)]

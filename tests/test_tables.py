@@ -172,8 +172,8 @@ def test_the_files_of_a_large_append_are_moved_many_at_a_time(spark, table, tmp_
 
 @pytest.mark.parametrize("first_diverted", [0, 2, 5])
 def test_diverted_rows_are_handed_over_and_never_reach_the_table(spark, table, first_diverted):
-    taken = []
-    diversion = Diversion(F.col("id") >= first_diverted, lambda rows: taken.extend(values(rows, "id")))
+    taken, is_diverted = [], F.col("id") >= first_diverted
+    diversion = Diversion(is_diverted, lambda rows: taken.extend(values(rows, "id")))
     table.append(spark.range(5), diversion=diversion)
     assert spark.read.parquet(table.path).schema == IDS
     assert (values(table.read(), "id") + taken, len(taken)) == ([0, 1, 2, 3, 4], 5 - first_diverted)
