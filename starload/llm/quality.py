@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from starload.llm.batches import ID, count_features, map_texts
 from starload.llm.hashing import bucket_of, ngram_hashes
 from starload.llm.ragged import Ragged
+from starload.llm.selection import bounded_sample
 from starload.llm.words import Words
 from starload.operators.numbering import with_sequence
 from starload.sources.scratch import materialize
@@ -47,6 +48,12 @@ class ImportanceModel:
         return map_texts(docs, weights, "n_words BIGINT, log_weight DOUBLE", keep)
 
 
+def labelled_target(docs: DataFrame, labels: DataFrame, most_examples: int = 200_000) -> DataFrame:
+    """The documents whose ``quality`` is 1: at most ``most_examples``, by a hash of the id."""
+    good = bounded_sample(labels.where("quality = 1").select("doc_id"), most_examples, by=ID)
+    return docs.select("doc_id", "text").join(F.broadcast(good), "doc_id", "left_semi")
+
+
 def fit_importance(target: DataFrame, raw: DataFrame, bits: int = BUCKET_BITS) -> ImportanceModel:
     """Count all of both corpora in ``2 ** bits`` buckets. Without a target, all weights are 1."""
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from starload.llm import language, markup, packing, quality, secret_scan, tokens, toxicity
 from starload.llm.decontamination import Decontaminator
 from starload.llm.jaccard import JaccardJoin
-from starload.llm.selection import rows_matching
 
 VOCABULARY = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 0
@@ -64,8 +63,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     scored = toxicity.train_toxicity(docs, labels.where(~held_out)).score(docs)
-    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def quality_selection(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +73,7 @@ def quality_selection(spark: SparkSession, folder: str) -> DataFrame:
     The selection is the same share of the corpus as the good ones are of the labelled.
     """
     docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
-    good = rows_matching(docs.select("doc_id", "text"), labels.where("quality = 1").select("doc_id"))
+    good = quality.labelled_target(docs, labels)
     share = labels.agg(F.coalesce(F.avg("quality"), F.lit(1.0))).first()[0]
     weighted = quality.fit_importance(target=good, raw=docs).weigh(docs)
     return quality.gumbel_top_k(weighted, k=round(share * docs.count()))

@@ -82,12 +82,6 @@ def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFram
     return BloomFilter.of(keys.select(alike)).split(rows, alike)
 
 
-def rows_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Exactly the rows that equal a row of ``keys`` in its columns. Nulls equal nothing."""
-    likely, _ = split_by_keys(rows, keys)
-    return lookup(likely, keys, keys.columns, "left_semi")
-
-
 def with_row_key(docs: DataFrame) -> DataFrame:
     """``ROW_KEY`` and ``text``, and all given columns in ``row``, where no name can clash."""
     text_hash = F.xxhash64("text").alias("text_hash")
@@ -102,5 +96,11 @@ def without_rows(keyed: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 
 def bounded_sample(rows: DataFrame, most: int, by: Sequence[str]) -> DataFrame:
-    """The ``most`` rows with the least hash of the ``by`` columns. It is meant for narrow rows."""
-    return materialize(rows.orderBy(F.xxhash64(*by), *rows.columns).limit(most))
+    """The ``most`` rows with the least hash of the ``by`` columns. It is meant for narrow rows.
+
+    Hashes far above the expected limit are dropped first, or every task would send ``most`` rows
+    to the one that picks among them.
+    """
+    share = min(1.0, (2 * most + 100) / max(rows.count(), 1))
+    likely = rows.where(F.xxhash64(*by) / 2.0**64 + 0.5 <= share)
+    return materialize(likely.orderBy(F.xxhash64(*by), *rows.columns).limit(most))

@@ -4,11 +4,12 @@ import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from starload.llm.batches import by_bytes, map_texts
 from starload.llm.hashing import ngram_hashes
 from starload.llm.ragged import Ragged
-from starload.llm.selection import BloomFilter, rows_matching, split_by_keys
+from starload.llm.selection import BloomFilter, bounded_sample, split_by_keys
 from starload.llm.words import Words
 from starload.session import temporary_settings
 from tests.building import values
@@ -82,4 +83,10 @@ def test_a_bloom_filter_holds_all_its_keys_and_few_others(spark):
     assert np.flatnonzero(may_hold(hashes)).tolist() == values(likely, "id")
 
     narrower = spark.range(3).selectExpr("CAST(id AS INT) AS id")
-    assert values(rows_matching(numbers, narrower), "id") == [0, 1, 2]
+    assert values(split_by_keys(numbers, narrower)[0], "id") == [0, 1, 2]
+
+
+def test_a_bounded_sample_is_the_rows_with_the_least_hashes(spark):
+    least = spark.range(5_000).orderBy(F.xxhash64("id")).limit(30)
+    assert values(bounded_sample(spark.range(5_000), 30, ["id"]), "id") == values(least, "id")
+    assert values(bounded_sample(spark.range(4), 30, ["id"]), "id") == [0, 1, 2, 3]

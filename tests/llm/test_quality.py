@@ -51,7 +51,8 @@ def test_weights_tell_held_out_good_documents_from_bad_ones(spark, sample):
     good, bad = ([row["doc_id"] for row in labels if row["quality"] == label] for label in (1, 0))
     held_out, taught = good[::3], good[1::3] + good[2::3]
     found = by_id(fit_importance(docs.where(F.col("doc_id").isin(taught)), docs).weigh(docs))
-    assert np.mean([found[a].log_weight > found[b].log_weight for a in held_out for b in bad]) > 0.95
+    in_order = [found[a].log_weight > found[b].log_weight for a in held_out for b in bad]
+    assert np.mean(in_order) > 0.95
 
 
 def test_the_selection_from_the_sample_keeps_the_good_and_drops_the_bad(spark, sample):
