@@ -9,8 +9,7 @@ The method is that of Deng, Tao and Li, "Overlap Set Similarity Joins with Theor
    goes. The lists with the same first member form a group, and sets that meet nobody are done.
 3. The size that divides small from large is the one at which the two ways cost least together.
 4. Small sets are linked by enumerating their subsets, which is linear however many are alike.
-5. Large sets count their overlaps by scanning inverted lists, within each group. A large group is
-   cut into chunks, and each pair of chunks is a tile of bounded size.
+5. Large sets count their overlaps by scanning inverted lists, within each group.
 
 No step emits pairs, and none is approximate beyond that shingles are compared by 64-bit hashes.
 """
@@ -21,15 +20,16 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
-from math import ceil, comb
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starload.llm import overlaps
+from starload.llm import shingles
 from starload.llm.batches import ID, map_texts
+from starload.llm.large_sets import ChunkSize, link_large_sets
 from starload.llm.selection import ROW_KEY, split_by_keys, with_row_key
+from starload.llm.small_sets import link_small_sets, subset_count
 from starload.operators.components import with_component
 from starload.operators.lookup import lookup
 from starload.operators.totals import with_group_totals
@@ -49,7 +49,7 @@ class JaccardJoin:
 
     The other settings change the cost but never the result. A set passes over its ``spare_lists``
     longest lists, and ``spare_share`` more for each shingle; raise that for a corpus in which most
-    shingles recur by chance. A chunk has about ``chunk_sets`` sets or ``chunk_shingles`` shingles.
+    shingles recur by chance. Two of a ``chunk`` are the most that is compared at a time.
     ``boundary`` fixes the largest size that counts as small.
     """
 
@@ -57,8 +57,7 @@ class JaccardJoin:
     threshold: float = 0.8
     spare_lists: int = 64
     spare_share: float = 0.1
-    chunk_sets: int = 512
-    chunk_shingles: int = 2**19
+    chunk: ChunkSize = ChunkSize()
     boundary: int | None = None
 
     def __post_init__(self) -> None:
@@ -109,7 +108,7 @@ class JaccardJoin:
         docs = docs.select(*keep, "text").withColumn("entrant", F.coalesce("doc_id", F.lit(0)))
         columns = "n_shingles BIGINT, digest BINARY, spare BIGINT, lists ARRAY<BIGINT>"
         describe = partial(
-            overlaps.describe_sets,
+            shingles.describe_sets,
             words=self.words,
             threshold=self._ratio,
             spare_lists=self.spare_lists,
@@ -126,9 +125,9 @@ class JaccardJoin:
         candidates = materialize(_candidates(described).join(sets.drop("first_id"), "digest"))
         boundary = self._cheapest_boundary(candidates) if self.boundary is None else self.boundary
         shingled = self._with_shingles(candidates, docs)
-        links = self._scan_lists(shingled, boundary)
+        links = link_large_sets(shingled, self._ratio, boundary, self.chunk)
         if boundary:
-            links = links.unionByName(self._match_subsets(shingled, boundary))
+            links = links.unionByName(link_small_sets(shingled, self._ratio, boundary))
 
         return lookup(described, _connected(sets, materialize(links)), ["digest"]).select(
             *keep,
@@ -138,14 +137,9 @@ class JaccardJoin:
             "component",
         )
 
-    def _chunks(self) -> Column:
-        """Into how many chunks a ``group`` is cut."""
-        by_sets = F.col("group.members") / self.chunk_sets
-        return F.ceil(F.greatest(by_sets, F.col("group.entries") / self.chunk_shingles))
-
     def _cheapest_boundary(self, candidates: DataFrame) -> int:
         entries = F.col("n_shingles") * F.col("group.members")
-        scan_cost = _VISIT_COST * self._chunks() + _ENTRY_COST * entries
+        scan_cost = _VISIT_COST * self.chunk.chunks(F.col("group")) + _ENTRY_COST * entries
         by_size = (
             candidates.where(F.col("n_shingles") <= _LARGEST_BOUNDARY)
             .select("n_shingles", F.posexplode("groups").alias("place", "group"))
@@ -160,61 +154,13 @@ class JaccardJoin:
         words = self.words
 
         def shingle(texts: pa.Array) -> tuple:
-            sets = overlaps.shingle_sets(texts, words)
-            return overlaps.set_digests(sets), sets.to_lists()
+            sets = shingles.shingle_sets(texts, words)
+            return shingles.set_digests(sets), sets.to_lists()
 
         likely, _ = split_by_keys(docs.select("entrant", "text"), candidates.select("entrant"))
         sets = map_texts(likely, shingle, "digest BINARY, shingles ARRAY<BIGINT>", keep=())
         return materialize(sets.dropDuplicates(["digest"]).join(candidates, "digest"))
 
-    def _scan_lists(self, sets: DataFrame, boundary: int) -> DataFrame:
-        """The links that have a large set at either end."""
-        ratio = self._ratio
-        visits = (
-            sets.where(F.col("n_shingles") >= ceil(ratio * (boundary + 1)))
-            .select("*", F.posexplode("groups").alias("place", "group"))
-            .withColumn("own", F.pmod(F.xxhash64("digest"), self._chunks()))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), self._chunks() - 1)))
-        )
-        tiles = visits.select(
-            "group.leader",
-            F.least("own", "other").alias("first_chunk"),
-            F.greatest("own", "other").alias("second_chunk"),
-            (F.col("own") > F.col("other")).alias("is_second"),
-            F.slice("groups.leader", 1, "place").alias("earlier_groups"),
-            *("set_id", "n_shingles", "copies", "shingles"),
-        )
-        return tiles.groupBy("leader", "first_chunk", "second_chunk").applyInArrow(
-            lambda tile: overlaps.scan_tile(tile, ratio, boundary),
-            "set_id BIGINT, partner BIGINT, links BIGINT",
-        )
-
-    def _match_subsets(self, sets: DataFrame, boundary: int) -> DataFrame:
-        """The links among small sets.
-
-        Sets are linked if they share a subset of the size that their own sizes require. Those of
-        one size with the same subset are thus all connected to whichever is linked with one of
-        them, so one of them stands for all.
-        """
-        small = sets.where(F.col("n_shingles") <= boundary)
-        subsets = small.select("set_id", "n_shingles", "copies", "shingles").mapInArrow(
-            partial(overlaps.enumerate_subsets, threshold=self._ratio),
-            "set_id BIGINT, n_shingles BIGINT, copies BIGINT, kept BIGINT, subset BINARY",
-        )
-        holders = materialize(
-            subsets.groupBy("subset", F.col("n_shingles").alias("their_size")).agg(
-                F.min("set_id").alias("partner"), F.sum("copies").alias("holders")
-            )
-        )
-        weights = sets.sparkSession.createDataFrame(_subset_weights(boundary, self._ratio))
-        own = F.when(F.col("their_size") == F.col("n_shingles"), F.col("copies")).otherwise(0)
-        return (
-            lookup(subsets, holders, ["subset"], "inner")
-            .join(F.broadcast(weights), ["n_shingles", "their_size", "kept"])
-            .groupBy("set_id", "partner")
-            .agg(F.sum(F.col("weight") * (F.col("holders") - own)).alias("links"))
-        )
-
 
 def cheapest_boundary(by_size: Mapping[int, tuple[int, float]], threshold: Fraction) -> int:
     """The size up to which enumerating subsets saves most, or 0 if it never does.
@@ -223,26 +169,11 @@ def cheapest_boundary(by_size: Mapping[int, tuple[int, float]], threshold: Fract
     """
     saved, savings = 0.0, {0: 0.0}
     for size, (sets, scan_cost) in sorted(by_size.items()):
-        saved += scan_cost - sets * overlaps.subset_count(size, threshold)
+        saved += scan_cost - sets * subset_count(size, threshold)
         savings[size] = saved
     return max(savings, key=savings.get)
 
 
-def _subset_weights(boundary: int, threshold: Fraction) -> pa.Table:
-    """What a shared subset adds to a number of links, by the sizes of the two sets and its own.
-
-    A linked pair may share many subsets. By inclusion and exclusion, their weights add up to 1.
-    """
-    weights = []
-    for ours in range(1, boundary + 1):
-        for theirs in range(1, boundary + 1):
-            needed = ceil(threshold * (ours + theirs) / (1 + threshold))
-            for kept in range(needed, min(ours, theirs) + 1):
-                weight = (-1) ** (kept - needed) * comb(kept - 1, needed - 1)
-                weights.append((ours, theirs, kept, weight))
-    return pa.table(list(zip(*weights)), ["n_shingles", "their_size", "kept", "weight"])
-
-
 def _candidates(described: DataFrame) -> DataFrame:
     """The distinct sets that meet another in a list, with the ``groups`` in which they do."""
     entries = described.select("entrant", F.explode("lists").alias("list"))

@@ -1,110 +1,26 @@
-"""The work within a task of the Jaccard join: shingle sets, their subsets, and list scans."""
+"""Counting the overlaps of the sets in one tile of the Jaccard join, by inverted lists."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from fractions import Fraction
-from itertools import combinations
-from math import ceil, comb
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from starload.llm.hashing import mix, ngram_hashes
 from starload.llm.ragged import Ragged
-from starload.llm.words import Words
 from starload.operators.components import least_connected
 
-# How many list entries, matrix cells or subsets are in memory at a time.
+# How many list entries or matrix cells are in memory at a time.
 _AT_A_TIME = 2**20
 # A list is heavy if it is met by this many pairs of sets, and by this share of all pairs.
 _HEAVY_PAIRS, _HEAVY_SHARE = 64, 1 / 256
-# Lists go by 48 bits of a shingle, which shuffles less. Merged lists only add comparisons.
-_LIST_BITS = np.uint64(2**48 - 1)
-
-
-def shingle_sets(texts: pa.Array, words: int) -> Ragged:
-    """The hashes of the distinct word shingles of each text, ascending."""
-    tokens = Words.spaced(pc.ascii_lower(texts)).hashes()
-    return ngram_hashes(tokens, words, whole_if_short=True).distinct()
-
-
-def describe_sets(
-    texts: pa.Array, words: int, threshold: Fraction, spare_lists: int, spare_share: float
-) -> tuple:
-    """Each set's size and digest, how many lists it may pass over, and the lists that it enters.
-
-    A linked set lacks at most ``size - least`` of a set's shingles. So if both enter that many
-    lists and ``extra`` more, in the same order, they share at least ``extra`` of them. Of the
-    copies within a batch, only the first enters any.
-    """
-    sets = shingle_sets(texts, words)
-    sizes, digests = sets.sizes, set_digests(sets)
-    least = -(-sizes * threshold.numerator // threshold.denominator)
-
-    def extra(size: np.ndarray) -> np.ndarray:
-        return 1 + spare_lists + (size * spare_share).astype(np.int64)
-
-    _, firsts = np.unique(digests.dictionary_encode().indices, return_index=True)
-    entered = np.zeros_like(sizes)
-    entered[firsts] = (sizes - least + extra(sizes))[firsts]
-    lists = sets.where(sets.places < np.repeat(entered, sizes))
-    spare = pa.array(np.minimum(extra(least), least) - 1, mask=entered == 0)
-    return sizes, digests, spare, lists.holding(lists.values & _LIST_BITS).to_lists()
-
-
-def set_digests(sets: Ragged) -> pa.BinaryArray:
-    """128 bits that are equal for equal sets."""
-    return _as_digests(sets.holding(_digest_terms(sets.values)).sums())
-
-
-def _digest_terms(shingles: np.ndarray) -> np.ndarray:
-    return np.stack((shingles, mix(shingles)), axis=-1)
-
-
-def _as_digests(sums: np.ndarray) -> pa.BinaryArray:
-    return Ragged(sums.ravel(), np.arange(0, sums.size + 1, 2)).to_bytes()
-
-
-def subset_sizes(size: int, threshold: Fraction) -> range:
-    """The sizes that the common part of a set and a linked one can have."""
-    return range(ceil(threshold * size), size + 1)
-
-
-def subset_count(size: int, threshold: Fraction) -> int:
-    return sum(comb(size, kept) for kept in subset_sizes(size, threshold))
-
-
-def enumerate_subsets(
-    batches: Iterator[pa.RecordBatch], threshold: Fraction
-) -> Iterator[pa.RecordBatch]:
-    """For each set, the digest of every subset of each of its :func:`subset_sizes`."""
-    for batch in batches:
-        for size in pc.unique(batch["n_shingles"]).to_pylist():
-            alike = batch.filter(pc.equal(batch["n_shingles"], size))
-            for kept in subset_sizes(size, threshold):
-                omitted = np.array(list(combinations(range(size), size - kept)), np.int64)
-                step = max(1, _AT_A_TIME // max(omitted.size, 1))
-                for start in range(0, len(alike), step):
-                    yield _subsets_without(alike.slice(start, step), omitted, kept)
-
-
-def _subsets_without(sets: pa.RecordBatch, omitted: np.ndarray, kept: int) -> pa.RecordBatch:
-    shingles = sets["shingles"].flatten().to_numpy().view(np.uint64)
-    terms = _digest_terms(shingles.reshape(len(sets), -1))
-    digests = _as_digests(terms.sum(axis=1, keepdims=True) - terms[:, omitted].sum(axis=2))
-    owners = sets.select(["set_id", "n_shingles", "copies"])
-    owners = owners.take(np.repeat(np.arange(len(sets)), len(omitted)))
-    sizes = pa.array(np.full(len(owners), kept))
-    return owners.append_column("kept", sizes).append_column("subset", digests)
 
 
 def scan_tile(tile: pa.Table, threshold: Fraction, boundary: int) -> pa.Table:
     """Link the sets of one chunk of a group with those of another chunk, or with each other.
 
-    A pair is left out if both sets are small, or if they also meet in an earlier group. Pairs are
-    not returned: each linked set gets one row, with the documents that it links to and a
+    A pair is left out if both sets are small, are in one clique, or also meet in an earlier group.
+    Pairs are not returned: each linked set gets one row, with the documents that it links to and a
     ``partner`` that stands for everything that it is connected with in the tile.
     """
     tile = tile.sort_by("is_second").combine_chunks().to_batches()[0]
@@ -121,6 +37,8 @@ def scan_tile(tile: pa.Table, threshold: Fraction, boundary: int) -> pa.Table:
     overlap = common("shingles")
     linked = threshold.denominator * overlap >= threshold.numerator * (ours + theirs - overlap)
     linked &= ((ours > boundary) | (theirs > boundary)) & (common("earlier_groups") == 0)
+    cliques = tile["clique"].dictionary_encode().indices.fill_null(-1).to_numpy()
+    linked &= (cliques[:first_side, None] != cliques[second_start:]) | (cliques[second_start:] < 0)
 
     ends = np.array(np.nonzero(np.triu(linked, 1) if is_diagonal else linked))
     ends[1] += second_start

@@ -10,7 +10,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starload.expected_sql import expected_sql
+from starload.llm import large_sets
 from starload.llm.jaccard import JaccardJoin, cheapest_boundary
+from starload.llm.large_sets import ChunkSize
 from starload.llm.overlaps import count_overlaps
 from starload.llm.queries import near_duplicate_components
 from starload.llm.ragged import Ragged
@@ -24,9 +26,9 @@ ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 JOINS = {
     "by cost": JaccardJoin(3, 0.9),
-    "all large": JaccardJoin(5, 0.8, boundary=0),
+    "all large": JaccardJoin(5, 0.8, chunk=ChunkSize(shingles=500), boundary=0),
     "many small": JaccardJoin(1, 0.7, boundary=13),
-    "tiny tiles": JaccardJoin(2, 0.8, spare_lists=0, spare_share=0, chunk_sets=4, boundary=9),
+    "tiny tiles": JaccardJoin(2, 0.8, spare_lists=0, spare_share=0, chunk=ChunkSize(4), boundary=9),
     "equal only": JaccardJoin(3, 1.0),
 }
 
@@ -41,7 +43,8 @@ def related_texts() -> list[str]:
         for _ in range(40 if family == 8 else chance.randrange(9)):
             words = list(chance.choice(members))
             place = chance.choice([0, len(words), chance.randrange(len(words) + 1)])
-            words[place : place + chance.randrange(2)] = some_words(chance, chance.randrange(3), 300)
+            inserted = some_words(chance, chance.randrange(3), 300)
+            words[place : place + chance.randrange(2)] = inserted
             members.append(words)
         texts += [chance.choice([" ", "\n", " \t"]).join(words) for words in members]
     chance.shuffle(texts)
@@ -99,6 +102,21 @@ def test_the_boundary_moves_up_when_lists_get_costly():
     assert [boundary(cost) for cost in (0.5, 5, 100, 2_000)] == [0, 9, 19, 29]
 
 
+def test_a_huge_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    compared, scan = spark.sparkContext.accumulator(0), large_sets.scan_tile
+
+    def counting(tile, *settings):
+        compared.add(len(tile) ** 2)
+        return scan(tile, *settings)
+
+    monkeypatch.setattr(large_sets, "scan_tile", counting)
+    words = some_words(random.Random(9), 150)
+    texts = [" ".join([*words[: n % 150], f"edit{n}", *words[n % 150 + 1 :]]) for n in range(6_000)]
+    found = JaccardJoin(3, 0.9).components(docs_of(spark, texts))
+    assert values(found, "component_id", "n_links") == [(0, 5_999)] * 6_000
+    assert compared.value < 6_000**2 / 100
+
+
 def test_odd_rows_each_get_a_result(spark):
     edited = with_clashing_columns(docs_of(spark, [(0, LONG_TEXT.replace("word77 ", "other "))]))
     found = values(JaccardJoin(3, 0.9).components(odd_docs(spark).union(edited)), *COLUMNS)
