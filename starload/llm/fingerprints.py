@@ -78,7 +78,9 @@ class Syncmers:
 
         return map_texts(docs, fingerprint, "n_anchors BIGINT, fingerprint STRING", keep)
 
-    def compare(self, docs: DataFrame, others: Sequence[str], keep: Sequence[str] = ID) -> DataFrame:
+    def compare(
+        self, docs: DataFrame, others: Sequence[str], keep: Sequence[str] = ID
+    ) -> DataFrame:
         """Each row's ``fingerprint``, matched with that of each of its ``others`` text columns.
 
         A column ``x`` gives ``x_fingerprint``, the likeness ``near_x``, and ``x_matches``; see

@@ -9,7 +9,6 @@ import uuid
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from starload.llm.batches import count_features
@@ -36,20 +35,21 @@ _ENCODINGS = (
 PROGRAMMING_WORDS = """
 abstract access account action adapter address application argument array attribute authentication
 backup batch binary block browser buffer builder button cache callback change channel check child
-class click client close column command component config connection container content context control
-convert count create current customer database date default delete description dialog directory
-disable display document download element enable encoding engine entry environment error event
-exception execute export extension factory field file filter find format frame function generate get
-global group handler header height helper http image implementation import index information initial
-input instance interface internal invalid item java json key language layout length library limit
-list listener load local lock logger main manager mapping maximum memory message method minimum
-model module name network node number object offset open option order output override package page
-parameter parent parse path payment pixel policy pool position process product profile project
-property provider proxy public query queue range read record register remove render repository
-request resource response result retry return runtime schema search security select server service
-session set settings size socket source start state static status storage stream string style system
-table target task template test text thread timeout transaction type update upload url user utility
-validate value variable version view widget width window worker wrapper write xml zone
+class click client close column command component config connection container content context
+control convert count create current customer database date default delete description dialog
+directory disable display document download element enable encoding engine entry environment error
+event exception execute export extension factory field file filter find format frame function
+generate get global group handler header height helper http image implementation import index
+information initial input instance interface internal invalid item java json key language layout
+length library limit list listener load local lock logger main manager mapping maximum memory
+message method minimum model module name network node number object offset open option order
+output override package page parameter parent parse path payment pixel policy pool position
+process product profile project property provider proxy public query queue range read record
+register remove render repository request resource response result retry return runtime schema
+search security select server service session set settings size socket source start state static
+status storage stream string style system table target task template test text thread timeout
+transaction type update upload url user utility validate value variable version view widget width
+window worker wrapper write xml zone
 """
 
 _SYMBOLS = len(ALPHABET) + 1

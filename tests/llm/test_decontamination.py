@@ -78,14 +78,16 @@ def test_the_join_loses_no_pair_that_tiling_everything_finds(spark, as_if_large)
         shares = [sum(n for *_, n in naive_tiles(item, text, 3)) / len(item) for item in items]
         best, hits = max(shares), sum(share >= 0.6 for share in shares)
         expected.append((doc_id, hits, *((shares.index(best), best) if hits else (None, 0.0))))
-    docs, benchmark = docs_of(spark, map(" ".join, texts)), benchmark_of(spark, map(" ".join, items))
+    docs = docs_of(spark, map(" ".join, texts))
+    benchmark = benchmark_of(spark, map(" ".join, items))
     found = Decontaminator(min_match=3, min_coverage=0.6).overlaps(docs, benchmark)
     assert 20 < sum(hits > 0 for _, hits, *_ in expected) < 90
     assert values(found, "doc_id", "n_items", "item_id", "coverage") == expected
 
 
 def test_odd_rows_are_judged_each_by_its_own_text(spark):
-    items = [None, "", "x", "word50019 word50020 word0 word1", "has no id at", "one text under this"]
+    items = [None, "", "x", "word50019 word50020 word0 word1"]
+    items += ["has no id at", "one text under this"]
     docs, benchmark = odd_docs(spark), benchmark_of(spark, items)
     found = Decontaminator().overlaps(docs, benchmark)
     assert found.count() == len(ODD_ROWS)

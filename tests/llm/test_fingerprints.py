@@ -51,7 +51,8 @@ def test_a_passage_has_anchors_and_keeps_them_in_any_context(passage, before, af
 def test_moved_passages_are_found_at_their_positions(spark):
     chance = random.Random(7)
     first, second, third = (" ".join(some_words(chance, 300)) for _ in range(3))
-    rows = [(0, first + second, second + first), (1, first + second, first + third), (2, first, third)]
+    rows = [(0, first + second, second + first), (1, first + second, first + third)]
+    rows += [(2, first, third)]
     pairs = rows_of(spark, "doc_id BIGINT, text STRING, other STRING", rows)
     found = by_id(Syncmers().compare(pairs, ["other"]))
     assert [found[n].near_other for n in range(3)] == pytest.approx([1, 1 / 3, 0], abs=0.06)

@@ -53,7 +53,7 @@ def test_an_ambiguous_text_follows_its_markup_host_domain_or_suffix(identify, as
         (None, "http://example.at"): "de",
     }
     sites = {"a.example.org": "fr", "b.example.org": "de", "example.com": "fr", "example.net": "de"}
-    known = [(prose(sites[host], n), None, f"http://{host}/{n}") for host in sites for n in range(30)]
+    known = [(prose(sites[host], n), None, f"http://{host}") for host in sites for n in range(30)]
     found = identify(*((SHARED, *evidence) for evidence in asked), *known)
     assert [found[n].language for n in range(len(asked))] == list(asked.values())
     assert all(0.75 < found[n].confidence < 1 for n in range(len(asked)))

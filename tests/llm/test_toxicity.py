@@ -50,7 +50,8 @@ def test_pairs_are_learned_that_linear_weights_miss(spark):
 
 
 @pytest.mark.parametrize(
-    "labels", [[], [(4, 1)], [(1, 1), (2, 0), (6, 1), (8, 0), (8, 1), (9, None), (None, 0), (77, 1)]]
+    "labels",
+    [[], [(4, 1)], [(1, 1), (2, 0), (6, 1), (8, 0), (8, 1), (9, None), (None, 0), (77, 1)]],
 )
 def test_odd_rows_get_a_score_whatever_the_labels(spark, labels):
     model = train_toxicity(odd_docs(spark), rows_of(spark, LABELS, labels))
