@@ -22,6 +22,7 @@ from starload.llm.batches import ID, map_batches, map_texts, whole_text
 from starload.llm.ragged import Ragged
 from starload.llm.selection import bounded_sample
 from starload.llm.words import Words
+from starload.sources.scratch import materialize, scratch_scope
 
 
 class _Rule(NamedTuple):
@@ -176,4 +177,6 @@ def labelled_samples(docs: DataFrame, most_documents: int = 1000) -> DataFrame:
 
 def scanner_for(docs: DataFrame) -> SecretScanner:
     """A scanner that is trained on the :func:`labelled_samples` of a corpus."""
-    return SecretScanner(markov.train_randomness(labelled_samples(docs)))
+    with scratch_scope():
+        # Written in between, or each task would run two Python workers at once.
+        return SecretScanner(markov.train_randomness(materialize(labelled_samples(docs))))
