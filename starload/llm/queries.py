@@ -98,11 +98,11 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """The place of every piece of every document in sequences of 2,048 tokens."""
-    return packing_manifest(read_table(spark, folder, "documents"))
+    """The place of every piece in sequences of 2,048 tokens, with the checksum of its ids."""
+    return packing.place_pieces(encoded_pieces(read_table(spark, folder, "documents")).drop("ids"))
 
 
-def packing_manifest(docs: DataFrame) -> DataFrame:
-    """The packed pieces of some documents, each with a checksum in place of its ids."""
+def encoded_pieces(docs: DataFrame) -> DataFrame:
+    """The pieces of some documents, each with its ``ids`` and their checksum."""
     pieces = packing.cut_pieces(docs, tokens.Vocabulary.load(VOCABULARY), END_OF_DOCUMENT)
-    return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))

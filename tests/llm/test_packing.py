@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starload.llm.packing import assemble_sequences, best_two_fit, cut_pieces, place_pieces
-from starload.llm.queries import VOCABULARY, packed_pieces, packing_manifest
+from starload.llm.queries import VOCABULARY, encoded_pieces, packed_pieces
 from tests.building import values
 from tests.llm.corpus import ODD_ROWS, docs_of, odd_docs, table_rows
 from tests.llm.test_tokens import loaded, whole_encoder
@@ -99,8 +99,8 @@ def test_places_do_not_depend_on_the_partitioning_even_for_one_hot_length(spark)
 
 
 def test_odd_rows_and_empty_tables_are_packed(spark):
-    assert_packs(packing_manifest(odd_docs(spark)), ODD_ROWS)
-    assert_packs(packing_manifest(docs_of(spark, [])), [])
+    assert_packs(place_pieces(encoded_pieces(odd_docs(spark))), ODD_ROWS)
+    assert_packs(place_pieces(encoded_pieces(docs_of(spark, []))), [])
 
 
 def test_the_sample_is_packed_within_a_hundredth_of_the_fewest_sequences(spark, sample):
