@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from starload.llm.decontamination import Decontaminator
 from starload.llm.jaccard import JaccardJoin
 from starload.llm.language import keep_languages, train_languages
-from starload.llm.queries import packing_manifest, read_table
+from starload.llm.packing import assemble_sequences, place_pieces
+from starload.llm.queries import encoded_pieces, read_table
 from starload.llm.secret_scan import scanner_for
 from starload.session import start_session
 from starload.sources.scratch import materialize_alone, scratch_scope
@@ -57,8 +58,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each row its place in a sequence. A null text is its end token alone."""
-    return packing_manifest(docs)
+    """Each row's pieces with their ids and their places. A null text is the end id alone."""
+    return place_pieces(encoded_pieces(docs))
 
 
 STAGES = [
@@ -81,10 +82,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("folder", help="holds documents.parquet and benchmark.parquet")
-    parser.add_argument("output", help="a new folder for the packed pieces")
+    parser.add_argument("output", help="a new folder for the sequences of token ids")
     arguments = parser.parse_args()
     with scratch_scope():
-        run(start_session("corpus pipeline"), arguments.folder).write.parquet(arguments.output)
+        pieces = run(start_session("corpus pipeline"), arguments.folder)
+        assemble_sequences(pieces).write.parquet(arguments.output)
 
 
 if __name__ == "__main__":
