@@ -27,7 +27,7 @@ def lookup(
     """Join ``rows`` to a ``table`` that has one row, or a few, for each value of ``on``.
 
     A table within the session's broadcast limit is broadcast. The :func:`needed_part` of a larger
-    one is joined by a shuffle, in which the rows of hot keys are spread over all tasks, and each
+    one is joined by a shuffle, in which the rows of hot keys are spread over many tasks, and each
     task gets a copy of their few table rows.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. In the ``nullable`` columns,
@@ -62,11 +62,11 @@ def _salted(
 ) -> tuple[DataFrame, DataFrame]:
     if rows.select(*on).dtypes != table.select(*on).dtypes:
         raise TypeError(f"both sides must have the same types in {list(on)} to agree on hot keys")
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows, table, is_hot = hot_keys.marked(rows, _SALT), hot_keys.marked(table, _SALT), F.col(_SALT)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows, table = hot_keys.with_tasks(rows, _SALT), hot_keys.with_tasks(table, _SALT)
+    salts = F.least(_SALT, F.lit(partitions)).cast("int")
     # Unlike a random number, the partition id is the same when a lost task is run again.
-    one_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+    one_salt, every_salt = F.spark_partition_id() % salts, F.sequence(F.lit(0), salts - 1)
     return rows.withColumn(_SALT, one_salt), table.withColumn(_SALT, F.explode(every_salt))
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS_SETTING = "spark.starload.hotKeyRows"
@@ -13,7 +14,11 @@ DEFAULT_HOT_KEY_ROWS = 50_000
 
 _SAMPLED_ROWS_PER_HOT_KEY = 200
 _SLOTS = 2**22
-_SLOT = "_hot_slot"
+_SLOT, _TASKS = "_hot_slot", "_hot_tasks"
+# Up to so many slots are cheaper to list in a condition than to join.
+_MOST_LISTED = 1_000
+# A key that is only just hot is spread over so many tasks, and a hotter one over more.
+_FEWEST_TASKS = 8
 
 
 @dataclass(frozen=True)
@@ -26,37 +31,35 @@ class HotKeys:
     """
 
     keys: tuple[str, ...]
-    slots: DataFrame
+    slots: pa.Table
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
         """Estimate the hot keys from a sample of the rows; None if there are none."""
-        spark = rows.sparkSession
-        hot_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+        hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
         slots = (
             rows.sample(fraction=fraction, seed=0)
             .groupBy(F.xxhash64(*keys).alias("fingerprint"))
-            .count()
-            .where(F.col("count") >= hot_rows * fraction)
-            .select(F.pmod("fingerprint", F.lit(_SLOTS)).alias(_SLOT))
-            .distinct()
+            .agg((F.count("*") / (hot_rows * fraction)).alias("heat"))
+            .where("heat >= 1")
+            .groupBy(F.pmod("fingerprint", F.lit(_SLOTS)).alias(_SLOT))
+            .agg(F.ceil(F.max("heat") * _FEWEST_TASKS).alias(_TASKS))
             .toArrow()
         )
-        return cls(tuple(keys), spark.createDataFrame(slots)) if slots.num_rows else None
+        return cls(tuple(keys), slots) if slots.num_rows else None
 
-    def marked(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add a column that tells whether a row's key is hot."""
-        found = rows.join(F.broadcast(self.slots), self._in_slot(), "left")
-        return found.withColumn(name, F.col(_SLOT).isNotNull()).drop(_SLOT)
+    def with_tasks(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add over how many tasks a row's key should be spread, which is 1 unless it is hot."""
+        slot = F.pmod(F.xxhash64(*self.keys), F.lit(_SLOTS))
+        if self.slots.num_rows <= _MOST_LISTED:
+            listed, tasks = (column.to_pylist() for column in self.slots.columns)
+            return rows.withColumn(name, F.when(slot.isin(listed), max(tasks)).otherwise(1))
+        slots = F.broadcast(rows.sparkSession.createDataFrame(self.slots))
+        found = rows.join(slots, slot == F.col(_SLOT), "left")
+        return found.withColumn(name, F.coalesce(_TASKS, F.lit(1))).drop(_SLOT, _TASKS)
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of hot keys, and the others."""
-        slots = F.broadcast(self.slots)
-        return (
-            rows.join(slots, self._in_slot(), "left_semi"),
-            rows.join(slots, self._in_slot(), "left_anti"),
-        )
-
-    def _in_slot(self) -> Column:
-        return F.pmod(F.xxhash64(*self.keys), F.lit(_SLOTS)) == F.col(_SLOT)
+        marked, is_hot = self.with_tasks(rows, "_spread"), F.col("_spread") > 1
+        return marked.where(is_hot).drop("_spread"), marked.where(~is_hot).drop("_spread")

@@ -245,10 +245,12 @@ def test_four_times_the_points_of_a_dense_patch_join_far_less_than_sixteen_times
     assert joined[1] < 8 * joined[0] and joined[1] < 2_000**2 / 10
 
 
-def test_every_hot_key_is_found_however_many_there_are(spark):
+def test_every_hot_key_is_spread_however_many_there_are(spark, as_if_large):
     rows = spark.range(60_000).selectExpr("if(id < 45000, id % 1500, id) AS key")
     with temporary_settings(spark, {HOT_KEY_ROWS_SETTING: "30"}):
         hot, ordinary = HotKeys.find(rows, ["key"]).split(rows)
+        doubled = spark.range(60_000).selectExpr("id AS key", "2 * id AS twice")
+        assert lookup(rows, doubled, ["key"]).where("twice = 2 * key").count() == 60_000
     assert hot.where("key < 1500").count() == 45_000 and ordinary.count() > 14_900
 
 
