@@ -120,7 +120,14 @@ def by_bytes(
             if room <= 0:
                 yield pa.concat_batches(waiting)
                 waiting, room = [], limit
+                if limit > BATCH_BYTES:
+                    _release_memory()
     if waiting:
         yield pa.concat_batches(waiting)
-    # The worker outlives the task, and would keep all the memory that it has ever used.
+    _release_memory()
+
+
+def _release_memory() -> None:
+    """Arrow's allocator and NumPy's would each keep all that it has ever used, beyond the task."""
     pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

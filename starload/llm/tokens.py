@@ -2,7 +2,7 @@
 
 Texts are regrouped into batches of equal bytes, and cut wherever the tokenizer itself would start
 anew. So the library never sees a long text, whose encoding would take a hundred times its size, and
-it encodes each distinct segment of a batch once, which spares most of the work.
+it encodes a frequent segment only once in a task, which spares most of the work.
 """
 
 from __future__ import annotations
@@ -26,8 +26,9 @@ from starload.llm.ragged import Ragged
 from starload.llm.words import is_space
 
 # A larger batch has more repeated segments, but takes about twelve times its size in memory.
-ENCODING_BATCH_BYTES = 2**23
+ENCODING_BATCH_BYTES = 2**22
 
+_REMEMBERED_BYTES = 2**22
 _SEGMENTS_PER_CALL = 2**13
 _SEGMENTS_PER_STRING = 64
 # What a tokenizer must encode the same, whole and in segments, for its texts to be cut.
@@ -46,9 +47,11 @@ class Vocabulary(ABC):
 
     def __init__(self, content: bytes):
         self._content = content
+        self._known = pa.array([], pa.string())
+        self._known_ids = pa.array([], pa.list_(pa.int32()))
 
-    def __getstate__(self) -> dict:
-        return {"_content": self._content}
+    def __reduce__(self) -> tuple:
+        return type(self), (self._content,)
 
     @staticmethod
     def load(name: str, folder: str | None = None) -> Vocabulary:
@@ -97,16 +100,21 @@ class Vocabulary(ABC):
         is_start[text.offsets] = True
         starts = np.flatnonzero(is_start)
         segments = Ragged(text.values, starts).to_bytes().dictionary_encode()
-
-        distinct = segments.dictionary.cast(pa.string())
-        calls = range(0, max(len(distinct), 1), _SEGMENTS_PER_CALL)
-        parts = [self._encode(distinct.slice(first, _SEGMENTS_PER_CALL)) for first in calls]
-        encoded = Ragged.of_sizes(
-            np.concatenate([part.values for part in parts]),
-            np.concatenate([part.sizes for part in parts]),
-        )
+        encoded = self._recall_or_encode(segments.dictionary.cast(pa.string()))
         return Ragged(segments.indices.to_numpy(), np.searchsorted(starts, text.offsets)), encoded
 
+    def _recall_or_encode(self, distinct: pa.Array) -> Ragged:
+        """The first segments that a task meets are remembered. All frequent ones are there."""
+        places = pc.index_in(distinct, self._known).fill_null(-1).to_numpy().copy()
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        calls = (new.slice(n, _SEGMENTS_PER_CALL) for n in range(0, len(new), _SEGMENTS_PER_CALL))
+        new_ids = (self._encode(call).to_lists() for call in calls)
+        ids = pa.concat_arrays([self._known_ids, *new_ids])
+        if self._known.nbytes + new.nbytes <= _REMEMBERED_BYTES:
+            self._known, self._known_ids = pa.concat_arrays([self._known, new]), ids
+        return Ragged.from_lists(ids.take(places))
+
 
 class _SentencePieces(Vocabulary):
     _drops_space = True
