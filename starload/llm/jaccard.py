@@ -105,7 +105,6 @@ class JaccardJoin:
         return Fraction(self.threshold).limit_denominator(10**6)
 
     def _components(self, docs: DataFrame, keep: Sequence[str]) -> DataFrame:
-        docs = docs.select(*keep, "text").withColumn("entrant", F.coalesce("doc_id", F.lit(0)))
         columns = "n_shingles BIGINT, digest BINARY, spare BIGINT, lists ARRAY<BIGINT>"
         describe = partial(
             shingles.describe_sets,
@@ -114,7 +113,9 @@ class JaccardJoin:
             spare_lists=self.spare_lists,
             spare_share=self.spare_share,
         )
-        described = materialize(map_texts(docs, describe, columns, [*keep, "entrant"]))
+        # Rows enter the lists under numbers of their own, as any number of them may share an id.
+        entrant = F.monotonically_increasing_id().alias("entrant")
+        described = materialize(map_texts(docs, describe, columns, keep).select("*", entrant))
         sets = materialize(
             described.where("n_shingles > 0")
             .groupBy("digest")
@@ -157,7 +158,7 @@ class JaccardJoin:
             sets = shingles.shingle_sets(texts, words)
             return shingles.set_digests(sets), sets.to_lists()
 
-        likely, _ = split_by_keys(docs.select("entrant", "text"), candidates.select("entrant"))
+        likely, _ = split_by_keys(docs.select("doc_id", "text"), candidates.select("doc_id"))
         sets = map_texts(likely, shingle, "digest BINARY, shingles ARRAY<BIGINT>", keep=())
         return materialize(sets.dropDuplicates(["digest"]).join(candidates, "digest"))
 
@@ -175,7 +176,7 @@ def cheapest_boundary(by_size: Mapping[int, tuple[int, float]], threshold: Fract
 
 
 def _candidates(described: DataFrame) -> DataFrame:
-    """The distinct sets that meet another in a list, with the ``groups`` in which they do."""
+    """Each distinct set that meets another, one ``doc_id`` that has it, and its ``groups``."""
     entries = described.select("entrant", F.explode("lists").alias("list"))
     shared = with_group_totals(entries, ["list"], length=F.count("*"), leader=F.min("entrant"))
     longest_first = Window.partitionBy("entrant").orderBy(F.desc("length"), F.desc("leader"))
@@ -183,10 +184,10 @@ def _candidates(described: DataFrame) -> DataFrame:
     visits = materialize(
         shared.where("length > 1")
         .select("entrant", "leader", F.row_number().over(longest_first).alias("rank"))
-        .join(entrants.select("entrant", "digest", "n_shingles", "spare"), "entrant")
+        .join(entrants.select("entrant", "doc_id", "digest", "n_shingles", "spare"), "entrant")
         .where("rank > spare")
         .groupBy("digest", "n_shingles", "leader")
-        .agg(F.min("entrant").alias("entrant"))
+        .agg(F.min("doc_id").alias("doc_id"))
     )
     groups = materialize(
         visits.groupBy("leader")
@@ -197,7 +198,7 @@ def _candidates(described: DataFrame) -> DataFrame:
     return (
         lookup(visits, groups, ["leader"], "inner")
         .groupBy("digest", "n_shingles")
-        .agg(F.min("entrant").alias("entrant"), in_order.alias("groups"))
+        .agg(F.min("doc_id").alias("doc_id"), in_order.alias("groups"))
     )
 
 

@@ -102,14 +102,20 @@ def test_the_boundary_moves_up_when_lists_get_costly():
     assert [boundary(cost) for cost in (0.5, 5, 100, 2_000)] == [0, 9, 19, 29]
 
 
-def test_a_huge_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
-    compared, scan = spark.sparkContext.accumulator(0), large_sets.scan_tile
+@pytest.fixture
+def compared(spark, monkeypatch):
+    """Counts the pairs of sets in all tiles."""
+    pairs, scan = spark.sparkContext.accumulator(0), large_sets.scan_tile
 
     def counting(tile, *settings):
-        compared.add(len(tile) ** 2)
+        pairs.add(len(tile) ** 2)
         return scan(tile, *settings)
 
     monkeypatch.setattr(large_sets, "scan_tile", counting)
+    return pairs
+
+
+def test_a_huge_group_of_near_copies_is_not_compared_pair_by_pair(spark, compared):
     words = some_words(random.Random(9), 150)
     texts = [" ".join([*words[: n % 150], f"edit{n}", *words[n % 150 + 1 :]]) for n in range(6_000)]
     found = JaccardJoin(3, 0.9).components(docs_of(spark, texts))
@@ -117,6 +123,16 @@ def test_a_huge_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeyp
     assert compared.value < 6_000**2 / 100
 
 
+def test_texts_are_not_compared_just_because_they_share_an_id(spark, compared):
+    chance, rows = random.Random(3), []
+    for doc_id in [None, 7] * 300:
+        text = " ".join(some_words(chance, 100))
+        rows += [(doc_id, text), (doc_id, f"{text} more")]
+    found = JaccardJoin(3, 0.9).components(docs_of(spark, rows))
+    assert values(found, "component_id", "n_links") == [(None, 1)] * 600 + [(7, 1)] * 600
+    assert compared.value < 10 * len(rows)
+
+
 def test_odd_rows_each_get_a_result(spark):
     edited = with_clashing_columns(docs_of(spark, [(0, LONG_TEXT.replace("word77 ", "other "))]))
     found = values(JaccardJoin(3, 0.9).components(odd_docs(spark).union(edited)), *COLUMNS)
