@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from starload.llm import markov
 from starload.llm.batches import ID, map_batches, map_texts, whole_text
 from starload.llm.ragged import Ragged
-from starload.llm.selection import bounded_sample
+from starload.llm.selection import sampled_texts
 from starload.llm.words import Words
 from starload.sources.scratch import materialize, scratch_scope
 
@@ -167,8 +167,7 @@ def labelled_samples(docs: DataFrame, most_documents: int = 1000) -> DataFrame:
             samples = [sample for seed, text in rows for sample in samples_of(text, seed)]
             yield pa.record_batch(list(map(list, zip(*samples))), ["sample", "is_secret"])
 
-    ids = bounded_sample(docs.select("doc_id"), most_documents, by=ID)
-    sampled = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "left_semi")
+    sampled = sampled_texts(docs, docs.select("doc_id"), most_documents, ["doc_id", "text"])
     programs = docs.sparkSession.range(-(most_documents // 2) - 1, 0, numPartitions=1)
     seeded = sampled.union(programs.withColumn("text", F.lit(markov.PROGRAMMING_WORDS)))
     seeded = seeded.select(F.xxhash64("doc_id").alias("seed"), whole_text().alias("text"))

@@ -96,11 +96,29 @@ def without_rows(keyed: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 
 def bounded_sample(rows: DataFrame, most: int, by: Sequence[str]) -> DataFrame:
-    """The ``most`` rows with the least hash of the ``by`` columns. It is meant for narrow rows.
+    """The ``most`` distinct rows with the least hash of the ``by`` columns, for narrow rows.
 
     Hashes far above the expected limit are dropped first, or every task would send ``most`` rows
     to the one that picks among them.
     """
-    share = min(1.0, (2 * most + 100) / max(rows.count(), 1))
-    likely = rows.where(F.xxhash64(*by) / 2.0**64 + 0.5 <= share)
-    return materialize(likely.orderBy(F.xxhash64(*by), *rows.columns).limit(most))
+    hashed = F.xxhash64(*by)
+    hashes = rows.agg(F.approx_count_distinct(hashed)).first()[0]
+    likely = rows.where(hashed / 2.0**64 + 0.5 <= (2 * most + 100) / max(hashes, 1))
+    return materialize(likely.distinct().orderBy(hashed, *rows.columns).limit(most))
+
+
+def sampled_texts(
+    docs: DataFrame, wanted: DataFrame, most: int, columns: Sequence[str]
+) -> DataFrame:
+    """At most ``most`` distinct rows of ``columns``, from ``wanted`` with each id's ``text``.
+
+    Ids are sampled first, so only their texts are shuffled. An id may stand for any number of
+    texts, and then these are sampled in turn.
+    """
+    chosen = bounded_sample(wanted, most, by=["doc_id"])
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    texts, hashed = materialize(texts.select(*columns).distinct()), F.xxhash64(*columns)
+    if texts.count() <= most:
+        return texts
+    hashes = bounded_sample(texts.select(hashed.alias("hash")), most, by=["hash"])
+    return texts.join(F.broadcast(hashes), hashed == F.col("hash"), "left_semi")

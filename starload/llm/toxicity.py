@@ -19,9 +19,9 @@ from starload.llm.batches import ID, count_features, map_texts
 from starload.llm.factorization import FactorizationMachine, fit_machine
 from starload.llm.hashing import bucket_of
 from starload.llm.ragged import Ragged
-from starload.llm.selection import bounded_sample
+from starload.llm.selection import sampled_texts
 from starload.llm.words import Words
-from starload.sources.scratch import materialize, scratch_scope
+from starload.sources.scratch import scratch_scope
 
 _BUCKET_BITS = 22
 # A term is a word, or its first few bytes, which its inflected forms share.
@@ -73,16 +73,13 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Fit a model to the documents that have a ``toxic`` of 0 or 1 in ``labels``, by ``doc_id``.
 
-    At most ``most_examples`` labelled rows are used, chosen by a hash of the id, and copies of a
+    At most ``most_examples`` labelled rows are used, however many share an id, and copies of a
     text count once. Their terms are counted by Spark. The model gets the ``telling_terms`` that
     differ most between the labels, and the ``common_terms``, which may matter only in pairs. Just
     those features of those examples are collected for the fit.
     """
     usable = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)")
-    chosen = bounded_sample(usable, most_examples, by=ID)
-    examples = materialize(
-        docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").drop("doc_id").distinct()
-    )
+    examples = sampled_texts(docs, usable, most_examples, columns=["toxic", "text"])
     counts = count_features(
         examples.select("toxic", "text"),
         lambda texts: _terms(texts).distinct().values,

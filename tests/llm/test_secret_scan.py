@@ -10,7 +10,7 @@ import pytest
 from starload.expected_sql import expected_sql
 from starload.llm import markov
 from starload.llm.queries import secret_findings
-from starload.llm.secret_scan import SecretScanner, scanner_for
+from starload.llm.secret_scan import SecretScanner, labelled_samples, scanner_for
 from tests.building import rows_of, values
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, docs_of, odd_docs, table_rows
@@ -92,3 +92,12 @@ def test_the_sample_gives_what_its_sql_states_and_what_its_texts_hold(spark, sam
         assert row.base_sha256 == hashlib.sha256(row.spans.encode()).hexdigest()
         for _, start, end in (span.split(":") for span in row.spans.split(",") if span):
             assert texts[row.doc_id][int(start) : int(end)].isalnum()
+
+
+def test_the_training_strings_stay_bounded_when_many_texts_share_an_id(spark):
+    texts = [f"plain words of text number {n}" for n in range(500)]
+    apart, together = (
+        labelled_samples(docs_of(spark, rows), most_documents=10).count()
+        for rows in (texts, [(7, text) for text in texts])
+    )
+    assert together == apart

@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from starload.llm import toxicity
 from starload.llm.factorization import FactorizationMachine
 from starload.llm.queries import toxicity_scores
 from starload.llm.ragged import Ragged
@@ -61,6 +62,14 @@ def test_odd_rows_get_a_score_whatever_the_labels(spark, labels):
     assert model.score(docs_of(spark, [])).isEmpty()
 
 
+def test_the_examples_stay_bounded_when_many_texts_share_a_labelled_id(spark, monkeypatch):
+    fitted = []
+    monkeypatch.setattr(toxicity, "fit_machine", lambda _, labels, *rest: fitted.extend(labels))
+    docs = docs_of(spark, [(n % 2, f"text number {n}") for n in range(1_000)])
+    train_toxicity(docs, rows_of(spark, LABELS, [(0, 0), (1, 1)] * 100), most_examples=50)
+    assert len(fitted) == 50 and set(fitted) == {0, 1}
+
+
 def test_held_out_documents_are_scored_well_and_their_labels_never_used(spark, sample, tmp_path):
     found = by_id(toxicity_scores(spark, sample))
     labels = [(row["doc_id"], row["toxic"]) for row in table_rows(sample, "labels")]
