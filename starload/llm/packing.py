@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from starload.llm.batches import by_bytes, map_batches, whole_text
 from starload.llm.ragged import Ragged
 from starload.llm.tokens import ENCODING_BATCH_BYTES, Vocabulary
+from starload.operators.skew import HotKeys
 from starload.sources.scratch import materialize
 
 SEQUENCE_TOKENS = 2048
@@ -67,9 +68,11 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
 
     ``pieces`` has ``doc_id``, ``piece`` and a ``length`` from 1 to the capacity; other columns are
     carried along. Pieces of equal length take their places in an order that their ids decide.
+    Those of an id that has too many for one task are spread by where they are stored instead.
     """
-    given = pieces.drop("sequence_id", "offset")
-    pieces = materialize(given).select("doc_id", "piece", "length", F.struct("*").alias("row"))
+    stored = materialize(pieces.drop("sequence_id", "offset"))
+    place = stored.metadataColumn("_metadata")["row_index"].alias("place")
+    pieces = stored.select("doc_id", "piece", "length", place, F.struct("*").alias("row"))
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(pieces.groupBy(fitting).count().collect())
     if None in histogram:
@@ -168,7 +171,11 @@ def _ranked(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
     """
     salts = [isqrt(histogram.get(length, 1)) for length in range(max(histogram, default=0) + 1)]
     salts = F.expr(f"array({', '.join(map(str, salts))})")[F.col("length").cast("int")]
-    salted = pieces.withColumn("salt", F.pmod(F.xxhash64("doc_id", "piece"), salts))
+    hashed = F.xxhash64("doc_id", "piece")
+    if hot_ids := HotKeys.find(pieces, ["doc_id", "piece"]):
+        pieces = hot_ids.with_tasks(pieces, "tasks")
+        hashed = F.when(F.col("tasks") > 1, F.xxhash64("place")).otherwise(hashed)
+    salted = pieces.withColumn("salt", F.pmod(hashed, salts))
     passed = F.sum("count").over(Window.partitionBy("length").orderBy("salt")) - F.col("count")
     groups = salted.groupBy("length", "salt").count().withColumn("passed", passed)
     within = F.row_number().over(Window.partitionBy("length", "salt").orderBy("doc_id", "piece"))

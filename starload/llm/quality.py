@@ -49,7 +49,7 @@ class ImportanceModel:
 
 
 def labelled_target(docs: DataFrame, labels: DataFrame, most_examples: int = 200_000) -> DataFrame:
-    """The documents whose ``quality`` is 1: at most ``most_examples``, by a hash of the id."""
+    """The documents whose ``quality`` is 1: those of at most ``most_examples`` ids, by hash."""
     good = bounded_sample(labels.where("quality = 1").select("doc_id"), most_examples, by=ID)
     return docs.select("doc_id", "text").join(F.broadcast(good), "doc_id", "left_semi")
 
@@ -77,7 +77,9 @@ def gumbel_top_k(weighted: DataFrame, k: int, seed: int = 0) -> DataFrame:
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 12) + 0.5) / 2.0**52
     key = F.col("log_weight") - F.log(-F.log(uniform))
     keyed = materialize(weighted.drop("rank", "selected").withColumn("gumbel_key", key))
-    ranked = with_sequence(keyed.orderBy(F.desc("gumbel_key"), "doc_id"), "rank", after=0)
+    # A row's place in its file lets the sort divide the copies of one row among tasks.
+    place = keyed.metadataColumn("_metadata")["row_index"]
+    ranked = with_sequence(keyed.orderBy(F.desc("gumbel_key"), "doc_id", place), "rank", after=0)
     return ranked.withColumn("selected", F.col("rank") <= k)
 
 

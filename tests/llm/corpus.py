@@ -58,3 +58,7 @@ def table_rows(folder: str, name: str) -> list[dict]:
 
 def by_id(rows: DataFrame, key: str = "doc_id") -> dict:
     return {row[key]: row for row in rows.collect()}
+
+
+def fullest_partition(rows: DataFrame) -> int:
+    return rows.rdd.glom().map(len).max()

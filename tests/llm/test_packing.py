@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from starload.llm.packing import assemble_sequences, best_two_fit, cut_pieces, place_pieces
 from starload.llm.queries import VOCABULARY, encoded_pieces, packed_pieces
 from tests.building import values
-from tests.llm.corpus import ODD_ROWS, docs_of, odd_docs, table_rows
+from tests.llm.corpus import ODD_ROWS, docs_of, fullest_partition, odd_docs, table_rows
 from tests.llm.test_tokens import loaded, whole_encoder
 
 
@@ -98,6 +98,13 @@ def test_places_do_not_depend_on_the_partitioning_even_for_one_hot_length(spark)
         place_pieces(pieces, 63)
 
 
+def test_the_pieces_of_one_hot_id_are_placed_by_several_tasks(spark, as_if_large):
+    pieces = spark.range(9_000).selectExpr("BIGINT(NULL) AS doc_id", "0 AS piece", "20 AS length")
+    placed = place_pieces(pieces, 64)
+    assert values(placed, "sequence_id", "offset") == [(n // 3, n % 3 * 20) for n in range(9_000)]
+    assert fullest_partition(placed) < 4_500
+
+
 def test_odd_rows_and_empty_tables_are_packed(spark):
     assert_packs(place_pieces(encoded_pieces(odd_docs(spark))), ODD_ROWS)
     assert_packs(place_pieces(encoded_pieces(docs_of(spark, []))), [])

@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from starload.llm.quality import fit_importance, gumbel_top_k
 from starload.llm.queries import quality_selection
 from tests.building import values
-from tests.llm.corpus import ODD_ROWS, by_id, docs_of, odd_docs, some_words, table_rows
+from tests.llm.corpus import (
+    ODD_ROWS,
+    by_id,
+    docs_of,
+    fullest_partition,
+    odd_docs,
+    some_words,
+    table_rows,
+)
 
 
 def test_word_order_and_stuttering_count_and_not_just_words(spark):
@@ -46,6 +54,12 @@ def test_odd_rows_are_ranked_and_exactly_k_selected(spark):
     assert gumbel_top_k(fit_importance(nothing, nothing).weigh(nothing), k=5).isEmpty()
 
 
+def test_the_copies_of_one_row_are_ranked_by_several_tasks(spark, as_if_large):
+    ranked = gumbel_top_k(spark.range(9_000).selectExpr("7L AS doc_id", "0D AS log_weight"), k=10)
+    assert values(ranked, "rank", "selected") == [(n + 1, n < 10) for n in range(9_000)]
+    assert fullest_partition(ranked) < 4_500
+
+
 def test_weights_tell_held_out_good_documents_from_bad_ones(spark, sample):
     docs, labels = spark.read.parquet(f"{sample}/documents.parquet"), table_rows(sample, "labels")
     good, bad = ([row["doc_id"] for row in labels if row["quality"] == label] for label in (1, 0))
