@@ -40,47 +40,65 @@ class BacklogMonitor:
     """Open cases per work queue.
 
     The stream's state holds each case's last version, so one that arrives late changes nothing.
-    Only open cases are kept in a table, so the cost of a batch does not grow with history.
+    Open cases are counted by queue and day of opening. A batch takes back what its own cases were
+    counted as and counts them anew, so the other open cases are not shuffled.
     """
 
     _OPEN_CASES = StructType(
         fields(StringType(), f"{CASE_ID} department queue on_time")
         + fields(DateType(), "open_date")
     )
+    _QUEUE, _MEASURES = ["department", "queue"], ["open_cases", "overdue_cases"]
     _COUNTS = StructType(
-        fields(StringType(), "department queue")
-        + fields(LongType(), "open_cases overdue_cases")
-        + fields(DateType(), "oldest_open_date")
+        fields(StringType(), " ".join(_QUEUE))
+        + fields(DateType(), "open_date")
+        + fields(LongType(), " ".join(_MEASURES))
     )
 
     def __init__(self, spark: SparkSession, folder: str):
         self._open_cases = ChangeLog(
             spark, f"{folder}/open_cases", self._OPEN_CASES, [CASE_ID], _SHORT_LIVED_COMPACTION
         )
-        self._counts = Table(spark, f"{folder}/counts", self._COUNTS)
+        self._counts = Table(spark, f"{folder}/daily_counts", self._COUNTS)
 
     def follow(self, feed: Feed) -> None:
         columns = [*self._OPEN_CASES.names[1:], "case_status"]
         feed.for_each_batch(last_versions(as_typed(feed.silver()), columns), self._update)
 
     def current(self) -> DataFrame:
-        return self._counts.read_or_empty()
+        oldest = F.min("open_date").alias("oldest_open_date")
+        return self._daily_counts().groupBy(*self._QUEUE).agg(*self._sums(), oldest)
 
     def _update(self, batch: Batch) -> None:
-        is_open = F.col("case_status").eqNullSafe("OPEN")
-        self._open_cases.record(batch.rows.withColumn("is_live", is_open), batch)
-        queue = ["department", "queue"]
-        counts = (
-            self._open_cases.current()
-            .fillna(NOT_AVAILABLE, queue)
-            .groupBy(*queue)
-            .agg(
-                F.count("*").alias("open_cases"),
-                F.count_if(F.col("on_time") == "OVERDUE").alias("overdue_cases"),
-                F.min("open_date").alias("oldest_open_date"),
+        cases = batch.rows.withColumn("is_live", F.col("case_status").eqNullSafe("OPEN"))
+        # Counts first: they need the open cases as they were before this batch.
+        if not self._counts.has_applied(batch.change_id):
+            changed = cases.select(CASE_ID)
+            before = self._open_cases.current(lambda log: log.join(changed, CASE_ID, "left_semi"))
+            counts = (
+                self._daily_counts()
+                .unionByName(self._counted(before, -1))
+                .unionByName(self._counted(cases.where("is_live"), 1))
+                .groupBy(*self._QUEUE, "open_date")
+                .agg(*self._sums())
             )
+            self._counts.replace(counts.where("open_cases > 0"), batch.change_id)
+        self._open_cases.record(cases, batch)
+
+    def _daily_counts(self) -> DataFrame:
+        if self._counts.exists():
+            return self._counts.read()
+        return self._counted(self._open_cases.current(), 1)
+
+    def _counted(self, cases: DataFrame, weight: int) -> DataFrame:
+        overdue = F.when(F.col("on_time") == "OVERDUE", weight).otherwise(0)
+        counted = cases.fillna(NOT_AVAILABLE, self._QUEUE).withColumns(
+            {"open_cases": F.lit(weight), "overdue_cases": overdue}
         )
-        self._counts.replace(counts, batch.change_id)
+        return counted.select(*self._COUNTS.names)
+
+    def _sums(self) -> list[Column]:
+        return [F.sum(name).alias(name) for name in self._MEASURES]
 
 
 class IntakeMonitor:
@@ -115,14 +133,14 @@ class BreachMonitor:
     """Cases that closed after their target (``closed_late``) or are open past it (``still_open``).
 
     The clock is the start of the day of the latest staging time seen. Open cases that are not yet
-    due wait in a table of their own, and are raised when the clock passes them.
+    due wait in a table of their own, which only a batch that moves the clock has to search.
     """
 
     _WAITING = StructType(
         fields(StringType(), f"{CASE_ID} department") + fields(TimestampNTZType(), "target closed")
     )
     _ALERTS = StructType(_WAITING.fields + fields(StringType(), "state"))
-    _CLOCK = StructType(fields(DateType(), "today"))
+    _CLOCK = StructType(fields(DateType(), "today") + fields(LongType(), "since_batch"))
 
     def __init__(self, spark: SparkSession, folder: str):
         self._alerts = ChangeLog(spark, f"{folder}/alerts", self._ALERTS, [CASE_ID])
@@ -144,27 +162,35 @@ class BreachMonitor:
         feed.for_each_batch(states, self._update)
 
     def current(self) -> DataFrame:
-        until = F.coalesce("closed", self._now())
-        late = epoch_seconds(until) - epoch_seconds(F.col("target"))
+        now, _ = self._read_clock()
+        late = epoch_seconds(F.coalesce("closed", now)) - epoch_seconds(F.col("target"))
         return self._alerts.current().withColumn("seconds_late", late)
 
-    def _now(self) -> Column:
-        clock = self._clock.read_or_empty().first()
-        return temporal.start_of_day(F.lit(clock and clock.today))
-
-    def _update(self, batch: Batch) -> None:
-        days = batch.rows.select("today").union(self._clock.read_for_update())
-        self._clock.replace(days.agg(F.max("today").alias("today")), batch.change_id)
-        now, target, closed = self._now(), F.col("target"), F.col("closed")
+    def _read_clock(self) -> tuple[Column, int | None]:
+        """The time, and the number of the batch that set it."""
+        today, since_batch = self._clock.read_or_empty().first() or (None, None)
+        return temporal.start_of_day(F.lit(today)), since_batch
 
-        changed = batch.rows.where(has_case_id()).drop("today")
+    def _waiting_before(self, now: Column) -> DataFrame:
+        is_due = F.col("target") < now
         once_due = self._waiting.current(
-            lambda log: log.join(log.where(target < now).select(CASE_ID), CASE_ID, "left_semi")
+            lambda log: log.join(log.where(is_due).select(CASE_ID), CASE_ID, "left_semi")
         )
-        come_due = once_due.where(target < now).join(changed, CASE_ID, "left_anti")
+        return once_due.where(is_due)
+
+    def _update(self, batch: Batch) -> None:
+        number = F.lit(batch.number).cast("long").alias("since_batch")
+        days = batch.rows.select("today", number).unionByName(self._clock.read_for_update())
+        self._clock.replace(days.orderBy(F.desc("today"), "since_batch").limit(1), batch.change_id)
+        now, since_batch = self._read_clock()
+
+        cases = batch.rows.where(has_case_id()).drop("today")
+        if since_batch == batch.number:
+            cases = cases.unionByName(self._waiting_before(now).join(cases, CASE_ID, "left_anti"))
+        target, closed = F.col("target"), F.col("closed")
         is_past_due = closed.isNull() & (target < now)
         state = F.when(closed > target, "closed_late").when(is_past_due, "still_open")
-        cases = changed.unionByName(come_due).withColumn("state", state)
+        cases = cases.withColumn("state", state)
 
         # Alerts first: a case must not leave the waiting ones before its alert is stored.
         self._alerts.record(cases.withColumn("is_live", F.col("state").isNotNull()), batch)

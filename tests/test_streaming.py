@@ -4,6 +4,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import date, datetime
+from unittest.mock import patch
 
 import pytest
 
@@ -131,6 +132,28 @@ def test_the_backlog_follows_closures_and_moves_but_not_stale_versions(spark, fe
     assert values(monitor.current(), "queue", "open_cases") == [("A", 1), ("B", 1)]
 
 
+def test_a_closed_case_leaves_the_counts_once_and_the_next_oldest_shows(spark, feed, land, out):
+    monitor = monitors.BacklogMonitor(spark, out)
+    overdue = {"case_status": "OPEN", "queue": "A", "on_time": "OVERDUE"}
+    land(*(overdue | {"open_date": day} for day in (1, 4, None)))
+    monitor.follow(feed)
+
+    land({"case_status": "CLOSED", STAGED_AT: 1})
+    with stopping_before(lambda path: "_open_cases.changes" in path):
+        monitor.follow(feed)
+    monitor.follow(feed)
+    assert monitor.current().collect() == [("Not Available", "A", 2, 2, date(1970, 1, 5))]
+
+
+def test_waiting_cases_are_searched_only_when_the_clock_moves(spark, feed, land, out):
+    monitor = monitors.BreachMonitor(spark, out)
+    with patch.object(monitor, "_waiting_before", wraps=monitor._waiting_before) as search:
+        for staged_at, searches in ((HOUR, 1), (2 * HOUR, 1), (DAY, 2)):
+            land({"sla_target_date": 9, STAGED_AT: staged_at})
+            monitor.follow(feed)
+            assert search.call_count == searches
+
+
 def test_late_cases_count_in_their_own_hour_and_versions_once(spark, feed, land, out):
     monitor = monitors.IntakeMonitor(spark, out)
     land({"open_date": 0}, {"open_date": 9_000})
