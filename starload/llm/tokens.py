@@ -26,9 +26,9 @@ from starload.llm.ragged import Ragged
 from starload.llm.words import is_space
 
 # A larger batch has more repeated segments, but takes about twelve times its size in memory.
-ENCODING_BATCH_BYTES = 2**22
+ENCODING_BATCH_BYTES = 2**20
 
-_REMEMBERED_BYTES = 2**22
+_REMEMBERED_BYTES = 2**20
 _SEGMENTS_PER_CALL = 2**13
 _SEGMENTS_PER_STRING = 64
 # What a tokenizer must encode the same, whole and in segments, for its texts to be cut.
@@ -139,6 +139,9 @@ class _Tokenizer(Vocabulary):
         tokenizer = Tokenizer.from_buffer(self._content)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        # The library's word cache outlives the tokenizer, so a worker would grow with each task.
+        if hasattr(tokenizer.model, "_resize_cache"):
+            tokenizer.model._resize_cache(0)
         return tokenizer
 
     def _encode(self, segments: pa.Array) -> Ragged:
