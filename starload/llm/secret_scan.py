@@ -65,7 +65,7 @@ class Span(NamedTuple):
 class SecretScanner:
     """Finds four kinds of secret.
 
-    ``assign`` is the value after a word like "password", ``access`` a cloud access key, and ``hex``
+    ``assign`` is a word like "password" with its value, ``access`` a cloud access key, and ``hex``
     a long hexadecimal number; each is searched for by itself, so their spans may overlap.
     ``random`` is any other run of ``min_length`` key characters that the model of random strings
     explains better than the model of identifiers, by ``min_log_ratio`` nats for each character.
@@ -84,10 +84,13 @@ class SecretScanner:
         return map_texts(docs, lambda texts: [self.spans(texts)], columns, keep)
 
     def redact(self, docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
-        """The same rows and columns, with one mask for each secret. A null text stays null."""
+        """The same rows and columns, with one mask for each secret. A null text stays null.
+
+        Of an assignment only the value is masked, so the text still says what stood there.
+        """
 
         def masked(texts: pa.Array) -> list:
-            spans = self.spans(texts)
+            spans = self.spans(texts, values_only=True)
             has_secret = np.array([bool(found) for found in spans])
             cleaned = [_masked(texts[n].as_py(), spans[n], mask) for n in has_secret.nonzero()[0]]
             return [pc.replace_with_mask(texts, has_secret, pa.array(cleaned, texts.type))]
@@ -97,14 +100,15 @@ class SecretScanner:
         restored = F.col("row").withField("text", F.concat("row.text", "text"))
         return changed.select(restored.alias("row")).select("row.*")
 
-    def spans(self, texts: pa.Array) -> list[list[Span]]:
-        """The secrets of each text of a batch."""
+    def spans(self, texts: pa.Array, values_only: bool = False) -> list[list[Span]]:
+        """The secrets of each text of a batch. ``values_only`` leaves out an assignment's name."""
         found: list[list[Span]] = [[] for _ in range(len(texts))]
         for rule in _RULES:
+            reported = rule.group if values_only else 0
             for row in pc.indices_nonzero(pc.match_substring_regex(texts, rule.clue)).to_pylist():
                 for match in re.finditer(rule.pattern, texts[row].as_py()):
                     if len(match[rule.group]) >= rule.min_length:
-                        found[row].append(Span(rule.kind, *match.span(rule.group)))
+                        found[row].append(Span(rule.kind, *match.span(reported)))
         random_spans = defaultdict(list)
         for row, span in self._random_spans(texts):
             random_spans[row].append(span)

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 
 import duckdb
 import pyarrow as pa
@@ -35,9 +36,9 @@ def scanner(spark):
 @pytest.mark.parametrize(
     ("text", "expected"),
     [
-        (f'😀 Token = "{HEX}"', [("assign", 11, 43), ("hex", 11, 43)]),
-        (f"API_KEY:{ACCESS}", [("assign", 8, 24), ("access", 8, 24)]),
-        ("'passwd' : 'not.real' secret=short", [("assign", 12, 20)]),
+        (f'😀 Token = "{HEX}"', [("assign", 2, 43), ("hex", 11, 43)]),
+        (f"API_KEY:{ACCESS}", [("assign", 0, 24), ("access", 8, 24)]),
+        ("'passwd' : 'not.real' secret=short", [("assign", 1, 20)]),
         ("token=secret: skipped12", []),
         ("paſſword=not.real toKen=\tnot.real", []),
         (f"{ACCESS[:-1]} {HEX[:-1]}", [("random", 16, 47)]),
@@ -90,8 +91,20 @@ def test_the_sample_gives_what_its_sql_states_and_what_its_texts_hold(spark, sam
     for row in found.collect():
         assert row.n_random == 0
         assert row.base_sha256 == hashlib.sha256(row.spans.encode()).hexdigest()
-        for _, start, end in (span.split(":") for span in row.spans.split(",") if span):
-            assert texts[row.doc_id][int(start) : int(end)].isalnum()
+        for kind, start, end in (span.split(":") for span in row.spans.split(",") if span):
+            name = '(?i:token) = "' if kind == "assign" else ""
+            assert re.fullmatch(f"{name}[A-Za-z0-9]+", texts[row.doc_id][int(start) : int(end)])
+
+
+def test_the_digest_covers_whole_assignments_whose_value_is_long_enough(spark, tmp_path):
+    texts = [f"😀 my_Secret' : '{HEX}' password=1234567 apikey={ACCESS}", None]
+    docs_of(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    listed = "assign:5:48,hex:16:48,assign:67:90,access:74:90"
+    found = secret_findings(spark, str(tmp_path))
+    assert values(found, "doc_id", "n_assign", "n_access", "n_hex", "base_sha256") == [
+        (0, 2, 1, 1, hashlib.sha256(listed.encode()).hexdigest()),
+        (1, 0, 0, 0, hashlib.sha256(b"").hexdigest()),
+    ]
 
 
 def test_the_training_strings_stay_bounded_when_many_texts_share_an_id(spark):
