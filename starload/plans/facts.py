@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from starload.cases import moment
 from starload.dimensions import DIMENSIONS
-from starload.operators.lookup import lookup
+from starload.operators.lookup import lookup, needed_part
 from starload.operators.metrics import observed
 from starload.operators.numbering import highest, is_stored, with_sequence
+from starload.operators.sizes import estimated_bytes, fits_broadcast
 from starload.plans import keys
 from starload.schemas import CASE_ID, FACT, UNKNOWN_KEY
-from starload.sources.scratch import scratch_scope
+from starload.sources.scratch import materialize, scratch_scope
 from starload.sources.silver import as_typed
 from starload.sources.warehouse import Warehouse
 from starload.star import FACT_TABLE
@@ -45,9 +46,7 @@ def resolve_facts(
     return rows.selectExpr(*(FACT.names if "request_id" in silver.columns else FACT.names[1:]))
 
 
-def numbered_facts(
-    silver: DataFrame, warehouse: Warehouse, after: int, drawn_from: DataFrame | None = None
-) -> DataFrame:
+def numbered_facts(silver: DataFrame, warehouse: Warehouse, after: int) -> DataFrame:
     """The facts of :func:`resolve_facts`, with the request ids that follow ``after``.
 
     Whole silver files give their rows' numbers themselves, so their facts are written only once.
@@ -55,7 +54,7 @@ def numbered_facts(
     """
     if is_stored(silver):
         return resolve_facts(with_sequence(silver, "request_id", after), warehouse, silver)
-    return with_sequence(resolve_facts(silver, warehouse, drawn_from), "request_id", after)
+    return with_sequence(resolve_facts(silver, warehouse), "request_id", after)
 
 
 def load_facts(
@@ -69,10 +68,47 @@ def load_facts(
     """
     table = warehouse.table(FACT_TABLE)
     stored = table.read_for_update()
-    last_id, waiting = highest(stored, "request_id"), silver
-    if skip_stored_cases and (last_id or not stored.isEmpty()):
-        waiting = lookup(silver, stored.select(CASE_ID).distinct(), [CASE_ID], "left_anti")
+    last_id = highest(stored, "request_id")
     with scratch_scope():
-        facts = numbered_facts(waiting, warehouse, last_id, drawn_from=silver)
-        table.append_if_any(facts, as_many_as=waiting if is_stored(waiting) else facts)
+        if skip_stored_cases and (last_id or not stored.isEmpty()):
+            new = _facts_of_new_cases(silver, stored, warehouse)
+            table.append_if_any(with_sequence(new, "request_id", last_id))
+        else:
+            facts = numbered_facts(silver, warehouse, last_id)
+            table.append_if_any(facts, as_many_as=silver if is_stored(silver) else facts)
     return table.read().where(F.col("request_id") > last_id).selectExpr(*FACT.names)
+
+
+def _facts_of_new_cases(silver: DataFrame, stored: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The facts of the silver rows whose case id is not among the ``stored`` facts.
+
+    Silver rows are several times as wide as facts, so they are never shuffled for this. They are
+    filtered while they are scanned or, if that takes too many ids, once they have become facts.
+    """
+    cases, how = _deciding_cases(silver.select(CASE_ID), stored.select(CASE_ID).distinct())
+    # A null id matches no stored case, so it is listed among the new ones.
+    nullable = [CASE_ID] if how == "left_semi" else []
+
+    def of_new_cases(rows: DataFrame) -> DataFrame:
+        return lookup(rows, cases, [CASE_ID], how, nullable=nullable, drawn_from=silver)
+
+    if fits_broadcast(cases):
+        return resolve_facts(of_new_cases(silver), warehouse, drawn_from=silver)
+    return of_new_cases(resolve_facts(silver, warehouse))
+
+
+def _deciding_cases(incoming: DataFrame, stored: DataFrame) -> tuple[DataFrame, str]:
+    """Case ids that tell new rows from loaded ones, and the join with them that keeps the new.
+
+    These are the stored ids if they can be broadcast. Otherwise they are the incoming ones that
+    are stored, or those that are not, so their number does not grow with the fact table.
+    """
+    if fits_broadcast(stored):
+        return stored, "left_anti"
+    cases = incoming.distinct()
+    known = materialize(cases.join(needed_part(stored, incoming), CASE_ID, "left_semi"))
+    if not fits_broadcast(known):
+        new = materialize(cases.join(known, CASE_ID, "left_anti"))
+        if estimated_bytes(new) < estimated_bytes(known):
+            return new, "left_semi"
+    return known, "left_anti"

@@ -1,4 +1,6 @@
+import re
 from datetime import date, datetime
+from hashlib import sha512
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,8 +14,9 @@ from starload.plans import calendar, keys, layout
 from starload.plans.facts import load_facts
 from starload.plans.members import load_dimension
 from starload.plans.staging import UnbalancedLoadError
-from starload.plans.warehouse import build, refresh, verify
+from starload.plans.warehouse import build, load_dimensions, refresh, verify
 from starload.schemas import EPOCH_SILVER, FACT
+from starload.session import temporary_settings
 from starload.sources.silver import as_epoch, as_typed, read_silver
 from starload.sources.snapshot import Snapshot
 from starload.sources.tables import MissingTableError, Partitioning, Table
@@ -262,3 +265,34 @@ def test_only_new_locations_are_numbered(spark, warehouse, pinned):
         assert load_dimension(silver, LOCATION, table, TOWN).count() == len(houses) + 1
     assert values(table.read(), "location_key") == [-1, *range(1, 24)]
     assert pinned("street_name1") == [21, 3]
+
+
+@pytest.mark.parametrize(
+    ("known", "new", "shuffles_facts"), [(3, 600, False), (900, 3, False), (900, 600, True)]
+)
+def test_stored_cases_are_passed_over_without_shuffling_silver(
+    spark, warehouse, monkeypatch, capsys, known, new, shuffles_facts
+):
+    # Made-up ids that do not compress, so that a few hundred exceed the broadcast limit.
+    ids = [sha512(str(n).encode()).hexdigest() for n in range(5_000)]
+    stored_ids, new_ids = [None, *ids[new:]], [None, "", ids[0], *ids[:new]]
+    incoming = [*new_ids, *stored_ids[-known:]]
+    silver = silver_of(spark, *({"case_enquiry_id": each} for each in incoming))
+    warehouse.facts().append(facts_of(spark, *({"case_enquiry_id": each} for each in stored_ids)))
+    load_dimensions(silver, warehouse, TOWN)
+    materialize = numbering.materialize
+
+    def explained(rows):
+        rows.explain("formatted")
+        return materialize(rows)
+
+    monkeypatch.setattr(numbering, "materialize", explained)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "30k"}):
+        appended = load_facts(silver, warehouse)
+    assert values(appended, "case_enquiry_id") == [None, *sorted(new_ids[1:])]
+    assert values(appended, "request_id") == [len(stored_ids) + 1 + n for n in range(len(new_ids))]
+
+    by_case = r"Exchange\nInput (.*)\nArguments: hashpartitioning\((?:coalesce\()?case_enquiry_id"
+    shuffled = set(re.findall(r"(\w+)#", " ".join(re.findall(by_case, capsys.readouterr().out))))
+    assert not shuffled & {"case_title", "precinct", "location_street_name"}
+    assert ("location_key" in shuffled) == shuffles_facts
