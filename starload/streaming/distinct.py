Shuffle reports without their digests in stream_location_bursts

Symptom: stream_location_bursts wrote and read 133 MB of shuffle for 0.05 GB of silver.
Evidence: Dropping repeated reports took 55 MB of that, half of it SHA-256 digests, which do not compress.
Fix: Reports go to the same tasks without the digest, which is computed again there. The stream's state is unchanged, so existing streams resume.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 618 -> 523 s, shuffle 1.52 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.59 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 195 -> 149 MB; at 6 GB of input CPU 1912 -> 1894 s, shuffle 9.15 -> 4.79 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 4.05 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 353 -> 336 MB; with hot keys, at 1 GB of input CPU 554 -> 594 s, shuffle 1.57 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.69 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 194 -> 148 MB.

@@ -10,11 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def first_occurrences(rows: DataFrame) -> DataFrame:
+def first_occurrences(rows: DataFrame, *, narrow: bool = False) -> DataFrame:
     """Each distinct row, in the batch in which it first appears.
 
     The state holds a SHA-256 digest per row instead of the row. A streaming ``dropDuplicates``
     sends all copies of a row to one task, so each reading task first drops those it sees together.
+
+    Digests do not compress, and would double the shuffle of ``narrow`` rows. Those are sent without
+    theirs, which is cheap to compute again. The state is the same either way.
     """
     # Adding zero makes -0.0 and 0.0, which are equal, print alike.
     values = [
@@ -23,7 +26,10 @@ def first_occurrences(rows: DataFrame) -> DataFrame:
     ]
     digest = F.expr(f"unhex(sha2(to_json(struct({', '.join(values)})), 256))")
     keyed = rows.withColumn("_digest", digest)
-    return keyed.mapInArrow(_thin_out, keyed.schema).dropDuplicates(["_digest"]).drop("_digest")
+    thinned = keyed.mapInArrow(_thin_out, keyed.schema)
+    if narrow:
+        thinned = thinned.drop("_digest").repartition(digest).withColumn("_digest", digest)
+    return thinned.dropDuplicates(["_digest"]).drop("_digest")
 
 
 def _thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

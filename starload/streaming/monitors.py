@@ -219,7 +219,7 @@ class BurstMonitor:
     def follow(self, feed: Feed) -> None:
         opened = epoch_seconds(moment("open")).alias("second")
         reports = _dated_cases(feed).select(CASE_ID, *self._PROBLEM, opened).dropna()
-        feed.for_each_batch(first_occurrences(reports), self._update)
+        feed.for_each_batch(first_occurrences(reports, narrow=True), self._update)
 
     def current(self) -> DataFrame:
         return (

@@ -1,5 +1,6 @@
 """Streams across restarts: each run takes the files that have landed since the one before."""
 
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
@@ -13,6 +14,7 @@ from starload.schemas import EPOCH_SILVER, STAGED_AT
 from starload.sources.warehouse import Warehouse
 from starload.streaming import loads, monitors
 from starload.streaming.changelog import ChangeLog
+from starload.streaming.distinct import first_occurrences
 from starload.streaming.feed import Batch, Feed
 from starload.streaming.queries import stage_stream
 from tests.building import (
@@ -205,6 +207,49 @@ def test_a_late_report_joins_two_bursts(spark, feed, land, out):
     assert bursts_after(3) == [(0, 14, 6)]
 
 
+def report(case_id, hour, **columns):
+    problem = {"location_street_name": "1 ELM ST", "type": "RAT", "open_date": 0}
+    return problem | {"case_enquiry_id": case_id, "open_time": hour * HOUR} | columns
+
+
+def test_reports_are_shuffled_once_and_without_their_digests(spark, feed, land, out, capsys):
+    monitor = monitors.BurstMonitor(spark, out)
+    land(report("1", 0))
+    with patch.object(monitor, "_update", lambda batch: spark.streams.active[0].explain()):
+        monitor.follow(feed)
+    (shuffle,) = re.findall(r"Exchange .*\n.*", capsys.readouterr().out)
+    assert "_digest" not in shuffle
+
+
+def test_narrow_rows_are_known_to_a_state_that_was_filled_the_other_way(feed, land):
+    def passed(feed, narrow):
+        found = []
+        rows = first_occurrences(feed.silver().select("case_enquiry_id", "type"), narrow=narrow)
+        feed.for_each_batch(rows, lambda batch: found.extend(batch.rows.collect()))
+        return found
+
+    land(*[{}] * 20)
+    assert len(passed(feed, narrow=False)) == 20
+    land(*[{}] * 21)
+    assert passed(replace(feed, state_partitions=5), narrow=True) == [("21", None)]
+
+
+def test_bursts_count_repeats_once_and_leave_out_incomplete_reports(spark, feed, land, out):
+    monitor = monitors.BurstMonitor(spark, out)
+    lacking = [{name: None} for name in ("location_street_name", "type", "open_date")]
+    land(report("", 1), *(report(case_id, 1, **gap) for case_id in "12" for gap in lacking))
+    monitor.follow(feed)
+    assert monitor.current().collect() == []
+
+    untyped = report("4", 1, type=""), report("5", 1, type="")
+    land(report("1", 2), report("1", 2), report("1", 3), report("3", 0, open_time=None), *untyped)
+    monitor.follow(feed)
+    assert values(monitor.current(), "type", "first_opened", "last_opened", "reports") == [
+        ("", datetime(1970, 1, 1, 1), datetime(1970, 1, 1, 1), 2),
+        ("RAT", datetime(1970, 1, 1, 0), datetime(1970, 1, 1, 3), 3),
+    ]
+
+
 def test_a_change_log_reads_the_same_after_compaction(spark, out):
     def changes(*rows):
         return rows_of(spark, "key long, value string, is_live boolean", rows)
