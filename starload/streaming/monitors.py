Skip lone reports in the scan when stream_location_bursts is read

Symptom: Reading the bursts of stream_location_bursts shuffled the whole log of stored intervals.
Evidence: On 0.05 GB of silver it shuffled 499,278 rows, 20 MB, to return 23,494. Lone reports were dropped only after the shuffle.
Fix: The filter on the number of reports now reaches the log's files. An interval never loses reports, so the same bursts remain.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 618 -> 523 s, shuffle 1.52 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.59 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 195 -> 149 MB; at 6 GB of input CPU 1912 -> 1894 s, shuffle 9.15 -> 4.79 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 4.05 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 353 -> 336 MB; with hot keys, at 1 GB of input CPU 554 -> 594 s, shuffle 1.57 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.69 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 194 -> 148 MB.

@@ -222,15 +222,12 @@ class BurstMonitor:
         feed.for_each_batch(first_occurrences(reports, narrow=True), self._update)
 
     def current(self) -> DataFrame:
-        return (
-            self._bursts.current()
-            .where("reports > 1")
-            .select(
-                *self._PROBLEM,
-                from_epoch_seconds(F.col("first")).alias("first_opened"),
-                from_epoch_seconds(F.col("last")).alias("last_opened"),
-                "reports",
-            )
+        # An interval never loses reports, so a row with only one cannot supersede a row with more.
+        return self._bursts.current(lambda log: log.where("reports > 1")).select(
+            *self._PROBLEM,
+            from_epoch_seconds(F.col("first")).alias("first_opened"),
+            from_epoch_seconds(F.col("last")).alias("last_opened"),
+            "reports",
         )
 
     def _update(self, batch: Batch) -> None:

@@ -250,6 +250,16 @@ def test_bursts_count_repeats_once_and_leave_out_incomplete_reports(spark, feed,
     ]
 
 
+def test_lone_reports_are_left_in_the_files_when_bursts_are_read(spark, feed, land, out, capsys):
+    monitor = monitors.BurstMonitor(spark, out)
+    for case_id, hour, counts in (("1", 0, []), ("2", 0, [2]), ("3", 1, [3])):
+        land(report(case_id, hour))
+        monitor.follow(feed)
+        assert values(monitor.current(), "reports") == counts
+    monitor.current().explain("formatted")
+    assert "GreaterThan(reports,1)" in capsys.readouterr().out
+
+
 def test_a_change_log_reads_the_same_after_compaction(spark, out):
     def changes(*rows):
         return rows_of(spark, "key long, value string, is_live boolean", rows)
