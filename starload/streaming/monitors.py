Merge new reports in one shuffle in stream_location_bursts

Symptom: Each batch of stream_location_bursts shuffled its new reports twice, by time slot and then by address and type.
Evidence: On 0.05 GB of silver the grouping by slot shuffled 23 MB, and shrank the first batch only from 214,360 rows to 201,175.
Fix: Only hot addresses and types are still combined by slot, so that none fills a task. Other reports go straight to the merge.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 618 -> 523 s, shuffle 1.52 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.59 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 195 -> 149 MB; at 6 GB of input CPU 1912 -> 1894 s, shuffle 9.15 -> 4.79 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 4.05 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 353 -> 336 MB; with hot keys, at 1 GB of input CPU 554 -> 594 s, shuffle 1.57 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.69 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 194 -> 148 MB.

@@ -23,6 +23,7 @@ from starload.functions.temporal import (
 )
 from starload.functions.text import or_default
 from starload.operators.extremes import greatest_rows
+from starload.operators.skew import HotKeys
 from starload.schemas import CASE_ID, NOT_AVAILABLE, STAGED_AT, fields
 from starload.sources.silver import as_typed
 from starload.sources.tables import Table
@@ -245,22 +246,33 @@ class BurstMonitor:
             problems = reports.select(*self._PROBLEM).distinct()
             return bursts.where(in_time).join(problems, self._PROBLEM, "left_semi")
 
+        arrived = self._intervals(reports).withColumn("is_stored", F.lit(False))
+        stored = self._bursts.current(within_reach).withColumn("is_stored", F.lit(True))
+        self._bursts.record(self._changes(arrived.unionByName(stored)), batch)
+
+    def _intervals(self, reports: DataFrame) -> DataFrame:
+        """The reports as intervals. Combining them takes a shuffle, so only hot problems do it."""
+        lone = reports.selectExpr(
+            *self._PROBLEM, "second AS first", "second AS last", "1L AS reports"
+        )
+        hot_keys = HotKeys.find(reports, self._PROBLEM)
+        if hot_keys is None:
+            return lone
+        hot, ordinary = hot_keys.split(lone)
         # The reports in one slot as long as the gap are sure to be in the same burst.
-        slot = F.floor(F.col("second") / self._gap).alias("slot")
-        arrived = reports.groupBy(*self._PROBLEM, slot).agg(
-            F.min("second").alias("first"),
-            F.max("second").alias("last"),
+        slot = F.floor(F.col("first") / self._gap).alias("slot")
+        combined = hot.groupBy(*self._PROBLEM, slot).agg(
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
             F.count("*").alias("reports"),
         )
-        stored = self._bursts.current(within_reach)
-        intervals = arrived.unionByName(stored, allowMissingColumns=True)
-        self._bursts.record(self._changes(intervals), batch)
+        return ordinary.unionByName(combined.drop("slot"))
 
     def _changes(self, intervals: DataFrame) -> DataFrame:
         """Each burst with new reports, and the withdrawal of the stored ones that it absorbs."""
         timeline = Window.partitionBy(*self._PROBLEM).orderBy("first", "last")
         reached = F.max("last").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
-        is_stored = F.col("slot").isNull()
+        is_stored = F.col("is_stored")
         merged = F.struct(
             F.min("first").alias("first"),
             F.max("last").alias("last"),

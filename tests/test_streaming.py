@@ -30,6 +30,7 @@ from tests.comparing import assert_same_rows, run_sql
 
 HOUR = 3_600_000
 DAY = 24 * HOUR
+REPORTS = "location_street_name string, type string, second long"
 
 
 @pytest.fixture
@@ -260,6 +261,24 @@ def test_lone_reports_are_left_in_the_files_when_bursts_are_read(spark, feed, la
     assert "GreaterThan(reports,1)" in capsys.readouterr().out
 
 
+def test_the_new_reports_of_ordinary_problems_are_merged_in_one_shuffle(spark, out, capsys):
+    monitor = monitors.BurstMonitor(spark, out)
+    reports = rows_of(spark, REPORTS, [("1 ELM ST", "RAT", 0), ("1 ELM ST", "RAT", 60)])
+    with patch.object(ChangeLog, "record", lambda log, changes, batch: changes.explain()):
+        monitor._update(Batch(reports, 0, "batch-0"))
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
+def test_the_reports_of_a_hot_problem_are_combined_before_they_are_merged(spark, out, as_if_large):
+    monitor = monitors.BurstMonitor(spark, out)
+    hot = [("1 ELM ST", "RAT", hour * 3_600 + n) for hour in (0, 6, 13) for n in range(50)]
+    reports = rows_of(spark, REPORTS, hot + [("2 ELM ST", "RAT", 0)] * 2)
+    assert values(monitor._intervals(reports), "reports") == [1, 1, 50, 50, 50]
+    for number, counts in enumerate(([2, 50, 100], [4, 100, 200])):
+        monitor._update(Batch(reports, number, f"batch-{number}"))
+        assert values(monitor.current(), "reports") == counts
+
+
 def test_a_change_log_reads_the_same_after_compaction(spark, out):
     def changes(*rows):
         return rows_of(spark, "key long, value string, is_live boolean", rows)
