@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.cases import last_versions
+from starload.cases import last_versions, slim_versions
 from starload.plans import cleaning
 from starload.sources.scratch import materialize
 
@@ -23,7 +23,8 @@ def extract_drift(
 ) -> DataFrame:
     """The :func:`value_drift` from each case's last version to the rows that an extract gives."""
     incoming = cleaning.accepted_rows(cleaning.check_bronze(bronze))
-    return value_drift(last_versions(silver, columns), incoming, columns)
+    known = last_versions(slim_versions(silver, columns), columns)
+    return value_drift(known, incoming, columns)
 
 
 def value_drift(known: DataFrame, incoming: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from starload.functions.temporal import at_time
 from starload.operators.extremes import deciding_columns, greatest_rows, least_rows
 from starload.operators.ordered import OrderedGroups
+from starload.operators.ties import only_where_tied
 from starload.schemas import CASE_ID, SILVER, STAGED_AT
 
 STATE_COLUMNS = tuple(name for name in SILVER.names if name != CASE_ID)
@@ -36,6 +37,18 @@ def version_order(columns: Sequence[str]) -> list[str]:
     return deciding_columns(VERSION_ORDER, columns)
 
 
+def slim_versions(silver: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each version's id, staging time and ``columns``, and only as much else as its order needs.
+
+    The other columns decide only between versions of a case that were staged at the same time.
+    Elsewhere they are null, which spares the shuffle their notes and addresses.
+    """
+    order = version_order(columns)
+    versions = silver.where(has_case_id()).select(CASE_ID, *order)
+    tie_breakers = [name for name in order if name not in (STAGED_AT, *columns)]
+    return only_where_tied(versions, [CASE_ID, STAGED_AT], tie_breakers)
+
+
 def last_versions(
     silver: DataFrame, columns: Sequence[str] = STATE_COLUMNS, **measures: Column
 ) -> DataFrame:

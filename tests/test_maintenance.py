@@ -1,11 +1,13 @@
 """Maintenance jobs that change tables in place: what they store, reruns and stops."""
 
 from datetime import date, datetime
+from unittest.mock import patch
 
 import pytest
 
 from starload.audits import integrity, quality
-from starload.audits.drift import value_drift
+from starload.audits.drift import extract_drift, value_drift
+from starload.cases import last_versions
 from starload.dimensions import LOCATION
 from starload.maintenance import facts, repairs, silver
 from starload.maintenance.archive import archive_cases
@@ -272,5 +274,26 @@ def test_a_renamed_label_shows_as_drift_and_an_empty_side_has_no_shares(spark):
     assert drift([], []) == (0, 0, 0, None, None, None, None)
 
 
+@pytest.fixture
+def tied_versions(spark):
+    """Made-up versions. Those of case 1 at time 5 are ordered by their notes, not their queues."""
+    names = ("case_enquiry_id", "db_created_datetime", "closure_reason", "queue")
+    versions = [
+        *[("1", 0, "untied", "C"), ("1", 5, None, "C"), ("1", 5, "a", "B"), ("1", 5, "b", "A")],
+        *[("2", 5, "twice", None)] * 2,
+        *[(case_id, 5, "untied", "D") for case_id in ("3", "", None)],
+    ]
+    return silver_of(spark, *(dict(zip(names, version)) for version in versions))
+
+
+def test_drift_shuffles_notes_only_where_they_break_a_tie(spark, tied_versions):
+    bronze = rows_of(spark, BRONZE, [{"queue": queue} for queue in ("A", None, "D")])
+    with patch("starload.audits.drift.last_versions", wraps=last_versions) as choose:
+        found = extract_drift(bronze, tied_versions, ["queue"])
+    assert values(found, "new_values", "absent_values", "distance") == [(0, 0, 0)]
+    assert extract_drift(bronze, silver_of(spark), ["queue"]).first()[1:5] == (3, 3, 0, None)
+    assert "untied" not in values(choose.call_args.args[0], "closure_reason")
+
+
 def test_the_districts_have_a_total_even_without_facts(spark):
     assert by_district(star_of(spark)).collect() == [(0, None, None, None, 0, 0, 0, None)]

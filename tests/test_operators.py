@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from starload.functions.geo import EARTH_RADIUS_METRES, point_in_degrees
-from starload.operators import proximity
+from starload.operators import proximity, ties
 from starload.operators.chains import chain_ends
 from starload.operators.components import with_component
 from starload.operators.extremes import greatest_rows, least_rows
@@ -93,6 +93,20 @@ def test_extreme_rows_are_whole_rows_with_nulls_first(spark):
     ).collect() == [(1, "é", 0, 3)]
 
 
+def test_only_rows_that_tie_keep_their_tie_breakers(spark):
+    rows = skewed(spark).selectExpr("*", "id AS note")
+    assert values(ties.only_where_tied(rows, ["key"], ["note"]), "id", "note") == [
+        (own_id, own_id if key in (7, None) else None) for own_id, key in values(rows, "id", "key")
+    ]
+    assert ties.only_where_tied(rows.limit(0), ["key"], ["note"]).collect() == []
+
+
+def test_more_ties_than_slots_lose_no_value_and_double_no_row(spark, monkeypatch):
+    monkeypatch.setattr(ties, "_SLOTS", 4)
+    rows = spark.range(201).selectExpr("id DIV 2 AS key", "id AS note")
+    assert values(ties.only_where_tied(rows, ["key"], ["note"]), "note") == list(range(201))
+
+
 def test_scans_of_split_groups_equal_a_loop(spark, as_if_large):
     rows = skewed(spark).selectExpr("*", "CASE WHEN id % 170 < 9 THEN id END AS value")
     groups = OrderedGroups.of(rows, ["key"], ["id"])
