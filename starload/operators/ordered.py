@@ -46,19 +46,29 @@ class OrderedGroups:
 
     def with_previous(self, name: str, value: Column) -> OrderedGroups:
         """Add the nearest non-null value among the earlier rows of the group."""
-        return self._with_nearest(name, value, F.max_by, F.asc)
+
+        def previous(candidate: Column, window: WindowSpec) -> Column:
+            return F.last(candidate, ignorenulls=True).over(_earlier(window))
+
+        return self._with_nearest(name, value, previous, F.max_by)
 
     def with_following(self, name: str, value: Column) -> OrderedGroups:
         """Add the nearest non-null value among the later rows of the group."""
-        return self._with_nearest(name, value, F.min_by, F.desc)
+
+        def following(candidate: Column, window: WindowSpec) -> Column:
+            # A lead shares the sort of the other scans. F.lead cannot be told to ignore nulls.
+            offset, default, ignore_nulls = F.lit(1), F.lit(None), F.lit(True)
+            return F.call_function("lead", candidate, offset, default, ignore_nulls).over(window)
+
+        return self._with_nearest(name, value, following, F.min_by)
 
     def with_total_before(self, name: str, value: Column) -> OrderedGroups:
         """Add the sum of the value over the earlier rows of the group, 0 for the first."""
 
         def total(addend: Column, window: WindowSpec) -> Column:
-            return F.coalesce(F.sum(addend).over(window), F.lit(0))
+            return F.coalesce(F.sum(addend).over(_earlier(window)), F.lit(0))
 
-        return self._scan(name, value, total, F.sum(value), lambda own, rest: own + rest, F.asc)
+        return self._scan(name, value, total, F.sum(value), lambda own, rest: own + rest)
 
     def where(self, condition: Column) -> OrderedGroups:
         """Keep some rows; later scans no longer see the others."""
@@ -74,14 +84,11 @@ class OrderedGroups:
         self,
         name: str,
         value: Column,
+        nearest: Callable[[Column, WindowSpec], Column],
         outermost: Callable[[Column, Column], Column],
-        direction: Callable[[str], Column],
     ) -> OrderedGroups:
-        def nearest(candidate: Column, window: WindowSpec) -> Column:
-            return F.last(candidate, ignorenulls=True).over(window)
-
         summary = outermost(value, F.when(value.isNotNull(), F.struct(*self.order)))
-        return self._scan(name, value, nearest, summary, F.coalesce, direction)
+        return self._scan(name, value, nearest, summary, F.coalesce)
 
     def _scan(
         self,
@@ -90,13 +97,11 @@ class OrderedGroups:
         fold: Callable[[Column, WindowSpec], Column],
         summary: Column,
         combine: Callable[[Column, Column], Column],
-        direction: Callable[[str], Column],
     ) -> OrderedGroups:
-        def passed(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
-            window = Window.partitionBy(*keys).orderBy(*map(direction, order))
-            return window.rowsBetween(Window.unboundedPreceding, -1)
+        def within(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+            return Window.partitionBy(*keys).orderBy(*order)
 
-        whole = self.whole.withColumn(name, fold(value, passed(self.keys, self.order)))
+        whole = self.whole.withColumn(name, fold(value, within(self.keys, self.order)))
         if self.segmented is None:
             return replace(self, whole=whole)
 
@@ -104,12 +109,16 @@ class OrderedGroups:
         carried = materialize(
             self.segmented.groupBy(*segment)
             .agg(summary.alias("_carried"))
-            .withColumn("_carried", fold(F.col("_carried"), passed(self.keys, [_SEGMENT])))
+            .withColumn("_carried", fold(F.col("_carried"), within(self.keys, [_SEGMENT])))
         )
-        scanned = self.segmented.withColumn(name, fold(value, passed(segment, self.order)))
+        scanned = self.segmented.withColumn(name, fold(value, within(segment, self.order)))
         segmented = (
             lookup(scanned, carried, segment, nullable=self.keys, drawn_from=self.segmented)
             .withColumn(name, combine(F.col(name), F.col("_carried")))
             .drop("_carried")
         )
         return replace(self, whole=whole, segmented=segmented)
+
+
+def _earlier(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)

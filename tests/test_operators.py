@@ -129,6 +129,17 @@ def test_scans_of_split_groups_equal_a_loop(spark, as_if_large):
     assert values(scanned.rows(), "id", "previous", "following", "total") == expected
 
 
+def test_scans_in_both_directions_share_one_sort_and_pass_over_nulls(spark, capsys):
+    cells = [(None, n, value) for n, value in enumerate([None, "a", None, None, "b", "b", None])]
+    groups = OrderedGroups.of(rows_of(spark, "key int, n int, value string", cells), ["key"], ["n"])
+    value = F.col("value")
+    scanned = groups.with_previous("previous", value).with_following("following", value).rows()
+    following = [found for _, found in values(scanned, "n", "following")]
+    assert following == ["a", "b", "b", "b", "b", None, None]
+    scanned.explain()
+    assert capsys.readouterr().out.count("Sort [") == 1
+
+
 def test_even_a_group_of_exact_copies_is_split(spark, as_if_large):
     copies = spark.range(0, 300, numPartitions=6).selectExpr("1 AS key", "2 AS value")
     groups = OrderedGroups.of(copies, ["key"], ["value"])
