@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from starload.cases import STATE_COLUMNS, has_case_id, last_versions, state_changes
+from starload.cases import STATE_COLUMNS, has_case_id, last_versions, slim_versions, state_changes
 from starload.functions.text import or_default
 from starload.operators.extremes import greatest_rows, least_rows
 from starload.plans import cleaning
@@ -59,7 +59,7 @@ def history(silver: DataFrame) -> DataFrame:
     not including, the start of the next.
     """
     periods = (
-        state_changes(as_typed(silver), HISTORY_COLUMNS)
+        state_changes(slim_versions(as_typed(silver), HISTORY_COLUMNS), HISTORY_COLUMNS)
         .with_total_before("earlier_periods", F.lit(1))
         .with_following("valid_to", F.col(STAGED_AT))
     )

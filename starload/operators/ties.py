@@ -28,9 +28,8 @@ def only_where_tied(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]
         .count()
         .where("count > 1")
         .select(F.pmod("fingerprint", F.lit(_SLOTS)).alias(_SLOT))
-        .distinct()
     )
-    slot = F.col(_SLOT)
-    marked = rows.join(F.broadcast(tied), F.pmod(fingerprint, F.lit(_SLOTS)) == slot, "left")
+    slots, slot = F.broadcast(tied.distinct()), F.col(_SLOT)
+    marked = rows.join(slots, F.pmod(fingerprint, F.lit(_SLOTS)) == slot, "left")
     kept = {name: F.when(slot.isNotNull(), F.col(name)) for name in columns}
     return marked.withColumns(kept).drop(_SLOT)

@@ -7,7 +7,7 @@ import pytest
 
 from starload.audits import integrity, quality
 from starload.audits.drift import extract_drift, value_drift
-from starload.cases import last_versions
+from starload.cases import last_versions, state_changes
 from starload.dimensions import LOCATION
 from starload.maintenance import facts, repairs, silver
 from starload.maintenance.archive import archive_cases
@@ -295,5 +295,19 @@ def test_drift_shuffles_notes_only_where_they_break_a_tie(spark, tied_versions):
     assert "untied" not in values(choose.call_args.args[0], "closure_reason")
 
 
+def test_history_shuffles_notes_only_where_they_break_a_tie(spark, tied_versions):
+    with patch.object(silver, "state_changes", wraps=state_changes) as scan:
+        periods = silver.history(tied_versions)
+    assert values(periods, "case_enquiry_id", "period_no", "queue", "is_current") == [
+        ("1", 1, "C", False),
+        ("1", 2, "B", False),
+        ("1", 3, "A", True),
+        ("2", 1, None, True),
+        ("3", 1, "D", True),
+    ]
+    assert silver.history(silver_of(spark)).collect() == []
+    assert "untied" not in values(scan.call_args.args[0], "closure_reason")
+
+
 def test_the_districts_have_a_total_even_without_facts(spark):
     assert by_district(star_of(spark)).collect() == [(0, None, None, None, 0, 0, 0, None)]
